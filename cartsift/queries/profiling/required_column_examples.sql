@@ -1,0 +1,8 @@
+WITH first_rows AS (
+    SELECT id, age, income, gender, registration_date, last_login, purchase_history
+    FROM user_records ORDER BY ALL NULLS LAST LIMIT 3
+), texts AS (
+    SELECT row_number() OVER (ORDER BY u)::INTEGER AS position, coalesce(COLUMNS(*)::VARCHAR, 'NULL') FROM first_rows u
+)
+SELECT column_name, position, example
+FROM (UNPIVOT texts ON COLUMNS(* EXCLUDE position) INTO NAME column_name VALUE example)
