@@ -1,47 +1,59 @@
-"""Strict reading of JSON documents held in text columns."""
+"""Strict reading of JSON documents held in text columns.
 
-from pyspark.sql import Column
+``from_json`` alone stops at the first closing brace and keeps what it can of a broken document.
+Here a text is parsed as the only element of a list, which makes the parser check every character.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cartsift.functions.expressions import bind, record
+from cartsift.functions.frames import with_computed
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
+def with_object(df: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add a struct with the declared ``fields`` (DDL); null unless the whole text is one object of that shape."""
+    return with_computed(df, **{name: _parse_wrapped(text, fields)}).withColumn(name, _only_document(F.col(name)))
+
+
 def parse_object(text: Column, fields: str) -> Column:
-    """The declared ``fields`` (DDL) of a JSON object; null unless the whole text is one object of that shape.
+    """:func:`with_object` as an expression. It is slower, so it suits branches that few rows take."""
+    return bind(_parse_wrapped(text, fields), _only_document)
 
-    ``from_json`` alone stops at the first closing brace and keeps what it can of a broken document.
-    Parsing the text as the only element of a list makes it check every character.
-    """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"documents array<struct<{fields}>>, complete boolean, corrupt string", _STRICT_JSON)
 
-    def only_document(wrapper: Column) -> Column:
-        documents = wrapper["documents"]
-        valid = wrapper["complete"] & wrapper["corrupt"].isNull() & (F.size(documents) == 1)
-        return F.when(valid, F.get(documents, 0))
+def with_json_number(df: DataFrame, name: str, text: Column, key: str, data_type: str = "double") -> DataFrame:
+    """Add a top-level field that is given as a number or as numeric text.
 
-    return bind(parsed, only_document)
+    It is null for any other value and for invalid JSON. An integer type cuts it toward zero, and
+    makes it null if it does not fit.
+    """
+    parsed = with_object(df, name, text, f"`{key}` string")
+    return parsed.withColumn(name, to_number(F.col(name)[key]).try_cast(data_type))
 
 
-def parse_leaves(text: Column, schema: StructType) -> Column:
-    """A JSON object in the shape of ``schema`` with every leaf still a variant; see :func:`typed`.
+def with_fields(df: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add the fields of ``schema`` from a JSON object. All are null if the text is anything else.
 
-    An element of an array of records that is not an object becomes null. Only documents that
-    fail the first parse pay for the second one, which allows for such elements.
+    A field of the wrong JSON type is null, and so are the fields of an array element that is no object.
     """
-    shape = ", ".join(f"{field.name} {_variant_leaves(field.dataType)}" for field in schema)
-    outline = ", ".join(
-        f"{field.name} {'array<variant>' if isinstance(field.dataType, ArrayType) else 'variant'}" for field in schema
-    )
-    return F.coalesce(parse_object(text, shape), parse_object(text, outline).try_cast(f"struct<{shape}>"))
+    shape = _ddl({field.name: _variant_leaves(field.dataType) for field in schema})
+    is_array = {field.name: isinstance(field.dataType, ArrayType) for field in schema}
+    outline = _ddl({name: "array<variant>" if array else "variant" for name, array in is_array.items()})
+    # Only texts that fail the first parse pay for the second, which allows any array element.
+    leaves = F.coalesce("_leaves", parse_object(text, outline).try_cast(f"struct<{shape}>"))
+    parsed = with_object(df, "_leaves", text, shape).withColumn("_leaves", leaves)
+    fields = {field.name: typed(F.col("_leaves")[field.name], field.dataType) for field in schema}
+    return with_computed(parsed, **fields).drop("_leaves")
 
 
 def typed(value: Column, data_type: DataType) -> Column:
-    """Convert variant leaves to their declared types. A value of another JSON type becomes null."""
+    """Convert a value whose leaves are variants to ``data_type``. A leaf of another JSON type becomes null."""
     if isinstance(data_type, StructType):
         return record(**{field.name: typed(value[field.name], field.dataType) for field in data_type})
     if isinstance(data_type, ArrayType):
@@ -54,22 +66,26 @@ def typed(value: Column, data_type: DataType) -> Column:
 
 def to_number(text: Column) -> Column:
     """Decimal text as a double. Words that a cast would accept, such as ``NaN`` or ``1d``, are null."""
-    return bind(text, lambda value: F.when(value.rlike(_DECIMAL_NUMBER), value.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def json_double(document: Column, key: str) -> Column:
-    """A top-level field given as a number or as numeric text; null otherwise or if the JSON is invalid."""
-    return to_number(parse_object(document, f"`{key}` string")[key])
+def _parse_wrapped(text: Column, fields: str) -> Column:
+    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
+    return F.from_json(wrapped, f"documents array<struct<{fields}>>, complete boolean, corrupt string", _STRICT_JSON)
 
 
-def json_int(document: Column, key: str) -> Column:
-    """Like :func:`json_double`, cut toward zero; null if it does not fit 32 bits."""
-    return json_double(document, key).try_cast("int")
+def _only_document(wrapper: Column) -> Column:
+    documents = wrapper["documents"]
+    return F.when(wrapper["complete"] & wrapper["corrupt"].isNull() & (F.size(documents) == 1), F.get(documents, 0))
 
 
 def _variant_leaves(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
-        return "struct<" + ", ".join(f"{field.name} {_variant_leaves(field.dataType)}" for field in data_type) + ">"
+        return f"struct<{_ddl({field.name: _variant_leaves(field.dataType) for field in data_type})}>"
     if isinstance(data_type, ArrayType):
         return f"array<{_variant_leaves(data_type.elementType)}>"
     return "variant"
+
+
+def _ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cartsift.errors import InputError
-from cartsift.functions.expressions import column, constant, record
+from cartsift.functions.expressions import constant, record
 
 Result = TypeVar("Result")
 
@@ -22,8 +22,8 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     would be parsed once per use. The output of a one-row generator is computed exactly once, and
     filters on the other columns still reach the scan.
     """
-    kept = [column(name) for name in df.columns if name not in columns]
-    return df.select(*kept, F.inline(F.array(record(**columns))))
+    computed = df.select("*", record(**columns).alias("_computed")).drop(*columns)
+    return computed.selectExpr("*", "inline(array(_computed))").drop("_computed")
 
 
 def aggregate_each(
@@ -34,7 +34,7 @@ def aggregate_each(
     ``measures`` maps the value of the ``label`` column to that row's aggregates, by column name.
     """
     rows = [record(**{label: F.lit(name)}, **aggregates) for name, aggregates in measures.items()]
-    return df.groupBy(*by).agg(F.array(*rows).alias("_rows")).select("*", F.inline("_rows")).drop("_rows")
+    return df.groupBy(*by).agg(F.array(*rows).alias("_rows")).select("*", F.inline_outer("_rows")).drop("_rows")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -52,6 +52,15 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cluster, ahead of costly work such as parsing.
+
+    Input of any real size has enough splits and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions, which Spark would merge by size."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

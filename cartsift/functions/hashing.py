@@ -7,10 +7,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from cartsift.functions.expressions import column
 
+DIGEST = "_digest"
+
+# The default JSON formats would cut timestamps to milliseconds.
+_EXACT_TIMESTAMPS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def row_hash(values: Sequence[Column], seed: int = 0) -> Column:
     """A 64-bit hash of the values. ``xxhash64`` skips nulls, so their places are hashed too."""
@@ -27,13 +36,15 @@ def row_fingerprint(names: Sequence[str]) -> list[Column]:
 
 
 def row_digest(schema: StructType) -> Column:
-    """The SHA-256 of a row, for deciding whether to keep it: not even crafted text can collide."""
-    values = [
-        (column(field.name) + 0.0).alias(field.name)
-        if isinstance(field.dataType, (FloatType, DoubleType))
-        else column(field.name)
-        for field in schema
-    ]
-    # Timestamps are written to the microsecond; the default format would cut them to milliseconds.
-    formats = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"timeZone": "UTC", **formats}), 256))
+    """The SHA-256 of a row, for deciding whether to keep it: not even crafted text can collide.
+
+    It is fit for storing, as it depends on neither column order nor session settings.
+    """
+
+    def canonical(field: StructField) -> Column:
+        value = column(field.name)
+        # Adding zero turns -0.0 into 0.0.
+        return (value + 0.0).alias(field.name) if isinstance(field.dataType, (FloatType, DoubleType)) else value
+
+    values = [canonical(schema[name]) for name in sorted(schema.names)]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), _EXACT_TIMESTAMPS), 256)).alias(DIGEST)

@@ -77,8 +77,7 @@ def _with_margins(
     model = regression.fit(cells.withColumn("features", vector(features)))
 
     def margin(weights: list[float], intercept: float) -> Column:
-        terms = F.zip_with("features", constant(weights, "array<double>"), lambda value, weight: value * weight)
-        return F.aggregate(terms, F.lit(intercept), lambda so_far, term: so_far + term)
+        return F.expr(" + ".join(f"{weight!r}D * features[{index}]" for index, weight in enumerate(weights))) + intercept
 
     margins = map(margin, model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist())
     return with_computed(with_computed(rows, features=features), margins=F.array(*margins))

@@ -4,9 +4,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsift.functions.frames import with_computed
 from cartsift.models.features import one_hot, vector, weighted_cells
-from cartsift.operators.validity import MAX_AGE, MIN_AGE, json_measures
+from cartsift.operators.validity import MAX_AGE, MIN_AGE, with_json_measures
 
 _TRAITS = ("_age", "gender", "_price_class", "_login_class")
 _UNKNOWN = -1
@@ -44,7 +43,7 @@ def impute_incomes(history: DataFrame, delivery: DataFrame, depth: int = 7) -> D
 def _with_traits(users: DataFrame) -> DataFrame:
     """Add coarse features. Missing and invalid values form a class of their own, which a tree can split off."""
     age = F.col("age")
-    return with_computed(users, **json_measures()).withColumns(
+    return with_json_measures(users).withColumns(
         {
             "_age": F.when(age.between(MIN_AGE, MAX_AGE), age).otherwise(_UNKNOWN),
             "_price_class": _size_class(F.col("purchase_avg_price"), per_doubling=1),

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartsift.functions.frames import fan_out
 from cartsift.functions.numbers import ratio
 from cartsift.operators.catalog import ProductLookup
 from cartsift.operators.distributions import in_ranges, running_totals
@@ -48,7 +49,6 @@ class Recommender:
         candidates = (
             self._best_unowned(self._shelves)
             .select("id", "product_id", appeal.alias("appeal"), "owned_on_shelf")
-            .repartition("id")
             .groupBy("id", "product_id")
             .agg(F.max("appeal").alias("appeal"), F.max("owned_on_shelf").alias("owned"))
         )
@@ -97,7 +97,8 @@ class Recommender:
         taken = lookup_join(self._owned, places, ["product_id"], self._shelf_rows, spread_by="id")
         shelf = Window.partitionBy("id", "shelf")
         in_order = shelf.orderBy("place")
-        marked = taken.withColumns(
+        # All later steps are per account, and the catalog bounds an account's rows, so one shuffle serves them.
+        marked = fan_out(taken, "id").withColumns(
             {
                 "passed": F.row_number().over(in_order),
                 "next_taken": F.lead("place").over(in_order),

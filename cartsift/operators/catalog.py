@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cartsift.functions.documents import parse_leaves, typed
+from cartsift.functions.documents import with_fields
 from cartsift.functions.expressions import constant
 from cartsift.functions.frames import with_computed
 from cartsift.operators.joins import salted_join
@@ -19,15 +19,13 @@ MAX_SHIPPED_PRODUCTS = 100_000
 
 def catalog_entries(releases: DataFrame) -> DataFrame:
     """One row per element of each release's ``products`` array. Unreadable documents give no rows."""
-    entries = releases.select("release_no", F.posexplode(_products()).alias("position", "entry"))
-    fields = CATALOG_DOCUMENT["products"].dataType.elementType
-    values = [typed(F.col("entry")[field.name], field.dataType).alias(field.name) for field in fields]
-    return entries.select("release_no", "position", *values)
+    entries = _with_products(releases).select("release_no", F.posexplode("products").alias("position", "entry"))
+    return entries.select("release_no", "position", "entry.*")
 
 
 def unreadable_releases(releases: DataFrame) -> DataFrame:
     """The ``release_no`` of each document that is not valid JSON with a ``products`` array."""
-    return releases.where(_products().isNull()).select("release_no")
+    return _with_products(releases).where(F.col("products").isNull()).select("release_no")
 
 
 def current_products(releases: DataFrame) -> DataFrame:
@@ -109,5 +107,5 @@ class ProductLookup:
         return rows.join(found, "_row", "left").withColumn(name, resolved).drop("_row", "_ids", "_found")
 
 
-def _products() -> Column:
-    return parse_leaves(F.col("document"), CATALOG_DOCUMENT)["products"]
+def _with_products(releases: DataFrame) -> DataFrame:
+    return with_fields(releases, F.col("document"), CATALOG_DOCUMENT)

@@ -11,7 +11,7 @@ from cartsift.operators.catalog import ProductLookup
 from cartsift.operators.completeness import is_complete
 from cartsift.operators.duplicates import COPIES, count_copies
 from cartsift.operators.purchases import build_orders, parse_purchases
-from cartsift.operators.validity import MAX_AGE, MIN_AGE, is_valid, json_measures, user_rules, with_verdicts
+from cartsift.operators.validity import MAX_AGE, MIN_AGE, is_valid, user_rules, with_login_count, with_verdicts
 from cartsift.vocabulary import Labels
 
 
@@ -65,9 +65,7 @@ def cleaning_effect(
 def _graded_baskets(users: DataFrame, lookup: ProductLookup) -> DataFrame:
     """The categories of each order, and in ``clean_row`` the fingerprint of its user row if that is clean."""
     # The price rule reuses the parse that finds the items.
-    measured = with_computed(
-        parse_purchases(users), purchase_avg_price=F.col("avg_price"), login_count=json_measures()["login_count"]
-    )
+    measured = with_login_count(parse_purchases(users).withColumn("purchase_avg_price", F.col("avg_price")))
     judged = with_verdicts(measured, user_rules())
     clean_row = F.when(is_complete(users) & is_valid(judged), F.struct(*row_fingerprint(users.columns)))
     matched = lookup.attach(judged.select("item_ids", clean_row.alias("clean_row")), F.col("item_ids"), "products")

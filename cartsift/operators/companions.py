@@ -5,14 +5,19 @@ bounded cost per item. Their counts give each product a *floor* that its top com
 *Wide* orders are then searched only for pairs that can still reach it. The result is exact.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartsift.functions.frames import fan_out
-from cartsift.sources.scratch import checkpoint
+from cartsift.functions.frames import fan_out, run_together
+from cartsift.functions.numbers import total
+from cartsift.operators.joins import lookup_join
+from cartsift.sources.scratch import checkpoint, checkpoint_measured
 
 NARROW_PRODUCTS = 16
 PRODUCTS_PER_TILE = 256
+_PAIR = ("product_id", "companion_id")
 
 
 def top_companions(
@@ -26,52 +31,41 @@ def top_companions(
     baskets = orders.select(products.alias("products"))
     is_wide = F.size("products") > narrow_products
 
-    holders = checkpoint(
-        baskets.select(is_wide.alias("is_wide"), F.explode("products").alias("product_id"))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.count_if("is_wide").alias("wide_orders"))
-    )
-    narrow = checkpoint(_count_pairs(baskets.where(~is_wide)))
-    kth = _ranked(narrow.where(F.col("n") >= min_orders), top).where(F.col("companion_rank") == top)
-    bounds = checkpoint(
-        holders.join(kth.select("product_id", "n"), "product_id", "left").select(
-            "product_id", "wide_orders", F.coalesce("n", F.lit(min_orders)).alias("floor")
-        )
+    narrow, wide, order_count = run_together(
+        orders.sparkSession,
+        [
+            partial(checkpoint, _count_pairs(baskets.where(~is_wide))),
+            partial(checkpoint, _wide_members(baskets.where(is_wide))),
+            orders.count,
+        ],
     )
-    members = checkpoint(_wide_members(baskets.where(is_wide)).join(bounds, "product_id"))
-
+    figures, product_count = checkpoint_measured(_product_figures(narrow, wide, top, min_orders), F.count("*"))
+    members = lookup_join(wide, figures, ["product_id"], product_count, spread_by="basket")
     contenders = (
-        narrow.join(bounds, "product_id")
+        lookup_join(narrow.where(_is_pair()), figures, ["product_id"], product_count, spread_by="companion_id")
         .where(F.col("n") + F.col("wide_orders") >= F.col("floor"))
-        .select("product_id", "companion_id", "n")
+        .select(*_PAIR, "n")
     )
     # A pair that is in both parts has its full count in the first.
-    pairs = _add_wide_orders(contenders, members).unionByName(_pairs_carried_by_wide_orders(members))
-    counted = pairs.groupBy("product_id", "companion_id").agg(F.max("n").alias("n")).where(F.col("n") >= min_orders)
+    pairs = _add_wide_orders(contenders, wide).unionByName(_pairs_carried_by_wide_orders(members))
+    best = _ranked(pairs.groupBy(*_PAIR).agg(F.max("n").alias("n")), top, min_orders)
 
-    companions = holders.select(F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders"))
+    companions = figures.select(F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders"))
+    best = lookup_join(best.join(figures, "product_id"), companions, ["companion_id"], product_count, "product_id")
     confidence = F.col("n") / F.col("orders")
-    return (
-        _ranked(counted, top)
-        .join(holders, "product_id")
-        .join(companions, "companion_id")
-        .select(
-            "product_id",
-            "companion_id",
-            "companion_rank",
-            "n",
-            confidence.alias("confidence"),
-            (confidence * orders.count() / F.col("companion_orders")).alias("lift"),
-        )
-    )
+    lift = confidence * order_count / F.col("companion_orders")
+    return best.select(*_PAIR, "companion_rank", "n", confidence.alias("confidence"), lift.alias("lift"))
 
 
 def _count_pairs(baskets: DataFrame) -> DataFrame:
-    """Shared orders per ordered pair. Each pair is shuffled once and mirrored afterwards."""
+    """Shared orders per ordered pair, self-pairs included. A pair is shuffled once and mirrored afterwards."""
     low, high = F.col("low"), F.col("high")
     pairs = baskets.withColumn("low", F.explode("products")).select(low, F.explode("products").alias("high"))
-    counted = pairs.where(low < high).groupBy(low, high).agg(F.count("*").alias("n"))
-    return counted.select(F.stack(F.lit(2), low, high, high, low).alias("product_id", "companion_id"), "n")
+    counted = pairs.where(low <= high).groupBy(low, high).agg(F.count("*").alias("n"))
+    both_ways = counted.select(F.posexplode(F.array(low, high)).alias("mirrored", "product_id"), low, high, "n")
+    is_mirrored = F.col("mirrored") == 1
+    companion = F.when(is_mirrored, low).otherwise(high)
+    return both_ways.where(~is_mirrored | (low < high)).select("product_id", companion.alias("companion_id"), "n")
 
 
 def _wide_members(baskets: DataFrame) -> DataFrame:
@@ -86,12 +80,29 @@ def _wide_members(baskets: DataFrame) -> DataFrame:
     return named.withColumn("product_id", F.explode("products")).drop("products")
 
 
-def _add_wide_orders(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _product_figures(narrow: DataFrame, wide: DataFrame, top: int, min_orders: int) -> DataFrame:
+    """Per product: all its ``orders``, the ``wide_orders`` among them and its ``floor``."""
+    last_place = _ranked(narrow.where(_is_pair()), top, min_orders).where(F.col("companion_rank") == top)
+    parts = (
+        narrow.where(~_is_pair())
+        .unionByName(wide.select("product_id", "copies"), allowMissingColumns=True)
+        .unionByName(last_place.select("product_id", F.col("n").alias("floor")), allowMissingColumns=True)
+    )
+    return parts.groupBy("product_id").agg(
+        (total("n") + total("copies")).alias("orders"),
+        total("copies").alias("wide_orders"),
+        F.coalesce(F.max("floor"), F.lit(min_orders)).alias("floor"),
+    )
+
+
+def _add_wide_orders(contenders: DataFrame, wide: DataFrame) -> DataFrame:
     """Add to each given pair the wide orders that hold both of its products."""
-    holding_companion = members.select("basket", F.col("product_id").alias("companion_id"))
-    shared = pairs.join(members, "product_id").join(holding_companion, ["basket", "companion_id"], "left_semi")
-    more = shared.select("product_id", "companion_id", F.col("copies").alias("n"))
-    return pairs.unionByName(more).groupBy("product_id", "companion_id").agg(F.sum("n").alias("n"))
+    contenders, size = checkpoint_measured(contenders, F.count("*"))
+    holding_product = lookup_join(wide, contenders.select(*_PAIR), ["product_id"], size, spread_by="basket")
+    holding_companion = wide.select("basket", F.col("product_id").alias("companion_id"))
+    shared = holding_product.join(holding_companion, ["basket", "companion_id"], "left_semi")
+    both = contenders.unionByName(shared.select(*_PAIR, F.col("copies").alias("n")))
+    return both.groupBy(*_PAIR).agg(F.sum("n").alias("n"))
 
 
 def _pairs_carried_by_wide_orders(members: DataFrame) -> DataFrame:
@@ -110,13 +121,18 @@ def _pairs_carried_by_wide_orders(members: DataFrame) -> DataFrame:
     return (
         fan_out(products, *tile)
         .join(fan_out(companions, *tile), tile)
-        .where((F.col("companion_wide_orders") >= floor) & (F.col("product_id") != F.col("companion_id")))
-        .groupBy("product_id", "companion_id")
+        .where((F.col("companion_wide_orders") >= floor) & _is_pair())
+        .groupBy(*_PAIR)
         .agg(F.sum("copies").alias("n"))
     )
 
 
-def _ranked(pairs: DataFrame, top: int) -> DataFrame:
+def _ranked(pairs: DataFrame, top: int, min_orders: int) -> DataFrame:
     """The ``top`` pairs of each product. Spark applies the limit in every task before it shuffles."""
-    best_first = Window.partitionBy("product_id").orderBy(F.desc("n"), "companion_id")
-    return pairs.withColumn("companion_rank", F.row_number().over(best_first)).where(F.col("companion_rank") <= top)
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("n"), "companion_id"))
+    ranked = pairs.where(F.col("n") >= min_orders).withColumn("companion_rank", rank)
+    return ranked.where(F.col("companion_rank") <= top)
+
+
+def _is_pair() -> Column:
+    return F.col("product_id") != F.col("companion_id")

@@ -4,13 +4,13 @@ Values are first reduced to counts, which absorbs any much-repeated value. The c
 into ranges, and a running total is the total of the earlier ranges plus a window within one range.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import column, record
-from cartsift.functions.frames import with_computed
+from cartsift.functions.frames import literal_table
 from cartsift.functions.numbers import nan_to_null, ratio, total
 from cartsift.sources.scratch import checkpoint
 
@@ -50,9 +50,9 @@ def value_counts(
 
     Null and NaN are counted under a null value. ``counts`` replaces ``n`` by other aggregates.
     """
-    numbers = {f"_measure_{index}": value.cast("double") for index, value in enumerate(measures.values())}
-    pairs = [record(measure_name=F.lit(name), value=nan_to_null(F.col(held))) for name, held in zip(measures, numbers)]
-    values = with_computed(df, **numbers).withColumn("_pair", F.explode(F.array(*pairs)))
+    numbers = {name: nan_to_null(value.cast("double")) for name, value in measures.items()}
+    pairs = [record(measure_name=F.lit(name), value=number) for name, number in numbers.items()]
+    values = df.withColumn("_pair", F.explode(F.array(*pairs)))
     aggregates = [aggregate.alias(name) for name, aggregate in (counts or {"n": F.count("*")}).items()]
     return in_ranges(values.groupBy("_pair.measure_name", "_pair.value").agg(*aggregates), "measure_name", "value")
 
@@ -68,9 +68,9 @@ def exact_quantiles(counts: DataFrame, shares: Mapping[str, float]) -> DataFrame
     )
 
 
-def quartile_outliers(df: DataFrame, measures: Mapping[str, Column], reach: float = 1.5) -> DataFrame:
-    """Per measure, the values more than ``reach`` interquartile ranges beyond the exact quartiles."""
-    counts = value_counts(df, measures)
+def quartile_outliers(df: DataFrame, measures: Sequence[str], reach: float = 1.5) -> DataFrame:
+    """Per numeric column, the values more than ``reach`` interquartile ranges beyond the exact quartiles."""
+    counts = value_counts(df, {name: column(name) for name in measures})
     q1, q3, value, n = F.col("q1"), F.col("q3"), F.col("value"), F.col("n")
     fences = exact_quantiles(counts, {"q1": 0.25, "q3": 0.75}).withColumns(
         {"low_fence": q1 - reach * (q3 - q1), "high_fence": q3 + reach * (q3 - q1)}
@@ -85,13 +85,13 @@ def quartile_outliers(df: DataFrame, measures: Mapping[str, Column], reach: floa
     )
 
 
-def drift(base: DataFrame, delivery: DataFrame, fields: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+def drift(base: DataFrame, delivery: DataFrame, fields: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Compare two exports: the missing share of ``fields`` and ``measures``, and how ``measures`` moved.
 
     ``cdf_gap`` is the exact two-sample Kolmogorov-Smirnov statistic. Each table is scanned once.
     """
     presence = {name: F.when(column(name).isNotNull(), 0) for name in fields if name not in measures}
-    compared = {**presence, **measures}
+    compared = {**presence, **{name: column(name) for name in measures}}
     both = base.withColumn("_is_base", F.lit(True)).unionByName(
         delivery.withColumn("_is_base", F.lit(False)), allowMissingColumns=True
     )
@@ -122,7 +122,7 @@ def drift(base: DataFrame, delivery: DataFrame, fields: Sequence[str], measures:
     )
 
 
-def _with_every_measure(counts: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+def _with_every_measure(counts: DataFrame, measures: Iterable[str]) -> DataFrame:
     """Add a row of nulls per measure, so that an empty table is still reported in full."""
-    names = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(measures))).alias("measure_name"))
+    names = literal_table(counts.sparkSession, [(name,) for name in measures], "measure_name string")
     return counts.unionByName(names, allowMissingColumns=True)

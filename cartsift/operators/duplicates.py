@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import any_of, column, record
 from cartsift.functions.frames import aggregate_each, with_computed
-from cartsift.functions.hashing import row_digest, row_fingerprint, row_hash
+from cartsift.functions.hashing import DIGEST, row_digest, row_fingerprint, row_hash
 from cartsift.functions.numbers import total
 from cartsift.operators.profiling import loss_summary
 
@@ -30,15 +30,17 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
     return distinct.agg(*loss_summary(total(COPIES), F.count("*")))
 
 
-def flag_known_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Add :data:`IS_KNOWN`: whether ``known`` holds a row that is equal in all of its columns.
+def flag_known_rows(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The distinct ``rows`` with their :data:`COPIES`, their digest and :data:`IS_KNOWN`.
 
-    ``known`` is usually a long history and ``rows`` a short delivery, so only digests of it are shuffled.
+    ``known`` holds each digest of earlier rows once. It is usually a long history and ``rows`` a short
+    delivery, so it pays that only this one column of it is read.
     """
-    digest = row_digest(known.schema)
-    seen = with_computed(known, _digest=digest).select("_digest").distinct().withColumn(IS_KNOWN, F.lit(True))
-    flagged = with_computed(rows, _digest=digest).join(seen, "_digest", "left")
-    return flagged.withColumn(IS_KNOWN, F.col(IS_KNOWN).isNotNull()).drop("_digest")
+    distinct = count_copies(rows).select("*", row_digest(rows.schema))
+    if known is None:
+        return distinct.withColumn(IS_KNOWN, F.lit(False))
+    flagged = distinct.join(known.select(DIGEST, F.lit(True).alias(IS_KNOWN)), DIGEST, "left")
+    return flagged.fillna(False, IS_KNOWN)
 
 
 def near_duplicates(df: DataFrame) -> DataFrame:

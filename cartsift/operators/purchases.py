@@ -10,23 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from cartsift.functions.documents import parse_object, to_number, typed
+from cartsift.functions.documents import parse_object, to_number, typed, with_object
+from cartsift.functions.expressions import bind, column
 from cartsift.functions.frames import aggregate_each, with_computed
 from cartsift.functions.numbers import total
 from cartsift.operators.catalog import ProductLookup, classify_products, current_products
 from cartsift.operators.profiling import require_columns
 from cartsift.schemas import ORDER
 
-REJECTIONS = ("null_document", "not_an_object", "no_items", "item_without_id")
 OUTCOMES = ("rejected", "empty", "unmatched", "partial", "complete")
 ORDER_TEXTS = ("payment_method", "payment_status", "purchase_date")
 
-# As a variant, an id that is null, text or absent can be told apart.
-_PURCHASE_FIELDS = (
-    "avg_price string, items array<struct<id variant>>, "
-    "payment_method string, payment_status string, purchase_date string"
-)
-
 
 def item_lookup(releases: DataFrame, taxonomy: DataFrame) -> ProductLookup:
     """The current, classified catalog in the shape of order items."""
@@ -35,31 +29,23 @@ def item_lookup(releases: DataFrame, taxonomy: DataFrame) -> ProductLookup:
 
 
 def parse_purchases(users: DataFrame) -> DataFrame:
-    """Add the fields of ``purchase_history`` to every user row, parsing each document once.
+    """Add ``avg_price``, ``item_ids`` and the :data:`ORDER_TEXTS` of ``purchase_history`` to every user row.
 
-    ``rejection`` is null for a readable purchase and otherwise the first of :data:`REJECTIONS` that
-    applies. ``item_ids`` is null if rejected, and holds a null for each id that is not an integer.
+    ``item_ids`` is null if the purchase is not readable, and holds a null for each id that is no integer.
     """
     text, purchase = F.col("purchase_history"), F.col("_purchase")
+    parsed = with_object(require_columns(users, ["purchase_history"]), "_purchase", text, _purchase_fields("bigint"))
     ids = purchase["items"]["id"]
-    readable = F.forall(ids, lambda product_id: product_id.isNotNull())
-    # The further parses only run for the few documents that are not readable.
-    rejection = (
-        F.when(readable, None)
-        .when(text.isNull(), "null_document")
-        .when(parse_object(text, "items string").isNull(), "not_an_object")
-        .when(parse_object(text, "items array<string>")["items"].isNull(), "no_items")
-        .otherwise("item_without_id")
+    # Nearly every document has integer ids throughout and is parsed once. The others get a closer look.
+    fields = F.when(_all_present(ids), purchase.withField("items", ids)).otherwise(
+        bind(parse_object(text, _purchase_fields("variant")), _with_integer_ids)
+    )
+    return (
+        with_computed(parsed, _purchase=fields)
+        .withColumns({"avg_price": to_number(purchase["avg_price"]), "item_ids": purchase["items"]})
+        .withColumns({name: purchase[name] for name in ORDER_TEXTS})
+        .drop("_purchase")
     )
-    parsed = with_computed(require_columns(users, ["purchase_history"]), _purchase=parse_object(text, _PURCHASE_FIELDS))
-    return parsed.withColumns(
-        {
-            "rejection": rejection,
-            "avg_price": to_number(purchase["avg_price"]),
-            "item_ids": F.when(readable, typed(ids, ArrayType(LongType()))),
-            **{name: purchase[name] for name in ORDER_TEXTS},
-        }
-    ).drop("_purchase")
 
 
 def match_purchases(users: DataFrame, lookup: ProductLookup, keep: Sequence[str] = ()) -> DataFrame:
@@ -71,10 +57,15 @@ def match_purchases(users: DataFrame, lookup: ProductLookup, keep: Sequence[str]
     return lookup.attach(purchases, F.col("item_ids"), "products")
 
 
+def gives_order() -> Column:
+    """Whether the catalog knows any item in a row of :func:`match_purchases`."""
+    return F.array_max("products.id").isNotNull()
+
+
 def orders_of(matched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The orders among :func:`match_purchases`. Unknown items drop out; repeats and item order stay."""
-    orders = matched.select(*keep, F.array_compact("products").alias("items"), *ORDER_TEXTS)
-    return orders.withColumn("item_count", F.size("items").cast("long")).where(F.col("item_count") > 0)
+    orders = matched.where(gives_order()).select(*keep, F.array_compact("products").alias("items"), *ORDER_TEXTS)
+    return orders.withColumn("item_count", F.size("items").cast("long"))
 
 
 def build_orders(users: DataFrame, lookup: ProductLookup, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,9 +74,17 @@ def build_orders(users: DataFrame, lookup: ProductLookup, keep: Sequence[str] =
 
 
 def rejected_purchases(users: DataFrame) -> DataFrame:
-    """The user rows whose purchase is not readable, with the ``reason``."""
-    explained = with_computed(parse_purchases(users), reason=F.col("rejection"))
-    return explained.where(F.col("reason").isNotNull()).drop("rejection", "avg_price", "item_ids", *ORDER_TEXTS)
+    """The user rows whose purchase is not readable, with the first ``reason`` that applies."""
+    text = F.col("purchase_history")
+    # A string field accepts any JSON value, so these parses only test the outline of the document.
+    reason = (
+        F.when(text.isNull(), "null_document")
+        .when(parse_object(text, "items string").isNull(), "not_an_object")
+        .when(parse_object(text, "items array<string>")["items"].isNull(), "no_items")
+        .otherwise("item_without_id")
+    )
+    unreadable = parse_purchases(users).where(F.col("item_ids").isNull())
+    return unreadable.select(*map(column, users.columns), reason.alias("reason"))
 
 
 def purchase_outcomes(users: DataFrame, lookup: ProductLookup) -> DataFrame:
@@ -118,7 +117,7 @@ def unknown_products(users: DataFrame, lookup: ProductLookup) -> DataFrame:
     purchases = with_computed(
         match_purchases(users, lookup),
         unknown=F.sort_array(F.array_compact(unknown)),
-        is_lost=F.forall("products", lambda product: product.isNull()),
+        is_lost=~gives_order(),
     )
     items = purchases.select("unknown", "is_lost", F.posexplode("unknown").alias("position", "product_id"))
     is_first = ~F.get("unknown", F.col("position") - 1).eqNullSafe(F.col("product_id"))
@@ -127,3 +126,18 @@ def unknown_products(users: DataFrame, lookup: ProductLookup) -> DataFrame:
         F.count_if(is_first).alias("purchase_count"),
         F.count_if(is_first & F.col("is_lost")).alias("lost_orders"),
     )
+
+
+def _purchase_fields(id_type: str) -> str:
+    texts = ", ".join(f"{name} string" for name in ORDER_TEXTS)
+    return f"avg_price string, items array<struct<id {id_type}>>, {texts}"
+
+
+def _with_integer_ids(purchase: Column) -> Column:
+    """Replace items by their ids. Read as a variant, a null or text id can be told from an absent one."""
+    ids = purchase["items"]["id"]
+    return purchase.withField("items", F.when(_all_present(ids), typed(ids, ArrayType(LongType()))))
+
+
+def _all_present(ids: Column) -> Column:
+    return F.forall(ids, lambda product_id: product_id.isNotNull())

@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches. Each needs one scan, and its shuffle does not grow with the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartsift.functions.dates import quarter_name
 from cartsift.functions.expressions import column
-from cartsift.functions.frames import aggregate_each, with_computed
+from cartsift.functions.frames import aggregate_each
 from cartsift.functions.hashing import row_hash
 from cartsift.functions.numbers import nan_to_null, ratio, total
 from cartsift.operators.associations import ALL, CATEGORY, cell_metrics, count_cells, zero_filled
@@ -16,7 +16,8 @@ from cartsift.operators.orders import basket, purchase_day
 from cartsift.vocabulary import Labels
 
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
-MERGE_GROUPS = 256
+# One task merges the sketches of all the others, so a huge input is read by longer tasks, not by more.
+MAX_SKETCH_TASKS = 8_192
 
 
 def column_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
@@ -24,25 +25,22 @@ def column_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
 
     The standard error of HyperLogLog is ``1.04 / sqrt(2 ** precision)``: 0.8% by default.
     """
-    partials = []
-    for index, value in enumerate(map(column, df.columns)):
+
+    def measures(value: Column) -> dict[str, Column]:
         # Hashing first lets the sketch take any type, and empty text, which it would skip.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision)
-        partials += [F.count(value).alias(f"count_{index}"), sketch.alias(f"sketch_{index}")]
-    merged = {
-        name: {"value_count": total(f"count_{index}"), "distinct_estimate": _merged_estimate(f"sketch_{index}")}
-        for index, name in enumerate(df.columns)
-    }
-    return aggregate_each(_in_merge_groups(df, partials), "column_name", merged)
+        return {"value_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+
+    per_column = {name: measures(column(name)) for name in df.columns}
+    return aggregate_each(df.coalesce(MAX_SKETCH_TASKS), "column_name", per_column)
 
 
 def duplicate_rate(df: DataFrame, precision: int = 18) -> DataFrame:
     """An estimate of the distinct rows and the duplicated share, with a standard error of 0.2% by default."""
     sketch = F.hll_sketch_agg(row_hash([column(name) for name in df.columns]), precision)
-    partials = _in_merge_groups(df, [F.count("*").alias("rows"), sketch.alias("sketch")])
-    rows = total("rows")
-    distinct = F.least(_merged_estimate("sketch"), rows)
-    return partials.agg(
+    rows = F.count("*")
+    distinct = F.least(F.hll_sketch_estimate(sketch), rows)
+    return df.coalesce(MAX_SKETCH_TASKS).agg(
         rows.alias("row_count"),
         distinct.alias("distinct_estimate"),
         ratio(rows - distinct, rows).alias("duplicate_ratio"),
@@ -50,16 +48,16 @@ def duplicate_rate(df: DataFrame, precision: int = 18) -> DataFrame:
 
 
 def percentiles(
-    df: DataFrame, measures: Mapping[str, Column], levels: Sequence[int] = PERCENT_LEVELS, accuracy: int = 5_000
+    df: DataFrame, measures: Sequence[str], levels: Sequence[int] = PERCENT_LEVELS, accuracy: int = 5_000
 ) -> DataFrame:
     """Percentiles of each measure without null and NaN. Their rank is off by at most ``n / accuracy``."""
-    numbers = {f"_measure_{index}": value.cast("double") for index, value in enumerate(measures.values())}
+    numbers = {name: nan_to_null(column(name).cast("double")) for name in measures}
     shares = [level / 100 for level in levels]
     sketches = {
         name: {"value_count": F.count(value), "estimates": F.percentile_approx(value, shares, accuracy)}
-        for name, value in zip(measures, (nan_to_null(F.col(held)) for held in numbers))
+        for name, value in numbers.items()
     }
-    per_measure = aggregate_each(with_computed(df, **numbers), "measure_name", sketches)
+    per_measure = aggregate_each(df.coalesce(MAX_SKETCH_TASKS), "measure_name", sketches)
     return per_measure.select("*", F.posexplode(F.lit(list(levels))).alias("position", "percent_level")).select(
         "measure_name", "percent_level", "value_count", F.get("estimates", "position").alias("estimate")
     )
@@ -76,27 +74,28 @@ def top_products(orders: DataFrame, min_share: float = 0.005, tolerance: float =
     tracked = ceil(8 / tolerance)
     ids = orders.select(F.explode("items.id").alias("id")).where(F.col("id").isNotNull())
     sketch = F.call_function("approx_top_k", F.col("id"), F.lit(ceil(1 / (min_share - tolerance))), F.lit(tracked))
-    leaders = ids.agg(F.count("*").alias("total_items"), sketch.alias("leaders"))
-    return (
-        leaders.select(F.inline("leaders").alias("product_id", "count_estimate"), "total_items")
-        .where(F.col("count_estimate") >= cutoff * F.col("total_items"))
-    )
+    totals = ids.coalesce(MAX_SKETCH_TASKS).agg(F.count("*").alias("total_items"), sketch.alias("leaders"))
+    leaders = totals.select(F.inline("leaders").alias("product_id", "count_estimate"), "total_items")
+    return leaders.where(F.col("count_estimate") >= cutoff * F.col("total_items"))
 
 
 def category_buyers(orders: DataFrame, labels: Labels, precision: int = 14) -> DataFrame:
     """Estimated distinct accounts per category and quarter, and over all quarters by merging those sketches."""
-    dated = orders.select("id", quarter_name(purchase_day()).alias("quarter"), basket(labels).alias("basket")).dropna(
-        subset=["id", "quarter"]
-    )
-    quarters = (
-        dated.withColumn("category", F.explode_outer("basket"))
-        .groupBy("category", "quarter")
-        .agg(F.hll_sketch_agg("id", precision).alias("sketch"))
+    bought = orders.where(F.col("id").isNotNull()).select(
+        "id", F.trunc(purchase_day(), "quarter").alias("quarter"), basket(labels).alias("basket")
     )
+    # With a sketch per category in each quarter's row, a task has few groups and need not sort its input.
+    buyers = {label: F.when(F.array_contains("basket", label), F.col("id")) for label in labels.categories_and_other}
+    sketches = {
+        label: {"orders": F.count(buyer), "sketch": F.hll_sketch_agg(buyer, precision)}
+        for label, buyer in buyers.items()
+    }
     return (
-        quarters.withColumn("period", F.explode(F.array("quarter", F.lit(ALL))))
+        aggregate_each(bought, "category", sketches, by=["quarter"])
+        .where(F.col("quarter").isNotNull() & (F.col("orders") > 0))
+        .withColumn("period", F.explode(F.array(quarter_name(F.col("quarter")), F.lit(ALL))))
         .groupBy("category", "period")
-        .agg(_merged_estimate("sketch").alias("buyer_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyer_estimate"))
     )
 
 
@@ -113,12 +112,3 @@ def sampled_support(orders: DataFrame, labels: Labels, key: str, fraction: float
         F.coalesce("order_count", F.lit(0)).alias("sample_orders"),
         F.col("support").alias("support_estimate"),
     )
-
-
-def _in_merge_groups(df: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregate to at most :data:`MERGE_GROUPS` rows, so that no task merges the sketches of all the others."""
-    return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group").agg(*aggregates)
-
-
-def _merged_estimate(sketch: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.dates import leading_day
-from cartsift.functions.documents import json_double, json_int
+from cartsift.functions.documents import with_json_number
 from cartsift.functions.expressions import any_of, names_where, record
 from cartsift.functions.frames import aggregate_each, with_computed
 from cartsift.functions.numbers import ratio
@@ -20,6 +20,7 @@ MIN_AGE = 0
 MAX_AGE = 120
 ASCII_LETTER = "[a-zA-Z]"
 VERDICTS = "_verdicts"
+NUMERIC_MEASURES = ("age", "income", "avg_price", "login_count")
 
 # The columns that the default rules read.
 RULE_COLUMNS = ("age", "income", "purchase_history", "login_history", "registration_date", "last_login", "phone_number")
@@ -39,31 +40,27 @@ def user_rules(min_age: int = MIN_AGE, max_age: int = MAX_AGE, bad_phone: str =
     }
 
 
-def json_measures() -> dict[str, Column]:
-    """The two numbers that the rules take from the JSON columns, by the name of the column they get."""
-    return {
-        "purchase_avg_price": json_double(F.col("purchase_history"), "avg_price"),
-        "login_count": json_int(F.col("login_history"), "login_count"),
-    }
+def with_login_count(users: DataFrame) -> DataFrame:
+    """Add the integer ``login_count`` from the JSON in ``login_history``."""
+    return with_json_number(users, "login_count", F.col("login_history"), "login_count", "int")
 
 
-def numeric_measures() -> dict[str, Column]:
-    """Every numeric field of a user row, including those inside the JSON columns."""
-    embedded = json_measures()
-    return {
-        "age": F.col("age"),
-        "income": F.col("income"),
-        "avg_price": embedded["purchase_avg_price"],
-        "login_count": embedded["login_count"],
-    }
+def with_json_measures(users: DataFrame, price_column: str = "purchase_avg_price") -> DataFrame:
+    """Add the two numbers inside the JSON columns: the purchase's ``avg_price`` and ``login_count``."""
+    return with_login_count(with_json_number(users, price_column, F.col("purchase_history"), "avg_price"))
+
+
+def with_numeric_measures(users: DataFrame) -> DataFrame:
+    """Make each of :data:`NUMERIC_MEASURES` a column."""
+    return with_json_measures(users, price_column="avg_price")
 
 
 def judge(users: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """Add the :func:`json_measures`, which rules may use, and a struct with the verdict of every rule."""
+    """Add the JSON measures, which rules may use, and a struct with the verdict of every rule."""
     if rules is None:
         require_columns(users, RULE_COLUMNS)
         rules = user_rules()
-    return with_verdicts(with_computed(users, **json_measures()), rules)
+    return with_verdicts(with_json_measures(users), rules)
 
 
 def with_verdicts(df: DataFrame, rules: Rules) -> DataFrame:

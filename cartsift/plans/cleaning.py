@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import column, record
+from cartsift.functions.frames import spread
 from cartsift.functions.numbers import ratio, total
 from cartsift.operators import cleaning, completeness, profiling, validity
 from cartsift.operators.duplicates import COPIES, count_copies
@@ -66,7 +67,7 @@ def remove_outliers(
     spark: SparkSession, source: str, target: str, rules: Rules | None = None, keep_unknown: bool = False
 ) -> JobResult:
     """Write the rows that pass every validity rule and report the hits of each rule and the loss."""
-    judged = validity.judge(_read(spark, source, target), rules)
+    judged = validity.judge(spread(_read(spark, source, target)), rules)
     hits = {name: F.count_if(verdict) for name, verdict in validity.verdicts(judged).items()}
     shares = record(**{name: record(hits=n, hit_ratio=ratio(n, F.count("*"))) for name, n in hits.items()})
     judged, loss = observed(judged, shares.alias("rules"), *validity.violation_totals(judged, keep_unknown))
@@ -101,7 +102,7 @@ def quarantine_outliers(
     spark: SparkSession, source: str, target: str, rules: Rules | None = None, keep_unknown: bool = False
 ) -> JobResult:
     """Set aside the rows that outlier removal drops, naming the rules each fails."""
-    rows = validity.invalid_rows(validity.judge(_read(spark, source, target), rules), keep_unknown)
+    rows = validity.invalid_rows(validity.judge(spread(_read(spark, source, target)), rules), keep_unknown)
     return quarantine("quarantine_outliers", rows, target)
 
 

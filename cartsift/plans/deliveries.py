@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cartsift.errors import InputError
 from cartsift.functions.expressions import column
+from cartsift.functions.hashing import DIGEST
 from cartsift.functions.numbers import total
 from cartsift.operators import associations, snapshots
 from cartsift.operators.catalog import ProductLookup
@@ -23,8 +24,9 @@ from cartsift.operators.purchases import build_orders
 from cartsift.plans.orders import SHARDED_ORDER
 from cartsift.plans.results import JobResult, finish, observed
 from cartsift.schemas import MINED_ORDER
-from cartsift.sources.files import list_names, read_marker, require_separate, write_marker
+from cartsift.sources.files import require_separate
 from cartsift.sources.parquet import read_parquet
+from cartsift.sources.scratch import checkpoint
 from cartsift.sources.text import numbered_paths, read_order_lines, read_orders, write_orders
 from cartsift.sources.versioned import VersionedTable
 from cartsift.vocabulary import DEFAULT_LABELS, Labels
@@ -41,23 +43,21 @@ def merge_clean_users(spark: SparkSession, source: str, table_path: str, deliver
     """
     table = VersionedTable(spark, table_path)
     users = read_parquet(spark, source)
-    if table.exists:
-        stored = table.read().drop(DELIVERY)
-        users = require_columns(users, stored.columns).to(stored.schema)
-        distinct = flag_known_rows(count_copies(users), stored)
-    else:
-        distinct = count_copies(users).withColumn(IS_KNOWN, F.lit(False))
+    stored = table.read() if table.exists else None
+    if stored is not None:
+        layout = stored.drop(DELIVERY, DIGEST).schema
+        users = require_columns(users, layout.names).to(layout)
 
     is_new = F.col(IS_CLEAN) & ~F.col(IS_KNOWN)
     graded, counts = observed(
-        grade(distinct),
+        grade(flag_known_rows(users, stored)),
         total(COPIES).alias("delivered"),
         F.count_if(is_new).alias("inserted"),
         (total(F.when(F.col(IS_CLEAN), F.col(COPIES))) - F.count_if(is_new)).alias("already_present"),
         total(F.when(~F.col(IS_CLEAN), F.col(COPIES))).alias("rejected"),
     )
-    table.append(graded.where(is_new).select(*map(column, users.columns), F.lit(delivery).alias(DELIVERY)))
-    return finish("merge_clean_users", table.read(), **counts.get)
+    table.append(graded.where(is_new).select(*map(column, users.columns), F.lit(delivery).alias(DELIVERY), DIGEST))
+    return finish("merge_clean_users", table.read().drop(DIGEST), **counts.get)
 
 
 def upsert_latest_users(spark: SparkSession, source: str, table_path: str) -> JobResult:
@@ -80,22 +80,21 @@ def upsert_latest_users(spark: SparkSession, source: str, table_path: str) -> Jo
 def append_orders(spark: SparkSession, source: str, lookup: ProductLookup, target: str, delivery: str) -> JobResult:
     """Add the orders of an export's distinct rows to ``target/shard=N/delivery=NAME``, skipping resent rows.
 
-    ``target/_deliveries`` lists the finished deliveries and their exports, which must stay in place
-    because they tell what was sent before. The first delivery replaces anything else in ``target``.
-    Later ones only replace their own folders, which matters if they were stopped half way.
+    ``target/_sent`` holds the names of the finished deliveries and the digests of their rows. The first
+    delivery replaces anything else in ``target``. Later ones only replace their own folders, which
+    matters if they were stopped half way.
     """
     require_separate(spark, source, target)
-    ledger = f"{target}/_deliveries"
-    finished = [read_marker(spark, f"{ledger}/{name}") for name in list_names(spark, ledger) if name.endswith(".json")]
-    is_new = all(earlier[DELIVERY] != delivery for earlier in finished)
+    sent = VersionedTable(spark, f"{target}/_sent")
+    finished = sent.progress.get("deliveries", [])
+    is_new = delivery not in finished
     if is_new:
-        rows = read_parquet(spark, source).distinct()
-        for earlier in finished:
-            sent = read_parquet(spark, earlier["source"])
-            rows = flag_known_rows(require_columns(rows, sent.columns), sent).where(~F.col(IS_KNOWN)).drop(IS_KNOWN)
-        orders = build_orders(rows, lookup, keep=["shard"]).withColumn(DELIVERY, F.lit(delivery))
+        users = require_columns(read_parquet(spark, source), ["shard", "purchase_history"])
+        unsent = flag_known_rows(users, sent.read() if finished else None).where(~F.col(IS_KNOWN))
+        unsent = checkpoint(unsent.select("shard", "purchase_history", DIGEST))
+        orders = build_orders(unsent, lookup, keep=["shard"]).withColumn(DELIVERY, F.lit(delivery))
         write_orders(orders, target, "overwrite_partitions" if finished else "overwrite", ["shard", DELIVERY])
-        write_marker(spark, f"{ledger}/{len(finished) + 1:06d}.json", {DELIVERY: delivery, "source": source})
+        sent.append(unsent.select(DIGEST), deliveries=[*finished, delivery])
     return finish("append_orders", read_orders(spark, target, DELIVERED_ORDER), delivery=delivery, written=is_new)
 
 

@@ -38,10 +38,10 @@ Thresholds = Mapping[str, Threshold]
 
 
 def publish_rules(
-    order_rows: DataFrame, target: str, labels: Labels = DEFAULT_LABELS, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    archive: DataFrame, target: str, labels: Labels = DEFAULT_LABELS, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> JobResult:
     """Mine the families in ``thresholds`` and write the rules of each to ``target/<family>_rules``."""
-    counts = associations.count_cells(order_rows, labels, list(thresholds))
+    counts = associations.count_cells(archive, labels, list(thresholds))
     per_family = record(**{family: F.count_if(F.col("family") == family) for family in thresholds})
     rules, found = checkpoint_measured(associations.find_rules(counts, thresholds), per_family)
     run_together(rules.sparkSession, _rule_writers(rules, thresholds, target))
@@ -49,11 +49,11 @@ def publish_rules(
 
 
 def publish_leading_categories(
-    order_rows: DataFrame, target: str, labels: Labels = DEFAULT_LABELS, top: int = 3
+    archive: DataFrame, target: str, labels: Labels = DEFAULT_LABELS, top: int = 3
 ) -> JobResult:
     """Write the payment and the refund percentages of the leading categories to ``target/<family>``."""
     families = (PAYMENT, REFUND)
-    counts = associations.zero_filled(associations.count_cells(order_rows, labels, families), labels, families)
+    counts = associations.zero_filled(associations.count_cells(archive, labels, families), labels, families)
     report = checkpoint(associations.leading_categories(associations.cell_metrics(counts), top))
     writers = [
         partial(write_csv, _of_family(report, family), f"{target}/{family}", ["category_rank", "antecedent"])

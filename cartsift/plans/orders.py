@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartsift import schemas
 from cartsift.functions.expressions import record
-from cartsift.functions.frames import collect_bounded, literal_table
+from cartsift.functions.frames import collect_bounded, literal_table, spread
 from cartsift.functions.numbers import total
 from cartsift.operators import purchases
 from cartsift.operators.catalog import ProductLookup
@@ -31,10 +31,10 @@ def build(spark: SparkSession, source: str, lookup: ProductLookup, target: str)
     """
     require_separate(spark, source, target)
     matched, counts = observed(
-        purchases.match_purchases(read_parquet_tree(spark, source), lookup),
+        purchases.match_purchases(spread(read_parquet_tree(spark, source)), lookup),
         F.count("*").alias("user_rows"),
         F.count_if(F.col("item_ids").isNull()).alias("unreadable_purchases"),
-        F.count(F.array_max("products.id")).alias("orders"),
+        F.count_if(purchases.gives_order()).alias("orders"),
     )
     write_orders(purchases.orders_of(matched), target)
     return finish("build_orders", read_orders(spark, target), products=lookup.size, **counts.get)
@@ -66,17 +66,17 @@ def build_by_shard(
     skipped = sorted(finished)
 
     for step in list(batched(sorted(source_rows.keys() - finished.keys()), shards_per_step))[:max_steps]:
-        orders = purchases.build_orders(users.where(F.col("shard").isin(*step)), lookup, keep=["shard"])
+        orders = purchases.build_orders(spread(users.where(F.col("shard").isin(*step))), lookup, keep=["shard"])
         write_orders(orders, target, "overwrite_partitions", partition_by=["shard"])
         done = {shard: source_rows[shard] for shard in step}
         write_marker(spark, f"{ledger}/from-shard-{step[0]}.json", done)
         finished |= done
 
     shards = literal_table(spark, finished.items(), "shard int, source_rows bigint")
-    written = read_orders(spark, target, SHARDED_ORDER).groupBy("shard").agg(*_order_totals())
+    written = read_orders(spark, target, SHARDED_ORDER).where(F.col("shard").isin(*finished))
     return finish(
         "build_orders_by_shard",
-        shards.join(written, "shard", "left").fillna(0),
+        shards.join(written.groupBy("shard").agg(*_order_totals()), "shard", "left").fillna(0),
         skipped_shards=skipped,
         built_shards=sorted(finished.keys() - skipped),
         remaining_shards=sorted(source_rows.keys() - finished.keys()),
@@ -86,7 +86,8 @@ def build_by_shard(
 def quarantine_purchases(spark: SparkSession, source: str, target: str) -> JobResult:
     """Set aside the user rows whose purchase cannot be read, with the reason."""
     require_separate(spark, source, target)
-    return quarantine("quarantine_purchases", purchases.rejected_purchases(read_parquet(spark, source)), target)
+    rejected = purchases.rejected_purchases(spread(read_parquet(spark, source)))
+    return quarantine("quarantine_purchases", rejected, target)
 
 
 def load_shards(
@@ -126,7 +127,7 @@ def refresh(spark: SparkSession, source: str, lookup: ProductLookup, target: str
     The table has every input order with what happened to it.
     """
     require_separate(spark, source, target)
-    archive = read_parquet(spark, source)
+    archive = spread(read_parquet(spark, source))
     changes = refresh_orders(archive, lookup)
     outcomes = {name: F.count_if(F.col("outcome") == name) for name in ("unchanged", "updated", "deleted")}
     counted, counts = observed(changes, record(**outcomes).alias("orders"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartsift.functions.frames import spread
 from cartsift.models.recommendations import Recommender, owned_products
 from cartsift.operators.catalog import ProductLookup
 from cartsift.plans.results import JobResult, finish
@@ -19,7 +20,7 @@ def recommend(
     """
     require_separate(spark, source, target)
     listed = ProductLookup(products.select("id"))
-    model = Recommender(owned_products(read_parquet(spark, source), listed), products, picks)
+    model = Recommender(owned_products(spread(read_parquet(spark, source)), listed), products, picks)
     written = write_parquet(model.recommend(), target)
     if held_out is None:
         return finish("recommend", written)

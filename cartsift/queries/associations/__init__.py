@@ -103,13 +103,15 @@ def top_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category rules within each gender and age decade of the export."""
     data = Dataset(spark, data_dir)
-    return cohorts.demographic_rules(data.users(), item_lookup(data.releases(), data.taxonomy()), data.labels())
+    lookup = item_lookup(data.releases(), data.taxonomy())
+    return cohorts.demographic_rules(data.users_to_parse(), lookup, data.labels())
 
 
 def cleaning_effect_on_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category associations in the raw and the cleaned export side by side, to show what cleaning changes."""
     data = Dataset(spark, data_dir)
-    return cohorts.cleaning_effect(data.users(), item_lookup(data.releases(), data.taxonomy()), data.labels())
+    lookup = item_lookup(data.releases(), data.taxonomy())
+    return cohorts.cleaning_effect(data.users_to_parse(), lookup, data.labels())
 
 
 def _counts(data: Dataset, family: str) -> DataFrame:

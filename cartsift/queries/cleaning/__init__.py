@@ -46,13 +46,13 @@ def remove_outlier_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each validity rule fires, and how often it cannot be judged."""
-    counts = validity.rule_counts(validity.judge(Dataset(spark, data_dir).users()))
+    counts = validity.rule_counts(validity.judge(Dataset(spark, data_dir).users_to_parse()))
     return counts.withColumn("violation_ratio", ratio("violations", "row_count")).drop("row_count")
 
 
 def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed rule hits, and why they differ from the rows that the outlier job drops."""
-    judged = validity.judge(Dataset(spark, data_dir).users())
+    judged = validity.judge(Dataset(spark, data_dir).users_to_parse())
     return judged.agg(*validity.violation_totals(judged))
 
 
@@ -68,7 +68,7 @@ def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning stage removes when the stages run in turn."""
-    return cleaning.funnel(Dataset(spark, data_dir).users())
+    return cleaning.funnel(Dataset(spark, data_dir).users_to_parse())
 
 
 def _export(spark: SparkSession, data_dir: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartsift.operators import purchases, sketches
-from cartsift.operators.validity import numeric_measures
+from cartsift.operators.validity import NUMERIC_MEASURES, with_numeric_measures
 from cartsift.sources.dataset import Dataset
 
 
@@ -19,7 +19,7 @@ def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the numeric user fields, including those inside the JSON columns."""
-    return sketches.percentiles(Dataset(spark, data_dir).users(), numeric_measures())
+    return sketches.percentiles(with_numeric_measures(Dataset(spark, data_dir).users_to_parse()), NUMERIC_MEASURES)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def approx_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct buyers of each major category, by quarter and over the whole period."""
     data = Dataset(spark, data_dir)
     lookup = purchases.item_lookup(data.releases(), data.taxonomy())
-    return sketches.category_buyers(purchases.build_orders(data.users(), lookup, keep=["id"]), data.labels())
+    return sketches.category_buyers(purchases.build_orders(data.users_to_parse(), lookup, keep=["id"]), data.labels())
 
 
 def sampled_category_support(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import comma_list
-from cartsift.functions.frames import with_computed
 from cartsift.operators import purchases
 from cartsift.operators.catalog import ProductLookup, current_products
 from cartsift.operators.orders import order_listing, purchase_day
@@ -16,12 +15,12 @@ from cartsift.sources.text import numbered_paths
 
 def parse_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable purchase documents as typed columns, before any catalog lookup."""
-    parsed = with_computed(purchases.parse_purchases(Dataset(spark, data_dir).users()), ids=F.col("item_ids"))
-    return parsed.where(F.col("ids").isNotNull()).select(
+    parsed = purchases.parse_purchases(Dataset(spark, data_dir).users_to_parse())
+    return parsed.where(F.col("item_ids").isNotNull()).select(
         "id",
         "avg_price",
-        F.size("ids").cast("long").alias("listed_items"),
-        comma_list(F.col("ids")).alias("item_ids"),
+        F.size("item_ids").cast("long").alias("listed_items"),
+        comma_list(F.col("item_ids")).alias("item_ids"),
         *purchases.ORDER_TEXTS,
         purchase_day().alias("purchase_day"),
     )
@@ -37,13 +36,13 @@ def rejected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchased product ids that the catalog lacks, with the items and orders lost through each."""
     data = Dataset(spark, data_dir)
-    return purchases.unknown_products(data.users(), _listed_ids(data))
+    return purchases.unknown_products(data.users_to_parse(), _listed_ids(data))
 
 
 def order_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every user row and item when orders are built."""
     data = Dataset(spark, data_dir)
-    return purchases.purchase_outcomes(data.users(), _listed_ids(data))
+    return purchases.purchase_outcomes(data.users_to_parse(), _listed_ids(data))
 
 
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def frequent_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame
     """The sequences of two to four major categories that at least one account in 50 bought in turn."""
     data = Dataset(spark, data_dir)
     lookup = purchases.item_lookup(data.releases(), data.taxonomy())
-    return sequences.frequent_sequences(purchases.build_orders(data.users(), lookup, keep=["id"]), data.labels())
+    orders = purchases.build_orders(data.users_to_parse(), lookup, keep=["id"])
+    return sequences.frequent_sequences(orders, data.labels())
 
 
 def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

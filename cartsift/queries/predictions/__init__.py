@@ -17,7 +17,7 @@ _HELD_OUT_FROM = date(2024, 1, 1)
 def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next export's incomes, with estimates learned from the previous export in place of unusable ones."""
     data = Dataset(spark, data_dir)
-    filled = income.impute_incomes(data.users(), data.delivery())
+    filled = income.impute_incomes(data.users_to_parse(), data.delivery())
     return filled.select("id", "age", "gender", "income", "predicted_income", "filled_income")
 
 
@@ -35,7 +35,7 @@ def predict_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned accounts in five segments by age, income and login activity."""
-    return segments.segment_accounts(Dataset(spark, data_dir).users())
+    return segments.segment_accounts(Dataset(spark, data_dir).users_to_parse())
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +53,4 @@ def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_user_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user rows that pass all six rules, ranked by how unusual their combination of values is."""
-    return anomalies.score_anomalies(Dataset(spark, data_dir).users())
+    return anomalies.score_anomalies(Dataset(spark, data_dir).users_to_parse())

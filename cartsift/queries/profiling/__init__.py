@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartsift.functions.numbers import nan_to_null
 from cartsift.operators import cleaning, completeness, distributions, duplicates, profiling
-from cartsift.operators.validity import numeric_measures
+from cartsift.operators.validity import NUMERIC_MEASURES, with_numeric_measures
 from cartsift.plans import cleaning as jobs
 from cartsift.schemas import REQUIRED_COLUMNS
 from cartsift.sources.dataset import Dataset
@@ -48,7 +48,7 @@ def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates, incomplete rows and clean yield per export shard, to find the bad shards."""
-    return cleaning.quality_by(Dataset(spark, data_dir).users(), "shard")
+    return cleaning.quality_by(Dataset(spark, data_dir).users_to_parse(), "shard")
 
 
 def conflicting_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +70,12 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statistical_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values beyond the quartile fences of each numeric field, which the fixed rules can let through."""
-    return distributions.quartile_outliers(Dataset(spark, data_dir).users(), numeric_measures())
+    users = with_numeric_measures(Dataset(spark, data_dir).users_to_parse())
+    return distributions.quartile_outliers(users, NUMERIC_MEASURES)
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How missing values and numeric distributions shifted between the export and the next delivery."""
     data = Dataset(spark, data_dir)
-    return distributions.drift(data.users(), data.delivery(), REQUIRED_COLUMNS, numeric_measures())
+    base, delivery = map(with_numeric_measures, (data.users_to_parse(), data.delivery()))
+    return distributions.drift(base, delivery, REQUIRED_COLUMNS, NUMERIC_MEASURES)

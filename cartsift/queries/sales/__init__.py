@@ -56,4 +56,4 @@ def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency, value, recency, refunds and favourite category of each account in the export."""
     data = Dataset(spark, data_dir)
     lookup = purchases.item_lookup(data.releases(), data.taxonomy())
-    return summaries.buyer_summary(purchases.build_orders(data.users(), lookup, keep=["id"]), data.labels())
+    return summaries.buyer_summary(purchases.build_orders(data.users_to_parse(), lookup, keep=["id"]), data.labels())

@@ -8,7 +8,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression makes building a plan several times slower.
+    # Per-session class loaders make every streaming job compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

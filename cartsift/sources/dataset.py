@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartsift import schemas
+from cartsift.functions.frames import spread
 from cartsift.sources.parquet import read_parquet
 from cartsift.sources.scratch import scratch_folder
 from cartsift.sources.text import write_numbered
@@ -27,6 +28,10 @@ class Dataset:
         """The raw user export: one row per account snapshot, holding one purchase."""
         return read_parquet(self.spark, self.path("user_records"))
 
+    def users_to_parse(self) -> DataFrame:
+        """The export in enough partitions for every core to help with its JSON columns."""
+        return spread(self.users())
+
     def delivery(self) -> DataFrame:
         """The next user export."""
         return read_parquet(self.spark, self.path("user_delivery"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from cartsift import schemas
 from cartsift.errors import InputError
 from cartsift.functions.frames import literal_table
-from cartsift.sources.files import list_names
+from cartsift.sources.files import exists, list_names
 
 NUMBER = "{}"
 
@@ -40,8 +40,10 @@ def read_catalog_releases(spark: SparkSession, path: str, releases: Iterable[int
     """Catalog files, each read whole, as ``(release_no, document)``. A path without ``{}`` is release 1."""
     if NUMBER in path:
         documents = _read_numbered(spark, path, releases, "catalog releases", wholetext=True)
-    else:
+    elif exists(spark, path):
         documents = spark.read.text(path, wholetext=True).select(F.lit(1).cast("long"), "value")
+    else:
+        raise InputError(f"There is no catalog at {path}")
     return documents.toDF(*schemas.CATALOG_RELEASE.names)
 
 

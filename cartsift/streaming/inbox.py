@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartsift.functions.frames import spread
 from cartsift.sources.files import list_names, make_folder, rename
 from cartsift.sources.scratch import scratch_folder
 
@@ -40,8 +41,9 @@ class Inbox:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     @property
-    def _options(self) -> dict[str, int | bool]:
-        return {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+    def _options(self) -> dict[str, int | bool | str]:
+        # By default Spark ignores a file that was written a week before the newest one, whenever it arrives.
+        return {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def backfill(
@@ -54,7 +56,7 @@ def backfill(
     spark = table.sparkSession
     folder = scratch_folder(spark, "backfill")
     inbox, waiting = Inbox(spark, f"{folder}/inbox", f"{folder}/checkpoint"), f"{folder}/waiting"
-    dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    dealt = spread(table).withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").format(file_format).save(waiting)
     names = [name for name in list_names(spark, waiting) if name.startswith("delivery=")]
     if not names:

@@ -3,13 +3,15 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartsift.functions.dates import leading_day, month_name
-from cartsift.functions.hashing import row_digest
+from cartsift.functions.hashing import DIGEST, row_digest
 from cartsift.operators.catalog import ProductLookup
 from cartsift.operators.cleaning import keep_clean
 from cartsift.operators.purchases import match_purchases, orders_of, rejected_purchases
@@ -29,8 +31,8 @@ def clean_users(inbox: Inbox, target: str, schema: StructType = USER) -> Streami
 
     The job remembers a 32-byte digest per row. That state grows for ever, so it is kept off the heap.
     """
-    clean = keep_clean(inbox.rows(schema))
-    first_copies = clean.withColumn("_digest", row_digest(schema)).dropDuplicates(["_digest"]).drop("_digest")
+    clean = keep_clean(inbox.rows(schema)).select("*", row_digest(schema))
+    first_copies = _drop_nearby_copies(clean).dropDuplicates([DIGEST]).drop(DIGEST)
     with _state_on_disk(inbox.spark):
         return inbox.start(first_copies.writeStream.format("parquet").option("path", target))
 
@@ -64,6 +66,20 @@ def build_orders(
     return inbox.start(inbox.rows(schema).writeStream.foreachBatch(write_batch))
 
 
+def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Deduplicate each Arrow batch where it is read.
+
+    A streaming ``dropDuplicates`` does nothing before its shuffle, so a much-repeated row would flood one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch.column(DIGEST)
+            yield batch.take(pc.index_in(pc.unique(digests), value_set=digests))
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have jobs started inside use RocksDB for their state, unless the session has chosen a store."""

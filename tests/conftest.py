@@ -1,13 +1,17 @@
-"""The Spark session and the sample data that the tests share."""
+"""The Spark session and the datasets that the tests share."""
 
+import json
 import os
-from pathlib import Path
 
 import pytest
 
+from cartsift import schemas
+from cartsift.operators import joins
+from cartsift.operators.purchases import item_lookup
 from cartsift.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from cartsift.vocabulary import default_taxonomy
+from tests.awkward_data import write_awkward_dataset, write_empty_dataset
+from tests.support import PRODUCTS, frame
 
 
 @pytest.fixture(scope="session")
@@ -16,14 +20,57 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    """The folder that holds the sample dataset in several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample():
+    """A dataset folder of realistic, dirty data."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A dataset folder of corner cases."""
+    return str(write_awkward_dataset(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A dataset folder without users, products or orders."""
+    return str(write_empty_dataset(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="session")
+def lookup(spark):
+    """A catalog of five products, classified by the built-in taxonomy."""
+    releases = frame(spark, [(1, json.dumps({"products": PRODUCTS}))], schemas.CATALOG_RELEASE)
+    return item_lookup(releases, default_taxonomy(spark))
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings that are otherwise unset, for one test."""
+    changed = []
+
+    def change(key, value):
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_scale(request, monkeypatch, set_conf):
+    """Run a test as usual, and again as if no table were small enough to broadcast or to fit one partition."""
+    if request.param == "large":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+        set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+        set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

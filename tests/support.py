@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from cartsift import schemas
 
+Rows = DataFrame | Iterable[Sequence]
+
 NAN = float("nan")
 ELECTRONICS, APPAREL, FOOD, OFFICE, HOME = "电子产品", "服装用品", "食品", "办公用品", "家居用品"
 CASH, ALIPAY, CREDIT_CARD = "现金", "支付宝", "信用卡"
@@ -110,28 +114,42 @@ def written_lines(folder: Path | str) -> list[str]:
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def stop_here(*arguments, **options):
+    """Stands in for a step of a job, to stop the job at that step."""
+    raise InterruptedError("stopped by the test")
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a dataset folder."""
     connection = duckdb.connect()
     for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        # Parquet statistics leave out NaN, and DuckDB trusts them unless it is told otherwise.
+        rows = f"read_parquet('{folder}/{table}.parquet', can_have_nan = true)"
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM {rows}")
     return connection
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_rows(actual: Rows, expected: Rows, what: str = "rows differ") -> None:
     """The same rows in any order. Doubles may differ by the error of summing in another order."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), what
     for row, wanted in zip(actual, expected):
         if row != wanted:
-            assert row == tuple(_close_to(value) if isinstance(value, float) else value for value in wanted)
+            assert row == tuple(_close_to(value) if isinstance(value, float) else value for value in wanted), what
 
 
 def _close_to(value: float):
     return pytest.approx(value, rel=1e-11, nan_ok=True)
 
 
-def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted_rows(rows: Rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [f"{value:.8e}" for value in row if isinstance(value, float)]

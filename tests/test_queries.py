@@ -1,35 +1,34 @@
 """Every query against its SQL statement, on sample data, on corner cases and on empty tables."""
 
+from functools import partial
+
 import pytest
 
+from cartsift.functions.frames import run_together
 from cartsift.queries.index import all_queries, duckdb_sql
-from tests.awkward_data import write_awkward_dataset, write_empty_dataset
 from tests.support import assert_rows, connect
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if duckdb_sql(query)]
 
 
-@pytest.fixture(scope="module")
-def datasets(sample_data, tmp_path_factory):
-    return {
-        "sample": sample_data / "sf0.01",
-        "awkward": write_awkward_dataset(tmp_path_factory.mktemp("awkward")),
-        "empty": write_empty_dataset(tmp_path_factory.mktemp("empty")),
-    }
-
-
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, datasets, name, dataset):
-    result = QUERIES[name](spark, str(datasets[dataset]))
-    expected = connect(datasets[dataset]).sql(duckdb_sql(QUERIES[name]))
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+def test_query_equals_its_sql(spark, sample, awkward, empty, name):
+    def compare(folder):
+        result = QUERIES[name](spark, folder)
+        expected = connect(folder).sql(duckdb_sql(QUERIES[name]))
+        assert result.columns == expected.columns
+        assert_rows(result, expected.fetchall(), f"{name} on {folder}")
+
+    run_together(spark, [partial(compare, folder) for folder in (sample, awkward, empty)])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
-def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, datasets, name):
-    awkward, empty = (QUERIES[name](spark, str(datasets[dataset])) for dataset in ("awkward", "empty"))
-    assert awkward.dtypes == empty.dtypes
-    assert len(awkward.collect()) >= max(len(empty.collect()), 1)
+def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, awkward, empty, name):
+    def run(folder):
+        result = QUERIES[name](spark, folder)
+        return result.dtypes, len(result.collect())
+
+    (types, size), (empty_types, empty_size) = run_together(spark, [partial(run, awkward), partial(run, empty)])
+    assert types == empty_types
+    assert size >= max(empty_size, 1)
