@@ -13,8 +13,9 @@ from cartsift.functions.expressions import column
 
 DIGEST = "_digest"
 
-# The default JSON formats would cut timestamps to milliseconds.
-_EXACT_TIMESTAMPS = {
+# The defaults depend on the session, and would cut timestamps to milliseconds.
+_CANONICAL_JSON = {
+    "ignoreNullFields": "true",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -47,4 +48,4 @@ def row_digest(schema: StructType) -> Column:
         return (value + 0.0).alias(field.name) if isinstance(field.dataType, (FloatType, DoubleType)) else value
 
     values = [canonical(schema[name]) for name in sorted(schema.names)]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), _EXACT_TIMESTAMPS), 256)).alias(DIGEST)
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), _CANONICAL_JSON), 256)).alias(DIGEST)

@@ -77,7 +77,8 @@ def _with_margins(
     model = regression.fit(cells.withColumn("features", vector(features)))
 
     def margin(weights: list[float], intercept: float) -> Column:
-        return F.expr(" + ".join(f"{weight!r}D * features[{index}]" for index, weight in enumerate(weights))) + intercept
+        terms = (f"{weight!r}D * features[{index}]" for index, weight in enumerate(weights))
+        return F.expr(" + ".join(terms)) + intercept
 
     margins = map(margin, model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist())
     return with_computed(with_computed(rows, features=features), margins=F.array(*margins))

@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartsift.functions.expressions import any_of, record
+from cartsift.functions.expressions import any_of, constant, record
 from cartsift.functions.frames import literal_table
 from cartsift.functions.numbers import percent_text, ratio
 from cartsift.operators.orders import HIGH_VALUE_PRICE, is_high_value, purchase_day
@@ -147,9 +147,31 @@ def is_rule(thresholds: Mapping[str, Threshold] = DEFAULT_THRESHOLDS) -> Column:
     )
 
 
-def find_rules(counts: DataFrame, thresholds: Mapping[str, Threshold] = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The cells that reach the thresholds of their family."""
-    return cell_metrics(counts).where(is_rule(thresholds)).select(*RULE_COLUMNS)
+def find_rules(
+    counts: DataFrame, thresholds: Mapping[str, Threshold] = DEFAULT_THRESHOLDS, include_self: bool = True
+) -> DataFrame:
+    """The cells that reach the thresholds of their family.
+
+    A category implies itself with confidence 1. Such rules only say that it is frequent, and can be left out.
+    """
+    rules = cell_metrics(counts).where(is_rule(thresholds)).select(*RULE_COLUMNS)
+    return rules if include_self else rules.where(~is_self_pair())
+
+
+def is_self_pair() -> Column:
+    """Whether a cell relates a category to itself."""
+    return (F.col("family") == CATEGORY) & (F.col("antecedent") == F.col("category"))
+
+
+def threshold_sweep(counts: DataFrame, supports: Sequence[float], confidences: Sequence[float]) -> DataFrame:
+    """How many rules other than self-pairs each family would have at every combination of thresholds."""
+    settings = [{"min_support": least, "min_confidence": share} for least, share in product(supports, confidences)]
+    tried = cell_metrics(counts).select(
+        "*", F.inline(constant(settings, "array<struct<min_support double, min_confidence double>>"))
+    )
+    passes = (F.col("support") >= F.col("min_support")) & (F.col("confidence") >= F.col("min_confidence"))
+    rule_count = F.count_if(passes & ~is_self_pair())
+    return tried.groupBy("family", "min_support", "min_confidence").agg(rule_count.alias("rule_count"))
 
 
 def with_position(rules: DataFrame) -> DataFrame:

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartsift.functions.expressions import column, record
+from cartsift.functions.expressions import record
 from cartsift.functions.frames import with_computed
 from cartsift.functions.hashing import row_fingerprint
-from cartsift.operators.associations import CATEGORY, DEFAULT_THRESHOLDS, Threshold, cell_metrics, count_cells, is_rule
+from cartsift.operators.associations import (
+    CATEGORY,
+    DEFAULT_THRESHOLDS,
+    Threshold,
+    cell_metrics,
+    count_cells,
+    is_rule,
+    is_self_pair,
+)
 from cartsift.operators.catalog import ProductLookup
 from cartsift.operators.completeness import is_complete
 from cartsift.operators.duplicates import COPIES, count_copies
@@ -23,7 +31,7 @@ def demographic_rules(
     known = users.where(F.col("gender").isNotNull() & F.col("age").between(MIN_AGE, MAX_AGE))
     orders = build_orders(known.withColumn("age_decade", (F.floor(F.col("age") / 10) * 10).cast("int")), lookup, group)
     metrics = cell_metrics(count_cells(orders, labels, [CATEGORY], by=group), by=group)
-    return metrics.where(is_rule({CATEGORY: threshold}) & (F.col("antecedent") != F.col("category"))).select(
+    return metrics.where(is_rule({CATEGORY: threshold}) & ~is_self_pair()).select(
         *group,
         "antecedent",
         F.col("category").alias("consequent"),
@@ -49,10 +57,10 @@ def cleaning_effect(
     counts = count_cells(weighted, labels, [CATEGORY], by=["side"], weight=F.col("weight"))
     metrics = cell_metrics(counts, by=["side"]).withColumn("is_rule", is_rule({CATEGORY: threshold}))
 
-    pairs = metrics.where(F.col("antecedent") != F.col("category")).withColumnRenamed("category", "consequent")
+    pairs = metrics.where(~is_self_pair()).withColumnRenamed("category", "consequent")
     compared = pairs.groupBy("antecedent", "consequent").agg(
         *(
-            F.max(F.when(F.col("side") == side, column(name))).alias(f"{side}_{name}")
+            F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
             for side in ("raw", "clean")
             for name in ("support", "confidence", "is_rule")
         )

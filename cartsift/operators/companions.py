@@ -111,7 +111,8 @@ def _pairs_carried_by_wide_orders(members: DataFrame) -> DataFrame:
     The products of a basket are dealt out over tiles, so no task works through a huge basket alone.
     """
     floor, tile = F.col("floor"), ["basket", "tile"]
-    products = members.where(F.col("wide_orders") >= floor).withColumn("tile", F.pmod(F.xxhash64("product_id"), "tiles"))
+    own_tile = F.pmod(F.xxhash64("product_id"), "tiles")
+    products = members.where(F.col("wide_orders") >= floor).withColumn("tile", own_tile)
     companions = members.select(
         "basket",
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),

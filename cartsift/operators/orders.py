@@ -17,6 +17,7 @@ from cartsift.schemas import ORDER
 from cartsift.vocabulary import Labels
 
 HIGH_VALUE_PRICE = 5000.0
+_ITEM_COLUMNS = {"product_id": "id", "minor_category": "category", "price": "price"}
 
 
 def purchase_day() -> Column:
@@ -52,27 +53,29 @@ def parse_order_lines(lines: DataFrame, schema: StructType = ORDER) -> DataFrame
     return with_fields(lines, F.col("line_text"), schema)
 
 
-def order_items(orders: DataFrame, labels: Labels, keep: Sequence[str] = (), details: bool = True) -> DataFrame:
+def order_items(orders: DataFrame, labels: Labels, keep: Sequence[str] = ()) -> DataFrame:
     """One labelled row per item, with the order columns named in ``keep``.
 
-    Without ``details``, product ids and minor categories are neither returned nor read from storage.
+    Each item field travels as an array of its own, so those that go unused are not even read from Parquet.
     """
-    fields = ("id", "category", "price", "major_category") if details else ("price", "major_category")
+    stored = orders.schema["items"].dataType.elementType.names
+    fields = {name: field for name, field in _ITEM_COLUMNS.items() if field in stored}
     per_order = orders.select(
         *keep,
-        F.arrays_zip(*(F.col("items")[name].alias(name) for name in fields)).alias("items"),
+        *(F.col("items")[field].alias(name) for name, field in fields.items()),
+        F.col("items.major_category").alias("codes"),
         labels.payment_of("payment_method").alias("payment"),
         "payment_status",
         labels.refund_of("payment_status").alias("refund_status"),
         purchase_day().alias("purchase_day"),
     )
-    product = [F.col("item.id").alias("product_id"), F.col("item.category").alias("minor_category")]
-    return per_order.select("*", F.posexplode("items").alias("position", "item")).select(
+    # The outer form keeps Catalyst from adding a size filter that would extract the codes a second time.
+    items = per_order.select("*", F.posexplode_outer("codes").alias("position", "code")).where("position IS NOT NULL")
+    return items.select(
         *keep,
         "position",
-        *(product if details else []),
-        "item.price",
-        labels.category_of("item.major_category").alias("category"),
+        *(F.get(name, "position").alias(name) for name in fields),
+        labels.category_of("code").alias("category"),
         "payment",
         "payment_status",
         "refund_status",

@@ -83,6 +83,12 @@ def column_examples(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, ro
     return first.select("position", F.inline(F.array(*examples))).select("column_name", "position", "example")
 
 
+def first_matches(df: DataFrame, name: str, pattern: str) -> DataFrame:
+    """Count the rows in which a text column matches ``pattern``, by the text of the first match."""
+    matches = df.select(F.regexp_extract(column(name), pattern, 0).alias("first_match"))
+    return matches.where(F.col("first_match") != "").groupBy("first_match").agg(F.count("*").alias("row_count"))
+
+
 def loss_summary(rows_before: Column, rows_after: Column) -> list[Column]:
     """The columns with which every cleaning step reports how many rows it removed."""
     removed = rows_before - rows_after

@@ -22,7 +22,7 @@ def frequent_sequences(orders: DataFrame, labels: Labels, min_support: float = 0
     are never paired with each other. Accounts with the same history are handled together.
     """
     letters = {label: chr(ord("A") + index) for index, label in enumerate(labels.categories_and_other)}
-    growing = fan_out(_histories(orders, labels, letters), "rest").withColumn("letters", F.lit(""))
+    growing = fan_out(_histories(orders, labels, letters)).withColumn("letters", F.lit(""))
     for _ in range(max_length):
         growing = _take_next(growing, list(letters.values()))
 

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.dates import quarter_name
 from cartsift.functions.expressions import column
 from cartsift.functions.frames import aggregate_each
 from cartsift.functions.hashing import row_hash
-from cartsift.functions.numbers import nan_to_null, ratio, total
+from cartsift.functions.numbers import nan_to_null, ratio
 from cartsift.operators.associations import ALL, CATEGORY, cell_metrics, count_cells, zero_filled
 from cartsift.operators.orders import basket, purchase_day
 from cartsift.vocabulary import Labels
@@ -25,14 +25,17 @@ def column_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
 
     The standard error of HyperLogLog is ``1.04 / sqrt(2 ** precision)``: 0.8% by default.
     """
-
-    def measures(value: Column) -> dict[str, Column]:
-        # Hashing first lets the sketch take any type, and empty text, which it would skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision)
-        return {"value_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
-
-    per_column = {name: measures(column(name)) for name in df.columns}
-    return aggregate_each(df.coalesce(MAX_SKETCH_TASKS), "column_name", per_column)
+    values = {name: column(name) for name in df.columns}
+    # Hashing first lets the sketch take any type, and empty text, which it would skip.
+    hashes = df.select(*(F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in values.items()))
+    per_column = {
+        name: {
+            "value_count": F.count(value),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)),
+        }
+        for name, value in values.items()
+    }
+    return aggregate_each(hashes.coalesce(MAX_SKETCH_TASKS), "column_name", per_column)
 
 
 def duplicate_rate(df: DataFrame, precision: int = 18) -> DataFrame:
@@ -91,7 +94,7 @@ def category_buyers(orders: DataFrame, labels: Labels, precision: int = 14) -> D
         for label, buyer in buyers.items()
     }
     return (
-        aggregate_each(bought, "category", sketches, by=["quarter"])
+        aggregate_each(bought.coalesce(MAX_SKETCH_TASKS), "category", sketches, by=["quarter"])
         .where(F.col("quarter").isNotNull() & (F.col("orders") > 0))
         .withColumn("period", F.explode(F.array(quarter_name(F.col("quarter")), F.lit(ALL))))
         .groupBy("category", "period")

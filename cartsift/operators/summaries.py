@@ -65,7 +65,7 @@ def refund_windows(orders: DataFrame, labels: Labels, days: int = 7) -> DataFram
 
 def quarterly_sales(orders: DataFrame, labels: Labels, high_value_price: float = HIGH_VALUE_PRICE) -> DataFrame:
     """Items, high-value items and value per year, quarter and category of dated orders. Works on streams."""
-    items = order_items(orders, labels, details=False).where(F.col("purchase_day").isNotNull())
+    items = order_items(orders, labels).where(F.col("purchase_day").isNotNull())
     periods = items.groupBy(F.year("purchase_day").alias("purchase_year"), "purchase_quarter", "category")
     return periods.agg(*_item_totals(high_value_price))
 
@@ -87,7 +87,7 @@ def subtotals(orders: DataFrame, labels: Labels, high_value_price: float = HIGH_
     The cube is taken over the finest totals, so no item is expanded into its sixteen groupings.
     """
     dimensions = ("payment", "refund_status", "purchase_quarter", "category")
-    finest = order_items(orders, labels, details=False).groupBy(*dimensions).agg(*_item_totals(high_value_price))
+    finest = order_items(orders, labels).groupBy(*dimensions).agg(*_item_totals(high_value_price))
     named = finest.withColumns(
         {
             "refund_status": F.coalesce("refund_status", F.lit("None")),
@@ -104,7 +104,7 @@ def buyer_summary(orders: DataFrame, labels: Labels) -> DataFrame:
     With one counter per category the state of an account has a fixed size, so a single
     pre-aggregated shuffle serves even an account that holds most of the orders.
     """
-    items = order_items(orders.where(F.col("id").isNotNull()), labels, keep=["id"], details=False)
+    items = order_items(orders.where(F.col("id").isNotNull()), labels, keep=["id"])
     opens_order = F.col("position") == 0
     ranking = [
         record(fewest=-F.count_if(F.col("category") == label), label=F.lit(label))

@@ -17,7 +17,7 @@ from cartsift.functions.numbers import total
 from cartsift.operators import associations, snapshots
 from cartsift.operators.catalog import ProductLookup
 from cartsift.operators.cleaning import IS_CLEAN, grade
-from cartsift.operators.duplicates import COPIES, IS_KNOWN, count_copies, flag_known_rows
+from cartsift.operators.duplicates import COPIES, IS_KNOWN, flag_known_rows
 from cartsift.operators.orders import parse_order_lines
 from cartsift.operators.profiling import require_columns
 from cartsift.operators.purchases import build_orders

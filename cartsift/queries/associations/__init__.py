@@ -94,6 +94,13 @@ def metric_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.metric_matrices(metrics, DEFAULT_LABELS.categories)
 
 
+def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rules per family over a grid of thresholds, for choosing thresholds that yield any."""
+    data = Dataset(spark, data_dir)
+    counts = associations.count_cells(data.orders(), data.labels())
+    return associations.threshold_sweep(counts, (0.001, 0.005, 0.01, 0.02, 0.05), (0.2, 0.3, 0.4, 0.5, 0.6, 0.7))
+
+
 def top_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment and refund percentages of the three leading categories, as published to CSV."""
     data = Dataset(spark, data_dir)

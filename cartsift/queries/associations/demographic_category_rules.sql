@@ -1,6 +1,7 @@
 -- uses: first_export as users, built_orders as mined, occurrences
 WITH grouped AS (
-    SELECT order_no, gender, (age // 10 * 10)::INTEGER AS age_decade, count(*) OVER (PARTITION BY gender, age // 10) AS group_orders
+    SELECT order_no, gender, (age // 10 * 10)::INTEGER AS age_decade,
+           count(*) OVER (PARTITION BY gender, age // 10) AS group_orders
     FROM mined WHERE gender IS NOT NULL AND age BETWEEN 0 AND 120
 ), pairs AS (
     SELECT gender, age_decade, antecedent, category AS consequent, group_orders, count(*) AS n

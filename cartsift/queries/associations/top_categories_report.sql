@@ -1,6 +1,7 @@
 -- uses: archive as mined, grid
 WITH leaders AS (
-    SELECT family, category, row_number() OVER (PARTITION BY family ORDER BY sum(n) DESC, category)::INTEGER AS category_rank
+    SELECT family, category,
+           row_number() OVER (PARTITION BY family ORDER BY sum(n) DESC, category)::INTEGER AS category_rank
     FROM cells WHERE family <> 'category' GROUP BY family, category QUALIFY category_rank <= 3
 )
 SELECT family, category, antecedent, category_rank, n,

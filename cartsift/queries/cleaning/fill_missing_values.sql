@@ -1,7 +1,8 @@
 WITH typical AS (
     SELECT quantile_disc(age, 0.5) FILTER (age BETWEEN 0 AND 120) AS age,
            quantile_disc(income, 0.5) FILTER (income >= 0 AND NOT isnan(income)) AS income,
-           (SELECT gender FROM user_records WHERE gender IS NOT NULL GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1)
+           (SELECT gender FROM user_records WHERE gender IS NOT NULL
+            GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1)
                AS gender
     FROM user_records
 ), fills AS (
@@ -12,6 +13,8 @@ WITH typical AS (
     FROM user_records u, typical t
 )
 SELECT * EXCLUDE (new_age, new_income, new_gender)
-         REPLACE (coalesce(new_age, age) AS age, coalesce(new_income, income) AS income, coalesce(new_gender, gender) AS gender),
-       (new_age IS NOT NULL)::INTEGER + (new_income IS NOT NULL)::INTEGER + (new_gender IS NOT NULL)::INTEGER AS filled_count
+         REPLACE (coalesce(new_age, age) AS age, coalesce(new_income, income) AS income,
+                  coalesce(new_gender, gender) AS gender),
+       (new_age IS NOT NULL)::INTEGER + (new_income IS NOT NULL)::INTEGER + (new_gender IS NOT NULL)::INTEGER
+           AS filled_count
 FROM fills

@@ -9,9 +9,11 @@ WITH ranked AS (
            ) AS place
     FROM measured WHERE id IS NOT NULL
 ), winners AS (
-    SELECT arg_min(content, place) AS winner, arg_min(content, place) FILTER (NOT delivered) AS earlier FROM ranked GROUP BY id
+    SELECT arg_min(content, place) AS winner, arg_min(content, place) FILTER (NOT delivered) AS earlier
+    FROM ranked GROUP BY id
 )
 SELECT winner.* EXCLUDE delivered,
-       CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier IS DISTINCT FROM winner THEN 'updated' ELSE 'unchanged' END
+       CASE WHEN earlier IS NULL THEN 'inserted'
+            WHEN earlier IS DISTINCT FROM winner THEN 'updated' ELSE 'unchanged' END
            AS outcome
 FROM winners

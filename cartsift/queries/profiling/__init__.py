@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartsift.functions.numbers import nan_to_null
 from cartsift.operators import cleaning, completeness, distributions, duplicates, profiling
-from cartsift.operators.validity import NUMERIC_MEASURES, with_numeric_measures
+from cartsift.operators.validity import ASCII_LETTER, NUMERIC_MEASURES, with_numeric_measures
 from cartsift.plans import cleaning as jobs
 from cartsift.schemas import REQUIRED_COLUMNS
 from cartsift.sources.dataset import Dataset
@@ -46,6 +46,11 @@ def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.missing_patterns(Dataset(spark, data_dir).users())
 
 
+def phone_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that make the phone rule fire, which tells junk from real numbers with an ``x`` extension."""
+    return profiling.first_matches(Dataset(spark, data_dir).users(), "phone_number", f"{ASCII_LETTER}+")
+
+
 def shard_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates, incomplete rows and clean yield per export shard, to find the bad shards."""
     return cleaning.quality_by(Dataset(spark, data_dir).users_to_parse(), "shard")

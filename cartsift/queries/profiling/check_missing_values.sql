@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT unnest(['id', 'age', 'income', 'gender', 'registration_date', 'last_login', 'purchase_history']) AS column_name,
+    SELECT unnest(['id', 'age', 'income', 'gender', 'registration_date', 'last_login', 'purchase_history'])
+               AS column_name,
            count(*) AS total_rows,
            count(*) - unnest([count(id), count(age), count(income), count(gender), count(registration_date),
                               count(last_login), count(purchase_history)]) AS null_count

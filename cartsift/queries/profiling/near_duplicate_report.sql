@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT unnest(json_keys(to_json(u))) AS column_name, to_json(u) AS user_row FROM (SELECT DISTINCT * FROM user_records) u
+    SELECT unnest(json_keys(to_json(u))) AS column_name, to_json(u) AS user_row
+    FROM (SELECT DISTINCT * FROM user_records) u
 ), alike AS (
     SELECT column_name, count(*) AS size FROM cells
     GROUP BY column_name, json_merge_patch(user_row, json_object(column_name, NULL)) HAVING size > 1

@@ -2,9 +2,11 @@ WITH numbers AS (
     SELECT unnest(['id', 'age', 'income', 'shard']) AS column_name, unnest([id, age, income, shard]::DOUBLE[]) AS value
     FROM (SELECT 1) LEFT JOIN user_records ON true
 ), texts AS (
-    SELECT unnest(['user_name', 'gender', 'registration_date', 'last_login', 'purchase_history', 'login_history', 'phone_number'])
+    SELECT unnest(['user_name', 'gender', 'registration_date', 'last_login',
+                   'purchase_history', 'login_history', 'phone_number'])
                AS column_name,
-           unnest([user_name, gender, registration_date, last_login, purchase_history, login_history, phone_number]) AS value
+           unnest([user_name, gender, registration_date, last_login,
+                   purchase_history, login_history, phone_number]) AS value
     FROM (SELECT 1) LEFT JOIN user_records ON true
 )
 SELECT column_name, count(value) AS value_count, avg(value) AS mean,

@@ -4,7 +4,8 @@ WITH numbers AS (
            nullif(unnest([age, income, purchase_avg_price, login_count]::DOUBLE[]), 'NaN'::DOUBLE) AS value
     FROM (SELECT 1) LEFT JOIN measured ON true
 ), fences AS (
-    SELECT measure_name, count(value) AS value_count, quantile_disc(value, 0.25) AS q1, quantile_disc(value, 0.75) AS q3,
+    SELECT measure_name, count(value) AS value_count,
+           quantile_disc(value, 0.25) AS q1, quantile_disc(value, 0.75) AS q3,
            q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
     FROM numbers GROUP BY measure_name
 )

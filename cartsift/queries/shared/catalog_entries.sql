@@ -8,5 +8,6 @@ WITH listed AS (
 SELECT release_no, position::INTEGER AS position,
        CASE WHEN json_type(entry, '$.id') IN ('BIGINT', 'UBIGINT') THEN try_cast(entry ->> '$.id' AS BIGINT) END AS id,
        CASE WHEN json_type(entry, '$.category') = 'VARCHAR' THEN entry ->> '$.category' END AS category,
-       CASE WHEN json_type(entry, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (entry ->> '$.price')::DOUBLE END AS price
+       CASE WHEN json_type(entry, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (entry ->> '$.price')::DOUBLE END AS price
 FROM flat

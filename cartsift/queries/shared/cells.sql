@@ -2,7 +2,8 @@
 -- uses: occurrences
 WITH counted AS (SELECT family, antecedent, category, count(*) AS n FROM occurrences GROUP BY ALL),
 totals AS (
-    SELECT family, antecedent, CASE family WHEN 'category' THEN count(DISTINCT order_no) ELSE count(*) END AS antecedent_n
+    SELECT family, antecedent,
+           CASE family WHEN 'category' THEN count(DISTINCT order_no) ELSE count(*) END AS antecedent_n
     FROM occurrences GROUP BY family, antecedent
 )
 SELECT *,

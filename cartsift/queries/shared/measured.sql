@@ -10,7 +10,8 @@ WITH texts AS (
             FOR t IN [price_text, count_text]] AS numbers,
            [regexp_extract(trim(t), '^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[ T].*)?)?)?$', ['y', 'm', 'd'], 's')
             FOR t IN [registration_date, last_login]] AS parts,
-           [try_cast(nullif(p.y, '0000') || '-' || coalesce(nullif(p.m, ''), '1') || '-' || coalesce(nullif(p.d, ''), '1') AS DATE)
+           [try_cast(nullif(p.y, '0000') || '-' || coalesce(nullif(p.m, ''), '1')
+                     || '-' || coalesce(nullif(p.d, ''), '1') AS DATE)
             FOR p IN parts] AS found_days
     FROM texts
 )

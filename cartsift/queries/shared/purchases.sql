@@ -13,7 +13,8 @@ SELECT * EXCLUDE (purchase, elements),
             WHEN len([e FOR e IN elements IF json_type(e, '$.id') IS NULL]) > 0 THEN 'item_without_id'
        END AS reason,
        CASE WHEN reason IS NULL THEN
-           [CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT') THEN try_cast(e ->> '$.id' AS BIGINT) END FOR e IN elements]
+           [CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT') THEN try_cast(e ->> '$.id' AS BIGINT) END
+            FOR e IN elements]
        END AS ids,
        purchase ->> '$.payment_method' AS payment_method,
        purchase ->> '$.payment_status' AS payment_status,

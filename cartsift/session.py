@@ -1,6 +1,8 @@
-"""The Spark session used by the command line. Library functions work with any session."""
+"""Spark sessions. The command line builds its own; library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +15,27 @@ _SETTINGS = {
     # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTINGS_LOCK = RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("cartsift").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

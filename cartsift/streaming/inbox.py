@@ -1,6 +1,6 @@
 """Where a streaming job finds its input, and how it is run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartsift.functions.frames import spread
+from cartsift.session import temporary_settings
 from cartsift.sources.files import list_names, make_folder, rename
 from cartsift.sources.scratch import scratch_folder
 
@@ -35,10 +36,12 @@ class Inbox:
         files = self.spark.readStream.options(**self._options).text(self.folder, lineSep="\n")
         return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line_text"))
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a job, or resume it where its checkpoint left off."""
+    def start(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+        """Start a job, or resume it where its checkpoint left off. ``settings`` apply to this job alone."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        # A streaming job works with a copy of the session as it was at the start.
+        with temporary_settings(self.spark, settings or {}):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     @property
     def _options(self) -> dict[str, int | bool | str]:

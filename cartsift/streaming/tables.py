@@ -1,4 +1,4 @@
-"""Keeping a stored table in step with a streaming aggregation."""
+"""Keeping a stored table in step with a streaming aggregation that has few groups."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cartsift.sources.versioned import VersionedTable
 from cartsift.streaming.inbox import Inbox
 
+# Every state partition writes a file per batch, which is wasted on a few thousand counters.
+# Reading and pre-aggregating the input still uses the whole cluster.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def maintain_table(inbox: Inbox, aggregates: DataFrame, key: Sequence[str], table_path: str) -> StreamingQuery:
     """After each batch, upsert the rows of ``aggregates`` that changed into the table at ``table_path``.
@@ -20,7 +24,7 @@ def maintain_table(inbox: Inbox, aggregates: DataFrame, key: Sequence[str], tabl
     def store(changed: DataFrame, batch_id: int) -> None:
         table.replace(_upsert(table.read(), changed, key) if table.exists else changed, batch=batch_id)
 
-    return inbox.start(aggregates.writeStream.outputMode("update").foreachBatch(store))
+    return inbox.start(aggregates.writeStream.outputMode("update").foreachBatch(store), _SMALL_STATE)
 
 
 def _upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,11 +1,10 @@
 """Streaming jobs on arriving Parquet files of user rows."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -29,12 +28,13 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def clean_users(inbox: Inbox, target: str, schema: StructType = USER) -> StreamingQuery:
     """Append each distinct clean row to a Parquet folder exactly once, however far apart its copies arrive.
 
-    The job remembers a 32-byte digest per row. That state grows for ever, so it is kept off the heap.
+    The job remembers a 32-byte digest per row. That state grows for ever, so it is kept on disk, in
+    RocksDB, unless the session has chosen a state store.
     """
     clean = keep_clean(inbox.rows(schema)).select("*", row_digest(schema))
     first_copies = _drop_nearby_copies(clean).dropDuplicates([DIGEST]).drop(DIGEST)
-    with _state_on_disk(inbox.spark):
-        return inbox.start(first_copies.writeStream.format("parquet").option("path", target))
+    state_store = {_STATE_STORE_SETTING: inbox.spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB}
+    return inbox.start(first_copies.writeStream.format("parquet").option("path", target), state_store)
 
 
 def monitor_quality(inbox: Inbox, table_path: str, schema: StructType = USER) -> StreamingQuery:
@@ -78,16 +78,3 @@ def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
             yield batch.take(pc.index_in(pc.unique(digests), value_set=digests))
 
     return rows.mapInArrow(first_copies, rows.schema)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have jobs started inside use RocksDB for their state, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -26,6 +26,7 @@ from tests.support import (
 
 LARGE_ID = 2**62 + 1
 
+AVERAGE_PRICES = [0, -0.01, "12.5", "n/a", "NaN", True, [1]]
 PURCHASES = [
     None,
     "",
@@ -52,10 +53,11 @@ PURCHASES = [
     purchase(1, 3, 4, payment_method=ALIPAY, payment_status=FULL_REFUND, purchase_date="2023-3-5"),
     purchase(3, 4, payment_method=None, payment_status=PARTIAL_REFUND, purchase_date="2023-02-30"),
     purchase(5, 2, payment_method=f" {ALIPAY}", payment_status=f"{FULL_REFUND} ", purchase_date="2023-04-01 10:00"),
-    *(purchase(4, avg_price=price, purchase_date="2022-12-31") for price in (0, -0.01, "12.5", "n/a", "NaN", True, [1])),
+    *(purchase(4, avg_price=price, purchase_date="2022-12-31") for price in AVERAGE_PRICES),
 ]
 LOGINS = [None, "{}", '{"login_count": 3', *(json.dumps({"login_count": n}) for n in (-1, -0.5, 3.7, "4", 2**31, None))]
-DAYS = [None, "", "2024", "2024-2", "2024-1-15 23:59", " 2024-01-16", "2024-02-30", "2024/01/01", "2024-01-15x", "never"]
+NO_DAYS = [None, "", "2024-02-30", "2024/01/01", "2024-01-15x", "never"]
+DAYS = ["2024", "2024-2", "2024-1-15 23:59", " 2024-01-16", *NO_DAYS]
 PHONES = [None, "", "555-0100x12", "555-0100ｘ5", "000-0000-0000", "(555) 0199", "555.0199", "12345"]
 
 USERS = [

@@ -8,7 +8,7 @@ import pytest
 from cartsift import schemas
 from cartsift.operators import joins
 from cartsift.operators.purchases import item_lookup
-from cartsift.session import build_session
+from cartsift.session import build_session, temporary_settings
 from cartsift.vocabulary import default_taxonomy
 from tests.awkward_data import write_awkward_dataset, write_empty_dataset
 from tests.support import PRODUCTS, frame
@@ -53,24 +53,13 @@ def lookup(spark):
     return item_lookup(releases, default_taxonomy(spark))
 
 
-@pytest.fixture
-def set_conf(spark):
-    """Change session settings that are otherwise unset, for one test."""
-    changed = []
-
-    def change(key, value):
-        changed.append(key)
-        spark.conf.set(key, value)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
-
-
 @pytest.fixture(params=["small", "large"])
-def either_scale(request, monkeypatch, set_conf):
+def either_scale(request, spark, monkeypatch):
     """Run a test as usual, and again as if no table were small enough to broadcast or to fit one partition."""
+    settings = {}
     if request.param == "large":
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
-        set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-        set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    with temporary_settings(spark, settings):
+        yield

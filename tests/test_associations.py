@@ -121,9 +121,18 @@ def test_support_of_item_counts_can_exceed_one(spark):
     assert_rows(rules, [(PAYMENT, "Cash", "Electronics", 2, 2.0, 1.0)])
 
 
+def test_self_pairs_can_be_left_out(spark):
+    orders = frame(spark, [order(item(ELECTRONICS), item(None), payment_method=None)], schemas.ORDER)
+    thresholds = dict.fromkeys(RULE_FAMILIES, Threshold(0, 0))
+    rules = associations.find_rules(associations.count_cells(orders, DEFAULT_LABELS), thresholds, include_self=False)
+    to_other = rules.where("category = 'Other'").select("family", "antecedent")
+    assert_rows(to_other, [(CATEGORY, "Electronics"), (PAYMENT, "Other")])
+
+
 def test_counts_of_separate_orders_add_up(spark, awkward):
     orders = Dataset(spark, awkward).orders()
-    parts = (associations.count_cells(orders.where(f"order_no % 2 = {n}"), DEFAULT_LABELS, ALL_FAMILIES) for n in (0, 1))
+    halves = orders.where("order_no <= 3"), orders.where("order_no > 3")
+    parts = (associations.count_cells(half, DEFAULT_LABELS, ALL_FAMILIES) for half in halves)
     assert_rows(associations.add_counts(*parts), associations.count_cells(orders, DEFAULT_LABELS, ALL_FAMILIES))
 
 

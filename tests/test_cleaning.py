@@ -81,7 +81,8 @@ def test_absent_columns_are_all_named_and_case_matters(spark, export, tmp_path,
     with pytest.raises(InputError, match="absent: age, gender"):
         jobs.clean(spark, source, target)
     assert ids(spark.read.parquet(target)) == [999]
-    assert [row.column_name for row in profiling.schema_report(renamed).collect() if not row.is_present] == ["age", "gender"]
+    absent = profiling.schema_report(renamed).where("NOT is_present")
+    assert_rows(absent, [(name, None, None, None, True, False) for name in ("age", "gender")])
 
 
 def test_input_that_cannot_be_loaded_stops_with_its_path(spark, tmp_path):

@@ -42,7 +42,8 @@ def test_built_shards_can_be_mined_with_other_thresholds(files):
 
 
 def test_a_stream_works_off_its_inbox_and_ends(files):
-    assert run(f"stream-orders {files}/export {files}/orders {files}/bad --checkpoint {files}/state --catalog {files}/catalog.json") == 0
+    options = f"--checkpoint {files}/state --catalog {files}/catalog.json"
+    assert run(f"stream-orders {files}/export {files}/orders {files}/bad {options}") == 0
     assert len(written_lines(files / "orders")) == 2
 
 

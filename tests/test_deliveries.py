@@ -81,15 +81,17 @@ def test_appending_adds_each_order_once_and_leaves_written_files_alone(spark, lo
     write_lines(target / "shard=5" / "delivery=stale" / "part-0.json", [order(item())])
     resent = user(income=NAN, gender=None)
     first = write_table(tmp_path / "first.parquet", [resent, resent])
-    second = write_table(tmp_path / "second.parquet", [resent, user(), user(), user(shard=1, purchase_history=purchase(3, 4))])
+    delivered = [resent, user(), user(), user(shard=1, purchase_history=purchase(3, 4))]
+    second = write_table(tmp_path / "second.parquet", delivered)
     jobs.append_orders(spark, first, lookup, str(target), "first")
     written = {path: path.stat().st_mtime_ns for path in target.glob("shard=*/*/part-*")}
     with stopped_before_commit():
         jobs.append_orders(spark, second, lookup, str(target), "second")
 
+    expected = [(0, "first", 1), (0, "second", 1), (1, "second", 2)]
     for name in ("second", "second", "second again"):
         orders = jobs.append_orders(spark, second, lookup, str(target), name).table
-        assert_rows(orders.select("shard", "delivery", "item_count"), [(0, "first", 1), (0, "second", 1), (1, "second", 2)])
+        assert_rows(orders.select("shard", "delivery", "item_count"), expected)
     assert written == {path: path.stat().st_mtime_ns for path in written}
 
 

@@ -57,8 +57,9 @@ def assert_top_products(found, counts):
 
 
 def test_top_products(spark, folder):
-    exact = "SELECT id, count(*) FROM (SELECT unnest(items).id AS id FROM stored_orders) WHERE id IS NOT NULL GROUP BY id"
-    assert_top_products(estimates.approx_top_products(spark, folder).collect(), dict(connect(folder).sql(exact).fetchall()))
+    ids = "SELECT unnest(items).id AS id FROM stored_orders"
+    exact = connect(folder).sql(f"SELECT id, count(*) FROM ({ids}) WHERE id IS NOT NULL GROUP BY id").fetchall()
+    assert_top_products(estimates.approx_top_products(spark, folder).collect(), dict(exact))
 
 
 def test_sketches_hold_their_bounds_with_many_distinct_values(spark):
@@ -78,14 +79,14 @@ def test_category_buyers(spark, folder):
     for row in order_items(orders, data.labels(), keep=["id"]).dropna(subset=["id", "purchase_day"]).collect():
         for period in ("All", f"{row.purchase_day.year}-Q{row.purchase_quarter}"):
             buyers[row.category, period].add(row.id)
-    found = {(row.category, row.period): row.buyer_estimate for row in estimates.approx_category_buyers(spark, folder).collect()}
+    found = {row[:2]: row.buyer_estimate for row in estimates.approx_category_buyers(spark, folder).collect()}
     assert found == {cell: pytest.approx(len(ids), rel=0.05, abs=2) for cell, ids in buyers.items()}
 
 
 def test_sampled_support(spark, folder):
     data = Dataset(spark, folder)
     size = data.orders().count()
-    exact = {(row.antecedent, row.consequent): row.support for row in associations.category_pair_metrics(spark, folder).collect()}
+    exact = {row[:2]: row.support for row in associations.category_pair_metrics(spark, folder).collect()}
     rows = estimates.sampled_category_support(spark, folder).collect()
     assert len(rows) == 81
     for antecedent, consequent, drawn, estimate in rows:

@@ -15,6 +15,7 @@ from cartsift.functions.documents import parse_object, with_json_number, with_ob
 from cartsift.functions.frames import collect_bounded, spread
 from cartsift.functions.hashing import row_digest, row_fingerprint
 from cartsift.functions.numbers import percent_text, ratio, thousands_text
+from cartsift.session import temporary_settings
 from cartsift.vocabulary import DEFAULT_LABELS, Labels, default_taxonomy
 from tests.support import CASH, NAN, frame
 
@@ -45,9 +46,10 @@ def apply(spark, function, values, data_type="string"):
 
 
 @pytest.fixture(params=["true", "false"])
-def either_ansi_mode(request, set_conf):
-    set_conf("spark.sql.ansi.enabled", request.param)
-    set_conf("spark.sql.session.timeZone", "Pacific/Kiritimati")
+def either_ansi_mode(request, spark):
+    unusual = {"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": "Pacific/Kiritimati"}
+    with temporary_settings(spark, unusual):
+        yield
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -118,7 +120,8 @@ def test_row_hashes_tell_apart_exactly_the_rows_that_differ(spark):
     instant = datetime(2024, 1, 1)
     different = [("a", None, 0.0), (None, "a", 0.0), ("", "a", 0.0), ("ab", "", 0.0), ("a", "b", 0.0), ("a", "b", NAN)]
     rows = [(*row, instant) for row in [*different, ("a", "b", -0.0), ("a", "b", NAN)]]
-    table = frame(spark, [*rows, ("a", "b", 0.0, instant.replace(microsecond=1))], "`a.x` string, b string, c double, t timestamp")
+    rows.append(("a", "b", 0.0, instant.replace(microsecond=1)))
+    table = frame(spark, rows, "`a.x` string, b string, c double, t timestamp")
     assert table.select(row_digest(table.schema)).distinct().count() == len(different) + 1
     assert table.select(*row_fingerprint(table.columns)).distinct().count() == len(different) + 1
 

@@ -46,7 +46,8 @@ def test_payment_suggestions_beat_the_commonest_method(spark, sample):
     rows = predictions.predict_payment_method(spark, sample).toPandas()
     assert set(rows.predicted_payment) <= set(DEFAULT_LABELS.payments)
     listed = rows[rows.payment != "Other"]
-    assert (listed.payment == listed.predicted_payment).mean() >= listed.payment.value_counts(normalize=True).max() + 0.05
+    commonest_share = listed.payment.value_counts(normalize=True).max()
+    assert (listed.payment == listed.predicted_payment).mean() >= commonest_share + 0.05
 
 
 def test_basket_models_learn_from_the_past_only(spark):
@@ -56,7 +57,7 @@ def test_basket_models_learn_from_the_past_only(spark):
     odd = [order(payment_method=None), order(None), order(item(), purchase_date=None)]
     orders = frame(spark, numbered(later * 40 + odd + past * 10), schemas.STORED_ORDER)
 
-    scores = {row.order_no: row.refund_probability for row in baskets.score_refunds(orders, DEFAULT_LABELS, CUTOFF).collect()}
+    scores = dict(baskets.score_refunds(orders, DEFAULT_LABELS, CUTOFF).drop("refunded").collect())
     assert sorted(scores) == list(range(1, 83)) and all(0 <= score <= 1 for score in scores.values())
     assert scores[1] > 0.5 > scores[2]
     suggested = baskets.suggest_payments(orders, DEFAULT_LABELS, CUTOFF)
@@ -133,7 +134,11 @@ def test_recommendations_equal_scoring_every_product(spark, either_scale):
 
     pairs = frame(spark, [(account, i) for account, held in owned.items() for i in held], "id long, product_id long")
     model = Recommender(pairs, frame(spark, category.items(), "id long, category string"))
-    expected = [(a, rank, i, score(held, i)) for a, held in owned.items() for rank, i in enumerate(best(held, score), 1)]
+    expected = [
+        (account, rank, product_id, score(held, product_id))
+        for account, held in owned.items()
+        for rank, product_id in enumerate(best(held, score), 1)
+    ]
     assert_rows(model.recommend(), expected)
 
     tested = [(owned[account], i) for account, i in later if account in owned and i not in owned[account]]

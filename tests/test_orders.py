@@ -1,7 +1,6 @@
 """Building, loading and refreshing orders. The broken documents and lines are made up for the tests."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -30,11 +29,12 @@ from tests.support import (
 
 
 def test_each_unreadable_purchase_gets_the_first_reason_that_applies(spark):
+    not_json = ["", "{'items': []}", '{"items": [],}', '{"items": []}]']
     reasons = {
         "null_document": [None],
-        "not_an_object": ["", "null", "7", '"{}"', '[{"items": []}]', "{'items': []}", '{"items": [],}', '{"items": []}]'],
+        "not_an_object": ["null", "7", '"{}"', '[{"items": []}]', *not_json],
         "no_items": ["{}", '{"ITEMS": []}', '{"items": null}', '{"items": ""}', '{"items": {"id": 1}}'],
-        "item_without_id": ['{"items": [{"id": 1}, {"ID": 2}]}', '{"items": [1]}', '{"items": [null]}', '{"items": [[]]}'],
+        "item_without_id": [json.dumps({"items": [{"id": 1}, element]}) for element in ({"ID": 2}, 1, None, [])],
     }
     readable = {
         '{"items": []}': [],
@@ -49,7 +49,8 @@ def test_each_unreadable_purchase_gets_the_first_reason_that_applies(spark):
 
 def test_build_reads_a_folder_tree_and_writes_plain_json_lines(spark, lookup, tmp_path):
     write_table(tmp_path / "in" / "a.parquet", [user(purchase_history='{"items": [{"id": 3}, {"id": 99}, {"id": 1}]}')])
-    write_table(tmp_path / "in" / "x" / "y" / "b.parquet", [user(purchase_history=text) for text in ("{", purchase(99))])
+    without_orders = [user(purchase_history=text) for text in ("{", purchase(99))]
+    write_table(tmp_path / "in" / "x" / "y" / "b.parquet", without_orders)
     (tmp_path / "in" / "x" / "notes.txt").write_text("not Parquet")
     write_lines(tmp_path / "out" / "part-earlier.json", [order(item())])
 
@@ -94,7 +95,8 @@ def test_building_by_shard_resumes_after_a_stop(spark, lookup, tmp_path, monkeyp
 
 
 def test_mistyped_fields_of_a_line_are_null(spark):
-    line = json.dumps(order({"category": 5, "price": "1", "id": 2.5}, "x", item(price=3), payment_status=[], item_count="3"))
+    mistyped = {"category": 5, "price": "1", "id": 2.5}
+    line = json.dumps(order(mistyped, "x", item(price=3), payment_status=[], item_count="3"))
     parsed = parse_order_lines(frame(spark, [(line,)], "line_text string")).drop("line_text").first().asDict(True)
     nothing = item(None, None, None, None)
     assert parsed == order(nothing, nothing, item(price=3.0), payment_status=None, item_count=None)
@@ -124,7 +126,7 @@ def test_refreshing_rewrites_the_archive_and_changes_nothing_the_second_time(spa
     shirt, phone = item(APPAREL, 200.0, 3, "上衣"), item(ELECTRONICS, 6000.0, 1, "智能手机")
     stored = numbered([order(shirt, item(id=99), item(id=1), shirt), order(shirt), order(item(id=None))])
     source = write_table(tmp_path / "archive.parquet", stored, schemas.STORED_ORDER)
-    once, twice = (str(Path(tmp_path, name)) for name in ("once", "twice"))
+    once, twice = (str(tmp_path / name) for name in ("once", "twice"))
 
     assert jobs.refresh(spark, source, lookup, once).report["orders"] == {"unchanged": 1, "updated": 1, "deleted": 1}
     written = [row.asDict(True) for row in spark.read.parquet(once).orderBy("order_no").collect()]

@@ -59,11 +59,11 @@ def test_companions_do_not_depend_on_which_orders_count_as_wide(spark, either_sc
     partners = defaultdict(list)
     for (first, second), n in Counter(pair for basket in held for pair in permutations(basket, 2)).items():
         if n >= 2:
-            partners[first].append((-n, second))
+            partners[first].append((second, n, n / holders[first]))
     expected = [
-        (first, second, rank, -minus_n, -minus_n / holders[first], -minus_n / holders[first] * len(held) / holders[second])
+        (first, second, rank, n, confidence, confidence * len(held) / holders[second])
         for first, found in partners.items()
-        for rank, (minus_n, second) in enumerate(sorted(found)[:5], 1)
+        for rank, (second, n, confidence) in enumerate(sorted(found, key=lambda pair: (-pair[1], pair[0]))[:5], 1)
     ]
     orders = frame(spark, [order(*(item(id=i) for i in basket)) for basket in baskets], schemas.ORDER)
     assert_rows(top_companions(orders, narrow_products=narrow_products), expected)
