@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -15,7 +16,7 @@ from cartsift.operators.associations import DEFAULT_THRESHOLDS, Threshold
 from cartsift.operators.catalog import current_products
 from cartsift.operators.purchases import item_lookup
 from cartsift.plans import catalog, cleaning, deliveries, mining, orders, recommending
-from cartsift.plans.results import JobResult, finish
+from cartsift.plans.results import JobResult, finish, log
 from cartsift.queries.index import all_queries
 from cartsift.session import build_session
 from cartsift.sources.parquet import read_parquet, write_parquet
@@ -28,6 +29,9 @@ from cartsift.vocabulary import DEFAULT_LABELS, Labels, default_taxonomy
 
 def run_query(spark: SparkSession, name: str, data_dir: str, target: str | None = None) -> JobResult:
     """Run a ready-made query on a dataset folder, and save its result as Parquet if there is a target."""
+    # A query returns only a table, so the reports of the jobs it runs are shown through the log.
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
     result = all_queries()[name](spark, data_dir)
     return finish(name, write_parquet(result, target) if target else result)
 

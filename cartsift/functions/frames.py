@@ -14,6 +14,8 @@ from cartsift.functions.expressions import constant, record
 
 Result = TypeVar("Result")
 
+_MAX_PARTS_PER_SPLIT = 8
+
 
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to evaluate, such as parsed JSON.
@@ -57,8 +59,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
     Input of any real size has enough splits and is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, _MAX_PARTS_PER_SPLIT * splits)) if 0 < splits <= cores // 2 else scan
 
 
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:

@@ -6,21 +6,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsift.functions.expressions import constant
 from cartsift.sources.scratch import checkpoint_measured
 
 
 def indicators(values: Column, choices: Sequence[str]) -> Column:
     """For each of ``choices``, 1.0 if the array ``values`` holds it and else 0.0."""
-    return F.transform(
-        constant(list(choices), "array<string>"),
-        lambda choice: F.when(F.array_contains(values, choice), 1.0).otherwise(0.0),
-    )
+    return F.array(*(F.array_contains(values, choice) for choice in choices)).cast("array<double>")
 
 
-def one_hot(value: Column | str, choices: Sequence[str]) -> Column:
-    """:func:`indicators` of a single value. Null and unseen values give all zeros."""
-    return indicators(F.array(value), choices)
+def one_hot(name: str, choices: Sequence[str]) -> Column:
+    """For each of ``choices``, 1.0 if a column equals it and else 0.0. Null and unseen values give all zeros."""
+    return F.array(*(F.col(name).eqNullSafe(choice) for choice in choices)).cast("array<double>")
 
 
 def vector(*parts: Column) -> Column:

@@ -1,20 +1,19 @@
 """The product catalog: from JSON releases to one classified entry per product, and lookups in it."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cartsift.functions.documents import with_fields
-from cartsift.functions.expressions import constant
+from cartsift.functions.expressions import record
 from cartsift.functions.frames import with_computed
+from cartsift.functions.numbers import total
 from cartsift.operators.joins import salted_join
 from cartsift.schemas import CATALOG_DOCUMENT
-from cartsift.sources.scratch import checkpoint
+from cartsift.sources.scratch import checkpoint, checkpoint_measured
 from cartsift.vocabulary import OTHER_CODE
 
-MAX_SHIPPED_PRODUCTS = 100_000
+# About 200,000 products.
+MAX_SHIPPED_BYTES = 16 * 2**20
 
 
 def catalog_entries(releases: DataFrame) -> DataFrame:
@@ -30,9 +29,7 @@ def unreadable_releases(releases: DataFrame) -> DataFrame:
 
 def current_products(releases: DataFrame) -> DataFrame:
     """``(id, category, price)`` from the last entry of each id, which replaces earlier ones whole."""
-    entries = catalog_entries(releases).where(F.col("id").isNotNull())
-    last = F.max(F.struct("release_no", "position", "category", "price")).alias("last")
-    return entries.groupBy("id").agg(last).select("id", "last.category", "last.price")
+    return _last_entries(catalog_entries(releases))
 
 
 def classify_products(products: DataFrame, taxonomy: DataFrame, fallback: str = OTHER_CODE) -> DataFrame:
@@ -43,10 +40,10 @@ def classify_products(products: DataFrame, taxonomy: DataFrame, fallback: str =
     )
 
 
-def apply_release(stored: DataFrame | None, release: DataFrame, release_no: int) -> DataFrame:
-    """Upsert one release into the product table, tracking when each id was listed and how often it changed."""
+def apply_release(stored: DataFrame | None, entries: DataFrame, release_no: int) -> DataFrame:
+    """Upsert one release of :func:`catalog_entries`, tracking when each id was listed and how often it changed."""
     number = F.lit(release_no).cast("long")
-    listed = current_products(release).withColumns(
+    listed = _last_entries(entries.where(F.col("release_no") == number)).withColumns(
         {"first_release": number, "last_release": number, "change_count": F.lit(0).cast("long")}
     )
     if stored is None:
@@ -69,43 +66,58 @@ def apply_release(stored: DataFrame | None, release: DataFrame, release_no: int)
 class ProductLookup:
     """Turns arrays of product ids into arrays of catalog rows. ``products`` has one row per ``id``.
 
-    A catalog of up to ``max_shipped`` products travels to the tasks as a constant, so each array is
+    A catalog of up to ``max_shipped_bytes`` travels to the tasks as one value, so each array is
     resolved in place and the purchases are never shuffled. Even a broadcast join could not do that,
     as it has to explode the arrays and shuffle the items together again. A larger catalog is joined.
     """
 
-    def __init__(self, products: DataFrame, max_shipped: int = MAX_SHIPPED_PRODUCTS) -> None:
-        self._products = products
-        rows = products.select(F.hash("id"), F.to_json(F.struct("*"))).limit(max_shipped + 1).collect()
-        self.is_shipped = len(rows) <= max_shipped
-        self.size = len(rows) if self.is_shipped else products.count()
-        if self.is_shipped:
-            # Spark searches a map entry by entry, so the products are laid out in buckets by hash.
-            buckets = [[] for _ in range(self.size + 1)]
-            for id_hash, product in rows:
-                buckets[id_hash % len(buckets)].append(json.loads(product))
-            self._buckets = constant(buckets, ArrayType(ArrayType(products.schema)))
+    def __init__(self, products: DataFrame, max_shipped_bytes: int = MAX_SHIPPED_BYTES) -> None:
+        extent = record(rows=F.count("*"), json_bytes=total(F.octet_length(F.to_json(F.struct(*products.columns)))))
+        self.products, (self.size, json_bytes) = checkpoint_measured(products, extent)
+        self.is_shipped = json_bytes <= max_shipped_bytes
 
     def attach(self, df: DataFrame, ids: Column, name: str) -> DataFrame:
         """Add the array ``name`` with the product of each id, in order, and null where there is none."""
-        if not self.is_shipped:
-            return self._join(df, ids, name)
-        return with_computed(df, **{name: F.transform(ids, lambda product_id: self._find(product_id))})
-
-    def _find(self, product_id: Column) -> Column:
-        bucket = F.get(self._buckets, F.pmod(F.hash(product_id), F.lit(self.size + 1)))
-        return F.get(F.filter(bucket, lambda product: product["id"] == product_id), 0)
-
-    def _join(self, df: DataFrame, ids: Column, name: str) -> DataFrame:
+        rows = with_computed(df, _ids=ids)
+        resolved = self._resolve_in_place(rows) if self.is_shipped else self._resolve_by_join(rows)
+        return with_computed(resolved, **{name: F.col("_found")}).drop("_ids", "_found")
+
+    def _resolve_in_place(self, rows: DataFrame) -> DataFrame:
+        def find(product_id: Column) -> Column:
+            bucket = F.get("_buckets", self._bucket_of(product_id))
+            return F.get(F.filter(bucket, lambda product: product["id"] == product_id), 0)
+
+        # A lambda cannot hold a subquery, so it reads a column. Used just once, that column is inlined
+        # by Catalyst and never copied into the rows.
+        with_catalog = rows.withColumn("_buckets", self._buckets().scalar())
+        return with_catalog.withColumn("_buckets", F.transform("_ids", find)).withColumnRenamed("_buckets", "_found")
+
+    def _buckets(self) -> DataFrame:
+        """The catalog as one array of short lists. A map would not do, as Spark searches it entry by entry."""
+        numbers = self.products.sparkSession.range(self.size + 1, numPartitions=1).toDF("bucket")
+        placed = self.products.select(self._bucket_of(F.col("id")).alias("bucket"), F.struct("*").alias("product"))
+        every_bucket = placed.unionByName(numbers, allowMissingColumns=True).coalesce(1)
+        buckets = every_bucket.groupBy("bucket").agg(F.collect_list("product").alias("products"))
+        return buckets.agg(F.sort_array(F.collect_list(F.struct("bucket", "products")))["products"])
+
+    def _bucket_of(self, product_id: Column) -> Column:
+        return F.pmod(F.hash(product_id.cast("long")), F.lit(self.size + 1))
+
+    def _resolve_by_join(self, rows: DataFrame) -> DataFrame:
         # Rows have no key of their own, and a generated one is only stable once it is checkpointed.
-        rows = checkpoint(df.withColumns({"_row": F.monotonically_increasing_id(), "_ids": ids}))
-        wanted = rows.select("_row", F.posexplode("_ids").alias("position", "id"))
-        products = self._products.select("id", F.struct("*").alias("product"))
+        keyed = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        wanted = keyed.select("_row", F.posexplode("_ids").alias("position", "id"))
+        products = self.products.select("id", F.struct("*").alias("product"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "product")))["product"]
         found = salted_join(wanted, products, ["id"], "_row", "left").groupBy("_row").agg(in_order.alias("_found"))
-        resolved = F.when(F.col("_ids").isNotNull(), F.coalesce("_found", F.array()))
-        return rows.join(found, "_row", "left").withColumn(name, resolved).drop("_row", "_ids", "_found")
+        or_empty = F.when(F.col("_ids").isNotNull(), F.coalesce("_found", F.array()))
+        return keyed.join(found, "_row", "left").withColumn("_found", or_empty).drop("_row")
 
 
 def _with_products(releases: DataFrame) -> DataFrame:
     return with_fields(releases, F.col("document"), CATALOG_DOCUMENT)
+
+
+def _last_entries(entries: DataFrame) -> DataFrame:
+    last = F.max(F.struct("release_no", "position", "category", "price")).alias("last")
+    return entries.where(F.col("id").isNotNull()).groupBy("id").agg(last).select("id", "last.category", "last.price")

@@ -1,7 +1,6 @@
 """Jobs on catalog releases, given as ``(release_no, document)`` rows by ``read_catalog_releases``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartsift.errors import InputError
 from cartsift.functions.frames import collect_bounded
@@ -29,12 +28,12 @@ def upsert(releases: DataFrame, table_path: str) -> JobResult:
     if pending and applied and pending[0] < applied[-1]:
         raise InputError(f"Release {pending[0]} is older than release {applied[-1]}, which is already applied")
 
+    entries = catalog_entries(releases)
     for number in pending:
-        release = releases.where(F.col("release_no") == number)
         applied = [*applied, number]
-        table.replace(apply_release(table.read() if table.exists else None, release, number), releases=applied)
+        table.replace(apply_release(table.read() if table.exists else None, entries, number), releases=applied)
     if not table.exists:
-        table.replace(apply_release(None, releases, 0), releases=[])
+        table.replace(apply_release(None, entries, 0), releases=[])
     return finish("upsert_catalog", table.read(), applied_now=pending, applied=applied)
 
 

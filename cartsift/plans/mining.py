@@ -28,7 +28,7 @@ from cartsift.plans.results import JobResult, finish
 from cartsift.schemas import MINED_ORDER
 from cartsift.sources.files import require_separate
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
-from cartsift.sources.text import read_order_lines, write_csv
+from cartsift.sources.text import read_order_lines, read_orders, write_csv
 from cartsift.vocabulary import DEFAULT_LABELS, Labels
 
 # The titles of the antecedent and category columns in the rule file of each family.
@@ -130,7 +130,7 @@ def users_to_rules(
     require_separate(spark, source, target)
     cleaned = cleaning.clean(spark, source, f"{target}/clean_users")
     built = orders.build(spark, f"{target}/clean_users", lookup, f"{target}/orders")
-    mined = publish_rules(built.table, target, labels, thresholds)
+    mined = publish_rules(read_orders(spark, f"{target}/orders", MINED_ORDER), target, labels, thresholds)
     return finish("users_to_rules", mined.table, **cleaned.report, **built.report, **mined.report)
 
 

@@ -19,8 +19,8 @@ def recommend(
     Given a later export as ``held_out``, report the hit rate on it beside that of offering best-sellers.
     """
     require_separate(spark, source, target)
-    listed = ProductLookup(products.select("id"))
-    model = Recommender(owned_products(spread(read_parquet(spark, source)), listed), products, picks)
+    listed = ProductLookup(products.select("id", "category"))
+    model = Recommender(owned_products(spread(read_parquet(spark, source)), listed), listed.products, picks)
     written = write_parquet(model.recommend(), target)
     if held_out is None:
         return finish("recommend", written)

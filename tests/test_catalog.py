@@ -59,11 +59,11 @@ def test_upsert_refuses_a_release_older_than_the_table(spark, pattern, tmp_path)
         jobs.upsert(read_catalog_releases(spark, pattern), table)
 
 
-@pytest.mark.parametrize("max_shipped", [500, 499])
-def test_lookup_keeps_rows_and_item_order_whether_the_catalog_is_shipped_or_joined(spark, max_shipped):
+@pytest.mark.parametrize("max_bytes", [20_000, 10_000])
+def test_lookup_keeps_rows_and_item_order_whether_the_catalog_is_shipped_or_joined(spark, max_bytes):
     prices = {product_id * 7919: product_id / 8 for product_id in range(-250, 250)}
-    lookup = ProductLookup(frame(spark, prices.items(), "id long, price double"), max_shipped)
-    assert (lookup.is_shipped, lookup.size) == (max_shipped == 500, 500)
+    lookup = ProductLookup(frame(spark, prices.items(), "id long, price double"), max_bytes)
+    assert (lookup.is_shipped, lookup.size) == (max_bytes == 20_000, 500)
 
     lists = [None, [], [None], [7919, 5, 7919, -7919, 0], [7919, 5, 7919, -7919, 0], list(prices)[::-1]]
     found = lookup.attach(frame(spark, [(ids,) for ids in lists], "ids array<long>"), F.col("ids"), "products")

@@ -6,20 +6,39 @@ import pytest
 
 from cartsift.operators.purchases import build_orders
 from cartsift.operators.validity import judge, valid_rows
-from cartsift.queries import associations, cleaning, profiling, sales
+from cartsift.queries import associations, cleaning, orders, profiling, sales
 from cartsift.sources.dataset import Dataset
 from tests.support import physical_plan
 
 
+def main_plan(df):
+    """A plan without the subquery that prepares the catalog."""
+    return physical_plan(df).partition("===== Subqueries")[0]
+
+
 def steps(df):
-    """The names of the operators in a plan."""
-    return re.findall(r"^\(\d+\) (\w+)", physical_plan(df), re.MULTILINE)
+    """The names of the operators in the main plan."""
+    return re.findall(r"^\(\d+\) (\w+)", main_plan(df), re.MULTILINE)
 
 
 def test_orders_are_built_from_one_column_without_a_shuffle(spark, sample, lookup):
-    orders = build_orders(Dataset(spark, sample).users(), lookup)
-    assert set(steps(orders)) <= {"Scan", "ColumnarToRow", "Project", "Generate", "Filter"}
-    assert "ReadSchema: struct<purchase_history:string>" in physical_plan(orders)
+    built = build_orders(Dataset(spark, sample).users(), lookup)
+    assert set(steps(built)) <= {"Scan", "ColumnarToRow", "Project", "Generate", "Filter", "AdaptiveSparkPlan"}
+    assert "ReadSchema: struct<purchase_history:string>" in physical_plan(built)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        orders.unknown_products,
+        orders.reenrich_stored_orders,
+        associations.cleaning_effect_on_rules,
+        sales.buyer_summary,
+    ],
+)
+def test_the_catalog_is_never_copied_into_rows(spark, sample, query):
+    plan = main_plan(query(spark, sample))
+    assert plan.count("Subquery subquery") == 1 and "_buckets" not in plan
 
 
 def test_each_json_column_is_parsed_once_and_plain_filters_still_reach_the_scan(spark, sample):
