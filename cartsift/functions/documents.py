@@ -4,7 +4,7 @@
 Here a text is parsed as the only element of a list, which makes the parser check every character.
 """
 
-from collections.abc import Mapping
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,31 +37,18 @@ def with_json_number(df: DataFrame, name: str, text: Column, key: str, data_type
     return parsed.withColumn(name, to_number(F.col(name)[key]).try_cast(data_type))
 
 
-def with_fields(df: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """Add the fields of ``schema`` from a JSON object. All are null if the text is anything else.
+def with_listing(df: DataFrame, text: Column, schema: StructType, entries: str) -> DataFrame:
+    """Add the fields of ``schema`` from a JSON object in which ``entries`` is an array of flat records.
 
-    A field of the wrong JSON type is null, and so are the fields of an array element that is no object.
+    ``entries`` is null if the text is anything else. A field of the wrong JSON type is null, and so is
+    an entry that is no object.
     """
-    shape = _ddl({field.name: _variant_leaves(field.dataType) for field in schema})
-    is_array = {field.name: isinstance(field.dataType, ArrayType) for field in schema}
-    outline = _ddl({name: "array<variant>" if array else "variant" for name, array in is_array.items()})
-    # Only texts that fail the first parse pay for the second, which allows any array element.
-    leaves = F.coalesce("_leaves", parse_object(text, outline).try_cast(f"struct<{shape}>"))
-    parsed = with_object(df, "_leaves", text, shape).withColumn("_leaves", leaves)
-    fields = {field.name: typed(F.col("_leaves")[field.name], field.dataType) for field in schema}
-    return with_computed(parsed, **fields).drop("_leaves")
-
-
-def typed(value: Column, data_type: DataType) -> Column:
-    """Convert a value whose leaves are variants to ``data_type``. A leaf of another JSON type becomes null."""
-    if isinstance(data_type, StructType):
-        return record(**{field.name: typed(value[field.name], field.dataType) for field in data_type})
-    if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: typed(element, data_type.elementType))
-    if isinstance(data_type, StringType):
-        return F.when(F.to_json(value).startswith('"'), value.cast("string"))
-    # Text keeps its quotes in JSON form, so "7" is not mistaken for the number 7.
-    return F.when(~F.is_variant_null(value), F.to_json(value).try_cast(data_type))
+    checked = with_computed(df, _text=_hide_mistyped_text_fields(text, schema))
+    text = F.col("_text")
+    # Only the few texts that do not fit the schema as they stand pay for a closer look.
+    listing = F.coalesce("_listing", _salvage_listing(text, schema, entries))
+    parsed = with_computed(with_object(checked, "_listing", text, schema.toDDL()), _listing=listing)
+    return parsed.drop(*schema.names).select("*", "_listing.*").drop("_text", "_listing")
 
 
 def to_number(text: Column) -> Column:
@@ -79,13 +66,33 @@ def _only_document(wrapper: Column) -> Column:
     return F.when(wrapper["complete"] & wrapper["corrupt"].isNull() & (F.size(documents) == 1), F.get(documents, 0))
 
 
-def _variant_leaves(data_type: DataType) -> str:
+def _hide_mistyped_text_fields(text: Column, schema: StructType) -> Column:
+    """Rename each text field whose value is neither text nor null. The parser would turn ``5`` into ``"5"``."""
+    keys = "|".join(map(re.escape, _text_fields(schema)))
+    return F.regexp_replace(text, rf'"({keys})"(?=\s*:\s*[^\s"n])', '"mistyped $1"')
+
+
+def _text_fields(data_type: DataType, name: str = "") -> list[str]:
     if isinstance(data_type, StructType):
-        return f"struct<{_ddl({field.name: _variant_leaves(field.dataType) for field in data_type})}>"
+        return [found for field in data_type for found in _text_fields(field.dataType, field.name)]
     if isinstance(data_type, ArrayType):
-        return f"array<{_variant_leaves(data_type.elementType)}>"
-    return "variant"
+        return _text_fields(data_type.elementType)
+    return [name] if isinstance(data_type, StringType) else []
+
+
+def _salvage_listing(text: Column, schema: StructType, entries: str) -> Column:
+    """Parse a valid document entry by entry, so that a mistyped value costs no more than itself."""
+
+    def parse_entry(entry: Column, value: Column) -> Column:
+        is_text = F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(entry.startswith("{") & ~is_text, F.from_json(entry, entry_type, _STRICT_JSON))
+
+    entry_type = schema[entries].dataType.elementType
+    as_text, as_variants = (parse_object(text, f"{entries} array<{kind}>")[entries] for kind in ("string", "variant"))
+    salvaged = F.zip_with(as_text, F.coalesce(as_variants, F.array()), parse_entry)
+    others = F.from_json(text, StructType([field for field in schema if field.name != entries]), _STRICT_JSON)
 
+    def assemble(read: Column) -> Column:
+        return record(**{name: salvaged if name == entries else read[name] for name in schema.names})
 
-def _ddl(types: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+    return bind(others, assemble)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsift.functions.documents import with_fields
+from cartsift.functions.documents import with_listing
 from cartsift.functions.expressions import record
 from cartsift.functions.frames import with_computed
 from cartsift.functions.numbers import total
@@ -115,7 +115,7 @@ class ProductLookup:
 
 
 def _with_products(releases: DataFrame) -> DataFrame:
-    return with_fields(releases, F.col("document"), CATALOG_DOCUMENT)
+    return with_listing(releases, F.col("document"), CATALOG_DOCUMENT, "products")
 
 
 def _last_entries(entries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartsift.functions.dates import exact_day
-from cartsift.functions.documents import with_fields
+from cartsift.functions.documents import with_listing
 from cartsift.functions.expressions import any_of, comma_list
 from cartsift.functions.frames import with_computed
 from cartsift.functions.numbers import nan_to_null
@@ -50,7 +50,7 @@ def parse_order_lines(lines: DataFrame, schema: StructType = ORDER) -> DataFrame
 
     ``items`` is null exactly if the line is unreadable: not a strictly valid JSON object with an items array.
     """
-    return with_fields(lines, F.col("line_text"), schema)
+    return with_listing(lines, F.col("line_text"), schema, "items")
 
 
 def order_items(orders: DataFrame, labels: Labels, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,9 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
-from cartsift.functions.documents import parse_object, to_number, typed, with_object
+from cartsift.functions.documents import parse_object, to_number, with_object
 from cartsift.functions.expressions import bind, column
 from cartsift.functions.frames import aggregate_each, with_computed
 from cartsift.functions.numbers import total
@@ -136,7 +135,8 @@ def _purchase_fields(id_type: str) -> str:
 def _with_integer_ids(purchase: Column) -> Column:
     """Replace items by their ids. Read as a variant, a null or text id can be told from an absent one."""
     ids = purchase["items"]["id"]
-    return purchase.withField("items", F.when(_all_present(ids), typed(ids, ArrayType(LongType()))))
+    integers = F.transform(ids, lambda value: F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long")))
+    return purchase.withField("items", F.when(_all_present(ids), integers))
 
 
 def _all_present(ids: Column) -> Column:

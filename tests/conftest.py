@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        # Cluster machines often have no UTF-8 locale, and results must not depend on one.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

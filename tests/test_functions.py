@@ -5,13 +5,14 @@ from datetime import date, datetime
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartsift.errors import InputError
 from cartsift.functions.dates import exact_day, leading_day, month_name, quarter_name
-from cartsift.functions.documents import parse_object, with_json_number, with_object
+from cartsift.functions.documents import parse_object, with_json_number, with_listing, with_object
 from cartsift.functions.frames import collect_bounded, spread
 from cartsift.functions.hashing import row_digest, row_fingerprint
 from cartsift.functions.numbers import percent_text, ratio, thousands_text
@@ -19,6 +20,9 @@ from cartsift.session import temporary_settings
 from cartsift.vocabulary import DEFAULT_LABELS, Labels, default_taxonomy
 from tests.support import CASH, NAN, frame
 
+# Each example is a batch of rows and costs a Spark job.
+IN_BATCHES = settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=4),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("abc"), inner, max_size=3),
@@ -40,6 +44,22 @@ def is_json_object(text):
         return False
 
 
+LISTING = "entries array<struct<a string, b double, c long>>, a string, b double, c long"
+RECORDS = st.dictionaries(st.sampled_from("abc"), JSON_VALUES)
+LISTINGS = st.tuples(st.lists(RECORDS | JSON_VALUES, max_size=4), RECORDS)
+
+
+def well_typed(value):
+    if not isinstance(value, dict):
+        return None
+    a, b, c = map(value.get, "abc")
+    return (
+        a if type(a) is str else None,
+        float(b) if type(b) in (int, float) else None,
+        c if type(c) is int and -(2**63) <= c < 2**63 else None,
+    )
+
+
 def apply(spark, function, values, data_type="string"):
     rows = frame(spark, [(value,) for value in values], f"value {data_type}")
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
@@ -52,7 +72,7 @@ def either_ansi_mode(request, spark):
         yield
 
 
-@settings(max_examples=12, deadline=None, database=None, derandomize=True)
+@IN_BATCHES
 @given(st.lists(damaged_documents(), min_size=25, max_size=25))
 def test_a_text_is_read_exactly_if_it_is_a_valid_json_object(spark, texts):
     rows = with_object(frame(spark, [(text,) for text in texts], "text string"), "read", F.col("text"), "a string")
@@ -60,6 +80,14 @@ def test_a_text_is_read_exactly_if_it_is_a_valid_json_object(spark, texts):
     assert verdicts.collect() == [(text, is_json_object(text), is_json_object(text)) for text in texts]
 
 
+@IN_BATCHES
+@given(st.lists(LISTINGS, min_size=25, max_size=25))
+def test_a_listing_keeps_exactly_its_well_typed_values(spark, listings):
+    texts = frame(spark, [(json.dumps({"entries": entries, **rest}),) for entries, rest in listings], "text string")
+    read = with_listing(texts, F.col("text"), StructType.fromDDL(LISTING), "entries").drop("text")
+    assert read.collect() == [(list(map(well_typed, entries)), *well_typed(rest)) for entries, rest in listings]
+
+
 def test_json_numbers(spark, either_ansi_mode):
     cases = {
         '{"n": 3}': (3.0, 3),

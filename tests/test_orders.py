@@ -38,7 +38,7 @@ def test_each_unreadable_purchase_gets_the_first_reason_that_applies(spark):
     }
     readable = {
         '{"items": []}': [],
-        '{"items": [{"id": null}, {"id": "2"}, {"id": 2.5}, {"id": [1]}, {"id": 3}]}': [None, None, None, None, 3],
+        '{"items": [{"id": null}, {"id": "2"}, {"id": 2.0}, {"id": [1]}, {"id": 3}]}': [None, None, None, None, 3],
         '{"items": [{"id": 1, "id": 2}, {"id": 99999999999999999999}]}': [2, None],
     }
     expected = [(text, reason) for reason, texts in reasons.items() for text in texts]
@@ -94,12 +94,18 @@ def test_building_by_shard_resumes_after_a_stop(spark, lookup, tmp_path, monkeyp
     assert set((target / "shard=0").iterdir()) == finished_files
 
 
-def test_mistyped_fields_of_a_line_are_null(spark):
-    mistyped = {"category": 5, "price": "1", "id": 2.5}
-    line = json.dumps(order(mistyped, "x", item(price=3), payment_status=[], item_count="3"))
-    parsed = parse_order_lines(frame(spark, [(line,)], "line_text string")).drop("line_text").first().asDict(True)
-    nothing = item(None, None, None, None)
-    assert parsed == order(nothing, nothing, item(price=3.0), payment_status=None, item_count=None)
+def test_a_mistyped_value_in_a_line_is_null_and_costs_nothing_else(spark):
+    quoting = item(category='"category": 5')
+    cases = [
+        (order(item(category=5), quoting, payment_status=[]), order(item(category=None), quoting, payment_status=None)),
+        (order(item(price="1", id=2.5), item(price=3)), order(item(price=None, id=None), item(price=3.0))),
+        (order(item(price={"id": 9}, id=2**63)), order(item(price=None, id=None))),
+        (order(item(), item_count="3"), order(item(), item_count=None)),
+        (order(7, json.dumps(item()), [item()], None, item()), order(None, None, None, None, item())),
+    ]
+    lines = frame(spark, [(json.dumps(written, indent=1),) for written, _ in cases], "line_text string")
+    parsed = parse_order_lines(lines).drop("line_text").collect()
+    assert [row.asDict(True) for row in parsed] == [read for _, read in cases]
 
 
 @pytest.fixture
