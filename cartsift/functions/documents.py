@@ -43,7 +43,7 @@ def with_listing(df: DataFrame, text: Column, schema: StructType, entries: str)
     ``entries`` is null if the text is anything else. A field of the wrong JSON type is null, and so is
     an entry that is no object.
     """
-    checked = with_computed(df, _text=_hide_mistyped_text_fields(text, schema))
+    checked = with_computed(df, _text=_null_mistyped_text_fields(text, schema))
     text = F.col("_text")
     # Only the few texts that do not fit the schema as they stand pay for a closer look.
     listing = F.coalesce("_listing", _salvage_listing(text, schema, entries))
@@ -66,10 +66,10 @@ def _only_document(wrapper: Column) -> Column:
     return F.when(wrapper["complete"] & wrapper["corrupt"].isNull() & (F.size(documents) == 1), F.get(documents, 0))
 
 
-def _hide_mistyped_text_fields(text: Column, schema: StructType) -> Column:
-    """Rename each text field whose value is neither text nor null. The parser would turn ``5`` into ``"5"``."""
+def _null_mistyped_text_fields(text: Column, schema: StructType) -> Column:
+    """Move any value of a text field that is not text to a spare key. The parser would read ``5`` as ``"5"``."""
     keys = "|".join(map(re.escape, _text_fields(schema)))
-    return F.regexp_replace(text, rf'"({keys})"(?=\s*:\s*[^\s"n])', '"mistyped $1"')
+    return F.regexp_replace(text, rf'"(?:{keys})"\s*+:\s*+(?!["n])', '$0null,"mistyped":')
 
 
 def _text_fields(data_type: DataType, name: str = "") -> list[str]:

@@ -1,20 +1,27 @@
 """Equi-joins that hold up when one key has a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 1_024
 
 
+def salt(spread_by: str) -> Column:
+    """One of :data:`SALTS` numbers, from a column that varies among the rows of one key.
+
+    Unlike a random salt, a hash gives a row the same number when its task is retried.
+    """
+    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Inner or left join that splits the rows of every key over up to :data:`SALTS` tasks.
 
-    ``spread_by`` is a column that varies among the rows of one key. Hashing it, rather than drawing
-    a random salt, keeps the result right when tasks are retried. A lookup row is copied only to the
-    salts that its key really has, so rare keys cost nothing extra. ``rows`` is read twice.
+    A lookup row is copied only to the salts that its key really has, so rare keys are not multiplied.
+    ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt(spread_by))
     copies = salted.select(*on, "_salt").distinct().join(lookup, on)
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

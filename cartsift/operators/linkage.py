@@ -1,10 +1,10 @@
 """Accounts that belong together because they share phone numbers, directly or through others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import bind
-from cartsift.operators.joins import lookup_join, salted_join
+from cartsift.operators.joins import lookup_join, salt
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
 
 MIN_PHONE_DIGITS = 7
@@ -22,11 +22,7 @@ def link_accounts(users: DataFrame) -> DataFrame:
     """Every non-null ``id`` with the smallest id of its group and the size of that group."""
     keyed = users.where(F.col("id").isNotNull()).select("id", phone_key(F.col("phone_number")).alias("phone"))
     accounts = checkpoint(keyed.distinct())
-    phones = accounts.where(F.col("phone").isNotNull())
-    # Linking each holder of a number to its smallest holder connects them all with one edge each.
-    shared = phones.groupBy("phone").agg(F.min("id").alias("low"), F.count("*").alias("holders"))
-    links = salted_join(phones, shared.where(F.col("holders") > 1), ["phone"], spread_by="id")
-    groups = connected_components(links, "id", "low")
+    groups = connected_components(_phone_links(accounts.where(F.col("phone").isNotNull())), "id", "low")
     return (
         accounts.select("id")
         .distinct()
@@ -44,27 +40,46 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
-    while True:
-        edges, size = checkpoint_measured(edges.distinct(), F.count("*"))
-        if _are_stars(edges):
-            break
-        edges = _small_star(_large_star(edges, size), size)
+    edges, size = checkpoint_measured(edges.distinct(), F.count("*"))
+    # An id whose only neighbour is smaller just follows that neighbour. Such ids make up small groups
+    # and the crowd around a hub, and they sit out the passes.
+    inner = _inner_ids(edges).select(F.col("id").alias("high"), F.lit(True).alias("is_inner"))
+    marked = checkpoint(lookup_join(edges, inner, ["high"], size, spread_by="low", how="left"))
+    core = _contract_to_stars(marked.where("is_inner").select("high", "low"))
+    stars = core.unionByName(_large_star(marked.where(F.col("is_inner").isNull()), core, size))
+
+    roots = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
+    members = lookup_join(stars, roots, ["low"], size, spread_by="high").select("high", "low", "size")
+    return members.union(roots.select(F.col("low").alias("high"), "low", "size")).toDF("id", "group_id", "size")
+
 
-    roots = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    leaves = lookup_join(edges, roots, ["low"], size, spread_by="high").select("high", "low", "size")
-    return leaves.union(roots.select(F.col("low").alias("high"), "low", "size")).toDF("id", "group_id", "size")
+def _phone_links(phones: DataFrame) -> DataFrame:
+    """Connect the holders of each number with one link each, in two steps so that no task gets them all."""
+    smallest = F.min("id")
+    linked = phones.withColumn("low", smallest.over(Window.partitionBy("phone", salt("id"))))
+    leads = F.col("id") == F.col("low")
+    return linked.where(~leads).union(linked.where(leads).withColumn("low", smallest.over(Window.partitionBy("phone"))))
+
+
+def _contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges until each one leads from an id straight to the smallest id of its group."""
+    while True:
+        edges, size = checkpoint_measured(edges, F.count("*"))
+        if _inner_ids(edges).isEmpty():
+            return edges
+        edges = _small_star(_large_star(edges, edges, size), size).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every id that has a smaller neighbour has no other neighbour."""
+def _inner_ids(edges: DataFrame) -> DataFrame:
+    """The ids that have a smaller neighbour and at least one more."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "id"))
-    unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
-    return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("id").agg(is_inner.alias("is_inner")).where("is_inner").select("id")
 
 
-def _large_star(edges: DataFrame, size: int) -> DataFrame:
-    """Move the low end of every edge to that end's smallest neighbour, if it has a smaller one."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+def _large_star(edges: DataFrame, graph: DataFrame, size: int) -> DataFrame:
+    """Move the low end of every edge to that end's smallest neighbour in ``graph``, if it has a smaller one."""
+    smallest = _smallest_neighbours(graph).withColumnRenamed("high", "low")
     moved = lookup_join(edges, smallest, ["low"], size, spread_by="high", how="left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 

@@ -19,7 +19,8 @@ def frequent_sequences(orders: DataFrame, labels: Labels, min_support: float = 0
 
     An account follows a sequence exactly if taking each category at its earliest chance succeeds. So
     each sequence is reached once per account, by searching what is left of its history, and orders
-    are never paired with each other. Accounts with the same history are handled together.
+    are never paired with each other. Accounts with the same history are handled together. The work per
+    history is bounded by the number of categories to the power of ``max_length``.
     """
     letters = {label: chr(ord("A") + index) for index, label in enumerate(labels.categories_and_other)}
     growing = fan_out(_histories(orders, labels, letters)).withColumn("letters", F.lit(""))

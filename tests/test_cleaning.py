@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartsift.errors import InputError
-from cartsift.operators import completeness, profiling, validity
+from cartsift.operators import cleaning, completeness, profiling, validity
 from cartsift.plans import cleaning as jobs
 from tests.support import NAN, assert_rows, frame, purchase, user, write_table
 
@@ -140,6 +140,7 @@ def test_cleaning_equals_its_three_jobs_in_turn_and_changes_nothing_the_second_t
     cleaned = jobs.clean(spark, source, once).table
     assert_rows(cleaned, jobs.remove_outliers(spark, complete, valid).table)
     assert_rows(cleaned, jobs.clean(spark, once, twice).table)
+    assert_rows(cleaned, cleaning.clean_rows(spark.read.parquet(source).repartition(7)))
 
 
 def test_kept_and_quarantined_rows_add_up_to_the_input(spark, awkward):
