@@ -40,7 +40,7 @@ def with_json_number(df: DataFrame, name: str, text: Column, key: str, data_type
 def with_listing(df: DataFrame, text: Column, schema: StructType, entries: str) -> DataFrame:
     """Add the fields of ``schema`` from a JSON object in which ``entries`` is an array of flat records.
 
-    ``entries`` is null if the text is anything else. A field of the wrong JSON type is null, and so is
+    All fields are null if the text is anything else. A field of the wrong JSON type is null, and so is
     an entry that is no object.
     """
     checked = with_computed(df, _text=_null_mistyped_text_fields(text, schema))
@@ -48,7 +48,9 @@ def with_listing(df: DataFrame, text: Column, schema: StructType, entries: str)
     # Only the few texts that do not fit the schema as they stand pay for a closer look.
     listing = F.coalesce("_listing", _salvage_listing(text, schema, entries))
     parsed = with_computed(with_object(checked, "_listing", text, schema.toDDL()), _listing=listing)
-    return parsed.drop(*schema.names).select("*", "_listing.*").drop("_text", "_listing")
+    is_listing = F.col("_listing")[entries].isNotNull()
+    fields = {name: F.when(is_listing, F.col("_listing")[name]) for name in schema.names}
+    return parsed.withColumns(fields).drop("_text", "_listing")
 
 
 def to_number(text: Column) -> Column:

@@ -46,8 +46,9 @@ def top_companions(
         .where(F.col("n") + F.col("wide_orders") >= F.col("floor"))
         .select(*_PAIR, "n")
     )
+    eligible = lookup_join(members, _tie_winners(wide, top), ["product_id"], product_count, spread_by="basket")
     # A pair that is in both parts has its full count in the first.
-    pairs = _add_wide_orders(contenders, wide).unionByName(_pairs_carried_by_wide_orders(members))
+    pairs = _add_wide_orders(contenders, wide).unionByName(_pairs_carried_by_wide_orders(members, eligible))
     best = _ranked(pairs.groupBy(*_PAIR).agg(F.max("n").alias("n")), top, min_orders)
 
     companions = figures.select(F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders"))
@@ -105,15 +106,28 @@ def _add_wide_orders(contenders: DataFrame, wide: DataFrame) -> DataFrame:
     return both.groupBy(*_PAIR).agg(F.sum("n").alias("n"))
 
 
-def _pairs_carried_by_wide_orders(members: DataFrame) -> DataFrame:
+def _tie_winners(wide: DataFrame, top: int) -> DataFrame:
+    """The products that can become a top companion through wide orders alone.
+
+    Products that are in exactly the same wide orders tie, so only the lowest ids among them can.
+    """
+    same_orders = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
+    products = wide.groupBy("product_id").agg(F.array(*same_orders).alias("fingerprint"))
+    place = F.row_number().over(Window.partitionBy("fingerprint").orderBy("product_id"))
+    # One more is kept because a product is not its own companion.
+    return products.withColumn("place", place).where(F.col("place") <= top + 1).select("product_id")
+
+
+def _pairs_carried_by_wide_orders(members: DataFrame, eligible: DataFrame) -> DataFrame:
     """Shared wide orders of the pairs whose products are each in enough wide orders to reach the floor.
 
-    The products of a basket are dealt out over tiles, so no task works through a huge basket alone.
+    Companions come from the ``eligible`` members. The products of a basket are dealt out over tiles, so
+    no task works through a huge basket alone.
     """
     floor, tile = F.col("floor"), ["basket", "tile"]
     own_tile = F.pmod(F.xxhash64("product_id"), "tiles")
     products = members.where(F.col("wide_orders") >= floor).withColumn("tile", own_tile)
-    companions = members.select(
+    companions = eligible.select(
         "basket",
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
         F.col("product_id").alias("companion_id"),

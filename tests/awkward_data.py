@@ -119,7 +119,8 @@ LINES = [
     "",
     "   ",
     "[]",
-    '{"items": null}',
+    '{"items": null, "purchase_date": "1999-1-1"}',
+    '{"purchase_date": "2999-1-1"}',
     '{"items": 3}',
     json.dumps(order(PHONE))[:-9],
     json.dumps(order(PHONE)) + "}",

@@ -69,6 +69,13 @@ def test_companions_do_not_depend_on_which_orders_count_as_wide(spark, either_sc
     assert_rows(top_companions(orders, narrow_products=narrow_products), expected)
 
 
+def test_huge_orders_are_not_paired_up(spark):
+    size = 40_000
+    orders = frame(spark, [order(*(item(id=i) for i in range(size + extra))) for extra in (0, 9)], schemas.ORDER)
+    counts = top_companions(orders).groupBy("companion_id", "n").count()
+    assert_rows(counts, [(i, 2, size - 1) for i in range(5)] + [(5, 2, 5)])
+
+
 def test_accounts_are_linked_through_long_chains_and_busy_numbers(spark, either_scale):
     # The phone numbers are made up for the test.
     chain = random.Random(4).sample(range(-50, 1_000), 70)
