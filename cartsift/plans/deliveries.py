@@ -38,8 +38,9 @@ DELIVERED_ORDER = StructType([*SHARDED_ORDER.fields, StructField(DELIVERY, Strin
 def merge_clean_users(spark: SparkSession, source: str, table_path: str, delivery: str) -> JobResult:
     """Insert the distinct clean rows of an export that the stored table lacks; the first export creates it.
 
-    Stored rows are never rewritten. Each carries the name of the ``delivery`` that brought it. The
-    report splits the delivered rows into inserted, rejected and already present, which includes repeats.
+    The first export also fixes the columns, and further columns of later ones are ignored. Stored rows
+    are never rewritten. Each carries the name of the ``delivery`` that brought it. The report splits
+    the delivered rows into inserted, rejected and already present, which includes repeats.
     """
     table = VersionedTable(spark, table_path)
     users = read_parquet(spark, source)
