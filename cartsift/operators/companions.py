@@ -5,7 +5,7 @@ bounded cost per item. Their counts give each product a *floor* that its top com
 *Wide* orders are then searched only for pairs that can still reach it. The result is exact.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ def top_companions(
         .select(*_PAIR, "n")
     )
     eligible = lookup_join(members, _tie_winners(wide, top), ["product_id"], product_count, spread_by="basket")
-    # A pair that is in both parts has its full count in the first.
+    # Neither part overstates a count, and every pair that can reach the floor has its full count in one.
     pairs = _add_wide_orders(contenders, wide).unionByName(_pairs_carried_by_wide_orders(members, eligible))
     best = _ranked(pairs.groupBy(*_PAIR).agg(F.max("n").alias("n")), top, min_orders)
 
@@ -72,12 +72,8 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
 def _wide_members(baskets: DataFrame) -> DataFrame:
     """One row per product of each distinct wide basket, with the number of ``copies`` of that basket."""
     distinct = baskets.groupBy(F.sort_array("products").alias("products")).agg(F.count("*").alias("copies"))
-    named = distinct.withColumns(
-        {
-            "basket": F.unhex(F.sha2(F.to_json("products"), 256)),
-            "tiles": F.ceil(F.size("products") / PRODUCTS_PER_TILE),
-        }
-    )
+    digest = F.unhex(F.sha2(F.to_json("products"), 256))
+    named = distinct.withColumns({"basket": digest, "basket_size": F.size("products")})
     return named.withColumn("product_id", F.explode("products")).drop("products")
 
 
@@ -97,13 +93,24 @@ def _product_figures(narrow: DataFrame, wide: DataFrame, top: int, min_orders: i
 
 
 def _add_wide_orders(contenders: DataFrame, wide: DataFrame) -> DataFrame:
-    """Add to each given pair the wide orders that hold both of its products."""
+    """Add to each given pair the wide orders that hold both of its products.
+
+    In each of its baskets a product either looks up its contenders or goes through the basket,
+    whichever is shorter. The second way also yields other pairs, with counts that may be too low.
+    """
     contenders, size = checkpoint_measured(contenders, F.count("*"))
-    holding_product = lookup_join(wide, contenders.select(*_PAIR), ["product_id"], size, spread_by="basket")
-    holding_companion = wide.select("basket", F.col("product_id").alias("companion_id"))
-    shared = holding_product.join(holding_companion, ["basket", "companion_id"], "left_semi")
-    both = contenders.unionByName(shared.select(*_PAIR, F.col("copies").alias("n")))
-    return both.groupBy(*_PAIR).agg(F.sum("n").alias("n"))
+    rivals = contenders.groupBy("product_id").agg(F.count("*").alias("rivals"))
+    members = lookup_join(wide, rivals, ["product_id"], size, spread_by="basket")
+    looks_up = F.col("rivals") <= F.col("basket_size")
+
+    sought = lookup_join(members.where(looks_up), contenders.select(*_PAIR), ["product_id"], size, spread_by="basket")
+    held = wide.select("basket", F.col("product_id").alias("companion_id"))
+    found = sought.join(held, ["basket", "companion_id"], "left_semi")
+    scanning = members.where(~looks_up)
+    scanned = _meet_in_baskets(scanning, wide.join(scanning.select("basket").distinct(), "basket"))
+
+    shared = [rows.select(*_PAIR, F.col("copies").alias("n")) for rows in (found, scanned)]
+    return reduce(DataFrame.unionByName, shared, contenders).groupBy(*_PAIR).agg(F.sum("n").alias("n"))
 
 
 def _tie_winners(wide: DataFrame, top: int) -> DataFrame:
@@ -119,27 +126,24 @@ def _tie_winners(wide: DataFrame, top: int) -> DataFrame:
 
 
 def _pairs_carried_by_wide_orders(members: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Shared wide orders of the pairs whose products are each in enough wide orders to reach the floor.
-
-    Companions come from the ``eligible`` members. The products of a basket are dealt out over tiles, so
-    no task works through a huge basket alone.
-    """
-    floor, tile = F.col("floor"), ["basket", "tile"]
-    own_tile = F.pmod(F.xxhash64("product_id"), "tiles")
-    products = members.where(F.col("wide_orders") >= floor).withColumn("tile", own_tile)
-    companions = eligible.select(
+    """Shared wide orders of products and ``eligible`` companions that are in enough of them to reach the floor."""
+    floor = F.col("floor")
+    companions = eligible.withColumnRenamed("wide_orders", "companion_wide_orders")
+    pairs = _meet_in_baskets(members.where(F.col("wide_orders") >= floor), companions, "companion_wide_orders")
+    return pairs.where(F.col("companion_wide_orders") >= floor).groupBy(*_PAIR).agg(F.sum("copies").alias("n"))
+
+
+def _meet_in_baskets(products: DataFrame, companions: DataFrame, *companion_columns: str) -> DataFrame:
+    """Join two choices of basket members. Products are dealt out over tiles, so no task gets a huge basket alone."""
+    tile, tiles = ["basket", "tile"], F.ceil(F.col("basket_size") / PRODUCTS_PER_TILE)
+    on_own_tile = products.withColumn("tile", F.pmod(F.xxhash64("product_id"), tiles))
+    on_every_tile = companions.select(
         "basket",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
         F.col("product_id").alias("companion_id"),
-        F.col("wide_orders").alias("companion_wide_orders"),
-    )
-    return (
-        fan_out(products, *tile)
-        .join(fan_out(companions, *tile), tile)
-        .where((F.col("companion_wide_orders") >= floor) & _is_pair())
-        .groupBy(*_PAIR)
-        .agg(F.sum("copies").alias("n"))
+        *companion_columns,
     )
+    return fan_out(on_own_tile, *tile).join(fan_out(on_every_tile, *tile), tile).where(_is_pair())
 
 
 def _ranked(pairs: DataFrame, top: int, min_orders: int) -> DataFrame:

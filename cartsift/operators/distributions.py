@@ -29,6 +29,7 @@ def running_totals(
     ranged: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<weight>_so_far`` and ``<weight>_total`` within each group of rows from :func:`in_ranges`."""
+    # The first two windows see one row per range, not the rows themselves.
     earlier_ranges = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     per_range = ranged.groupBy(*by, RANGE).agg(*(F.sum(weight).alias(weight) for weight in weights))
     offsets = per_range.select(

@@ -43,6 +43,7 @@ def refund_rates(
         )
         .withColumn("refund_rate", (F.col("full_refunds") + F.col("partial_refunds")) / F.col("order_count"))
     )
+    # The window sees one row per category label.
     overall = F.max(F.when(category.isNull(), F.col("refund_rate"))).over(Window.partitionBy())
     return counted.withColumn("lift", F.try_divide("refund_rate", overall)).where(category.isNotNull())
 
