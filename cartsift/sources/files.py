@@ -48,11 +48,16 @@ def read_marker(spark: SparkSession, path: str) -> dict:
 
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Write a new, small JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new, small file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
