@@ -1,19 +1,22 @@
 """Strict reading of JSON documents held in text columns.
 
 ``from_json`` alone stops at the first closing brace and keeps what it can of a broken document.
-Here a text is parsed as the only element of a list, which makes the parser check every character.
+Here a text is parsed as the first of two elements of a list, which makes the parser check every character.
 """
 
 import re
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from cartsift.functions.expressions import bind, record
 from cartsift.functions.frames import with_computed
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# The key of that list and of its second element. No text can know it, so none can close the list and forge another.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
@@ -27,6 +30,12 @@ def parse_object(text: Column, fields: str) -> Column:
     return bind(_parse_wrapped(text, fields), _only_document)
 
 
+def has_key(text: Column, key: str) -> Column:
+    """Whether a JSON object has a top-level key, be its value null."""
+    as_text, as_variant = (parse_object(text, f"`{key}` {kind}")[key] for kind in ("string", "variant"))
+    return as_text.isNotNull() | as_variant.isNotNull()
+
+
 def with_json_number(df: DataFrame, name: str, text: Column, key: str, data_type: str = "double") -> DataFrame:
     """Add a top-level field that is given as a number or as numeric text.
 
@@ -59,21 +68,27 @@ def to_number(text: Column) -> Column:
 
 
 def _parse_wrapped(text: Column, fields: str) -> Column:
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    return F.from_json(wrapped, f"documents array<struct<{fields}>>, complete boolean, corrupt string", _STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(wrapped, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, corrupt string", _STRICT_JSON)
 
 
 def _only_document(wrapper: Column) -> Column:
-    documents = wrapper["documents"]
-    return F.when(wrapper["complete"] & wrapper["corrupt"].isNull() & (F.size(documents) == 1), F.get(documents, 0))
+    elements = wrapper[_SEAL]
+    is_sealed = wrapper["corrupt"].isNull() & (F.size(elements) == 2) & F.get(elements, 1)[_SEAL]
+    return F.when(is_sealed, F.get(elements, 0).dropFields(_SEAL))
 
 
 def _null_mistyped_text_fields(text: Column, schema: StructType) -> Column:
     """Move any value of a text field that is not text to a spare key. The parser would read ``5`` as ``"5"``."""
-    keys = "|".join(map(re.escape, _text_fields(schema)))
+    keys = "|".join(map(_any_spelling, _text_fields(schema)))
     return F.regexp_replace(text, rf'"(?:{keys})"\s*+:\s*+(?!["n])', '$0null,"mistyped":')
 
 
+def _any_spelling(key: str) -> str:
+    """JSON may write each character of a key as itself or as a Unicode escape."""
+    return "".join(rf"(?:{re.escape(character)}|\\u(?i:{ord(character):04x}))" for character in key)
+
+
 def _text_fields(data_type: DataType, name: str = "") -> list[str]:
     if isinstance(data_type, StructType):
         return [found for field in data_type for found in _text_fields(field.dataType, field.name)]
@@ -86,15 +101,35 @@ def _salvage_listing(text: Column, schema: StructType, entries: str) -> Column:
     """Parse a valid document entry by entry, so that a mistyped value costs no more than itself."""
 
     def parse_entry(entry: Column, value: Column) -> Column:
-        is_text = F.schema_of_variant(value).eqNullSafe("STRING")
-        return F.when(entry.startswith("{") & ~is_text, F.from_json(entry, entry_type, _STRICT_JSON))
+        return F.when(entry.startswith("{") & ~_is_text(value), _flat_record(entry, schema[entries].dataType.elementType))
+
+    def parse_entries(listing: Column) -> Column:
+        as_text, as_variants = (parse_object(listing, f"list array<{kind}>")["list"] for kind in ("string", "variant"))
+        return F.zip_with(as_text, F.coalesce(as_variants, F.array()), parse_entry)
+
+    # Read as a string, a field gives the JSON of its last value, whatever the types of its earlier ones.
+    value, variant = (parse_object(text, f"{entries} {kind}")[entries] for kind in ("string", "variant"))
+    salvaged = bind(F.when(~_is_text(variant), F.concat(F.lit('{"list":'), value, F.lit("}"))), parse_entries)
+
+    def assemble(others: Column) -> Column:
+        return record(**{name: salvaged if name == entries else others[name] for name in schema.names})
+
+    return bind(_flat_record(text, StructType([field for field in schema if field.name != entries])), assemble)
+
+
+def _flat_record(text: Column, schema: StructType) -> Column:
+    """The fields of a valid object. The parser would keep a number although its key recurs with something else."""
+    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    if not numbers:
+        return F.from_json(text, schema, _STRICT_JSON)
+
+    def well_typed(both: Column) -> Column:
+        is_number = {name: F.schema_of_variant(both["last"][name]).rlike("^(BIGINT|DECIMAL|DOUBLE)") for name in numbers}
+        return record(**{name: F.when(is_number.get(name, F.lit(True)), both["read"][name]) for name in schema.names})
 
-    entry_type = schema[entries].dataType.elementType
-    as_text, as_variants = (parse_object(text, f"{entries} array<{kind}>")[entries] for kind in ("string", "variant"))
-    salvaged = F.zip_with(as_text, F.coalesce(as_variants, F.array()), parse_entry)
-    others = F.from_json(text, StructType([field for field in schema if field.name != entries]), _STRICT_JSON)
+    last = F.from_json(text, ", ".join(f"{name} variant" for name in numbers), _STRICT_JSON)
+    return bind(record(read=F.from_json(text, schema, _STRICT_JSON), last=last), well_typed)
 
-    def assemble(read: Column) -> Column:
-        return record(**{name: salvaged if name == entries else read[name] for name in schema.names})
 
-    return bind(others, assemble)
+def _is_text(variant: Column) -> Column:
+    return F.schema_of_variant(variant).eqNullSafe("STRING")
