@@ -1,54 +1,66 @@
 """Finding user rows that pass every validity rule and still look wrong.
 
-Each measure is cut into coarse bands, and the model is the share of rows in every combination of
-bands of every two measures. A teenager with a top income is flagged although both values are common.
+Each measure is cut into bands of about equal size. For every two measures, the model compares how many rows
+have a combination of bands with how many would if the measures were independent. A teenager with a top income
+is flagged although both values are common, whereas a value that is merely rare is not.
 """
 
-from collections.abc import Mapping
+import math
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.dates import leading_day
-from cartsift.functions.expressions import constant
+from cartsift.functions.expressions import constant, record
 from cartsift.functions.frames import with_computed
 from cartsift.functions.hashing import row_fingerprint
 from cartsift.operators.distributions import in_ranges, running_totals
 from cartsift.operators.duplicates import COPIES, count_copies
 from cartsift.operators.validity import judge, valid_rows
-from cartsift.sources.scratch import checkpoint_measured
+from cartsift.sources.scratch import checkpoint
 
-_BANDS = 32
-_SHOWN = ("id", "shard", "last_login", "age", "income", "purchase_avg_price", "login_count", "tenure_days")
+_BANDS = 10
+# Bands are learned from a histogram with this many steps per doubling. The range of a double bounds its size.
+_STEPS_PER_DOUBLING = 32
+_MEASURES = {
+    "age": "age",
+    "income": "income",
+    "avg_price": "purchase_avg_price",
+    "login_count": "login_count",
+    "tenure": "tenure_days",
+}
+_PAIRS = list(combinations(_MEASURES, 2))
+_SHOWN = ("id", "shard", "last_login", *_MEASURES.values())
 
 
 def score_anomalies(users: DataFrame) -> DataFrame:
     """Rank the distinct valid rows, the most unusual first.
 
-    ``anomaly_score`` is the mean, over all pairs of measures, of ``-ln`` of the share of rows that
-    have the same two bands. ``rarest_pair`` names the pair with the smallest share. Repeats of a row
-    are reported in ``row_count`` but count once, so a flood of copies cannot pass as ordinary.
+    A pair of measures scores ``ln(expected / observed)`` of the rows with the same two bands, and 0 if that is
+    negative or a value is NaN or infinite. ``anomaly_score`` is the sum over all pairs, and ``rarest_pair``
+    names the largest term. Repeats of a row are reported in ``row_count`` but count once, so a flood of
+    copies cannot pass as ordinary.
     """
     tenure = F.datediff(leading_day(F.col("last_login")), leading_day(F.col("registration_date")))
     valid = valid_rows(judge(users)).withColumn("tenure_days", tenure)
-    distinct = count_copies(valid.select(*_SHOWN, F.struct(*row_fingerprint(users.columns)).alias("row")))
-    cells = _cells()
-    rows, row_count = checkpoint_measured(distinct.withColumn("cells", F.array(*cells.values())), F.count("*"))
+    rows = checkpoint(count_copies(valid.select(*_SHOWN, F.struct(*row_fingerprint(users.columns)).alias("row"))))
+    bands = F.col("bands")
+    cells = [(index * _BANDS + bands[first]) * _BANDS + bands[second] for index, (first, second) in enumerate(_PAIRS)]
+    placed = with_computed(rows, bands=_learn_bands(rows)).withColumn("cells", F.array(*cells))
 
-    # There are at most _BANDS squared cells per pair of measures, whatever the number of rows.
-    counted = dict(rows.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect())
-    shares = [counted.get(cell, 0) / max(row_count, 1) for cell in range(len(cells) * _BANDS**2)]
-    share_of = constant(shares, "array<double>")
-    surprise = F.col("surprise")
+    surprise_of, surprise = constant(_surprises(placed), "array<double>"), F.col("surprise")
+    terms = F.transform("cells", lambda cell: F.coalesce(F.get(surprise_of, cell), F.lit(0.0)))
     rarest = F.array_position(surprise, F.array_max(surprise)).cast("int")
-    scored = with_computed(rows, surprise=F.transform("cells", lambda cell: -F.log(F.get(share_of, cell)))).select(
+    scored = with_computed(placed, surprise=terms).select(
         *_SHOWN,
         "row",
         F.lit(1).alias("ranked"),
         F.col(COPIES).alias("row_count"),
-        (F.aggregate(surprise, F.lit(0.0), lambda so_far, value: so_far + value) / len(cells)).alias("anomaly_score"),
-        F.element_at(F.lit(list(cells)), rarest).alias("rarest_pair"),
+        F.aggregate(surprise, F.lit(0.0), lambda so_far, value: so_far + value).alias("anomaly_score"),
+        F.element_at(F.lit([",".join(pair) for pair in _PAIRS]), rarest).alias("rarest_pair"),
     )
     order = [F.desc("anomaly_score"), "row"]
     return running_totals(in_ranges(scored, *order), order, ["ranked"]).select(
@@ -56,18 +68,32 @@ def score_anomalies(users: DataFrame) -> DataFrame:
     )
 
 
-def _cells() -> Mapping[str, Column]:
-    """For each pair of measures, a number that stands for the pair and the row's two bands."""
-    scales = {
-        "age": F.col("age") / 8,
-        "income": F.log2(F.col("income") + 1),
-        "avg_price": F.log(F.col("purchase_avg_price") + 1),
-        "login_count": F.log2(F.col("login_count") + 1.0),
-        "tenure": F.log(F.col("tenure_days") + 1),
-    }
-    # NaN ranks above every number, so it lands in the last band.
-    bands = {name: F.least(scale, F.lit(_BANDS - 1)).cast("int") for name, scale in scales.items()}
-    return {
-        f"{first},{second}": (index * _BANDS + bands[first]) * _BANDS + bands[second]
-        for index, (first, second) in enumerate(combinations(bands, 2))
+def _learn_bands(rows: DataFrame) -> Column:
+    """A struct with the band of each measure, from the share of rows below its value; null if it is not finite."""
+    steps = {
+        name: F.when(F.col(source) < math.inf, F.floor(_STEPS_PER_DOUBLING * F.log2(F.col(source) + 1.0)))
+        for name, source in _MEASURES.items()
     }
+    each_step = F.inline(F.array(*(record(name=F.lit(name), step=step) for name, step in steps.items())))
+    histograms = defaultdict(Counter)
+    for name, step, count in rows.select(each_step).dropna().groupBy("name", "step").count().collect():
+        histograms[name][step] = count
+
+    def band(name: str) -> Column:
+        histogram, size, below, band_of_step = histograms[name], histograms[name].total(), 0, []
+        for step in range(max(histogram, default=-1) + 1):
+            band_of_step.append(_BANDS * (2 * below + histogram[step]) // (2 * size))
+            below += histogram[step]
+        return F.get(constant(band_of_step, "array<int>"), steps[name].cast("int"))
+
+    return record(**{name: band(name) for name in steps})
+
+
+def _surprises(placed: DataFrame) -> list[float]:
+    """The score of every cell. There are :data:`_BANDS` squared per pair, whatever the number of rows."""
+    observed = np.zeros((len(_PAIRS), _BANDS, _BANDS))
+    for cell, count in placed.select(F.explode("cells").alias("cell")).dropna().groupBy("cell").count().collect():
+        observed.flat[cell] = count
+    firsts, seconds, both = (observed.sum(axis, keepdims=True) for axis in (2, 1, (1, 2)))
+    expected = firsts * seconds / np.maximum(both, 1)
+    return np.log(np.maximum(expected / np.maximum(observed, 1), 1)).ravel().tolist()

@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartsift.functions.numbers import ratio, total
+from cartsift.functions.numbers import ratio
 from cartsift.operators.summaries import quarterly_sales
 from cartsift.sources.scratch import checkpoint
 from cartsift.vocabulary import Labels
 
-# A quarter below this share of the busiest one holds stray dates, not trade.
-_TRADING_SHARE = 0.02
 # A category's own growth counts as much as the shop's once it rests on this many items.
 _CREDIBLE_ITEMS = 5_000
 # Each year further back counts this much of the one after it.
@@ -20,8 +18,9 @@ def forecast_demand(orders: DataFrame, labels: Labels, year: int) -> DataFrame:
     """For each quarter of ``year`` and category with earlier items, the forecast beside the actual count.
 
     The forecast is a weighted mean of the same quarter in earlier years, each carried forward at the
-    category's yearly growth. A small category borrows the growth of the whole shop, and a quarter
-    that was never traded takes the mean of the others. Orders from ``year`` on do not influence it.
+    category's yearly growth. A small category borrows the growth of the whole shop. Every past quarter
+    takes part, weighted by its age and by the shop's size at the time, so a few stray dates hardly count.
+    A quarter in which nothing was ever sold is forecast as 0. Orders from ``year`` on have no influence.
 
     The orders are scanned once. All later steps work on one row per quarter and category.
     """
@@ -30,47 +29,49 @@ def forecast_demand(orders: DataFrame, labels: Labels, year: int) -> DataFrame:
     past = counts.where(F.col("age") > 0)
 
     cell = ["purchase_quarter", "category"]
-    weight = F.pow(F.lit(_MEMORY), "age")
-    estimate = ratio(F.sum(weight * F.col("n")), F.sum(weight * F.pow("growth", -F.col("age"))))
-    estimates = _with_growth(_trading_history(past)).groupBy(*cell).agg(estimate.alias("estimate"))
-    actuals = counts.where(F.col("age") == 0).select(*cell, "n")
+    # In a shrinking category, old years would otherwise gain more from being carried forward than they fade.
+    weight = F.col("shop_size") * F.pow(_MEMORY * F.least("growth", F.lit(1.0)), "age")
+    carried = F.col("shop_size") * F.pow(_MEMORY / F.greatest("growth", F.lit(1.0)), "age")
+    estimate = ratio(F.sum(weight * F.col("n")), F.sum(carried))
+    estimates = _with_growth(_history(past)).groupBy(*cell).agg(estimate.alias("forecast_n"))
+    actuals = counts.where(F.col("age") == 0).select(*cell, F.col("n").alias("actual_n"))
     grid = past.select("category").distinct().withColumn("purchase_quarter", F.explode(F.lit([1, 2, 3, 4])))
-    typical = F.avg("estimate").over(Window.partitionBy("category"))
-    return (
-        grid.join(actuals, cell, "left")
-        .join(estimates, cell, "left")
-        .select(
-            *cell,
-            F.coalesce("n", F.lit(0)).alias("actual_n"),
-            F.coalesce("estimate", typical, F.lit(0.0)).alias("forecast_n"),
-        )
-    )
+    return grid.join(actuals, cell, "left").join(estimates, cell, "left").fillna(0)
 
 
-def _trading_history(past: DataFrame) -> DataFrame:
-    """The count of every category in every quarter of real trade, with zeros where it sold nothing."""
-    everything = Window.partitionBy()
-    sized = past.withColumn("quarter_n", F.sum("n").over(Window.partitionBy("age", "purchase_quarter"))).withColumns(
-        {"busiest_n": F.max("quarter_n").over(everything), "categories": F.collect_set("category").over(everything)}
-    )
-    trading = sized.where(F.col("quarter_n") >= _TRADING_SHARE * F.col("busiest_n"))
-    return (
-        trading.withColumn("listed", F.explode("categories"))
-        .groupBy("age", "purchase_quarter", "listed")
-        .agg(total(F.when(F.col("category") == F.col("listed"), F.col("n"))).alias("n"))
-        .withColumnRenamed("listed", "category")
+def _history(past: DataFrame) -> DataFrame:
+    """Every category's count in every year since a quarter first had a sale, with zeros where it sold nothing.
+
+    ``shop_size`` is the most that the whole shop had sold in that quarter of any year up to then.
+    """
+    same_quarter = Window.partitionBy("purchase_quarter")
+    grid = (
+        past.withColumn("categories", F.collect_set("category").over(Window.partitionBy()))
+        .groupBy("purchase_quarter")
+        .agg(F.first("categories").alias("categories"), F.max("age").alias("oldest"))
+        .withColumn("age", F.explode(F.sequence(F.lit(1), "oldest")))
+        .select("age", "purchase_quarter", F.explode("categories").alias("category"), F.lit(0))
     )
+    filled = past.union(grid).groupBy("age", "purchase_quarter", "category").agg(F.sum("n").alias("n"))
+    sized = filled.withColumn("shop_size", F.sum("n").over(same_quarter.orderBy("age").rangeBetween(0, 0)))
+    return sized.withColumn("shop_size", F.max("shop_size").over(same_quarter.orderBy(F.desc("age"))))
 
 
 def _with_growth(history: DataFrame) -> DataFrame:
-    """Add each category's yearly ``growth`` factor, from quarters that were also traded a year earlier."""
-    year_before = Window.partitionBy("category", "purchase_quarter").orderBy("age").rangeBetween(1, 1)
-    paired = history.withColumn("before", F.sum("n").over(year_before))
-    after = F.when(F.col("before").isNotNull(), F.col("n"))
+    """Add each category's yearly ``growth`` factor: a mean of the logarithmic changes from year to year.
+
+    A change is weighted by its precision, which the smaller of its two counts dominates.
+    """
+    year_before = Window.partitionBy("category", "purchase_quarter").orderBy(F.desc("age"))
+    after, before = F.col("n").cast("double"), F.lag("n").over(year_before)
+    paired = history.withColumns(
+        {"precision": 2 * ratio(after * before, after + before), "change": F.log(F.try_divide(after, before))}
+    )
 
-    def factor(rows: WindowSpec, prior: Column, prior_items: int) -> Column:
-        grown = (F.sum(after).over(rows) + prior * prior_items) / (F.sum("before").over(rows) + prior_items)
-        return F.coalesce(grown, prior)
+    def mean_change(rows: WindowSpec, prior: Column, prior_items: int) -> Column:
+        evidence = F.coalesce(F.sum(F.col("precision") * F.col("change")).over(rows), F.lit(0.0))
+        return (evidence + prior * prior_items) / (F.sum("precision").over(rows) + prior_items)
 
-    shop = paired.withColumn("shop_growth", factor(Window.partitionBy(), F.lit(1.0), 1))
-    return shop.withColumn("growth", factor(Window.partitionBy("category"), F.col("shop_growth"), _CREDIBLE_ITEMS))
+    shop = paired.withColumn("shop_change", mean_change(Window.partitionBy(), F.lit(0.0), 1))
+    own_change = mean_change(Window.partitionBy("category"), F.col("shop_change"), _CREDIBLE_ITEMS)
+    return shop.withColumn("growth", F.exp(own_change))

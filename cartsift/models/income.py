@@ -1,15 +1,20 @@
 """Estimating missing incomes from age, gender, spending and login activity."""
 
+from collections.abc import Callable
+
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartsift.models.features import one_hot, vector, weighted_cells
+from cartsift.models.features import vector, weighted_cells
+from cartsift.operators.joins import lookup_join
 from cartsift.operators.validity import MAX_AGE, MIN_AGE, with_json_measures
+from cartsift.sources.scratch import checkpoint_measured
 
 _TRAITS = ("_age", "gender", "_price_class", "_login_class")
 _UNKNOWN = -1
-_NAMED_GENDERS = 4
+# A gender's own mean counts as much as the overall one once it rests on this many rows.
+_CREDIBLE_ROWS = 20
 
 
 def impute_incomes(history: DataFrame, delivery: DataFrame, depth: int = 7) -> DataFrame:
@@ -26,20 +31,36 @@ def impute_incomes(history: DataFrame, delivery: DataFrame, depth: int = 7) -> D
     if cells is None:
         scored = delivery.withColumn("prediction", F.lit(0.0))
     else:
-        by_size = cells.dropna().groupBy("gender").agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), "gender")
-        genders = [row.gender for row in by_size.take(_NAMED_GENDERS)]
-        features = vector(F.array("_age", "_price_class", "_login_class"), one_hot("gender", genders))
+        with_gender_level = _gender_encoder(cells)
+        features = vector(F.array("_age", "_price_class", "_login_class", "_gender_level"))
         tree = DecisionTreeRegressor(
             weightCol="weight", maxDepth=depth, maxBins=64, minWeightFractionPerNode=0.003, seed=0
         )
-        model = tree.fit(cells.withColumn("features", features))
-        scored = model.transform(_with_traits(delivery).withColumn("features", features))
+        model = tree.fit(with_gender_level(cells).withColumn("features", features))
+        scored = model.transform(with_gender_level(_with_traits(delivery)).withColumn("features", features))
 
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
     filled = F.when(usable, income).otherwise(predicted)
     return scored.select(*delivery.columns, predicted.alias("predicted_income"), filled.alias("filled_income"))
 
 
+def _gender_encoder(cells: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds how far a gender's smoothed mean log income lies from the overall one; 0 if it is unseen."""
+    weight, label = F.col("weight"), F.col("label")
+    # Null is a value like any other here.
+    key = F.to_json(F.array("gender")).alias("_gender")
+    overall = cells.agg(F.sum(weight * label) / F.sum(weight)).first()[0]
+    # Rounding keeps the order of summing from moving a gender across one of the tree's thresholds.
+    level = F.round(F.sum(weight * (label - overall)) / (F.sum(weight) + _CREDIBLE_ROWS), 9)
+    levels, size = checkpoint_measured(cells.groupBy(key).agg(level.alias("_gender_level")), F.count("*"))
+
+    def encode(rows: DataFrame) -> DataFrame:
+        keyed = rows.select("*", key, F.xxhash64(*_TRAITS).alias("_cell"))
+        return lookup_join(keyed, levels, ["_gender"], size, "_cell", "left").fillna(0.0, "_gender_level")
+
+    return encode
+
+
 def _with_traits(users: DataFrame) -> DataFrame:
     """Add coarse features. Missing and invalid values form a class of their own, which a tree can split off."""
     age = F.col("age")

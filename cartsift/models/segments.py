@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import record
@@ -29,10 +29,19 @@ def segment_accounts(users: DataFrame, segments: int = 5, starts: int = 3) -> Da
 
     Centres are fitted on a fine, weighted grid of all accounts, whose size does not depend on their
     number. That makes several ``starts`` affordable, and the tightest fit then assigns every account.
+    An infinite mean does not count for the scale, and is placed with the largest finite one.
     """
-    moments = record(**{name: record(mean=F.avg(name), deviation=F.stddev_pop(name)) for name in FEATURES})
-    accounts, scales = checkpoint_measured(account_features(users), moments)
-    position = F.array(*((F.col(name) - scales[name].mean) / (scales[name].deviation or 1.0) for name in FEATURES))
+
+    def moments(name: str) -> Column:
+        finite = F.when(F.col(name) < float("inf"), F.col(name))
+        return record(mean=F.avg(finite), deviation=F.stddev_pop(finite), largest=F.max(finite))
+
+    def scaled(name: str) -> Column:
+        mean, deviation, largest = (value or 0.0 for value in scales[name])
+        return (F.least(name, F.lit(largest)) - mean) / (deviation or 1.0)
+
+    accounts, scales = checkpoint_measured(account_features(users), record(**{name: moments(name) for name in FEATURES}))
+    position = F.array(*map(scaled, FEATURES))
     placed = accounts.withColumn("position", position)
 
     gridded = placed.withColumn("cell", F.transform("position", lambda value: F.floor(value * _CELLS_PER_DEVIATION)))

@@ -84,6 +84,20 @@ def test_segments_are_tight(spark, sample):
     assert distances[np.arange(len(rows)), rows.segment].sum() <= 0.35 * (points**2).sum()
 
 
+def test_an_infinite_income_still_gets_a_segment(spark):
+    rows = [user(id=number, age=20 + number, income=1_000.0 * number) for number in range(20)]
+    found = segments.segment_accounts(frame(spark, [*rows, user(id=20, age=39, income=float("inf"))]))
+    segment_of = dict(found.select("id", "segment").collect())
+    assert len(segment_of) == 21 and segment_of[20] == segment_of[19]
+
+
+def test_every_gender_value_informs_the_income_estimate(spark):
+    incomes = {gender: 1_000.0 * 2**place for place, gender in enumerate([*"abcdefg", "", None])}
+    history = frame(spark, [user(gender=gender, income=value) for gender, value in incomes.items()] * 30)
+    filled = income.impute_incomes(history, frame(spark, [user(gender=g, income=None) for g in [*incomes, "unseen"]]))
+    assert dict(filled.select("gender", "filled_income").collect()) == pytest.approx(incomes | {"unseen": 16_000.0})
+
+
 def test_account_features_are_means_over_distinct_clean_rows(spark):
     rows = [*[user(age=20, income=0.0)] * 5, user(age=40, income=0.0), user(age=121), user(id=2, gender=None)]
     assert_rows(segments.account_features(frame(spark, rows)), [(1, 30.0, 0.0, float(np.log(4)))])
@@ -108,6 +122,20 @@ def test_forecast_carries_season_and_growth_forward_despite_stray_dates(spark):
     assert [row.forecast_n for row in rows] == pytest.approx([800, 1600, 2400, 3200], rel=0.01)
 
 
+@pytest.mark.parametrize("strays", [{}, {"1970-1-1": 1, "2020-2-2": 1, "2020-11-2": 2}])
+@pytest.mark.parametrize("growth", [1.1, 0.7])
+def test_forecast_keeps_quiet_quarters_quiet(spark, growth, strays):
+    def size(year, quarter):
+        return round([80, 80, 0, 6_000][quarter - 1] * growth ** (year - 2021))
+
+    sizes = {f"{year}-{3 * q}-1": size(year, q) for year in range(2021, 2025) for q in (1, 2, 3, 4)} | strays
+    orders = frame(spark, [order(*[item()] * n, purchase_date=day) for day, n in sizes.items()], schemas.ORDER)
+    rows = sorted(demand.forecast_demand(orders, DEFAULT_LABELS, 2024).collect())
+    assert [row.forecast_n for row in rows] == pytest.approx([size(2024, q) for q in (1, 2, 3, 4)], rel=0.03)
+    repeating_last_year = sum(abs(size(2024, q) - size(2023, q)) for q in (1, 2, 3, 4))
+    assert sum(abs(row.actual_n - row.forecast_n) for row in rows) <= repeating_last_year / 4
+
+
 def test_recommendations_beat_best_sellers_on_the_next_export(spark, sample, tmp_path):
     data = Dataset(spark, sample)
     products = current_products(data.releases())
@@ -154,3 +182,13 @@ def test_an_unusual_combination_of_ordinary_values_ranks_first_despite_copies(sp
     assert (ranked[0].id, ranked[0].rarest_pair, ranked[0].row_count) == (500, "age,income", 300)
     assert [row.anomaly_rank for row in ranked] == list(range(1, 202))
     assert [row.anomaly_score for row in ranked] == sorted((row.anomaly_score for row in ranked), reverse=True)
+
+
+def test_odd_combinations_planted_in_the_sample_outrank_missing_incomes(spark, sample):
+    users = Dataset(spark, sample).users()
+    low, high = users.where("income > 0").approxQuantile("income", [0.05, 0.85], 0)
+    odd = [user(id=-1, age=18, income=high), user(id=-2, age=48, income=low)]
+    ranked = anomalies.score_anomalies(users.union(frame(spark, odd))).toPandas().set_index("anomaly_rank").sort_index()
+    missing = ranked.income.isna()
+    assert ranked[ranked.id.isin([-1, -2])].anomaly_score.min() > ranked[missing].anomaly_score.quantile(0.9)
+    assert missing.any() and not missing[:100].any()
