@@ -3,21 +3,23 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.dates import quarter_name
 from cartsift.functions.expressions import column
 from cartsift.functions.frames import aggregate_each
 from cartsift.functions.hashing import row_hash
-from cartsift.functions.numbers import nan_to_null, ratio
+from cartsift.functions.numbers import nan_to_null, ratio, total
 from cartsift.operators.associations import ALL, CATEGORY, cell_metrics, count_cells, zero_filled
 from cartsift.operators.orders import basket, purchase_day
 from cartsift.vocabulary import Labels
 
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
-# One task merges the sketches of all the others, so a huge input is read by longer tasks, not by more.
-MAX_SKETCH_TASKS = 8_192
+# Sketches are merged in two levels, so that no task reads those of all the others.
+TASKS_PER_MERGE = 512
+# Spark offers no way to merge quantile summaries in levels, so a huge input is read by longer tasks instead.
+MAX_QUANTILE_TASKS = 8_192
 
 
 def column_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
@@ -28,22 +30,23 @@ def column_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
     values = {name: column(name) for name in df.columns}
     # Hashing first lets the sketch take any type, and empty text, which it would skip.
     hashes = df.select(*(F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in values.items()))
-    per_column = {
-        name: {
-            "value_count": F.count(value),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)),
-        }
-        for name, value in values.items()
-    }
-    return aggregate_each(hashes.coalesce(MAX_SKETCH_TASKS), "column_name", per_column)
+    sketches = {name: {"n": F.count(value), "sketch": F.hll_sketch_agg(value, precision)} for name, value in values.items()}
+    parts = aggregate_each(_with_merge_group(hashes), "column_name", sketches, by=["_merge_group"])
+
+    def merged(is_column: Column) -> dict[str, Column]:
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(F.when(is_column, F.col("sketch")), True))
+        return {"value_count": total(F.when(is_column, F.col("n"))), "distinct_estimate": estimate}
+
+    return aggregate_each(parts, "column_name", {name: merged(F.col("column_name") == name) for name in values})
 
 
 def duplicate_rate(df: DataFrame, precision: int = 18) -> DataFrame:
     """An estimate of the distinct rows and the duplicated share, with a standard error of 0.2% by default."""
     sketch = F.hll_sketch_agg(row_hash([column(name) for name in df.columns]), precision)
-    rows = F.count("*")
-    distinct = F.least(F.hll_sketch_estimate(sketch), rows)
-    return df.coalesce(MAX_SKETCH_TASKS).agg(
+    parts = _with_merge_group(df).groupBy("_merge_group").agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    rows = total("n")
+    distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)), rows)
+    return parts.agg(
         rows.alias("row_count"),
         distinct.alias("distinct_estimate"),
         ratio(rows - distinct, rows).alias("duplicate_ratio"),
@@ -60,7 +63,7 @@ def percentiles(
         name: {"value_count": F.count(value), "estimates": F.percentile_approx(value, shares, accuracy)}
         for name, value in numbers.items()
     }
-    per_measure = aggregate_each(df.coalesce(MAX_SKETCH_TASKS), "measure_name", sketches)
+    per_measure = aggregate_each(df.coalesce(MAX_QUANTILE_TASKS), "measure_name", sketches)
     return per_measure.select("*", F.posexplode(F.lit(list(levels))).alias("position", "percent_level")).select(
         "measure_name", "percent_level", "value_count", F.get("estimates", "position").alias("estimate")
     )
@@ -76,8 +79,12 @@ def top_products(orders: DataFrame, min_share: float = 0.005, tolerance: float =
     # The sketch errs by at most 3.5 / tracked of the total.
     tracked = ceil(8 / tolerance)
     ids = orders.select(F.explode("items.id").alias("id")).where(F.col("id").isNotNull())
-    sketch = F.call_function("approx_top_k", F.col("id"), F.lit(ceil(1 / (min_share - tolerance))), F.lit(tracked))
-    totals = ids.coalesce(MAX_SKETCH_TASKS).agg(F.count("*").alias("total_items"), sketch.alias("leaders"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(tracked))
+    parts = _with_merge_group(ids).groupBy("_merge_group").agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    estimates = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(1 / (min_share - tolerance))))
+    # Grouping by a constant gives no row, and so no sketch to read, if there are no items.
+    totals = parts.groupBy(F.lit(True)).agg(F.sum("n").alias("total_items"), estimates.alias("leaders"))
     leaders = totals.select(F.inline("leaders").alias("product_id", "count_estimate"), "total_items")
     return leaders.where(F.col("count_estimate") >= cutoff * F.col("total_items"))
 
@@ -94,7 +101,7 @@ def category_buyers(orders: DataFrame, labels: Labels, precision: int = 14) -> D
         for label, buyer in buyers.items()
     }
     return (
-        aggregate_each(bought.coalesce(MAX_SKETCH_TASKS), "category", sketches, by=["quarter"])
+        aggregate_each(_with_merge_group(bought), "category", sketches, by=["quarter", "_merge_group"])
         .where(F.col("quarter").isNotNull() & (F.col("orders") > 0))
         .withColumn("period", F.explode(F.array(quarter_name(F.col("quarter")), F.lit(ALL))))
         .groupBy("category", "period")
@@ -115,3 +122,7 @@ def sampled_support(orders: DataFrame, labels: Labels, key: str, fraction: float
         F.coalesce("order_count", F.lit(0)).alias("sample_orders"),
         F.col("support").alias("support_estimate"),
     )
+
+
+def _with_merge_group(df: DataFrame) -> DataFrame:
+    return df.withColumn("_merge_group", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))

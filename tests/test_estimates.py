@@ -62,7 +62,8 @@ def test_top_products(spark, folder):
     assert_top_products(estimates.approx_top_products(spark, folder).collect(), dict(exact))
 
 
-def test_sketches_hold_their_bounds_with_many_distinct_values(spark):
+def test_sketches_hold_their_bounds_with_many_distinct_values(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
     number = F.col("id")
     product_id = F.when(number % 200 == 0, -1).when(number % 260 == 1, -2).when(number % 3 == 2, -3).otherwise(number)
     ids = spark.range(400_000, numPartitions=16).select(product_id.alias("id"))
