@@ -10,7 +10,7 @@ from cartsift.functions.numbers import ratio, total
 from cartsift.operators.associations import CATEGORY, DEFAULT_THRESHOLDS, REFUND, Threshold
 from cartsift.operators.joins import lookup_join
 from cartsift.operators.orders import basket
-from cartsift.sources.scratch import checkpoint_measured
+from cartsift.sources.scratch import checkpoint, checkpoint_measured
 from cartsift.vocabulary import Labels
 
 
@@ -28,8 +28,8 @@ def frequent_sets(
     a set, unless ``counts`` gives other additive aggregates, one of them named ``n``.
 
     Equal baskets are merged first. Sets then grow one member per pass, and a basket only tries a set
-    if both shorter sets that it is joined from are frequent. Baskets stay in place and only counts are
-    shuffled, whereas FP-growth would gather every basket of a popular member in one task.
+    if both shorter sets that it is joined from are frequent. What is left of the baskets is merged again
+    after each pass, whereas FP-growth would gather every basket of a popular member in one task.
     """
     if min_support <= 0:
         raise ValueError("min_support must be above 0")
@@ -42,16 +42,19 @@ def frequent_sets(
 
     # Each row is a basket, a frequent set inside it and the later members that could extend the set.
     growing = baskets.select(F.array().cast("array<string>").alias("members"), "rest", *counts)
-    levels = []
+    levels, sums = [], [F.sum(name).alias(name) for name in counts]
     while True:
         tried = growing.withColumn("member", F.explode_outer("rest")).where(F.col("member").isNotNull())
-        summed = tried.groupBy("members", "member").agg(*(F.sum(name).alias(name) for name in counts))
-        level, size = checkpoint_measured(summed.where(support >= min_support), F.count("*"))
+        summed = tried.groupBy("members", "member").agg(*sums)
+        extent = F.struct(F.count("*"), total(F.octet_length(F.concat_ws(",", "members", "member"))))
+        level, (size, text_bytes) = checkpoint_measured(summed.where(support >= min_support), extent)
         levels.append(level)
         if size < 2:
             break
         extensions = level.groupBy("members").agg(F.collect_list("member").alias("extensions"))
-        growing = _grow(lookup_join(growing, extensions, ["members"], size, spread_by="rest"))
+        # Long names weigh as much in a broadcast as many narrow rows do.
+        grown = _grow(lookup_join(growing, extensions, ["members"], size + text_bytes // 16, spread_by="rest"))
+        growing = checkpoint(grown.groupBy("members", "rest").agg(*sums))
 
     found = reduce(DataFrame.unionByName, levels)
     return found.select(F.concat("members", F.array("member")).alias("members"), *counts, support.alias("support"))
