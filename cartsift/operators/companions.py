@@ -1,12 +1,16 @@
 """The products most often bought with each product.
 
 The pairs of an order grow with the square of its size, so only *narrow* orders are paired up, at a
-bounded cost per item. Their counts give each product a *floor* that its top companions must reach.
-*Wide* orders are then searched only for pairs that can still reach it. The result is exact.
+bounded cost per item. Their counts give each product a *floor* that its top companions must reach, and
+the *contenders* that still can. *Wide* orders stay arrays. Each goes to the tasks that count for its products,
+and those return only a product's leaders and contenders, never all its pairs. The result is exact.
 """
 
-from functools import partial, reduce
+from collections import defaultdict
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +18,11 @@ from cartsift.functions.frames import fan_out, run_together
 from cartsift.functions.numbers import total
 from cartsift.operators.joins import lookup_join
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
+from cartsift.sources.shipping import ship_library
 
 NARROW_PRODUCTS = 16
-PRODUCTS_PER_TILE = 256
+# About so many items of wide orders are counted in one call. A product that has more is counted in parts.
+ITEMS_PER_TILE = 2_000_000
 _PAIR = ("product_id", "companion_id")
 
 
@@ -27,29 +33,27 @@ def top_companions(
 
     They are ranked by shared orders and then by id. ``narrow_products`` only affects speed.
     """
-    products = F.array_except("items.id", F.array(F.lit(None).cast("long")))
-    baskets = orders.select(products.alias("products"))
+    products = F.sort_array(F.array_except("items.id", F.array(F.lit(None).cast("long"))))
+    baskets, order_count = checkpoint_measured(orders.select(products.alias("products")), F.count("*"))
     is_wide = F.size("products") > narrow_products
-
-    narrow, wide, order_count = run_together(
+    narrow, wide = run_together(
         orders.sparkSession,
         [
             partial(checkpoint, _count_pairs(baskets.where(~is_wide))),
-            partial(checkpoint, _wide_members(baskets.where(is_wide))),
-            orders.count,
+            partial(checkpoint, baskets.where(is_wide).groupBy("products").agg(F.count("*").alias("copies"))),
         ],
     )
-    figures, product_count = checkpoint_measured(_product_figures(narrow, wide, top, min_orders), F.count("*"))
-    members = lookup_join(wide, figures, ["product_id"], product_count, spread_by="basket")
-    contenders = (
-        lookup_join(narrow.where(_is_pair()), figures, ["product_id"], product_count, spread_by="companion_id")
-        .where(F.col("n") + F.col("wide_orders") >= F.col("floor"))
-        .select(*_PAIR, "n")
-    )
-    eligible = lookup_join(members, _tie_winners(wide, top), ["product_id"], product_count, spread_by="basket")
-    # Neither part overstates a count, and every pair that can reach the floor has its full count in one.
-    pairs = _add_wide_orders(contenders, wide).unionByName(_pairs_carried_by_wide_orders(members, eligible))
-    best = _ranked(pairs.groupBy(*_PAIR).agg(F.max("n").alias("n")), top, min_orders)
+    wide = wide.withColumn("basket", F.unhex(F.sha2(F.to_json("products"), 256)))
+    extent = F.struct(F.count("*"), total("wide_items"))
+    figures, (product_count, wide_items) = checkpoint_measured(_product_figures(narrow, wide, top, min_orders), extent)
+    with_figures = partial(lookup_join, lookup=figures, on=["product_id"], lookup_size=product_count)
+
+    contenders = with_figures(narrow.where(_is_pair()), spread_by="companion_id")
+    contenders = contenders.where(F.col("n") + F.col("wide_orders") >= F.col("floor"))
+    members = with_figures(wide.select("basket", F.explode("products").alias("product_id")), spread_by="basket")
+    # No count is overstated, and every pair that can reach the top has its full count.
+    pairs = contenders.select(*_PAIR, "n").union(_wide_counts(wide, members, contenders, wide_items, top))
+    best = _ranked(pairs.groupBy(*_PAIR).agg(F.sum("n").alias("n")), top, min_orders)
 
     companions = figures.select(F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders"))
     best = lookup_join(best.join(figures, "product_id"), companions, ["companion_id"], product_count, "product_id")
@@ -69,81 +73,79 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
     return both_ways.where(~is_mirrored | (low < high)).select("product_id", companion.alias("companion_id"), "n")
 
 
-def _wide_members(baskets: DataFrame) -> DataFrame:
-    """One row per product of each distinct wide basket, with the number of ``copies`` of that basket."""
-    distinct = baskets.groupBy(F.sort_array("products").alias("products")).agg(F.count("*").alias("copies"))
-    digest = F.unhex(F.sha2(F.to_json("products"), 256))
-    named = distinct.withColumns({"basket": digest, "basket_size": F.size("products")})
-    return named.withColumn("product_id", F.explode("products")).drop("products")
-
-
 def _product_figures(narrow: DataFrame, wide: DataFrame, top: int, min_orders: int) -> DataFrame:
-    """Per product: all its ``orders``, the ``wide_orders`` among them and its ``floor``."""
+    """Per product: all its ``orders``, the ``wide_orders`` among them, their ``wide_items``, and its ``floor``.
+
+    Products that lie in exactly the same wide orders have the same ``fingerprint``.
+    """
+    sized = wide.withColumn("size", F.size("products"))
+    members = sized.select(F.explode("products").alias("product_id"), "basket", "copies", "size")
     last_place = _ranked(narrow.where(_is_pair()), top, min_orders).where(F.col("companion_rank") == top)
     parts = (
         narrow.where(~_is_pair())
-        .unionByName(wide.select("product_id", "copies"), allowMissingColumns=True)
+        .unionByName(members, allowMissingColumns=True)
         .unionByName(last_place.select("product_id", F.col("n").alias("floor")), allowMissingColumns=True)
     )
     return parts.groupBy("product_id").agg(
         (total("n") + total("copies")).alias("orders"),
         total("copies").alias("wide_orders"),
+        total("size").alias("wide_items"),
+        F.bit_xor(F.when(F.col("basket").isNotNull(), F.xxhash64("basket"))).alias("fingerprint"),
         F.coalesce(F.max("floor"), F.lit(min_orders)).alias("floor"),
     )
 
 
-def _add_wide_orders(contenders: DataFrame, wide: DataFrame) -> DataFrame:
-    """Add to each given pair the wide orders that hold both of its products.
+def _wide_counts(wide: DataFrame, members: DataFrame, contenders: DataFrame, wide_items: int, top: int) -> DataFrame:
+    """The wide orders that each product shares with its leaders in those orders and with its contenders.
 
-    In each of its baskets a product either looks up its contenders or goes through the basket,
-    whichever is shorter. The second way also yields other pairs, with counts that may be too low.
+    A part of a popular product's orders cannot tell its leaders, so it returns a count for every companion.
     """
-    contenders, size = checkpoint_measured(contenders, F.count("*"))
-    rivals = contenders.groupBy("product_id").agg(F.count("*").alias("rivals"))
-    members = lookup_join(wide, rivals, ["product_id"], size, spread_by="basket")
-    looks_up = F.col("rivals") <= F.col("basket_size")
-
-    sought = lookup_join(members.where(looks_up), contenders.select(*_PAIR), ["product_id"], size, spread_by="basket")
-    held = wide.select("basket", F.col("product_id").alias("companion_id"))
-    found = sought.join(held, ["basket", "companion_id"], "left_semi")
-    scanning = members.where(~looks_up)
-    scanned = _meet_in_baskets(scanning, wide.join(scanning.select("basket").distinct(), "basket"))
-
-    shared = [rows.select(*_PAIR, F.col("copies").alias("n")) for rows in (found, scanned)]
-    return reduce(DataFrame.unionByName, shared, contenders).groupBy(*_PAIR).agg(F.sum("n").alias("n"))
-
+    tiles, parts = F.lit(1 + wide_items // ITEMS_PER_TILE), F.ceil(F.col("wide_items") / ITEMS_PER_TILE)
+    # Products with the same orders share their tiles, so a huge order does not travel once for each of them.
+    first_tile = F.pmod("fingerprint", tiles)
+    tile = (first_tile + F.pmod(F.xxhash64("basket"), parts)) % tiles
+    visits = members.groupBy("basket", tile.alias("tile")).agg(
+        F.collect_list(F.when(parts == 1, F.col("product_id"))).alias("whole"),
+        F.collect_list(F.when(parts > 1, F.col("product_id"))).alias("divided"),
+    )
+    asked = contenders.where(parts == 1).select(first_tile.alias("tile"), *_PAIR)
+    baskets, pairs = (fan_out(side, "tile").groupBy("tile") for side in (visits.join(wide, "basket"), asked))
+    ship_library(wide.sparkSession)
+    return baskets.cogroup(pairs).applyInArrow(
+        lambda visiting, wanted: _count_tile(visiting, wanted, top), "product_id long, companion_id long, n long"
+    )
 
-def _tie_winners(wide: DataFrame, top: int) -> DataFrame:
-    """The products that can become a top companion through wide orders alone.
 
-    Products that are in exactly the same wide orders tie, so only the lowest ids among them can.
-    """
-    same_orders = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
-    products = wide.groupBy("product_id").agg(F.array(*same_orders).alias("fingerprint"))
-    place = F.row_number().over(Window.partitionBy("fingerprint").orderBy("product_id"))
-    # One more is kept because a product is not its own companion.
-    return products.withColumn("place", place).where(F.col("place") <= top + 1).select("product_id")
-
-
-def _pairs_carried_by_wide_orders(members: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Shared wide orders of products and ``eligible`` companions that are in enough of them to reach the floor."""
-    floor = F.col("floor")
-    companions = eligible.withColumnRenamed("wide_orders", "companion_wide_orders")
-    pairs = _meet_in_baskets(members.where(F.col("wide_orders") >= floor), companions, "companion_wide_orders")
-    return pairs.where(F.col("companion_wide_orders") >= floor).groupBy(*_PAIR).agg(F.sum("copies").alias("n"))
-
-
-def _meet_in_baskets(products: DataFrame, companions: DataFrame, *companion_columns: str) -> DataFrame:
-    """Join two choices of basket members. Products are dealt out over tiles, so no task gets a huge basket alone."""
-    tile, tiles = ["basket", "tile"], F.ceil(F.col("basket_size") / PRODUCTS_PER_TILE)
-    on_own_tile = products.withColumn("tile", F.pmod(F.xxhash64("product_id"), tiles))
-    on_every_tile = companions.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("product_id").alias("companion_id"),
-        *companion_columns,
-    )
-    return fan_out(on_own_tile, *tile).join(fan_out(on_every_tile, *tile), tile).where(_is_pair())
+def _count_tile(baskets: pa.Table, contenders: pa.Table, top: int) -> pa.Table:
+    contents, copies = baskets["products"].to_numpy(), baskets["copies"].to_numpy()
+    wanted = contenders.group_by("product_id").aggregate([("companion_id", "list")])
+    wanted = dict(zip(wanted["product_id"].to_pylist(), wanted["companion_id_list"].to_numpy()))
+
+    counted = [np.zeros((3, 0), np.int64)]
+    for kind in ("whole", "divided"):
+        for rows, products in _by_same_baskets(baskets[kind].to_numpy()):
+            companions, codes = np.unique(np.concatenate(contents[rows]), return_inverse=True)
+            n = np.bincount(codes, np.repeat(copies[rows], list(map(len, contents[rows])))).astype(np.int64)
+            # One more is kept because a product is not its own companion.
+            leaders = np.argsort(-n, kind="stable")[: top + 1 if kind == "whole" else None]
+            for product in products:
+                # The search may land beside a contender that is in no wide order. That count is right too.
+                found = np.searchsorted(companions[:-1], wanted.get(product, companions[:0]))
+                chosen = np.union1d(leaders, found)
+                chosen = chosen[companions[chosen] != product]
+                counted.append(np.stack([np.full(len(chosen), product), companions[chosen], n[chosen]]))
+    return pa.table(list(np.hstack(counted)), [*_PAIR, "n"])
+
+
+def _by_same_baskets(products_of_basket: np.ndarray) -> list[tuple[list[int], list[int]]]:
+    """Sets of baskets, by row, with the products that lie in exactly those. Such products are counted together."""
+    rows_of_product, products_of_rows = defaultdict(list), defaultdict(list)
+    for row, products in enumerate(products_of_basket):
+        for product in products.tolist():
+            rows_of_product[product].append(row)
+    for product, rows in rows_of_product.items():
+        products_of_rows[tuple(rows)].append(product)
+    return [(list(rows), products) for rows, products in products_of_rows.items()]
 
 
 def _ranked(pairs: DataFrame, top: int, min_orders: int) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Equi-joins that hold up when one key has a large share of all rows."""
+"""Equi-joins that hold up when one key has a large share of all rows, or when few rows have a match."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartsift.functions.expressions import column
+
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 1_024
+# A prime, so that keys with a regular stride use all bits. The bitmap is a table of at most 2 ** 18 longs.
+SIEVE_BITS = 16_777_213
 
 
 def salt(spread_by: str) -> Column:
@@ -33,3 +37,17 @@ def lookup_join(
     if lookup_size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
     return salted_join(rows, lookup, on, spread_by, how)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose integer key may be in ``wanted`` and those whose key is not.
+
+    Only the first part then needs to be shuffled for a join. What is broadcast is a bitmap of fixed size:
+    the more keys are wanted, the more rows it lets into the first part, but it never keeps a match out.
+    """
+    place = F.pmod(key, F.lit(SIEVE_BITS)).cast("int")
+    slot, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    bitmap = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.withColumn("_slot", slot).join(F.broadcast(bitmap), "_slot", "left")
+    passes, columns = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0, list(map(column, rows.columns))
+    return tested.where(passes).select(columns), tested.where(~passes).select(columns)

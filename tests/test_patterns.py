@@ -7,6 +7,7 @@ from itertools import combinations, pairwise, permutations, product
 import pytest
 
 from cartsift import schemas
+from cartsift.operators import companions, joins
 from cartsift.operators.companions import top_companions
 from cartsift.operators.itemsets import frequent_sets, minor_categories
 from cartsift.operators.joins import salted_join
@@ -50,7 +51,8 @@ def test_frequent_sequences(spark):
 
 
 @pytest.mark.parametrize("narrow_products", [0, 4, 1_000])
-def test_companions_do_not_depend_on_which_orders_count_as_wide(spark, either_scale, narrow_products):
+def test_companions_do_not_depend_on_which_orders_count_as_wide(spark, either_scale, narrow_products, monkeypatch):
+    monkeypatch.setattr(companions, "ITEMS_PER_TILE", 500)
     draws = random.Random(3)
     baskets = [[0, None, *(int(draws.expovariate(0.1)) for _ in range(draws.randrange(6)))] for _ in range(300)]
     baskets += [draws.sample(range(400), size) for size in (30, 60, 290, 300)] + [list(range(380, 410))] * 3 + [[]]
@@ -99,3 +101,12 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, [(key, n // 2) for n, key in enumerate([1] * 500 + [2, 2, 3, None])], "key long, n long")
     lookup = frame(spark, [(1, "a"), (2, "b"), (2, "c"), (4, "d"), (None, "e")], "key long, name string")
     assert_rows(salted_join(rows, lookup, ["key"], "n", how), rows.join(lookup, "key", how))
+
+
+def test_a_sieve_lets_all_matches_pass_even_when_its_bits_collide(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_BITS", 131)
+    keys, wanted = [None, -(2**63), *range(-200, 200)], {-(2**63), -1, 0, 63, 64, 130}
+    tables = (frame(spark, [(key,) for key in side], "key long") for side in (keys, wanted))
+    passed, held = ([row.key for row in part.collect()] for part in joins.sieve(*tables, "key"))
+    assert wanted < set(passed) and len(passed) < 25
+    assert Counter(passed + held) == Counter(keys)
