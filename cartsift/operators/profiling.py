@@ -74,13 +74,17 @@ def preview(df: DataFrame, rows: int = 5) -> DataFrame:
 
 
 def column_examples(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, rows: int = 3) -> DataFrame:
-    """The values of each column in the :func:`preview` of those columns, as text, with ``NULL`` for a null."""
-    examples = [
-        record(column_name=F.lit(name), example=F.coalesce(F.col(f"value_{index}").cast("string"), F.lit("NULL")))
-        for index, name in enumerate(columns)
-    ]
-    first = preview(df.select(*(column(name).alias(f"value_{index}") for index, name in enumerate(columns))), rows)
-    return first.select("position", F.inline(F.array(*examples))).select("column_name", "position", "example")
+    """Distinct values of each column, as text: ``NULL`` if there is a null, and then those with the smallest hashes.
+
+    That choice is as good as a random one, but the same on every run. Only hashes are shuffled to make it.
+    """
+    cells = (record(column_name=F.lit(name), example=column(name).cast("string")) for name in columns)
+    draw = F.when(F.col("example").isNull(), -(2**63)).otherwise(F.xxhash64("example"))
+    values = df.select(F.inline(F.array(*cells))).withColumn("draw", draw)
+    position = F.row_number().over(Window.partitionBy("column_name").orderBy("draw"))
+    chosen = values.select("column_name", "draw").distinct().withColumn("position", position)
+    found = values.join(F.broadcast(chosen.where(F.col("position") <= rows)), ["column_name", "draw"])
+    return found.select("column_name", "position", "example").distinct().fillna("NULL")
 
 
 def first_matches(df: DataFrame, name: str, pattern: str) -> DataFrame:
