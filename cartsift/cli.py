@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from itertools import product
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,10 +16,11 @@ from cartsift.errors import InputError
 from cartsift.operators.associations import DEFAULT_THRESHOLDS, Threshold
 from cartsift.operators.catalog import current_products
 from cartsift.operators.purchases import item_lookup
-from cartsift.plans import catalog, cleaning, deliveries, mining, orders, recommending
+from cartsift.plans import archive, catalog, cleaning, deliveries, mining, orders, recommending, rule_store
 from cartsift.plans.results import JobResult, finish, log
 from cartsift.queries.index import all_queries
 from cartsift.session import build_session
+from cartsift.sources.files import require_separate
 from cartsift.sources.parquet import read_parquet, write_parquet
 from cartsift.sources.text import read_catalog_releases
 from cartsift.streaming import orders as order_streams
@@ -50,6 +52,8 @@ COMMANDS = {
     "upsert-catalog": catalog.upsert,
     "build-orders": orders.build,
     "build-orders-by-shard": orders.build_by_shard,
+    "trace": orders.trace,
+    "validate-shards": orders.validate_shards,
     "load-shards": orders.load_shards,
     "refresh-orders": orders.refresh,
     "mine": mining.mine,
@@ -57,9 +61,14 @@ COMMANDS = {
     "users-to-rules": mining.users_to_rules,
     "merge-users": deliveries.merge_clean_users,
     "upsert-users": deliveries.upsert_latest_users,
+    "account-history": deliveries.update_account_history,
     "append-orders": deliveries.append_orders,
     "start-counts": deliveries.start_rule_counts,
     "add-counts": deliveries.add_rule_counts,
+    "refresh-rules": rule_store.refresh_rules,
+    "start-archive": archive.start,
+    "add-to-archive": archive.add_shards,
+    "compact-archive": archive.compact,
     "recommend": recommending.recommend,
     "stream-clean": user_streams.clean_users,
     "stream-quality": user_streams.monitor_quality,
@@ -77,14 +86,14 @@ _PLAIN = {
     "target": {"help": "output folder"},
     "table_path": {"help": "folder of the table that is kept between runs"},
     "rejects": {"help": "folder for unreadable input"},
-    "delivery": {"help": "a name that no other delivery has"},
+    "delivery": {"help": "a label for the rows of this delivery"},
     "held_out": {"help": "a later export on which to measure the hit rate"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder that holds each table as <name>.parquet"},
     "required": {"nargs": "+", "metavar": "COLUMN", "help": "the columns that must have a value"},
     "keep_unknown": {"action": "store_true", "help": "keep rows on which a rule cannot be judged"},
-    "shards": {"type": lambda count: range(int(count)), "metavar": "N", "help": "expect shards 0 to N-1"},
-    "strict": {"action": "store_true", "help": "fail on an unreadable line"},
+    "shards": {"type": lambda count: range(int(count)), "metavar": "N", "help": "expect 0 to N-1, not the manifest's"},
+    "strict": {"action": "store_true", "help": "stop on a bad line, before any result is replaced"},
     "shards_per_step": {"type": int, "help": "shards to build in one scan"},
     "max_steps": {"type": int, "help": "stop after this many steps"},
     "anchor": {"help": "the category to relate to all others"},
@@ -93,6 +102,9 @@ _PLAIN = {
     "picks": {"type": int, "help": "products per account"},
 }
 
+_INPUTS = ("source", "pattern", "archive", "inbox", "held_out", "data_dir", "catalog", "taxonomy", "labels")
+_OUTPUTS = ("target", "rejects")
+
 _CATALOG = {"--catalog": {"required": True, "help": "catalog JSON file, or a path with {} for the release number"}}
 
 # Parameters that are built from options by _build_parameter.
@@ -120,6 +132,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = COMMANDS[options.command]
     spark = build_session(options.master)
     try:
+        _protect_inputs(spark, vars(options))
         result = job(**_arguments(job, options, spark))
     except InputError as error:
         print(f"cartsift {options.command}: {error}", file=sys.stderr)
@@ -152,6 +165,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _protect_inputs(spark: SparkSession, options: dict[str, Any]) -> None:
+    """Jobs guard the paths that they are given. Catalogs, archives and the like reach them as tables."""
+    for source, target in product(map(options.get, _INPUTS), map(options.get, _OUTPUTS)):
+        if source and target:
+            require_separate(spark, source, target)
+
+
 def _arguments(job: Callable, options: argparse.Namespace, spark: SparkSession) -> dict[str, Any]:
     names = inspect.signature(job).parameters
     plain = {name: getattr(options, name) for name in names if name in _PLAIN}

@@ -104,12 +104,9 @@ def zero_filled(counts: DataFrame, labels: Labels, families: Sequence[str], alwa
     """
     categories = labels.categories_and_other if always_other else labels.categories
     listed = {CATEGORY: categories, PAYMENT: labels.payments, REFUND: labels.refunds, QUARTER: QUARTERS}
-    zeros = [
-        (family, antecedent, category, 0)
-        for family in families
-        for antecedent, category in product(sorted({*listed[family], OTHER}), labels.categories_and_other)
-    ]
-    grid = literal_table(counts.sparkSession, zeros, "family string, antecedent string, category string, n bigint")
+    rows = [(family, antecedent, 0) for family in families for antecedent in sorted({*listed[family], OTHER})]
+    grid = literal_table(counts.sparkSession, rows, "family string, antecedent string, n bigint")
+    grid = grid.withColumn("category", F.explode(constant(labels.categories_and_other, "array<string>")))
     both = counts.where(F.col("family").isin(*families)).unionByName(grid)
     filled = both.repartition("family").groupBy(*CELL).agg(F.sum("n").alias("n"))
 
@@ -158,6 +155,23 @@ def find_rules(
     return rules if include_self else rules.where(~is_self_pair())
 
 
+def rule_changes(
+    before: DataFrame, after: DataFrame, thresholds: Mapping[str, Threshold] = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Every cell of the later counts with its metrics on both sides, and whether a rule is new, kept or lapsed."""
+    measures = ("n", "support", "confidence")
+
+    def metrics(counts: DataFrame, side: str) -> DataFrame:
+        values = (F.col(name).alias(f"{name}_{side}") for name in measures)
+        return cell_metrics(counts).select(*CELL, *values, is_rule(thresholds).alias(side))
+
+    was, now = F.col("before"), F.col("after")
+    change = F.when(was & now, "kept").when(now, "new").when(was, "lapsed").otherwise("none")
+    columns = [f"{name}_{side}" for name in measures for side in ("before", "after")]
+    both = metrics(after, "after").join(metrics(before, "before"), list(CELL), "left")
+    return both.select(*CELL, *columns, change.alias("rule_change")).fillna(0)
+
+
 def is_self_pair() -> Column:
     """Whether a cell relates a category to itself."""
     return (F.col("family") == CATEGORY) & (F.col("antecedent") == F.col("category"))

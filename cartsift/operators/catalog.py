@@ -71,10 +71,10 @@ class ProductLookup:
     as it has to explode the arrays and shuffle the items together again. A larger catalog is joined.
     """
 
-    def __init__(self, products: DataFrame, max_shipped_bytes: int = MAX_SHIPPED_BYTES) -> None:
+    def __init__(self, products: DataFrame, max_shipped_bytes: int | None = None) -> None:
         extent = record(rows=F.count("*"), json_bytes=total(F.octet_length(F.to_json(F.struct(*products.columns)))))
         self.products, (self.size, json_bytes) = checkpoint_measured(products, extent)
-        self.is_shipped = json_bytes <= max_shipped_bytes
+        self.is_shipped = json_bytes <= (MAX_SHIPPED_BYTES if max_shipped_bytes is None else max_shipped_bytes)
 
     def attach(self, df: DataFrame, ids: Column, name: str) -> DataFrame:
         """Add the array ``name`` with the product of each id, in order, and null where there is none."""

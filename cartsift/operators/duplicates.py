@@ -13,6 +13,7 @@ from cartsift.functions.expressions import any_of, column, record
 from cartsift.functions.frames import aggregate_each, with_computed
 from cartsift.functions.hashing import DIGEST, row_digest, row_fingerprint, row_hash
 from cartsift.functions.numbers import total
+from cartsift.operators.joins import sieve
 from cartsift.operators.profiling import loss_summary
 
 COPIES = "_copies"
@@ -34,26 +35,29 @@ def flag_known_rows(rows: DataFrame, known: DataFrame | None) -> DataFrame:
     """The distinct ``rows`` with their :data:`COPIES`, their digest and :data:`IS_KNOWN`.
 
     ``known`` holds each digest of earlier rows once. It is usually a long history and ``rows`` a short
-    delivery, so it pays that only this one column of it is read.
+    delivery, so only that column of it is read, and only the digests that may be delivered are shuffled.
+    One shuffle of the delivery, by digest, serves both the counting and the join.
     """
-    distinct = count_copies(rows).select("*", row_digest(rows.schema))
+    digested = rows.select("*", row_digest(rows.schema))
+    values = [F.first(column(name)).alias(name) for name in rows.columns]
+    distinct = digested.groupBy(DIGEST).agg(*values, F.count("*").alias(COPIES))
     if known is None:
         return distinct.withColumn(IS_KNOWN, F.lit(False))
-    flagged = distinct.join(known.select(DIGEST, F.lit(True).alias(IS_KNOWN)), DIGEST, "left")
-    return flagged.fillna(False, IS_KNOWN)
+    candidates, _ = sieve(known.select(DIGEST), digested, F.xxhash64(DIGEST))
+    return distinct.join(candidates.withColumn(IS_KNOWN, F.lit(True)), DIGEST, "left").fillna(False, IS_KNOWN)
 
 
 def near_duplicates(df: DataFrame) -> DataFrame:
     """Per column: the groups of distinct rows that differ in that column alone, and their surplus rows.
 
     A row's 128-bit fingerprint is the XOR of one hash per cell, so leaving a column out is one more
-    XOR. Each cell is hashed once, and no text is shuffled once per column.
+    XOR. Each cell is hashed once, and no text is shuffled.
     """
     cells = [
         record(high=row_hash([column(name)], 2 * index), low=row_hash([column(name)], 2 * index + 1))
         for index, name in enumerate(df.columns)
     ]
-    hashed = df.distinct().select(F.array(*cells).alias("cells"))
+    hashed = df.select(F.array(*cells).alias("cells")).distinct()
     whole = {
         f"row_{half}": F.aggregate(F.col("cells")[half], F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
         for half in ("high", "low")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartsift.functions.dates import exact_day
-from cartsift.functions.documents import with_listing
+from cartsift.functions.documents import has_key, parse_object, with_listing
 from cartsift.functions.expressions import any_of, comma_list
 from cartsift.functions.frames import with_computed
 from cartsift.functions.numbers import nan_to_null
 from cartsift.operators.catalog import ProductLookup
 from cartsift.operators.purchases import ORDER_TEXTS
-from cartsift.schemas import ORDER
-from cartsift.vocabulary import Labels
+from cartsift.schemas import MINED_ORDER, ORDER
+from cartsift.vocabulary import Labels, translate
 
 HIGH_VALUE_PRICE = 5000.0
 _ITEM_COLUMNS = {"product_id": "id", "minor_category": "category", "price": "price"}
@@ -53,6 +53,27 @@ def parse_order_lines(lines: DataFrame, schema: StructType = ORDER) -> DataFrame
     return with_listing(lines, F.col("line_text"), schema, "items")
 
 
+def faulty_lines(lines: DataFrame, labels: Labels) -> DataFrame:
+    """The lines that cannot be mined without guessing, each with the first ``reason`` that applies.
+
+    ``not_an_object`` and ``no_items`` mark unreadable lines. The others are an unlisted ``category`` or
+    ``payment``, a ``price`` that is no number and, if there are items, no purchase ``date`` or no ``status`` key.
+    """
+    text, items = F.col("line_text"), F.col("items")
+    reason = (
+        F.when(items.isNull() & parse_object(text, "items string").isNull(), "not_an_object")
+        .when(items.isNull(), "no_items")
+        .when(F.exists("items.major_category", lambda code: translate(code, labels.category).isNull()), "category")
+        .when(translate("payment_method", labels.payment).isNull(), "payment")
+        .when(F.exists("items.price", lambda price: price.isNull()), "price")
+        .when(F.size(items) == 0, None)
+        .when(purchase_day().isNull(), "date")
+        .when(F.col("payment_status").isNull() & ~has_key(text, "payment_status"), "status")
+    )
+    judged = with_computed(parse_order_lines(lines, MINED_ORDER), reason=reason)
+    return judged.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+
+
 def order_items(orders: DataFrame, labels: Labels, keep: Sequence[str] = ()) -> DataFrame:
     """One labelled row per item, with the order columns named in ``keep``.
 

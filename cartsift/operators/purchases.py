@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.documents import parse_object, to_number, with_object
-from cartsift.functions.expressions import bind, column
+from cartsift.functions.expressions import bind, column, record
 from cartsift.functions.frames import aggregate_each, with_computed
 from cartsift.functions.numbers import total
 from cartsift.operators.catalog import ProductLookup, classify_products, current_products
@@ -18,6 +18,8 @@ from cartsift.operators.profiling import require_columns
 from cartsift.schemas import ORDER
 
 OUTCOMES = ("rejected", "empty", "unmatched", "partial", "complete")
+SKIP_REASONS = ("null_document", "not_an_object", "no_items", "item_without_id", "empty", "unmatched")
+REJECTION = "_rejection"
 ORDER_TEXTS = ("payment_method", "payment_status", "purchase_date")
 
 
@@ -31,6 +33,7 @@ def parse_purchases(users: DataFrame) -> DataFrame:
     """Add ``avg_price``, ``item_ids`` and the :data:`ORDER_TEXTS` of ``purchase_history`` to every user row.
 
     ``item_ids`` is null if the purchase is not readable, and holds a null for each id that is no integer.
+    :data:`REJECTION` says why a purchase is not readable; it costs nothing unless it is used.
     """
     text, purchase = F.col("purchase_history"), F.col("_purchase")
     parsed = with_object(require_columns(users, ["purchase_history"]), "_purchase", text, _purchase_fields("bigint"))
@@ -43,6 +46,7 @@ def parse_purchases(users: DataFrame) -> DataFrame:
         with_computed(parsed, _purchase=fields)
         .withColumns({"avg_price": to_number(purchase["avg_price"]), "item_ids": purchase["items"]})
         .withColumns({name: purchase[name] for name in ORDER_TEXTS})
+        .withColumn(REJECTION, F.when(F.col("item_ids").isNull(), _why_unreadable(text)))
         .drop("_purchase")
     )
 
@@ -74,16 +78,21 @@ def build_orders(users: DataFrame, lookup: ProductLookup, keep: Sequence[str] =
 
 def rejected_purchases(users: DataFrame) -> DataFrame:
     """The user rows whose purchase is not readable, with the first ``reason`` that applies."""
-    text = F.col("purchase_history")
-    # A string field accepts any JSON value, so these parses only test the outline of the document.
-    reason = (
-        F.when(text.isNull(), "null_document")
-        .when(parse_object(text, "items string").isNull(), "not_an_object")
-        .when(parse_object(text, "items array<string>")["items"].isNull(), "no_items")
-        .otherwise("item_without_id")
-    )
     unreadable = parse_purchases(users).where(F.col("item_ids").isNull())
-    return unreadable.select(*map(column, users.columns), reason.alias("reason"))
+    return unreadable.select(*map(column, users.columns), F.col(REJECTION).alias("reason"))
+
+
+def explain_purchases(users: DataFrame, lookup: ProductLookup, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`match_purchases` with a ``skip_reason``: one of :data:`SKIP_REASONS`, or null if the row gives an order."""
+    no_order = F.when(F.size("item_ids") == 0, "empty").when(~gives_order(), "unmatched")
+    matched = match_purchases(users, lookup, [*keep, REJECTION])
+    return matched.withColumn("skip_reason", F.coalesce(REJECTION, no_order)).drop(REJECTION)
+
+
+def skipped_purchases() -> Column:
+    """Aggregate over :func:`explain_purchases`: the rows that give no order, per reason."""
+    counts = {reason: F.count_if(F.col("skip_reason") == reason) for reason in SKIP_REASONS}
+    return record(**counts).alias("skipped_purchases")
 
 
 def purchase_outcomes(users: DataFrame, lookup: ProductLookup) -> DataFrame:
@@ -127,6 +136,16 @@ def unknown_products(users: DataFrame, lookup: ProductLookup) -> DataFrame:
     )
 
 
+def _why_unreadable(text: Column) -> Column:
+    # A string field accepts any JSON value, so these parses only test the outline of the document.
+    return (
+        F.when(text.isNull(), "null_document")
+        .when(parse_object(text, "items string").isNull(), "not_an_object")
+        .when(parse_object(text, "items array<string>")["items"].isNull(), "no_items")
+        .otherwise("item_without_id")
+    )
+
+
 def _purchase_fields(id_type: str) -> str:
     texts = ", ".join(f"{name} string" for name in ORDER_TEXTS)
     return f"avg_price string, items array<struct<id {id_type}>>, {texts}"

@@ -5,44 +5,32 @@ from pyspark.sql import functions as F
 
 from cartsift.functions.dates import leading_day
 from cartsift.functions.expressions import column, record
+from cartsift.operators.joins import sieve
 
 UPSERT_OUTCOMES = ("inserted", "updated", "unchanged")
-
-
-def latest_rows(users: DataFrame) -> DataFrame:
-    """One row per non-null ``id``: that of the latest login day, then the greatest column by column.
-
-    Rows without a login day rank lowest. As a maximum, it is reduced in each task before the shuffle.
-    """
-    ranked = record(day=_login_day(), row=_whole_row(users))
-    return _with_id(users).groupBy("id").agg(F.max(ranked).alias("best")).select("best.row.*")
+DELIVERED_ROWS = "_delivered_rows"
 
 
 def upsert_latest(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Merge a delivery into a table of :func:`latest_rows`, adding one of :data:`UPSERT_OUTCOMES`.
+    """Merge a delivery into a table with one row per ``id``, adding one of :data:`UPSERT_OUTCOMES`.
+
+    The row of the latest login day wins, and rows without one rank lowest. On the same day a delivered
+    row wins, and then the greatest, column by column. Each row also has its id's :data:`DELIVERED_ROWS`.
+    Rows without an id give one such row too, so that the caller can count them before leaving it out.
 
-    A delivered row wins on the same login day, but a late one never replaces a newer stored row.
+    The stored rows of accounts that are not delivered pass through without being sorted or shuffled.
+    The others go into a maximum, which each task reduces before the shuffle.
     """
-    row, delivered = _whole_row(stored), F.col("_delivered")
-    both = stored.withColumn("_delivered", F.lit(False)).unionByName(
-        _with_id(delivery).select(*map(column, stored.columns), F.lit(True).alias("_delivered"))
-    )
+    delivery = delivery.to(stored.schema)
+    touched, untouched = sieve(stored, delivery, F.xxhash64("id"))
+    row, delivered = F.struct(*map(column, stored.columns)), F.col("_delivered")
+    both = touched.withColumn("_delivered", F.lit(False)).union(delivery.withColumn("_delivered", F.lit(True)))
     merged = both.groupBy("id").agg(
-        F.max(record(day=_login_day(), delivered=delivered, row=row))["row"].alias("after"),
+        F.max(record(day=leading_day(F.col("last_login")), delivered=delivered, row=row))["row"].alias("after"),
         F.max(F.when(~delivered, row)).alias("before"),
+        F.count_if(delivered).alias(DELIVERED_ROWS),
     )
     before, after = F.col("before"), F.col("after")
     outcome = F.when(before.isNull(), "inserted").when(before.eqNullSafe(after), "unchanged").otherwise("updated")
-    return merged.select("after.*", outcome.alias("outcome"))
-
-
-def _with_id(users: DataFrame) -> DataFrame:
-    return users.where(F.col("id").isNotNull())
-
-
-def _whole_row(users: DataFrame) -> Column:
-    return F.struct(*map(column, users.columns))
-
-
-def _login_day() -> Column:
-    return leading_day(F.col("last_login"))
+    passed = untouched.select("*", F.lit("unchanged"), F.lit(0))
+    return merged.select("after.*", outcome.alias("outcome"), DELIVERED_ROWS).union(passed)

@@ -1,4 +1,4 @@
-"""Descriptive reports on orders: baskets, refunds, growth, subtotals and buyers."""
+"""Descriptive reports on orders: baskets, refunds, growth, subtotals, buyers and retention."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ def basket_compositions(orders: DataFrame, labels: Labels) -> DataFrame:
     baskets = orders.groupBy(basket(labels).alias("categories")).agg(
         F.count("*").alias("order_count"), F.avg(F.size("items.major_category")).alias("mean_items")
     )
-    # The window sees one row per subset of the category labels, whatever the number of orders.
-    all_orders = F.sum("order_count").over(Window.partitionBy())
+    # Counting rows reads no column.
+    all_orders = orders.agg(F.count("*")).scalar()
     return baskets.select(
         F.array_join("categories", ",").alias("basket"),
         F.size("categories").alias("category_count"),
@@ -122,6 +122,22 @@ def buyer_summary(orders: DataFrame, labels: Labels) -> DataFrame:
     )
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Accounts by the month of their first dated order, and how many of them order in each later month.
+
+    Tasks reduce an account to its set of months, which the calendar bounds, before the only large shuffle.
+    """
+    dated = orders.select("id", F.trunc(purchase_day(), "month").alias("month")).dropna()
+    accounts = dated.groupBy("id").agg(F.collect_set("month").alias("months"))
+    active = accounts.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counted = active.groupBy("cohort_month", months_since).agg(F.count("*").alias("active_accounts"))
+    # Every account is active in its first month, so no month has more.
+    size = F.max("active_accounts").over(Window.partitionBy("cohort_month"))
+    retention = (F.col("active_accounts") / size).alias("retention")
+    return counted.select("cohort_month", "months_since", size.alias("cohort_size"), "active_accounts", retention)
+
+
 def _item_totals(high_value_price: float) -> list[Column]:
     price = F.col("price")
     return [

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 
 from cartsift.errors import InputError
-from cartsift.functions.frames import collect_bounded
 from cartsift.operators.catalog import apply_release, catalog_entries, unreadable_releases
 from cartsift.plans.results import JobResult, finish
 from cartsift.sources.versioned import VersionedTable
 
-MAX_RELEASES = 100_000
-
 
 def flatten(releases: DataFrame) -> JobResult:
     """List the entries of every release and report the releases that cannot be read."""
@@ -38,5 +35,5 @@ def upsert(releases: DataFrame, table_path: str) -> JobResult:
 
 
 def _release_numbers(releases: DataFrame) -> list[int]:
-    rows = collect_bounded(releases.select("release_no"), MAX_RELEASES, "catalog releases")
-    return sorted(row.release_no for row in rows)
+    """One number per file, which is less than Spark itself keeps to list those files."""
+    return sorted(row.release_no for row in releases.select("release_no").collect())

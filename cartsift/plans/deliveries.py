@@ -6,17 +6,18 @@ same delivery twice changes nothing.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartsift.errors import InputError
 from cartsift.functions.expressions import column
+from cartsift.functions.frames import spread
 from cartsift.functions.hashing import DIGEST
 from cartsift.functions.numbers import total
-from cartsift.operators import associations, snapshots
+from cartsift.operators import associations, history, snapshots
 from cartsift.operators.catalog import ProductLookup
-from cartsift.operators.cleaning import IS_CLEAN, grade
+from cartsift.operators.cleaning import IS_CLEAN, grade, keep_clean
 from cartsift.operators.duplicates import COPIES, IS_KNOWN, flag_known_rows
 from cartsift.operators.orders import parse_order_lines
 from cartsift.operators.profiling import require_columns
@@ -24,16 +25,27 @@ from cartsift.operators.purchases import build_orders
 from cartsift.plans.orders import SHARDED_ORDER
 from cartsift.plans.results import JobResult, finish, observed
 from cartsift.schemas import MINED_ORDER
-from cartsift.sources.files import require_separate
+from cartsift.sources.files import OwnedFolder, exists, make_folder, rename, require_separate
 from cartsift.sources.parquet import read_parquet
-from cartsift.sources.scratch import checkpoint
-from cartsift.sources.text import numbered_paths, read_order_lines, read_orders, write_orders
+from cartsift.sources.scratch import checkpoint, checkpoint_measured
+from cartsift.sources.text import (
+    NUMBER,
+    expected_shards,
+    numbered_paths,
+    publish_shards,
+    read_order_lines,
+    read_orders,
+    write_manifest,
+    write_orders,
+)
 from cartsift.sources.versioned import VersionedTable
 from cartsift.vocabulary import DEFAULT_LABELS, Labels
 
 DELIVERY = "delivery"
 DELIVERED_ORDER = StructType([*SHARDED_ORDER.fields, StructField(DELIVERY, StringType())])
 
+_ROW = "_row"
+
 
 def merge_clean_users(spark: SparkSession, source: str, table_path: str, delivery: str) -> JobResult:
     """Insert the distinct clean rows of an export that the stored table lacks; the first export creates it.
@@ -43,60 +55,95 @@ def merge_clean_users(spark: SparkSession, source: str, table_path: str, deliver
     the delivered rows into inserted, rejected and already present, which includes repeats.
     """
     table = VersionedTable(spark, table_path)
-    users = read_parquet(spark, source)
+    graded, counts = observed(grade_delivery(read_parquet(spark, source), table), *delivery_figures())
+    table.append(new_clean_rows(graded).withColumn(DELIVERY, F.lit(delivery)))
+    return finish("merge_clean_users", table.read().drop(DIGEST), **counts.get)
+
+
+def grade_delivery(users: DataFrame, table: VersionedTable) -> DataFrame:
+    """The distinct delivered rows, each with whether it is clean and whether the stored table holds it."""
     stored = table.read() if table.exists else None
     if stored is not None:
         layout = stored.drop(DELIVERY, DIGEST).schema
         users = require_columns(users, layout.names).to(layout)
+    flagged = flag_known_rows(users, stored).withColumn(_ROW, F.struct(*map(column, users.columns)))
+    return grade(flagged).select(_ROW, DIGEST, COPIES, IS_KNOWN, IS_CLEAN)
+
+
+def new_clean_rows(graded: DataFrame) -> DataFrame:
+    """The rows of :func:`grade_delivery` that are to be stored, with their digest."""
+    return graded.where(F.col(IS_CLEAN) & ~F.col(IS_KNOWN)).select(f"{_ROW}.*", DIGEST)
 
-    is_new = F.col(IS_CLEAN) & ~F.col(IS_KNOWN)
-    graded, counts = observed(
-        grade(flag_known_rows(users, stored)),
-        total(COPIES).alias("delivered"),
-        F.count_if(is_new).alias("inserted"),
-        (total(F.when(F.col(IS_CLEAN), F.col(COPIES))) - F.count_if(is_new)).alias("already_present"),
-        total(F.when(~F.col(IS_CLEAN), F.col(COPIES))).alias("rejected"),
-    )
-    table.append(graded.where(is_new).select(*map(column, users.columns), F.lit(delivery).alias(DELIVERY), DIGEST))
-    return finish("merge_clean_users", table.read().drop(DIGEST), **counts.get)
+
+def delivery_figures() -> list[Column]:
+    """Aggregates over :func:`grade_delivery` that account for every delivered row."""
+    copies, is_clean = F.col(COPIES), F.col(IS_CLEAN)
+    inserted = F.count_if(is_clean & ~F.col(IS_KNOWN))
+    return [
+        total(copies).alias("delivered"),
+        inserted.alias("inserted"),
+        (total(F.when(is_clean, copies)) - inserted).alias("already_present"),
+        total(F.when(~is_clean, copies)).alias("rejected"),
+    ]
 
 
 def upsert_latest_users(spark: SparkSession, source: str, table_path: str) -> JobResult:
     """Keep the current row of each account, with the ``outcome`` of this upsert; the first export creates them."""
     table = VersionedTable(spark, table_path)
     users = require_columns(read_parquet(spark, source), ["id", "last_login"])
-    if table.exists:
-        stored = table.read().drop("outcome")
-        current = snapshots.upsert_latest(stored, require_columns(users, stored.columns))
-    else:
-        current = snapshots.latest_rows(users).withColumn("outcome", F.lit("inserted"))
+    stored = table.read().drop("outcome") if table.exists else users.limit(0)
+    has_id = F.col("id").isNotNull()
+    current, counts = observed(
+        snapshots.upsert_latest(stored, require_columns(users, stored.columns)),
+        *(F.count_if(has_id & (F.col("outcome") == name)).alias(name) for name in snapshots.UPSERT_OUTCOMES),
+        total(F.when(~has_id, F.col(snapshots.DELIVERED_ROWS))).alias("skipped_null_id"),
+    )
+    table.replace(current.where(has_id).drop(snapshots.DELIVERED_ROWS))
+    return finish("upsert_latest_users", table.read(), **counts.get)
+
+
+def update_account_history(spark: SparkSession, source: str, table_path: str) -> JobResult:
+    """Keep a dated history of each account's details from its clean snapshots; the first export creates it.
 
-    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in snapshots.UPSERT_OUTCOMES]
-    current, counts = observed(current, *outcomes)
-    table.replace(current)
-    skipped = users.where(F.col("id").isNull()).count()
-    return finish("upsert_latest_users", table.read(), **counts.get, skipped_null_id=skipped)
+    The table lists the versions of every account. What is stored also has the days on which nothing changed,
+    because a late snapshot can turn one of them into the start of a version.
+    """
+    table = VersionedTable(spark, table_path)
+    days = checkpoint(history.daily_states(keep_clean(spread(read_parquet(spark, source)))))
+    updated, counts = observed(
+        history.add_days(table.read(), days) if table.exists else history.number_versions(days),
+        F.count_if(F.col("version_no") == 1).alias("accounts"),
+        F.count("version_no").alias("versions"),
+    )
+    table.replace(updated)
+    return finish("update_account_history", history.versions(table.read()), **counts.get)
 
 
 def append_orders(spark: SparkSession, source: str, lookup: ProductLookup, target: str, delivery: str) -> JobResult:
-    """Add the orders of an export's distinct rows to ``target/shard=N/delivery=NAME``, skipping resent rows.
+    """Add the orders of an export's distinct rows to ``target/shard=N``, skipping rows that were sent before.
 
-    ``target/_sent`` holds the names of the finished deliveries and the digests of their rows. The first
-    delivery replaces anything else in ``target``. Later ones only replace their own folders, which
-    matters if they were stopped half way.
+    ``target/_sent`` holds the digests of all rows so far, and they alone decide what is new: ``delivery`` is
+    just a label. The first export replaces anything else in ``target``. A later one is written to a hidden
+    folder, committed together with its digests, and only then moved into place. So orders of a run that
+    stopped before its commit are never seen, and the next run completes one that stopped after it.
     """
     require_separate(spark, source, target)
     sent = VersionedTable(spark, f"{target}/_sent")
-    finished = sent.progress.get("deliveries", [])
-    is_new = delivery not in finished
-    if is_new:
-        users = require_columns(read_parquet(spark, source), ["shard", "purchase_history"])
-        unsent = flag_known_rows(users, sent.read() if finished else None).where(~F.col(IS_KNOWN))
-        unsent = checkpoint(unsent.select("shard", "purchase_history", DIGEST))
-        orders = build_orders(unsent, lookup, keep=["shard"]).withColumn(DELIVERY, F.lit(delivery))
-        write_orders(orders, target, "overwrite_partitions" if finished else "overwrite", ["shard", DELIVERY])
-        sent.append(unsent.select(DIGEST), deliveries=[*finished, delivery])
-    return finish("append_orders", read_orders(spark, target, DELIVERED_ORDER), delivery=delivery, written=is_new)
+    if sent.exists:
+        _publish_batch(spark, target, sent.progress)
+    users = require_columns(read_parquet(spark, source), ["shard", "purchase_history"])
+    unsent = flag_known_rows(users, sent.read() if sent.exists else None).where(~F.col(IS_KNOWN))
+    extent = F.struct(F.count("*"), F.collect_set("shard"))
+    unsent, (new_rows, shards) = checkpoint_measured(unsent.select("shard", "purchase_history", DIGEST), extent)
+
+    if new_rows or not sent.exists:
+        batch, pending = sent.progress.get("batch", 0) + 1, OwnedFolder(spark, target, "_pending")
+        orders = build_orders(unsent, lookup, ["shard"]).withColumns({"batch": F.lit(batch), DELIVERY: F.lit(delivery)})
+        write_orders(orders, pending.path if sent.exists else target, partition_by=["shard", "batch", DELIVERY])
+        shards = sorted({*sent.progress.get("shards", []), *shards})
+        sent.append(unsent.select(DIGEST), batch=batch, pending=pending.name, shards=shards)
+        _publish_batch(spark, target, sent.progress)
+    return finish("append_orders", read_orders(spark, target, DELIVERED_ORDER), delivery=delivery, new_rows=new_rows)
 
 
 def start_rule_counts(archive: DataFrame, table_path: str, labels: Labels = DEFAULT_LABELS) -> JobResult:
@@ -123,12 +170,30 @@ def add_rule_counts(
     if not table.exists:
         raise InputError(f"No rule counts have been started at {table_path}")
     counted = table.progress["shards"]
-    pending = sorted(set(numbered_paths(spark, pattern) if shards is None else shards) - set(counted))
+    pending = sorted(set(expected_shards(spark, pattern, shards)) - set(counted))
+    unreadable = 0
     if pending:
         lines = parse_order_lines(read_order_lines(spark, pattern, pending), MINED_ORDER)
-        added = associations.count_cells(lines, labels).withColumn("n_added", F.col("n"))
+        added, unreadable = checkpoint_measured(
+            associations.count_cells(lines, labels).withColumn("n_added", F.col("n")),
+            total(F.when(F.col("family") == associations.UNREADABLE, F.col("n"))),
+        )
         table.replace(associations.add_counts(table.read(), added), shards=sorted([*counted, *pending]))
-    return finish("add_rule_counts", _stored_metrics(table), counted_now=pending, counted=table.progress["shards"])
+    report = {"counted_now": pending, "counted": table.progress["shards"], "unreadable_lines": unreadable}
+    return finish("add_rule_counts", _stored_metrics(table), **report)
+
+
+def _publish_batch(spark: SparkSession, target: str, progress: dict) -> None:
+    """Move what is left of the last committed batch into place. Readers of the manifest stop meanwhile."""
+    waiting = numbered_paths(spark, f"{target}/{progress['pending']}/shard={NUMBER}")
+    batch = f"batch={progress['batch']}"
+    moves = {shard: f"{folder}/{batch}" for shard, folder in waiting.items() if exists(spark, f"{folder}/{batch}")}
+    if moves:
+        write_manifest(spark, target, progress["shards"], complete=False)
+    for shard, folder in moves.items():
+        make_folder(spark, f"{target}/shard={shard}")
+        rename(spark, folder, f"{target}/shard={shard}/{batch}")
+    publish_shards(spark, target, progress["shards"])
 
 
 def _stored_metrics(table: VersionedTable) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartsift.errors import InputError
 from cartsift.functions.expressions import record
 from cartsift.functions.frames import run_together
 from cartsift.functions.numbers import total
@@ -28,7 +29,7 @@ from cartsift.plans.results import JobResult, finish
 from cartsift.schemas import MINED_ORDER
 from cartsift.sources.files import require_separate
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
-from cartsift.sources.text import read_order_lines, read_orders, write_csv
+from cartsift.sources.text import expected_shards, read_order_lines, read_orders, write_csv
 from cartsift.vocabulary import DEFAULT_LABELS, Labels
 
 # The titles of the antecedent and category columns in the rule file of each family.
@@ -41,7 +42,11 @@ def publish_rules(
     archive: DataFrame, target: str, labels: Labels = DEFAULT_LABELS, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> JobResult:
     """Mine the families in ``thresholds`` and write the rules of each to ``target/<family>_rules``."""
-    counts = associations.count_cells(archive, labels, list(thresholds))
+    return write_rules(associations.count_cells(archive, labels, list(thresholds)), target, thresholds)
+
+
+def write_rules(counts: DataFrame, target: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> JobResult:
+    """Write the rules that follow from mining counts to ``target/<family>_rules``."""
     per_family = record(**{family: F.count_if(F.col("family") == family) for family in thresholds})
     rules, found = checkpoint_measured(associations.find_rules(counts, thresholds), per_family)
     run_together(rules.sparkSession, _rule_writers(rules, thresholds, target))
@@ -72,15 +77,22 @@ def mine(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     anchor: str = "Electronics",
     high_value_price: float = HIGH_VALUE_PRICE,
+    strict: bool = False,
 ) -> JobResult:
-    """Run every analysis on JSON Lines order shards, reading them once. A missing shard stops the job.
+    """Run every analysis on JSON Lines order shards, reading them once.
+
+    A shard that ``shards`` or else the manifest expects must exist. With ``strict``, the shards are validated
+    first: faulty lines go to ``target/quarantine`` and stop the job. Either stop leaves earlier results alone.
 
     ``target`` gets a CSV table for each family's rules, the zero-filled ``matrices`` and
     ``quarterly_counts``, the ``anchor_associations`` and the ``high_value_payments``.
     The table has every cell that occurs, with metrics where its family has rules.
     """
     require_separate(spark, pattern, target)
+    shards = expected_shards(spark, pattern, shards)
     lines = parse_order_lines(read_order_lines(spark, pattern, shards), MINED_ORDER)
+    if strict and orders.validate_shards(spark, pattern, f"{target}/quarantine", shards, labels).report["findings"]:
+        raise InputError(f"Some order lines are faulty; they are listed in {target}/quarantine")
     family, n = F.col("family"), F.col("n")
     counts, sizes = checkpoint_measured(
         associations.count_cells(lines, labels, ALL_FAMILIES, high_value_price=high_value_price),

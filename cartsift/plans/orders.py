@@ -1,40 +1,53 @@
 """Jobs that build, load and refresh orders."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import batched
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartsift import schemas
+from cartsift.errors import InputError
 from cartsift.functions.expressions import record
-from cartsift.functions.frames import collect_bounded, literal_table, spread
+from cartsift.functions.frames import literal_table, spread
 from cartsift.functions.numbers import total
-from cartsift.operators import purchases
+from cartsift.operators import purchases, tracing
 from cartsift.operators.catalog import ProductLookup
-from cartsift.operators.orders import parse_order_lines, price_sum, purchase_day, refresh_orders
+from cartsift.operators.orders import faulty_lines, parse_order_lines, price_sum, purchase_day, refresh_orders
+from cartsift.operators.profiling import require_columns
 from cartsift.plans.cleaning import quarantine
 from cartsift.plans.results import JobResult, finish, observed
-from cartsift.sources.files import list_names, make_folder, read_marker, require_separate, write_marker
+from cartsift.sources.files import list_names, read_marker, require_separate, write_marker
 from cartsift.sources.parquet import read_parquet, read_parquet_tree, write_parquet
-from cartsift.sources.text import read_order_lines, read_orders, write_orders
+from cartsift.sources.scratch import checkpoint_measured, scratch_folder
+from cartsift.sources.text import (
+    expected_shards,
+    numbered_paths,
+    publish_shards,
+    read_order_lines,
+    read_orders,
+    write_manifest,
+    write_orders,
+)
+from cartsift.vocabulary import DEFAULT_LABELS, Labels
 
-MAX_SHARDS = 100_000
 SHARDED_ORDER = StructType([*schemas.ORDER.fields, schemas.USER["shard"]])
 
+_SHARD_TOTALS = "shard int, source_rows bigint, order_count bigint, item_count bigint, total_price double"
+
 
 def build(spark: SparkSession, source: str, lookup: ProductLookup, target: str) -> JobResult:
     """Turn the user rows in all Parquet files under ``source`` into JSON Lines orders, replacing ``target``.
 
-    Unreadable purchases are skipped and counted; :func:`quarantine_purchases` lists them.
+    The same scan counts the skipped purchases per reason; :func:`quarantine_purchases` lists the unreadable ones.
     """
     require_separate(spark, source, target)
     matched, counts = observed(
-        purchases.match_purchases(spread(read_parquet_tree(spark, source)), lookup),
+        purchases.explain_purchases(spread(read_parquet_tree(spark, source)), lookup),
         F.count("*").alias("user_rows"),
-        F.count_if(F.col("item_ids").isNull()).alias("unreadable_purchases"),
-        F.count_if(purchases.gives_order()).alias("orders"),
+        F.count_if(F.col("skip_reason").isNull()).alias("orders"),
+        purchases.skipped_purchases(),
     )
     write_orders(purchases.orders_of(matched), target)
     return finish("build_orders", read_orders(spark, target), products=lookup.size, **counts.get)
@@ -50,37 +63,53 @@ def build_by_shard(
 ) -> JobResult:
     """Build the orders of each shard into ``target/shard=N``, carrying on where an earlier run stopped.
 
-    Each step builds several shards in one scan, using the whole cluster however uneven they are, and
-    then records them in ``target/_finished``. A shard without that record is built again and replaces
-    whatever was half written. ``max_steps`` ends the run early, to fit a time slot.
+    Each step builds several shards, using the whole cluster however uneven they are, and then records
+    their totals in ``target/_finished``. A shard without that record is built again and replaces whatever
+    was half written. ``max_steps`` ends the run early, to fit a time slot. A run reads each purchase
+    from ``source`` at most once, and readers of ``target`` stop until all shards are finished.
 
     The table describes the output of every finished shard.
     """
     require_separate(spark, source, target)
-    users = read_parquet(spark, source)
-    source_rows = dict(collect_bounded(users.groupBy("shard").count(), MAX_SHARDS, "shards"))
+    users = require_columns(read_parquet(spark, source), ["shard", "purchase_history"])
+    source_rows = dict(users.groupBy("shard").count().collect())
     ledger = f"{target}/_finished"
-    make_folder(spark, ledger)
     markers = [read_marker(spark, f"{ledger}/{name}") for name in list_names(spark, ledger) if name.endswith(".json")]
-    finished = {int(shard): rows for marker in markers for shard, rows in marker.items()}
-    skipped = sorted(finished)
-
-    for step in list(batched(sorted(source_rows.keys() - finished.keys()), shards_per_step))[:max_steps]:
-        orders = purchases.build_orders(spread(users.where(F.col("shard").isin(*step))), lookup, keep=["shard"])
-        write_orders(orders, target, "overwrite_partitions", partition_by=["shard"])
-        done = {shard: source_rows[shard] for shard in step}
+    finished = {int(shard): totals for marker in markers for shard, totals in marker.items()}
+    skipped, pending = sorted(finished), sorted(source_rows.keys() - finished.keys())
+    steps = list(batched(pending, shards_per_step))[:max_steps]
+    built = [shard for step in steps for shard in step]
+
+    if pending:
+        write_manifest(spark, target, [*skipped, *pending], complete=False)
+    if len(steps) > 1:
+        users = _divided_by_shard(users, built)
+    for step in steps:
+        done = _build_shards(users, {shard: source_rows[shard] for shard in step}, lookup, target)
         write_marker(spark, f"{ledger}/from-shard-{step[0]}.json", done)
         finished |= done
+    if built == pending:
+        publish_shards(spark, target, finished)
 
-    shards = literal_table(spark, finished.items(), "shard int, source_rows bigint")
-    written = read_orders(spark, target, SHARDED_ORDER).where(F.col("shard").isin(*finished))
-    return finish(
-        "build_orders_by_shard",
-        shards.join(written.groupBy("shard").agg(*_order_totals()), "shard", "left").fillna(0),
-        skipped_shards=skipped,
-        built_shards=sorted(finished.keys() - skipped),
-        remaining_shards=sorted(source_rows.keys() - finished.keys()),
-    )
+    table = literal_table(spark, [(shard, *totals) for shard, totals in finished.items()], _SHARD_TOTALS)
+    shards = {"skipped_shards": skipped, "built_shards": built, "remaining_shards": pending[len(built) :]}
+    return finish("build_orders_by_shard", table, **shards)
+
+
+def trace(spark: SparkSession, source: str, lookup: ProductLookup, target: str) -> JobResult:
+    """Go from a raw export to orders, and record for every row the stage that dropped it and why.
+
+    Replaces ``target/orders/shard=N`` and the Parquet table ``target/trace``. The report counts the rows per
+    stage and reason.
+    """
+    require_separate(spark, source, target)
+    traced = tracing.trace_distinct_rows(require_columns(read_parquet(spark, source), ["shard"]), lookup)
+    traced, shards = checkpoint_measured(traced, F.collect_set("shard"))
+    write_orders(purchases.orders_of(traced, keep=["shard"]), f"{target}/orders", partition_by=["shard"])
+    publish_shards(spark, f"{target}/orders", shards)
+    rows = write_parquet(tracing.with_copies(traced), f"{target}/trace")
+    outcomes = rows.groupBy("stage", "reason").agg(F.count("*").alias("rows")).collect()
+    return finish("trace_user_rows", rows, outcomes=sorted(outcomes), shards=sorted(shards))
 
 
 def quarantine_purchases(spark: SparkSession, source: str, target: str) -> JobResult:
@@ -90,31 +119,47 @@ def quarantine_purchases(spark: SparkSession, source: str, target: str) -> JobRe
     return quarantine("quarantine_purchases", rejected, target)
 
 
+def validate_shards(
+    spark: SparkSession, pattern: str, target: str, shards: Iterable[int] | None = None, labels: Labels = DEFAULT_LABELS
+) -> JobResult:
+    """Find the missing order shards and every line that stops strict mining, without stopping.
+
+    The faulty lines, with their shard and reason, replace the content of ``target``. The table has those and a
+    row for each missing shard, and the report counts them per shard and reason.
+    """
+    require_separate(spark, pattern, target)
+    expected, present = set(expected_shards(spark, pattern, shards)), numbered_paths(spark, pattern).keys()
+    faulty = write_parquet(faulty_lines(read_order_lines(spark, pattern, present), labels), target)
+    missing = literal_table(spark, [(shard, None, "missing_shard") for shard in expected - present], faulty.schema)
+    findings = faulty.union(missing)
+    counted = findings.groupBy("shard", "reason").agg(F.count("*").alias("findings")).collect()
+    return finish("validate_order_shards", findings, findings=sorted(counted))
+
+
 def load_shards(
     spark: SparkSession, pattern: str, target: str, shards: Iterable[int] | None = None, strict: bool = False
 ) -> JobResult:
     """Load JSON Lines order shards into one typed Parquet table and account for every line, per shard.
 
-    One pass writes the orders to ``target/kind=order`` and the other lines, with their shard, to
-    ``target/kind=unreadable``. With ``strict``, such a line fails the job instead.
+    A shard that ``shards`` or else the manifest expects must exist. One pass writes the orders to
+    ``target/kind=order`` and the other lines, with their shard, to ``target/kind=unreadable``. With
+    ``strict``, an earlier pass looks for such a line, and stops the job before it touches ``target``.
     """
     require_separate(spark, pattern, target)
     lines = parse_order_lines(read_order_lines(spark, pattern, shards))
-    is_order = F.col("items").isNotNull()
-    complaint = F.format_string("Unreadable line in order shard %d: %s", "shard", "line_text")
+    is_order, prices = F.col("items").isNotNull(), F.col("items.price")
+    if strict and (unreadable := lines.where(~is_order).select("shard", "line_text").first()):
+        raise InputError(f"Unreadable line in order shard {unreadable.shard}: {unreadable.line_text}")
     sorted_lines = lines.withColumns(
-        {
-            "line_text": F.when(~is_order, F.col("line_text")),
-            "kind": F.when(is_order, "order").otherwise(F.raise_error(complaint) if strict else "unreadable"),
-        }
+        {"line_text": F.when(~is_order, F.col("line_text")), "kind": F.when(is_order, "order").otherwise("unreadable")}
     )
     written = write_parquet(sorted_lines, target, partition_by=["kind"])
-    order_count, *item_totals = _order_totals()
     account = written.groupBy("shard").agg(
         F.count("*").alias("line_count"),
-        order_count,
+        F.count(prices).alias("order_count"),
         F.count("line_text").alias("bad_lines"),
-        *item_totals,
+        total(F.array_size(prices)).alias("item_count"),
+        total(price_sum(prices)).alias("total_price"),
         F.min(purchase_day()).alias("first_day"),
         F.max(purchase_day()).alias("last_day"),
     )
@@ -124,21 +169,33 @@ def load_shards(
 def refresh(spark: SparkSession, source: str, lookup: ProductLookup, target: str) -> JobResult:
     """Write a Parquet order archive anew with current catalog entries, leaving out orders that lose all items.
 
-    The table has every input order with what happened to it.
+    The table has every input order with what happened to it. The archive is read and enriched once.
     """
     require_separate(spark, source, target)
     archive = spread(read_parquet(spark, source))
-    changes = refresh_orders(archive, lookup)
     outcomes = {name: F.count_if(F.col("outcome") == name) for name in ("unchanged", "updated", "deleted")}
-    counted, counts = observed(changes, record(**outcomes).alias("orders"))
-    write_parquet(counted.where(F.col("outcome") != "deleted").select(*archive.columns), target)
+    changes, counts = observed(refresh_orders(archive, lookup), record(**outcomes).alias("orders"))
+    changes = write_parquet(changes, scratch_folder(spark, "order-changes"))
+    write_parquet(changes.where(F.col("outcome") != "deleted").select(*archive.columns), target)
     return finish("refresh_orders", changes, **counts.get)
 
 
-def _order_totals() -> list[Column]:
-    prices = F.col("items.price")
-    return [
-        F.count(prices).alias("order_count"),
-        total(F.array_size(prices)).alias("item_count"),
-        total(price_sum(prices)).alias("total_price"),
+def _divided_by_shard(users: DataFrame, shards: Sequence[int]) -> DataFrame:
+    """The purchases of some shards in one folder per shard, so that each step reads only its own."""
+    if all("/shard=" in file for file in users.inputFiles()[:1]):
+        return users
+    wanted = users.where(F.col("shard").isin(*shards)).select("shard", "purchase_history")
+    return write_parquet(wanted, scratch_folder(users.sparkSession, "purchases"), partition_by=["shard"])
+
+
+def _build_shards(users: DataFrame, source_rows: Mapping[int, int], lookup: ProductLookup, target: str) -> dict:
+    """Write the orders of some shards, and return each one's totals as they were observed on the way."""
+    orders = purchases.build_orders(spread(users.where(F.col("shard").isin(*source_rows))), lookup, keep=["shard"])
+    measures = (F.lit(1), F.col("item_count"), F.col("price"))
+    totals = [
+        F.struct(*(total(F.when(F.col("shard") == shard, measure)) for measure in measures)).alias(str(shard))
+        for shard in source_rows
     ]
+    orders, seen = observed(orders.withColumn("price", price_sum(F.col("items.price"))), *totals)
+    write_orders(orders.drop("price"), target, "overwrite_partitions", partition_by=["shard"])
+    return {int(shard): [source_rows[int(shard)], *figures] for shard, figures in seen.get.items()}

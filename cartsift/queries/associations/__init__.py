@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartsift.operators import associations, cohorts
+from cartsift.operators import associations, cohorts, significance
 from cartsift.operators.associations import CATEGORY, HIGH_VALUE, PAYMENT, QUARTER, REFUND, RULE_FAMILIES
 from cartsift.operators.purchases import item_lookup
 from cartsift.plans import mining as jobs
 from cartsift.sources.dataset import Dataset
 from cartsift.sources.scratch import scratch_folder
-from cartsift.sources.text import numbered_paths
 from cartsift.vocabulary import DEFAULT_LABELS
 
 
@@ -26,9 +25,7 @@ def users_to_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category, payment, refund, quarter and high-value count that the mining job finds in the shards."""
     data = Dataset(spark, data_dir)
-    pattern = data.restore_order_shards()
-    target = scratch_folder(spark, "mining")
-    return jobs.mine(spark, pattern, target, numbered_paths(spark, pattern), data.labels()).table
+    return jobs.mine(spark, data.restore_order_shards(), scratch_folder(spark, "mining"), labels=data.labels()).table
 
 
 def category_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +98,12 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.threshold_sweep(counts, (0.001, 0.005, 0.01, 0.02, 0.05), (0.2, 0.3, 0.4, 0.5, 0.6, 0.7))
 
 
+def association_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which category, payment and refund associations are more, or less, than chance would give."""
+    data = Dataset(spark, data_dir)
+    return significance.significant_associations(data.orders(), data.labels())
+
+
 def top_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment and refund percentages of the three leading categories, as published to CSV."""
     data = Dataset(spark, data_dir)

@@ -6,13 +6,13 @@ from cartsift.operators import catalog
 from cartsift.plans import catalog as jobs
 from cartsift.sources.dataset import Dataset
 from cartsift.sources.scratch import scratch_folder
-from cartsift.sources.text import numbered_paths, read_catalog_releases
+from cartsift.sources.text import read_catalog_releases
 
 
 def read_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every catalog file, in file order, before anything is merged or dropped."""
     pattern = Dataset(spark, data_dir).restore_catalog_files()
-    return jobs.flatten(read_catalog_releases(spark, pattern, numbered_paths(spark, pattern))).table
+    return jobs.flatten(read_catalog_releases(spark, pattern)).table
 
 
 def classify_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

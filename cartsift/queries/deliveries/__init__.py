@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsift.operators.purchases import item_lookup
+from cartsift.plans import archive, rule_store
 from cartsift.plans import deliveries as jobs
 from cartsift.sources.dataset import Dataset
 from cartsift.sources.scratch import scratch_folder
-from cartsift.sources.text import numbered_paths
+from cartsift.sources.text import expected_shards
 
 _FIRST, _NEXT = "user_records", "user_delivery"
 _SHARDS_PER_DELIVERY = 6
@@ -51,6 +52,31 @@ def update_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), scratch_folder(spark, "rule-counts")
     labels, pattern = data.labels(), data.restore_order_shards()
     result = jobs.start_rule_counts(data.orders(), table, labels)
-    for shards in batched(numbered_paths(spark, pattern), _SHARDS_PER_DELIVERY):
+    for shards in batched(expected_shards(spark, pattern), _SHARDS_PER_DELIVERY):
         result = jobs.add_rule_counts(spark, pattern, table, shards, labels)
     return result.table
+
+
+def delivery_to_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule metrics before and after the next export is added to the store, and which rules appeared or lapsed."""
+    data, store = Dataset(spark, data_dir), scratch_folder(spark, "rule-store")
+    lookup, labels = item_lookup(data.releases(), data.taxonomy()), data.labels()
+    rule_store.refresh_rules(spark, data.path(_FIRST), lookup, store, labels)
+    return rule_store.refresh_rules(spark, data.path(_NEXT), lookup, store, labels).table
+
+
+def build_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated versions of each account's details, after the next export has corrected and extended them."""
+    data, table = Dataset(spark, data_dir), scratch_folder(spark, "account-history")
+    jobs.update_account_history(spark, data.path(_FIRST), table)
+    return jobs.update_account_history(spark, data.path(_NEXT), table).table
+
+
+def compact_order_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, items and value per month of an archive that has taken in the order shards and been compacted."""
+    data, table = Dataset(spark, data_dir), scratch_folder(spark, "order-archive")
+    pattern = data.restore_order_shards()
+    archive.start(data.orders(), table)
+    for shards in batched(expected_shards(spark, pattern), _SHARDS_PER_DELIVERY):
+        archive.add_shards(spark, pattern, table, shards)
+    return archive.compact(spark, table).table

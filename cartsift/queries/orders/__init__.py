@@ -10,7 +10,9 @@ from cartsift.operators.orders import order_listing, purchase_day
 from cartsift.plans import orders as jobs
 from cartsift.sources.dataset import Dataset
 from cartsift.sources.scratch import scratch_folder
-from cartsift.sources.text import numbered_paths
+
+# The shop exports its orders in sixteen files.
+_ORDER_SHARDS = range(16)
 
 
 def parse_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +63,23 @@ def build_orders_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_by_shard(spark, source, lookup, target).table
 
 
+def trace_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every row of the export, the stage that dropped it and why, or that it became an order."""
+    data = Dataset(spark, data_dir)
+    lookup = purchases.item_lookup(data.releases(), data.taxonomy())
+    return jobs.trace(spark, data.path("user_records"), lookup, scratch_folder(spark, "traced-orders")).table
+
+
+def validate_order_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing order shards, and the lines that would stop strict mining, as written to quarantine."""
+    data, target = Dataset(spark, data_dir), scratch_folder(spark, "faulty-lines")
+    return jobs.validate_shards(spark, data.restore_order_shards(), target, _ORDER_SHARDS, data.labels()).table
+
+
 def load_order_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, items, value and date range per shard, after loading the shards into one typed table."""
     pattern = Dataset(spark, data_dir).restore_order_shards()
-    return jobs.load_shards(spark, pattern, scratch_folder(spark, "order-table"), numbered_paths(spark, pattern)).table
+    return jobs.load_shards(spark, pattern, scratch_folder(spark, "order-table")).table
 
 
 def reenrich_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:

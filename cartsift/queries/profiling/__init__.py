@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsift.functions.numbers import nan_to_null
-from cartsift.operators import cleaning, completeness, distributions, duplicates, profiling
+from cartsift.operators import cleaning, completeness, distributions, duplicates, json_fields, profiling
 from cartsift.operators.validity import ASCII_LETTER, NUMERIC_MEASURES, with_numeric_measures
 from cartsift.plans import cleaning as jobs
 from cartsift.schemas import REQUIRED_COLUMNS
@@ -16,6 +16,12 @@ def profile_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.profile(spark, Dataset(spark, data_dir).path("user_records")).table
 
 
+def profile_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and type in the two JSON columns with its frequency, to check declared schemas against."""
+    documents = ["purchase_history", "login_history"]
+    return json_fields.json_field_profile(Dataset(spark, data_dir).users_to_parse(), documents)
+
+
 def user_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of the export, and whether every required column is there."""
     return profiling.schema_report(Dataset(spark, data_dir).users())
@@ -27,7 +33,7 @@ def preview_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_column_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three repeatable example values of each required column, to show what its data looks like."""
+    """Three distinct, repeatable example values of each required column, to show what its data looks like."""
     return profiling.column_examples(Dataset(spark, data_dir).users())
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsift.operators import orders, purchases, summaries
+from cartsift.operators.catalog import ProductLookup, current_products
 from cartsift.sources.dataset import Dataset
 
 _ITEM = ("order_no", "position", "product_id", "price", "category")
@@ -57,3 +58,10 @@ def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lookup = purchases.item_lookup(data.releases(), data.taxonomy())
     return summaries.buyer_summary(purchases.build_orders(data.users_to_parse(), lookup, keep=["id"]), data.labels())
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by the month of their first order, and the share of them that buys in each later month."""
+    data = Dataset(spark, data_dir)
+    listed = ProductLookup(current_products(data.releases()).select("id"))
+    return summaries.cohort_retention(purchases.build_orders(data.users_to_parse(), listed, keep=["id"]))

@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def part_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each data file that Spark wrote directly into a folder."""
+    file_system, location = _locate(spark, folder)
+    return [file.getLen() for file in file_system.listStatus(location) if file.getPath().getName().startswith("part-")]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents if they are absent."""
     file_system, location = _locate(spark, folder)
@@ -64,10 +70,34 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def require_separate(spark: SparkSession, source: str, target: str) -> None:
-    """Stop if replacing ``target`` would destroy ``source``, or if a rerun would read its own output."""
-    read, written = (_qualified(spark, path) + "/" for path in (source, target))
-    if read.startswith(written) or written.startswith(read):
-        raise InputError(f"The output {target} overlaps the input {source}")
+    """Stop if replacing ``target`` would destroy ``source``, or if a rerun would read its own output.
+
+    If ``source`` is a glob, or a pattern with ``{}`` for a number, this holds for everything that it matches.
+    """
+    file_system, glob = _locate(spark, source.replace("{}", "{-,}[0-9]*"))
+    matches = [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+    written = _qualified(spark, target) + "/"
+    for path in (_qualified(spark, source), *matches):
+        if f"{path}/".startswith(written) or written.startswith(f"{path}/"):
+            raise InputError(f"The output {target} overlaps the input {path}")
+
+
+class CommitLog:
+    """Numbered marker files in a folder, of which the last one counts. ``latest`` is empty before the first."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        numbers = (name.removesuffix(".json") for name in list_names(spark, folder) if name.endswith(".json"))
+        self.version = max(map(int, numbers), default=0)
+        self.latest = read_marker(spark, self._path(self.version)) if self.version else {}
+
+    def add(self, content: dict) -> None:
+        """Commit atomically. It fails if another writer has committed since this log was read."""
+        write_marker(self._spark, self._path(self.version + 1), content)
+        self.version, self.latest = self.version + 1, content
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:010d}.json"
 
 
 class OwnedFolder:

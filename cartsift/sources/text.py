@@ -2,22 +2,25 @@
 
 Order shards and catalog releases are numbered. A *pattern* is a path whose last part has ``{}`` in
 place of the number, like ``exports/orders_{}.jsonl`` or ``orders/shard={}``. It can name files or folders.
+Writers leave a *manifest* of the numbers beside them, so that readers notice when one is lost.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartsift import schemas
 from cartsift.errors import InputError
 from cartsift.functions.frames import literal_table
-from cartsift.sources.files import exists, list_names
+from cartsift.sources.files import CommitLog, exists, list_names, make_folder
 
 NUMBER = "{}"
 
+_MANIFEST = "_manifest"
+
 
 def numbered_paths(spark: SparkSession, pattern: str) -> dict[int, str]:
     """The paths that exist for a pattern, by number, ascending."""
@@ -27,19 +30,45 @@ def numbered_paths(spark: SparkSession, pattern: str) -> dict[int, str]:
     return dict(sorted((int(match[1]), f"{folder}/{match[0]}") for match in matches if match))
 
 
+def write_manifest(spark: SparkSession, folder: str, numbers: Iterable[int], complete: bool = True) -> None:
+    """Record the shards or releases that belong in a folder. Readers stop while it is not ``complete``."""
+    manifest, content = CommitLog(spark, f"{folder}/{_MANIFEST}"), {"numbers": sorted(numbers), "complete": complete}
+    if manifest.latest != content:
+        manifest.add(content)
+
+
+def publish_shards(spark: SparkSession, folder: str, shards: Collection[int]) -> None:
+    """Declare the folders ``shard=N`` complete. A shard without orders gets an empty one, as it is not lost."""
+    for shard in set(shards) - numbered_paths(spark, f"{folder}/shard={NUMBER}").keys():
+        make_folder(spark, f"{folder}/shard={shard}")
+    write_manifest(spark, folder, shards)
+
+
+def expected_shards(spark: SparkSession, pattern: str, shards: Iterable[int] | None = None) -> list[int]:
+    """The given ``shards``, or else those in the manifest. What happens to exist cannot show that one is lost."""
+    expected = _manifest(spark, pattern) if shards is None else sorted(set(shards))
+    if expected is None:
+        raise InputError(f"No manifest lists the order shards of {pattern}; say which shards to expect")
+    return expected
+
+
 def read_order_lines(spark: SparkSession, pattern: str, shards: Iterable[int] | None = None) -> DataFrame:
-    """Every line of the expected ``shards``, blank ones included, as ``(shard, line_text)``.
+    """Every line of the :func:`expected_shards`, blank ones included, as ``(shard, line_text)``.
 
-    Stops and names the shards that are missing. Without ``shards`` it reads all that exist.
+    Stops and names the shards that are missing.
     """
-    lines = _read_numbered(spark, pattern, shards, "order shards", lineSep="\n")
+    lines = _read_numbered(spark, pattern, expected_shards(spark, pattern, shards), "order shards", lineSep="\n")
     return lines.select(F.col("number").cast("int").alias("shard"), F.col("value").alias("line_text"))
 
 
 def read_catalog_releases(spark: SparkSession, path: str, releases: Iterable[int] | None = None) -> DataFrame:
-    """Catalog files, each read whole, as ``(release_no, document)``. A path without ``{}`` is release 1."""
+    """Catalog files, each read whole, as ``(release_no, document)``. A path without ``{}`` is release 1.
+
+    Without ``releases`` or a manifest, all that exist are read.
+    """
     if NUMBER in path:
-        documents = _read_numbered(spark, path, releases, "catalog releases", wholetext=True)
+        expected = _manifest(spark, path) if releases is None else releases
+        documents = _read_numbered(spark, path, expected, "catalog releases", wholetext=True)
     elif exists(spark, path):
         documents = spark.read.text(path, wholetext=True).select(F.lit(1).cast("long"), "value")
     else:
@@ -49,7 +78,9 @@ def read_catalog_releases(spark: SparkSession, path: str, releases: Iterable[int
 
 def write_numbered(df: DataFrame, number: str, text: str, folder: str) -> str:
     """Restore raw files that were archived as table rows, one folder per number. Returns their pattern."""
-    df.select(number, text).write.partitionBy(number).text(folder)
+    seen = Observation()
+    df.select(number, text).observe(seen, F.collect_set(number).alias("numbers")).write.partitionBy(number).text(folder)
+    write_manifest(df.sparkSession, folder, seen.get["numbers"])
     return f"{folder}/{number}={NUMBER}"
 
 
@@ -81,6 +112,13 @@ def write_csv(report: DataFrame, path: str, order_by: Sequence[str], header: Map
     )
 
 
+def _manifest(spark: SparkSession, pattern: str) -> list[int] | None:
+    manifest = CommitLog(spark, f"{pattern.rpartition('/')[0] or '.'}/{_MANIFEST}").latest
+    if manifest and not manifest["complete"]:
+        raise InputError(f"The job that writes {pattern} has not finished")
+    return manifest.get("numbers")
+
+
 def _read_numbered(
     spark: SparkSession, pattern: str, expected: Iterable[int] | None, what: str, **options: str | bool
 ) -> DataFrame:

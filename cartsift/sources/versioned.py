@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartsift.errors import InputError
-from cartsift.sources.files import OwnedFolder, list_names, read_marker, write_marker
+from cartsift.sources.files import CommitLog, OwnedFolder
 
 
 class VersionedTable:
@@ -21,28 +21,24 @@ class VersionedTable:
         self._spark = spark
         self._path = path.rstrip("/")
         self._written: list[OwnedFolder] = []
-        names = list_names(spark, f"{self._path}/_commits")
-        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        self._commit = {"folders": [], "progress": {}}
-        if self.exists:
-            self._commit = read_marker(spark, self._commit_path(self._version))
+        self._log = CommitLog(spark, f"{self._path}/_commits")
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._version > 0
+        return self._log.version > 0
 
     @property
     def progress(self) -> dict:
         """What jobs have recorded with their commits."""
-        return self._commit["progress"]
+        return self._log.latest.get("progress", {})
 
     def read(self) -> DataFrame:
         """The rows of the last complete version."""
         if not self.exists:
             raise InputError(f"No table has been stored at {self._path}")
-        folders = [f"{self._path}/{name}" for name in self._commit["folders"]]
-        return self._spark.read.schema(StructType.fromJson(self._commit["schema"])).parquet(*folders)
+        folders = [f"{self._path}/{name}" for name in self._folders]
+        return self._spark.read.schema(StructType.fromJson(self._log.latest["schema"])).parquet(*folders)
 
     def replace(self, rows: DataFrame, **progress: object) -> None:
         """Commit ``rows`` as the whole table. They may be computed from :meth:`read`."""
@@ -50,25 +46,20 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, **progress: object) -> None:
         """Commit more rows without rewriting the stored ones."""
-        self._write(rows, self._commit["folders"], progress)
+        self._write(rows, self._folders, progress)
+
+    @property
+    def _folders(self) -> list[str]:
+        return self._log.latest.get("folders", [])
 
     def _write(self, rows: DataFrame, kept: list[str], progress: dict) -> None:
-        version = self._version + 1
-        folder = OwnedFolder(self._spark, self._path, f"version-{version}")
+        folder = OwnedFolder(self._spark, self._path, f"version-{self._log.version + 1}")
         rows.write.parquet(folder.path)
-        commit = {
-            "folders": [*kept, folder.name],
-            "schema": rows.schema.jsonValue(),
-            "progress": {**self.progress, **progress},
-        }
-        write_marker(self._spark, self._commit_path(version), commit)
+        previous = self._folders
+        schema = rows.schema.jsonValue()
+        self._log.add({"folders": [*kept, folder.name], "schema": schema, "progress": self.progress | progress})
 
-        in_use = {*self._commit["folders"], *commit["folders"]}
-        self._version, self._commit = version, commit
-        for outdated in [own for own in self._written if own.name not in in_use]:
+        for outdated in [own for own in self._written if own.name not in previous]:
             outdated.remove()
             self._written.remove(outdated)
         self._written.append(folder)
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self._path}/_commits/{version:010d}.json"

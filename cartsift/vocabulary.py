@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from cartsift import schemas
 from cartsift.functions.expressions import constant
-from cartsift.functions.frames import collect_bounded, literal_table
+from cartsift.functions.frames import literal_table
 
 OTHER = "Other"
 OTHER_CODE = "其他"
-MAX_LABELS = 1_000
 
 # The minor categories of each major category, for shops that keep no taxonomy table.
 DEFAULT_TAXONOMY = {
@@ -37,8 +36,8 @@ class Labels:
 
     @classmethod
     def from_table(cls, code_labels: DataFrame) -> "Labels":
-        """Load a ``(code, kind, label)`` table. Reports have a cell per pair of labels, so it must be short."""
-        rows = collect_bounded(code_labels.select("code", "kind", "label"), MAX_LABELS, "labels")
+        """Load a ``(code, kind, label)`` table. Labels name the columns of reports, so they are part of a plan."""
+        rows = code_labels.select("code", "kind", "label").collect()
         kinds = ("category", "payment", "refund")
         return cls(*({row.code: row.label for row in rows if row.kind == kind} for kind in kinds))
 

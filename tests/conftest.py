@@ -6,7 +6,7 @@ import os
 import pytest
 
 from cartsift import schemas
-from cartsift.operators import joins
+from cartsift.operators import catalog, joins
 from cartsift.operators.purchases import item_lookup
 from cartsift.session import build_session, temporary_settings
 from cartsift.vocabulary import default_taxonomy
@@ -61,6 +61,7 @@ def either_scale(request, spark, monkeypatch):
     settings = {}
     if request.param == "large":
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(catalog, "MAX_SHIPPED_BYTES", -1)
         settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
         settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
     with temporary_settings(spark, settings):

@@ -1,8 +1,8 @@
 """Builders for small test tables, and comparisons of results. All people and numbers in them are made up."""
 
 import json
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartsift import schemas
+from cartsift.sources.files import CommitLog
 
 Rows = DataFrame | Iterable[Sequence]
 
@@ -119,6 +120,14 @@ def stop_here(*arguments, **options):
     raise InterruptedError("stopped by the test")
 
 
+@contextmanager
+def stopped_before_commit() -> Iterator[None]:
+    """Expect the job in the block to do its work, and stop it just before it commits."""
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CommitLog, "add", stop_here)
+        yield
+
+
 def physical_plan(df: DataFrame) -> str:
     """What ``explain`` prints."""
     with redirect_stdout(StringIO()) as printed:

@@ -101,6 +101,14 @@ def test_mining_stops_on_a_missing_shard(spark, mined):
         jobs.mine(spark, f"{mined[0].parent}/shard_{{}}", str(mined[0]), range(3))
 
 
+def test_strict_mining_stops_on_a_faulty_line_and_leaves_earlier_results_alone(spark, mined):
+    pattern, target = f"{mined[0].parent}/shard_{{}}", mined[0]
+    with pytest.raises(InputError, match="faulty"):
+        jobs.mine(spark, pattern, str(target), range(2), strict=True)
+    assert_rows(spark.read.parquet(f"{target}/quarantine"), [(1, '{"items": [{"price', "not_an_object")])
+    assert {name: written_lines(target / name) for name in RULE_FILES} == RULE_FILES
+
+
 def test_users_to_rules_writes_every_stage_and_a_rerun_replaces_it(spark, lookup, tmp_path):
     rows = [user(purchase_history=text) for text in PURCHASES]
     source, target = write_table(tmp_path / "users.parquet", [*rows, *rows[:2], user(age=-1)]), tmp_path / "out"

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from cartsift.errors import InputError
 from cartsift.operators.catalog import ProductLookup
 from cartsift.plans import catalog as jobs
-from cartsift.sources import versioned
 from cartsift.sources.text import read_catalog_releases
 from cartsift.sources.versioned import VersionedTable
-from tests.support import assert_rows, frame, stop_here
+from tests.support import assert_rows, frame, stopped_before_commit
 
 
 @pytest.fixture
@@ -39,11 +38,10 @@ def test_a_single_file_is_one_release(spark, pattern):
     assert_rows(entries, [(1, 0, 1, "耳机", 5.0), (1, 1, 2, "上衣", 1.0)])
 
 
-def test_upsert_survives_a_stop_and_ignores_releases_it_has_applied(spark, pattern, tmp_path, monkeypatch):
+def test_upsert_survives_a_stop_and_ignores_releases_it_has_applied(spark, pattern, tmp_path):
     table = str(tmp_path / "products")
     first = jobs.upsert(read_catalog_releases(spark, pattern, [1]), table).table.collect()
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(versioned, "write_marker", stop_here)
+    with stopped_before_commit():
         jobs.upsert(read_catalog_releases(spark, pattern), table)
     assert_rows(VersionedTable(spark, table).read(), first)
 

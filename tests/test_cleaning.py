@@ -98,6 +98,14 @@ def test_a_job_never_replaces_its_own_input(spark, export, tmp_path):
             jobs.deduplicate(spark, export, overlapping)
 
 
+def test_a_glob_that_reaches_into_the_output_is_refused(spark, tmp_path):
+    paths = [write_table(tmp_path / month / "users.parquet", [user()]) for month in ("jan", "feb")]
+    for glob in ("*/*.parquet", "{jan,feb}", "fe?"):
+        with pytest.raises(InputError, match="overlaps"):
+            jobs.deduplicate(spark, f"{tmp_path}/{glob}", f"{tmp_path}/feb")
+    assert spark.read.parquet(*paths).count() == 2
+
+
 def test_deduplication_replaces_earlier_output_and_reports_the_loss(spark, export, target):
     report = jobs.deduplicate(spark, export, target).report
     assert ids(spark.read.parquet(target)) == [0, 1, 2, 3, 4, 5, 6]

@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import shutil
 
 import pytest
 
@@ -41,6 +42,24 @@ def test_built_shards_can_be_mined_with_other_thresholds(files):
     assert rules == [["Cash", "Apparel", "0.5"], ["Cash", "Electronics", "1.0"]]
 
 
+def test_a_lost_shard_stops_mining_without_any_option(files, capsys):
+    assert run(f"build-orders-by-shard {files}/export {files}/orders --catalog {files}/catalog.json") == 0
+    assert run(f"mine {files}/orders/shard={{}} {files}/rules --strict") == 0
+    shutil.rmtree(files / "orders" / "shard=1")
+    assert run(f"mine {files}/orders/shard={{}} {files}/rules") == 1
+    assert "Missing order shards" in capsys.readouterr().err
+
+
+def test_no_command_writes_over_one_of_its_inputs(files, awkward, capsys):
+    commands = (
+        f"query dedup_report {files} --target {files}",
+        f"build-orders {awkward} {files} --catalog {files}/catalog.json",
+        f"top-categories {files}/export {files}",
+    )
+    for command in commands:
+        assert run(command) == 1 and "overlaps" in capsys.readouterr().err
+
+
 def test_a_stream_works_off_its_inbox_and_ends(files):
     options = f"--checkpoint {files}/state --catalog {files}/catalog.json"
     assert run(f"stream-orders {files}/export {files}/orders {files}/bad {options}") == 0

@@ -1,13 +1,11 @@
 """Folding deliveries into stored results: reports, repeats and stops."""
 
-from contextlib import contextmanager
-
 import pytest
 
 from cartsift import schemas
 from cartsift.errors import InputError
 from cartsift.plans import deliveries as jobs
-from cartsift.sources import versioned
+from cartsift.sources.text import read_order_lines
 from cartsift.sources.versioned import VersionedTable
 from tests.support import (
     APPAREL,
@@ -19,19 +17,13 @@ from tests.support import (
     order,
     purchase,
     stop_here,
+    stopped_before_commit,
     user,
     write_lines,
     write_table,
 )
 
 
-@contextmanager
-def stopped_before_commit():
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(versioned, "write_marker", stop_here)
-        yield
-
-
 def test_merging_inserts_new_clean_rows_once(spark, tmp_path):
     table = str(tmp_path / "table")
     first = write_table(tmp_path / "first.parquet", [user(user_name=None), user(id=2, age=-1)])
@@ -84,7 +76,7 @@ def test_appending_adds_each_order_once_and_leaves_written_files_alone(spark, lo
     delivered = [resent, user(), user(), user(shard=1, purchase_history=purchase(3, 4))]
     second = write_table(tmp_path / "second.parquet", delivered)
     jobs.append_orders(spark, first, lookup, str(target), "first")
-    written = {path: path.stat().st_mtime_ns for path in target.glob("shard=*/*/part-*")}
+    written = {path: path.stat().st_mtime_ns for path in target.glob("shard=*/**/part-*")}
     with stopped_before_commit():
         jobs.append_orders(spark, second, lookup, str(target), "second")
 
@@ -92,7 +84,31 @@ def test_appending_adds_each_order_once_and_leaves_written_files_alone(spark, lo
     for name in ("second", "second", "second again"):
         orders = jobs.append_orders(spark, second, lookup, str(target), name).table
         assert_rows(orders.select("shard", "delivery", "item_count"), expected)
-    assert written == {path: path.stat().st_mtime_ns for path in written}
+    assert written and written == {path: path.stat().st_mtime_ns for path in written}
+
+
+def test_no_order_is_doubled_or_lost_whichever_delivery_follows_a_stop(spark, lookup, tmp_path, monkeypatch):
+    def append(name, *product_ids):
+        rows = [user(purchase_history=purchase(product_id)) for product_id in product_ids]
+        source = write_table(tmp_path / f"{name}{product_ids[0]}.parquet", rows)
+        orders = jobs.append_orders(spark, source, lookup, f"{tmp_path}/orders", name).table
+        return sorted(row["items"][0].id for row in orders.collect())
+
+    def visible_orders():
+        return read_order_lines(spark, f"{tmp_path}/orders/shard={{}}").count()
+
+    append("a", 1)
+    with stopped_before_commit():
+        append("b", 2)
+    assert visible_orders() == 1
+    assert append("c", 2, 3) == append("b", 2) == [1, 2, 3]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(jobs, "rename", stop_here)
+        append("d", 4)
+    with pytest.raises(InputError, match="has not finished"):
+        visible_orders()
+    assert append("a", 4, 5) == [1, 2, 3, 4, 5] and visible_orders() == 5
 
 
 def test_each_shard_is_counted_once_in_any_order(spark, tmp_path):
@@ -107,10 +123,10 @@ def test_each_shard_is_counted_once_in_any_order(spark, tmp_path):
     jobs.add_rule_counts(spark, pattern, table, [1])
     assert not jobs.start_rule_counts(archive, table).report["written"]
     with stopped_before_commit():
-        jobs.add_rule_counts(spark, pattern, table)
+        jobs.add_rule_counts(spark, pattern, table, range(2))
 
     for counted_now in ([0], []):
-        metrics, report = jobs.add_rule_counts(spark, pattern, table)
-        assert report == {"counted_now": counted_now, "counted": [0, 1]}
+        metrics, report = jobs.add_rule_counts(spark, pattern, table, range(2))
+        assert report == {"counted_now": counted_now, "counted": [0, 1], "unreadable_lines": len(counted_now)}
         from_food = metrics.where("antecedent = 'Food'").drop("family", "antecedent")
         assert_rows(from_food, [("Food", 3, 2, 0.75, 1.0), ("Apparel", 1, 1, 0.25, 1 / 3)])

@@ -10,10 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartsift.errors import InputError
 from cartsift.functions.dates import exact_day, leading_day, month_name, quarter_name
 from cartsift.functions.documents import parse_object, with_json_number, with_listing, with_object
-from cartsift.functions.frames import collect_bounded, spread
+from cartsift.functions.frames import spread
 from cartsift.functions.hashing import row_digest, row_fingerprint
 from cartsift.functions.numbers import percent_text, ratio, thousands_text
 from cartsift.session import temporary_settings
@@ -160,10 +159,10 @@ def test_only_scans_with_few_splits_are_spread(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-def test_a_list_that_should_be_short_is_checked(spark):
-    assert len(collect_bounded(spark.range(3), 3, "things")) == 3
-    with pytest.raises(InputError, match="at most 3 things"):
-        collect_bounded(spark.range(4), 3, "things")
+def test_a_label_table_can_be_long(spark):
+    rows = [(f"code {number}", "payment", f"label {number}") for number in range(5_000)]
+    labels = Labels.from_table(frame(spark, rows, "code string, kind string, label string"))
+    assert apply(spark, labels.payment_of, ["code 4999", "code 5000"]) == ["label 4999", "Other"]
 
 
 def test_labels_match_code_and_kind_exactly(spark):

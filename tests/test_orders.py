@@ -1,15 +1,18 @@
 """Building, loading and refreshing orders. The broken documents and lines are made up for the tests."""
 
 import json
+import shutil
 
 import pytest
 
 from cartsift import schemas
 from cartsift.errors import InputError
-from cartsift.operators import purchases
+from cartsift.operators import purchases, tracing
 from cartsift.operators.orders import parse_order_lines
 from cartsift.plans import orders as jobs
-from cartsift.sources.text import read_orders, write_orders
+from cartsift.queries.index import all_queries
+from cartsift.sources.dataset import Dataset
+from cartsift.sources.text import read_order_lines, read_orders, write_orders
 from tests.support import (
     APPAREL,
     CASH,
@@ -19,6 +22,7 @@ from tests.support import (
     item,
     numbered,
     order,
+    physical_plan,
     purchase,
     stop_here,
     user,
@@ -30,6 +34,8 @@ from tests.support import (
 
 def test_each_unreadable_purchase_gets_the_first_reason_that_applies(spark):
     not_json = ["", "{'items': []}", '{"items": [],}', '{"items": []}]']
+    closed = '{"avg_price":5,"items":[{"id":1}]}'
+    not_json += [f'{closed}],"complete":true}} junk', f'{closed}],"x":[1', f'1],"documents":[{closed}', f"{closed},{{}}]}}"]
     reasons = {
         "null_document": [None],
         "not_an_object": ["null", "7", '"{}"', '[{"items": []}]', *not_json],
@@ -55,7 +61,8 @@ def test_build_reads_a_folder_tree_and_writes_plain_json_lines(spark, lookup, tm
     write_lines(tmp_path / "out" / "part-earlier.json", [order(item())])
 
     report = jobs.build(spark, str(tmp_path / "in"), lookup, str(tmp_path / "out")).report
-    assert report == {"products": 5, "user_rows": 3, "unreadable_purchases": 1, "orders": 1}
+    skipped = dict.fromkeys(purchases.SKIP_REASONS, 0) | {"not_an_object": 1, "unmatched": 1}
+    assert report == {"products": 5, "user_rows": 3, "orders": 1, "skipped_purchases": skipped}
     assert written_lines(tmp_path / "out") == [
         '{"items":[{"category":"上衣","price":200.0,"major_category":"服装用品","id":3},'
         '{"category":"智能手机","price":6000.0,"major_category":"电子产品","id":1}],'
@@ -80,6 +87,8 @@ def test_building_by_shard_resumes_after_a_stop(spark, lookup, tmp_path, monkeyp
         return jobs.build_by_shard(spark, source, lookup, str(target), shards_per_step=2, **options)
 
     assert run(max_steps=1).report["remaining_shards"] == [2, 3]
+    with pytest.raises(InputError, match="has not finished"):
+        read_order_lines(spark, f"{target}/shard={{}}")
     finished_files = set((target / "shard=0").iterdir())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(jobs, "write_marker", stop_here)
@@ -94,6 +103,15 @@ def test_building_by_shard_resumes_after_a_stop(spark, lookup, tmp_path, monkeyp
     assert set((target / "shard=0").iterdir()) == finished_files
 
 
+def test_each_step_reads_only_the_files_of_its_own_shards(spark, lookup, tmp_path, monkeypatch):
+    source, plans = write_table(tmp_path / "users.parquet", [user(shard=number) for number in range(3)]), []
+    monkeypatch.setattr(jobs, "spread", lambda scan: plans.append(physical_plan(scan)) or scan)
+    shards = jobs.build_by_shard(spark, source, lookup, f"{tmp_path}/orders", shards_per_step=1).table
+    assert_rows(shards, [(number, 1, 1, 1, 6000.0) for number in range(3)])
+    assert len(plans) == 3 and all("PartitionFilters" in plan and "users.parquet" not in plan for plan in plans)
+    assert not shards.inputFiles()
+
+
 def test_a_mistyped_value_in_a_line_is_null_and_costs_nothing_else(spark):
     quoting = item(category='"category": 5')
     cases = [
@@ -108,6 +126,18 @@ def test_a_mistyped_value_in_a_line_is_null_and_costs_nothing_else(spark):
     assert [row.asDict(True) for row in parsed] == [read for _, read in cases]
 
 
+def test_escapes_in_keys_change_nothing_and_the_last_of_a_repeated_key_counts(spark):
+    cases = {
+        r'{"items": [{"price": 1}], "payment\u005Fmethod": 5}': ([1.0], None),
+        r'{"items": [{"\u0070rice": 2}], "\u0070ayment\u005fmethod": "5"}': ([2.0], "5"),
+        '{"items": 5, "items": [{"price": "x", "price": 3}], "payment_method": 5, "payment_method": "a"}': ([3.0], "a"),
+        '{"items": [{"price": 4, "price": "x"}], "payment_method": "a", "payment_method": 5}': ([None], None),
+        '{"items": [], "items": "[]"}': (None, None),
+    }
+    parsed = parse_order_lines(frame(spark, [(text,) for text in cases], "line_text string"))
+    assert_rows(parsed.select("line_text", "items.price", "payment_method"), [(t, *read) for t, read in cases.items()])
+
+
 @pytest.fixture
 def shard_pattern(tmp_path):
     write_lines(tmp_path / "shards" / "orders_0.jsonl", [order(item()), order(item()), ""])
@@ -124,8 +154,53 @@ def test_loading_keeps_repeats_and_sets_unreadable_lines_aside(spark, shard_patt
 def test_loading_stops_on_missing_shards_and_when_strict_on_unreadable_lines(spark, shard_pattern, tmp_path):
     with pytest.raises(InputError, match="Missing order shards .*: 2, 3"):
         jobs.load_shards(spark, shard_pattern, str(tmp_path / "table"), range(4))
-    with pytest.raises(Exception, match="Unreadable line in order shard 1"):
+    loaded = jobs.load_shards(spark, shard_pattern, str(tmp_path / "table"), [0]).report
+    with pytest.raises(InputError, match="Unreadable line in order shard 1"):
         jobs.load_shards(spark, shard_pattern, str(tmp_path / "table"), [1], strict=True)
+    assert spark.read.parquet(loaded["orders"]).count() == 2
+
+
+def test_validation_gives_each_faulty_line_its_first_reason(spark, tmp_path):
+    def without_status(fields):
+        return {name: value for name, value in fields.items() if name != "payment_status"}
+
+    sound = [order(item(), payment_status=None), order(item(), payment_status=5), without_status(order(purchase_date=""))]
+    faulty = {
+        "not_an_object": [],
+        "no_items": {"items": "[]"},
+        "category": order(item(), None, payment_method=None),
+        "payment": order(item(price=None), payment_method=5),
+        "price": order(item(price="1"), purchase_date=None),
+        "date": without_status(order(item(), purchase_date="2023-2-30")),
+        "status": without_status(order(item())),
+    }
+    write_lines(tmp_path / "shard_7", map(json.dumps, [*sound, *faulty.values()]))
+    report = jobs.validate_shards(spark, f"{tmp_path}/shard_{{}}", f"{tmp_path}/bad", [0]).report
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad"), [(7, json.dumps(line), why) for why, line in faulty.items()])
+    assert_rows(map(dict.values, report["findings"]), [(0, "missing_shard", 1), *((7, why, 1) for why in faulty)])
+
+
+def test_tracing_accounts_for_every_row_and_readers_notice_a_lost_shard(spark, lookup, tmp_path, monkeypatch):
+    monkeypatch.setattr(tracing, "_COPIES_PER_TASK", 3)
+    source = write_table(tmp_path / "users.parquet", [*[user()] * 8, user(shard=1, age=-1)])
+    target, pattern = tmp_path / "out", f"{tmp_path}/out/orders/shard={{}}"
+    write_lines(target / "orders" / "shard=5" / "part-earlier.json", [order(item())])
+    outcomes = jobs.trace(spark, source, lookup, str(target)).report["outcomes"]
+    assert_rows(map(dict.values, outcomes), [("order", None, 1), ("duplicate", "copy", 7), ("outlier", "age", 1)])
+    assert len(written_lines(target / "orders")) == read_order_lines(spark, pattern).count() == 1
+
+    (target / "orders" / "shard=1").rmdir()
+    with pytest.raises(InputError, match="Missing order shards .*: 1"):
+        read_order_lines(spark, pattern)
+
+
+@pytest.mark.parametrize("name", ["load_order_shards", "mine_orders", "update_rule_counts"])
+def test_queries_stop_when_a_written_shard_is_lost(spark, awkward, monkeypatch, name):
+    pattern = Dataset(spark, awkward).restore_order_shards()
+    shutil.rmtree(pattern.format(1))
+    monkeypatch.setattr(Dataset, "restore_order_shards", lambda data: pattern)
+    with pytest.raises(InputError, match="Missing order shards .*: 1"):
+        all_queries()[name](spark, awkward)
 
 
 def test_refreshing_rewrites_the_archive_and_changes_nothing_the_second_time(spark, lookup, tmp_path):

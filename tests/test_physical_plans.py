@@ -4,11 +4,17 @@ import re
 
 import pytest
 
-from cartsift.operators.purchases import build_orders
+from cartsift import schemas
+from cartsift.functions.hashing import row_digest
+from cartsift.operators import itemsets
+from cartsift.operators.duplicates import flag_known_rows
+from cartsift.operators.orders import refresh_orders
+from cartsift.operators.purchases import build_orders, item_lookup
+from cartsift.operators.snapshots import upsert_latest
 from cartsift.operators.validity import judge, valid_rows
 from cartsift.queries import associations, cleaning, orders, profiling, sales
 from cartsift.sources.dataset import Dataset
-from tests.support import physical_plan
+from tests.support import frame, item, order, physical_plan
 
 
 def main_plan(df):
@@ -21,6 +27,17 @@ def steps(df):
     return re.findall(r"^\(\d+\) (\w+)", main_plan(df), re.MULTILINE)
 
 
+def shuffled_columns(df):
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", main_plan(df), re.MULTILINE)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
+def refreshed_orders(spark, folder):
+    data = Dataset(spark, folder)
+    return refresh_orders(data.orders(), item_lookup(data.releases(), data.taxonomy()))
+
+
 def test_orders_are_built_from_one_column_without_a_shuffle(spark, sample, lookup):
     built = build_orders(Dataset(spark, sample).users(), lookup)
     assert set(steps(built)) <= {"Scan", "ColumnarToRow", "Project", "Generate", "Filter", "AdaptiveSparkPlan"}
@@ -31,7 +48,7 @@ def test_orders_are_built_from_one_column_without_a_shuffle(spark, sample, looku
     "query",
     [
         orders.unknown_products,
-        orders.reenrich_stored_orders,
+        refreshed_orders,
         associations.cleaning_effect_on_rules,
         sales.buyer_summary,
     ],
@@ -89,3 +106,33 @@ def test_only_the_needed_item_fields_are_read(spark, sample, query, fields):
 
 def test_the_refund_filter_reaches_the_scan(spark, sample):
     assert "In(payment_status" in physical_plan(sales.refunded_items(spark, sample))
+
+
+def test_refresh_outcomes_are_read_back_rather_than_computed_again(spark, sample):
+    assert "stored_orders" not in physical_plan(orders.reenrich_stored_orders(spark, sample))
+
+
+def test_near_duplicates_are_counted_without_shuffling_text(spark, sample):
+    moved = {name for names in shuffled_columns(profiling.near_duplicate_report(spark, sample)) for name in names}
+    assert moved and moved.isdisjoint(schemas.USER.names)
+
+
+def test_a_delivery_is_shuffled_once(spark, sample):
+    data = Dataset(spark, sample)
+    flagged = flag_known_rows(data.delivery(), data.users().select(row_digest(schemas.USER)))
+    assert sum(len(names) > 3 for names in shuffled_columns(flagged)) == 1
+
+
+def test_stored_rows_that_an_upsert_does_not_touch_are_neither_sorted_nor_shuffled(spark, sample):
+    data = Dataset(spark, sample)
+    tree = physical_plan(upsert_latest(data.users(), data.delivery())).partition("\n\n")[0]
+    last_branch = re.split(r"\n {6}\+- ", tree)[-1].partition("Scan parquet")[0]
+    assert "BroadcastHashJoin" in last_branch and not re.search("Sort|Exchange", last_branch)
+
+
+def test_each_level_of_frequent_sets_reads_only_the_level_before(spark, either_scale, monkeypatch):
+    scans, checkpoint = [], itemsets.checkpoint
+    monkeypatch.setattr(itemsets, "checkpoint", lambda df: scans.append(steps(df).count("Scan")) or checkpoint(df))
+    basket = frame(spark, [order(*(item(category=name) for name in "abcde"))], schemas.ORDER)
+    assert itemsets.frequent_sets(basket, itemsets.minor_categories(), 1.0).count() == 31
+    assert len(scans) == 4 and len(set(scans)) == 1

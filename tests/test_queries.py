@@ -32,3 +32,9 @@ def test_query_without_sql_copes_with_awkward_and_empty_tables(spark, awkward, e
     (types, size), (empty_types, empty_size) = run_together(spark, [partial(run, awkward), partial(run, empty)])
     assert types == empty_types
     assert size >= max(empty_size, 1)
+
+
+@pytest.mark.parametrize("either_scale", ["large"], indirect=True)
+@pytest.mark.parametrize("name", ["build_orders", "reenrich_stored_orders", "stream_build_orders"])
+def test_a_catalog_that_is_too_large_to_ship_gives_the_same_orders(spark, awkward, either_scale, name):
+    assert_rows(QUERIES[name](spark, awkward), connect(awkward).sql(duckdb_sql(QUERIES[name])).fetchall())
