@@ -11,12 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import column
-from cartsift.operators.joins import lookup_join
+from cartsift.operators.joins import lookup_join, sieve
 from cartsift.sources.scratch import checkpoint_measured, scratch_folder
 
-# A prime, so that keys with a regular stride use all bits. The bitmap is a table of at most 2 ** 18 longs.
-SIEVE_BITS = 16_777_213
-
 # A text is known by its doc_id and a hash, so that a result never reaches another text with the same id.
 TEXT_KEY = ["doc_id", "text_hash"]
 
@@ -46,20 +43,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without a shuffle, into those whose integer key may be in ``wanted`` and those whose key is not.
-
-    Only the first part then needs to be shuffled for a join. What is broadcast is a bitmap of fixed size:
-    the more keys are wanted, the more rows it lets into the first part, but it never keeps a match out.
-    """
-    place = F.pmod(F.col(key).cast("long"), F.lit(SIEVE_BITS))
-    slot, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    bitmap = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
-    tested = rows.withColumn("_slot", slot).join(F.broadcast(bitmap), "_slot", "left")
-    passes = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
-    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
-
-
 def sparse_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """An inner join on an integer key for which few rows have a match. ``lookup`` is read twice."""
     return sieve(rows, lookup, key)[0].join(lookup, key)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import constant
 from cartsift.llm.frames import whole_row
-from cartsift.llm.tasks import matrix_rows, ship_library, structs, vectorised
+from cartsift.llm.tasks import structs, vectorised
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
+from cartsift.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3

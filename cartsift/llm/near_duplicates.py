@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cartsift.functions.frames import fan_out
-from cartsift.llm.frames import TEXT_KEY, keyed_rows, sieve, sparse_join, tiled, with_texts
+from cartsift.llm.frames import TEXT_KEY, keyed_rows, sparse_join, tiled, with_texts
 from cartsift.llm.tasks import matrix_rows, ranges, structs, vectorised
 from cartsift.llm.words import RunHasher, Words, scramble
+from cartsift.operators.joins import sieve
 from cartsift.operators.linkage import connected_components
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
 

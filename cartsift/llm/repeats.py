@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.frames import fan_out
-from cartsift.llm.frames import TEXT_KEY, keyed_rows, sieve, sparse_join, with_texts
+from cartsift.llm.frames import TEXT_KEY, keyed_rows, sparse_join, with_texts
 from cartsift.llm.suffixes import anchors_of, cut_words, equal_windows, gram_words, merged_spans
 from cartsift.llm.tasks import bounds_of, lists, ranges, structs, vectorised, whole_groups
 from cartsift.llm.words import RunHasher, Words
+from cartsift.operators.joins import sieve
 from cartsift.sources.scratch import checkpoint
 
 MIN_WORDS = 50

@@ -34,15 +34,6 @@ def test_running_totals_continue_across_ranges(spark, either_scale):
     assert_rows(totals, [(g, n, v, sum(w for h, m, w in rows if h == g and m < n)) for g, n, v in rows])
 
 
-def test_a_sieve_lets_all_matches_pass_even_when_its_bits_collide(spark, monkeypatch):
-    monkeypatch.setattr(frames, "SIEVE_BITS", 131)
-    keys, wanted = [None, -(2**63), *range(-200, 200)], {-(2**63), -1, 0, 63, 64, 130}
-    tables = (frame(spark, [(key,) for key in side], "key long") for side in (keys, wanted))
-    passed, held = ([row.key for row in part.collect()] for part in frames.sieve(*tables, "key"))
-    assert wanted < set(passed) and len(passed) < 25
-    assert Counter(passed + held) == Counter(keys)
-
-
 def test_tiles_split_a_crowded_group_and_keep_every_pair_once(spark, either_scale):
     left = [(1, number) for number in range(50)] + [(2, 0), (3, 0)]
     right = [(1, number) for number in range(35)] + [(2, 1), (2, 2)] + [(4, number) for number in range(30)]
