@@ -85,14 +85,16 @@ def tiled(left: DataFrame, right: DataFrame, group: str, tile_rows: int) -> tupl
         F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_width"),
     )
     crowded, size = checkpoint_measured(grids.where(F.greatest("_height", "_width") > 1), F.count("*"))
-    height, width = F.greatest("_height", F.lit(1)), F.greatest("_width", F.lit(1))
+    tiles = grid_tiles(F.greatest("_height", F.lit(1)), F.greatest("_width", F.lit(1)))
 
-    def copies(side: DataFrame, first: Column, count: Column, step: Column) -> DataFrame:
-        tiles = F.sequence(first, first + (count - 1) * step, step)
+    def copies(side: DataFrame, own_tiles: Column) -> DataFrame:
         placed = lookup_join(side, crowded, [group], size, spread_by="id", how="left")
-        return placed.select(*side.columns, F.explode(tiles).alias("tile"))
+        return placed.select(*side.columns, F.explode(own_tiles).alias("tile"))
 
-    return (
-        copies(left, F.pmod(F.xxhash64("id"), height) * width, width, F.lit(1).cast("long")),
-        copies(right, F.pmod(F.xxhash64("id"), width), height, width),
-    )
+    return copies(left, tiles[0]), copies(right, tiles[1])
+
+
+def grid_tiles(height: Column, width: Column) -> tuple[Column, Column]:
+    """The numbers of the tiles in the row, and in the column, of a grid that a hash of ``id`` picks."""
+    row_start, column_start = F.pmod(F.xxhash64("id"), height) * width, F.pmod(F.xxhash64("id"), width)
+    return F.sequence(row_start, row_start + width - 1), F.sequence(column_start, height * width - 1, width)

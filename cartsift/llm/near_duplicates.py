@@ -1,75 +1,33 @@
 """Groups of near-duplicate documents, by a multi-index Hamming join of b-bit MinHash signatures.
 
-A signature keeps 8 bits of each of 126 minimum hashes, in 21 chunks of 6 symbols. If two signatures differ
-in at most 41 symbols, then by the pigeonhole principle one chunk has at most one error. Every document is
-therefore filed under each chunk with each single symbol blanked out, and every pair within that distance
-shares a bucket. A pair of similarity 0.8 lies within it with probability 0.9997, and one of 0.85 with
-probability 0.9999999. Links are confirmed on the full shingle sets.
-
-Only the groups are wanted, so documents that are connected already are never compared. That keeps the work
-for a huge group of near copies linear.
+Every pair of signatures within the distance threshold shares a bucket (see :mod:`cartsift.llm.signatures`),
+and links are confirmed on the full shingle sets. Only the groups are wanted, so documents that are connected
+already are never compared. Three passes connect as much as possible as early as possible:
+
+1. Each document tries the one that most often comes first in its buckets. That settles a huge group of close
+   copies with linear work.
+2. In the buckets that still hold several components, each document tries its nearest candidate.
+3. Every candidate pair that is still apart is confirmed or refuted.
 """
 
-import operator
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from cartsift.functions.frames import fan_out
-from cartsift.llm.frames import TEXT_KEY, keyed_rows, sparse_join, tiled, with_texts
-from cartsift.llm.tasks import matrix_rows, ranges, structs, vectorised
-from cartsift.llm.words import RunHasher, Words, scramble
+from cartsift.llm.components import component_labels
+from cartsift.llm.frames import TEXT_KEY, grid_tiles, keyed_rows, sparse_join, with_texts
+from cartsift.llm.signatures import SKETCH, Similarity, Sketches, buckets_of, sketches_of
+from cartsift.llm.tasks import group_starts, ranges, slices, vectorised, whole_groups
 from cartsift.operators.joins import sieve
-from cartsift.operators.linkage import connected_components
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
 
-CHUNKS = 21
-CHUNK_SYMBOLS = 6
-MAX_DISTANCE = 2 * CHUNKS - 1
-TILE_ROWS = 1_000
+TILE_ROWS = 4_000
 
-_PARITY_WORDS = 16
-_SHINGLES_PER_STEP = 1_024
-_MULTIPLIERS = scramble(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-_IN_EACH_SYMBOL = int.from_bytes(b"\x01" * CHUNK_SYMBOLS)
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if their sets of word shingles have a Jaccard similarity of at least ``percent``.
-
-    Only A-Z are lower-cased. A text of fewer than ``shingle_words`` words is one shingle, and a text without
-    words has none. Shingles are told apart by 64-bit hashes.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 80 <= self.percent <= 100:
-            raise ValueError("A shingle needs a word, and the signatures cover similarities of 80 to 100 percent")
-
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted, distinct shingle hashes of each text."""
-        words = Words.of(pc.ascii_lower(texts))
-        widths = np.minimum(words.counts, self.shingle_words)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        hashes = RunHasher(words.hashes())(ranges(words.bounds[:-1], counts), np.repeat(widths, counts))
-        ordered = map(np.sort, np.split(hashes, np.cumsum(counts)[:-1]))
-        return [np.concatenate([part[:1], part[1:][part[1:] != part[:-1]]]) for part in ordered]
-
-    def links(self, texts: pa.Array, others: pa.Array) -> pa.Array:
-        """Whether each text is linked to the other one of its row."""
-        pairs = list(zip(self.sets(texts), self.sets(others)))
-        shared = np.array([len(np.intersect1d(first, second, assume_unique=True)) for first, second in pairs])
-        union = np.array([len(first) + len(second) for first, second in pairs]) - shared
-        return pa.array((shared > 0) & (100 * shared >= self.percent * union))
+_PAIRS_PER_STEP = 1 << 14
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -94,21 +52,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return others.select("row.*").union(cleared.select("row.*"))
 
 
-def buckets_of(signatures: DataFrame) -> DataFrame:
-    """``(bucket, id)`` for every chunk of every ``signature`` and every place of an error in that chunk."""
-    chunks = signatures.select("id", F.posexplode("signature").alias("chunk_no", "chunk"))
-    errors = chunks.select("*", F.explode(F.lit(list(range(CHUNK_SYMBOLS)))).alias("error"))
-    index_no = (F.col("chunk_no") * CHUNK_SYMBOLS + F.col("error")).cast("long")
-    other_symbols = F.expr("chunk & ~shiftleft(255L, 8 * error)")
-    return errors.select(F.shiftleft(index_no, 8 * CHUNK_SYMBOLS).bitwiseOR(other_symbols).alias("bucket"), "id")
-
-
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sketch = vectorised(
-        lambda texts: _sketches(similarity.sets(texts)),
-        "n_shingles long, digest binary, signature array<long>, parity array<long>",
-        "row.text",
-    )
+    sketch = vectorised(lambda texts: sketches_of(similarity.sets(texts)), SKETCH, "row.text")
     texts = keyed_rows(docs.select("doc_id", "text"))
     sketches = checkpoint(texts.select(*TEXT_KEY, sketch.alias("sketch")).select(*TEXT_KEY, "sketch.*"))
     takes_part = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
@@ -136,124 +81,93 @@ def _connect(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataF
     shared = filed.groupBy("bucket").agg(F.min("id").alias("other_id"), F.count("*").alias("members"))
     shared = checkpoint(shared.where(F.col("members") > 1).drop("members"))
     members = checkpoint(sparse_join(filed, shared, "bucket"))
-    involved = checkpoint(nodes.join(members.select("id").distinct(), "id"))
-    sketches = involved.select("id", "n_shingles", "signature", "parity")
-    texts = checkpoint(with_texts(involved.select("id", *TEXT_KEY), docs).select("id", "text"))
-
-    # First each node tries the nearest of its buckets' first members, which settles most groups.
-    leaders = members.select("id", "other_id").where(F.col("id") != F.col("other_id")).distinct()
-    leaders = leaders.join(sketches, "id").join(_as_other(sketches), "other_id").where(_may_link(similarity))
-    labels = _merge(None, _confirmed(_nearest(leaders), texts, similarity))
-
-    # Then it tries its nearest candidate in any other component.
-    members = _unsettled(members, labels)
-    candidates = _candidates(members, sketches, similarity)
-    nearest, most_candidates = checkpoint_measured(_nearest(candidates), F.max("candidates"))
-    if not most_candidates:
-        return labels
-    labels = _merge(labels, _confirmed(nearest, texts, similarity))
-    if most_candidates == 1:
-        return labels
-
-    # Finally every candidate pair that is still apart is confirmed or refuted.
-    candidates = _candidates(_unsettled(members, labels), sketches, similarity).select("id", "other_id").distinct()
-    return _merge(labels, _confirmed(candidates.join(nearest, ["id", "other_id"], "left_anti"), texts, similarity))
-
-
-def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with their own label and the bucket's commonest."""
-    labelled = members.select("bucket", "id").join(labels, "id", "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "id"))
-    parties = labelled.groupBy("bucket", "label").count().groupBy("bucket")
-    mixed = parties.agg(F.max_by("label", "count").alias("majority"), F.count("*").alias("labels"))
-    return checkpoint(sparse_join(labelled, checkpoint(mixed.where(F.col("labels") > 1).drop("labels")), "bucket"))
-
-
-def _candidates(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of different components that share a bucket and may be linked."""
-    minority = members.where(F.col("label") != F.col("majority"))
-    left, right = (side.join(sketches, "id") for side in tiled(minority, members, "bucket", TILE_ROWS))
-    right = _as_other(right, but=("bucket", "tile"))
-    apart = (F.col("other_label") == F.col("majority")) | (F.col("other_label") < F.col("label"))
-    pairs = fan_out(left, "bucket", "tile").join(fan_out(right, "bucket", "tile"), ["bucket", "tile"])
-    return pairs.where(apart & _may_link(similarity))
-
-
-def _may_link(similarity: Similarity) -> Column:
-    """Whether the signatures are within the threshold and the sets can be close enough.
+    leaders = members.groupBy("id").agg(F.mode(F.nullif("other_id", "id"), deterministic=True).alias("other_id"))
+    involved = checkpoint(nodes.join(leaders, "id"))
+    texts = checkpoint(with_texts(involved.select("id", "other_id", *TEXT_KEY), docs))
+    labels = component_labels(_confirmed(texts, texts, similarity))
 
-    The sizes and the parities each give a lower bound on the number of shingles that only one set has.
-    """
-    size, other_size = F.col("n_shingles"), F.col("other_n_shingles")
-    allowance = (100 - similarity.percent) * (size + other_size)
-    flipped = reduce(operator.add, map(F.bit_count, _differences("parity", _PARITY_WORDS)))
-    within = [(100 + similarity.percent) * unshared <= allowance for unshared in (F.abs(size - other_size), flipped)]
-    return within[0] & within[1] & (_distance() <= MAX_DISTANCE)
-
-
-def _distance() -> Column:
-    """The number of symbols in which two signatures differ."""
-
-    def unequal_bytes(difference: Column) -> Column:
-        # Adding 0x7F to the low seven bits of a byte carries into its top bit unless they are all zero.
-        low_seven = 0x7F * _IN_EACH_SYMBOL
-        carried = (difference.bitwiseAND(low_seven) + low_seven).bitwiseOR(difference)
-        return F.bit_count(carried.bitwiseAND(0x80 * _IN_EACH_SYMBOL))
-
-    return reduce(operator.add, map(unequal_bytes, _differences("signature", CHUNKS)))
-
-
-def _differences(name: str, length: int) -> list[Column]:
-    return [F.expr(f"get({name}, {place}) ^ get(other_{name}, {place})") for place in range(length)]
-
-
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """Each node's nearest partner, and how many ``candidates`` it had."""
-    distinct = pairs.select("id", "other_id", _distance().alias("distance")).distinct()
-    return distinct.groupBy("id").agg(F.min_by("other_id", "distance").alias("other_id"), F.count("*").alias("candidates"))
+    sketches = involved.select("id", "n_shingles", "signature", "parity")
+    for nearest_only in (True, False):
+        compared = _compare(_open_tiles(members, labels).join(sketches, "id"), similarity.percent, nearest_only)
+        members, size = checkpoint_measured(compared, F.count("*"))
+        if not size:
+            break
+        pairs = members.where(F.col("other_id") != F.col("id"))
+        if nearest_only:
+            pairs = pairs.groupBy("id").agg(F.min_by("other_id", "distance").alias("other_id"))
+        else:
+            pairs = pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id"))
+        links = _confirmed(pairs.distinct().join(texts.select("id", "text"), "id"), texts, similarity)
+        labels = component_labels(links.union(labels))
+    return labels
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    both = pairs.select("id", "other_id").join(_as_other(texts), "other_id").join(texts, "id")
+    """The ``pairs``, which come with the ``text`` of their ``id``, that are linked to their ``other_id``."""
+    both = pairs.join(texts.select("id", "text").toDF("other_id", "other_text"), "other_id")
     return both.where(vectorised(similarity.links, "boolean", "text", "other_text")).select("id", "other_id")
 
 
-def _merge(labels: DataFrame | None, links: DataFrame) -> DataFrame:
-    """The labels after adding links to the components that ``labels`` describes."""
-    if labels is not None:
-        links, count = checkpoint_measured(links, F.count("*"))
-        if not count:
-            return labels
-        links = links.union(labels)
-    return checkpoint(connected_components(links, "id", "other_id").select("id", F.col("group_id").alias("label")))
-
-
-def _as_other(df: DataFrame, but: tuple[str, ...] = ()) -> DataFrame:
-    return df.toDF(*(name if name in but else f"other_{name}" for name in df.columns))
-
+def _open_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, in tiles.
 
-def _sketches(sets: list[np.ndarray]) -> pa.Array:
-    return structs(
-        n_shingles=np.fromiter(map(len, sets), np.int64),
-        digest=pa.array([xxh3_128_digest(shingles) for shingles in sets], pa.binary()),
-        signature=matrix_rows(signatures_of(sets)),
-        parity=matrix_rows(np.stack([_parity(shingles) for shingles in sets])),
+    All members are on the right side of a tile, but those of a bucket's largest component never on the left.
+    """
+    labelled = members.select("bucket", "id").join(labels, "id", "left")
+    labelled = checkpoint(labelled.withColumn("label", F.coalesce("label", "id")).distinct())
+    parties = labelled.groupBy("bucket", "label").count()
+    grids = parties.groupBy("bucket").agg(
+        F.max_by("label", "count").alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / TILE_ROWS).alias("height"),
+        F.ceil(F.sum("count") / TILE_ROWS).alias("width"),
+    )
+    left, right = grid_tiles(F.col("height"), F.col("width"))
+    left = F.when(F.col("label") != F.col("largest"), left).otherwise(F.array())
+    placed = labelled.join(checkpoint(grids.where(F.col("height") > 0)), "bucket")
+    return placed.withColumn("tile", F.explode(F.array_union(left, right))).select(
+        *labelled.columns,
+        "tile",
+        F.array_contains(left, F.col("tile")).alias("is_left"),
+        F.array_contains(right, F.col("tile")).alias("is_right"),
     )
 
 
-def signatures_of(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of :data:`CHUNKS` numbers per set. Each of a number's low bytes is one symbol."""
-    minima = np.full((len(sets), len(_MULTIPLIERS)), np.iinfo(np.uint32).max, np.uint32)
-    for least, shingles in zip(minima, sets):
-        for start in range(0, len(shingles), _SHINGLES_PER_STEP):
-            step = shingles[start : start + _SHINGLES_PER_STEP, None].astype(np.uint32) | np.uint32(1)
-            np.minimum(least, (step * _MULTIPLIERS).min(axis=0), out=least)
-    symbols = (scramble(minima.astype(np.uint64)) & np.uint64(0xFF)).astype(np.int64)
-    return (symbols.reshape(len(sets), CHUNKS, CHUNK_SYMBOLS) << 8 * np.arange(CHUNK_SYMBOLS)).sum(axis=2)
+def _compare(tiles: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
+    """The candidate pairs of every tile, as ``(bucket, id, other_id, distance)``.
 
+    With ``nearest_only``, a left row gives one pair at most, and a right row that is in any pair is paired with
+    itself. The result is then also the list of members that the next pass needs.
+    """
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
-    """For each of a thousand bins, whether an odd number of shingles fall into it."""
-    bins = 64 * _PARITY_WORDS
-    counts = np.bincount((shingles % np.uint64(bins)).astype(np.int64), minlength=bins)
-    return np.packbits(counts & 1 == 1).view(np.int64)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "bucket", "tile"):
+            found = _candidates(rows, percent)
+            for first, second, distances in _nearest(found, len(rows)) if nearest_only else found:
+                ids = {"id": rows["id"].take(first), "other_id": rows["id"].take(second)}
+                yield pa.record_batch({"bucket": rows["bucket"].take(first), **ids, "distance": distances})
+
+    ordered = fan_out(tiles, "bucket", "tile").sortWithinPartitions("bucket", "tile")
+    return ordered.mapInArrow(compare, "bucket long, id long, other_id long, distance long")
+
+
+def _candidates(rows: pa.RecordBatch, percent: int) -> Iterator[np.ndarray]:
+    """In steps, the candidates of some left rows among the right rows of their tile and of another component."""
+    tiles, labels, sketches = np.cumsum(group_starts(rows, "bucket", "tile")), rows["label"].to_numpy(), Sketches(rows)
+    lefts, rights = np.flatnonzero(rows["is_left"]), np.flatnonzero(rows["is_right"])
+    starts = np.searchsorted(tiles[rights], tiles[lefts])
+    counts = np.searchsorted(tiles[rights], tiles[lefts], side="right") - starts
+    for step in slices(counts, _PAIRS_PER_STEP):
+        pairs = np.stack([np.repeat(lefts[step], counts[step]), rights[ranges(starts[step], counts[step])]])
+        found = sketches.candidates(pairs[:, labels[pairs[0]] != labels[pairs[1]]], percent)
+        if found.size:
+            yield found
+
+
+def _nearest(steps: Iterator[np.ndarray], row_count: int) -> Iterator[np.ndarray]:
+    is_partner = np.zeros(row_count, bool)
+    for found in steps:
+        is_partner[found[1]] = True
+        found = found[:, np.lexsort((found[2], found[0]))]
+        yield found[:, np.diff(found[0], prepend=-1) > 0]
+    partners = np.flatnonzero(is_partner)
+    yield np.stack([partners, partners, np.zeros_like(partners)])

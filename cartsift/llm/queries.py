@@ -7,10 +7,11 @@ from cartsift.functions.frames import spread
 from cartsift.llm.language import LanguageModel, identify_language, train_language_model
 from cartsift.llm.licenses import scan_licenses
 from cartsift.llm.mixing import Mix, cyclic_weights, plan_mix
-from cartsift.llm.near_duplicates import Similarity, near_duplicate_groups
+from cartsift.llm.near_duplicates import near_duplicate_groups
 from cartsift.llm.neighbours import nearest_neighbours
 from cartsift.llm.packing import pack_documents
 from cartsift.llm.repeats import find_repeats
+from cartsift.llm.signatures import Similarity
 from cartsift.llm.similar_vectors import similar_vector_groups
 from cartsift.llm.token_counts import count_section_tokens, lines_of
 from cartsift.llm.tokenizing import tokenizer_file

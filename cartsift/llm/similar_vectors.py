@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.frames import fan_out
+from cartsift.llm.components import component_labels, unite
 from cartsift.llm.frames import tiled
 from cartsift.llm.subspaces import Subspaces
 from cartsift.llm.tasks import bounds_of, lists, matrix_rows, structs, vectorised
 from cartsift.llm.vectors import as_matrix, inner_products, is_usable, rescaled, tile_rows, unit_rows
-from cartsift.operators.linkage import connected_components
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
 
 CELL_ROWS = 8_192
@@ -48,9 +48,9 @@ def similar_vector_groups(embeddings: DataFrame, min_cosine: float = 0.95, seed:
     nodes, (count, dimension) = checkpoint_measured(nodes.withColumn("id", F.monotonically_increasing_id()), shape)
     found = checkpoint(_join(nodes, Subspaces.plan(_centre(nodes, dimension), min_cosine, count / CELL_ROWS, seed), min_cosine))
 
-    components = connected_components(found, "id", "root").join(nodes.select("id", "first"), "id")
-    leaders = checkpoint(components.groupBy("group_id").agg(F.min("first").alias("leader")))
-    linked = components.join(leaders, "group_id").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id")
+    components = component_labels(found.select("id", "root")).join(nodes.select("id", "first"), "id")
+    leaders = checkpoint(components.groupBy("label").agg(F.min("first").alias("leader")))
+    linked = components.join(leaders, "label").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id")
     grouped = rows.where(takes_part).join(nodes.join(linked.select("id", "leader", "links"), "id", "left"), "vector")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     return (
@@ -110,7 +110,7 @@ def _join_tile(residents: pa.Table, visitors: pa.Table, subspaces: Subspaces, mi
             first, second = first[linked], second[linked]
             np.add.at(links, first, copies[second])
             np.add.at(links, second, copies[first])
-            roots = _unite(roots, first, second)
+            roots = unite(roots, first, second)
     return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
 
@@ -133,14 +133,3 @@ def _candidates(rows: pa.Table, residents: int, subspaces: Subspaces) -> Iterato
         for earlier in subspaces.blocks[:number]:
             pairs = pairs[:, ~earlier.is_near(*codes[pairs, earlier.axes])]
         yield pairs
-
-
-def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Each row's root after connecting the given pairs."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = first[apart], second[apart]
-        ends = roots[first], roots[second]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while not np.array_equal(roots, above := roots[roots]):
-            roots = above
-    return roots

@@ -37,13 +37,18 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by ``key`` anew, so that no group, all of bounded size, is divided."""
+def group_starts(rows: pa.RecordBatch, *keys: str) -> np.ndarray:
+    """For rows that are sorted by some integer keys, whether each is the first with its values."""
+    values = np.stack([rows[key].to_numpy() for key in keys])
+    return np.concatenate([[True], (values[:, 1:] != values[:, :-1]).any(axis=0)])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``keys`` anew, so that no group, all of bounded size, is divided."""
     held = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*held, batch])
-        keys = batch[key].to_numpy()
-        last_group = np.searchsorted(keys, keys[-1])
+        last_group = np.flatnonzero(group_starts(batch, *keys))[-1]
         held = [batch[last_group:]]
         if last_group:
             yield batch[:last_group]

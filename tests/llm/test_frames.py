@@ -1,17 +1,19 @@
 """The shared building blocks."""
 
+import random
 from collections import Counter
 from itertools import product
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartsift.llm import frames
+from cartsift.llm import components, frames
 from cartsift.llm.tasks import whole_groups
 from cartsift.llm.words import Words
-from tests.llm.corpus import words
+from tests.llm.corpus import smallest_reachable, words
 from tests.support import assert_rows, frame
 
 
@@ -42,3 +44,12 @@ def test_tiles_split_a_crowded_group_and_keep_every_pair_once(spark, either_scal
     pairs = [(a.g, a.id, b.id) for a, b in product(lefts, rights) if (a.g, a.tile) == (b.g, b.tile)]
     assert_rows(pairs, [(g, a, b) for (g, a), (h, b) in product(left, right) if g == h])
     assert max(Counter((row.g, row.tile) for row in lefts).values()) <= 20
+
+
+@pytest.mark.parametrize("links_per_task", [1_000, 70])
+def test_components_do_not_depend_on_how_many_tasks_share_the_links(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    choice = random.Random(1)
+    links = [(500, 500), *((choice.randrange(-150, 150), choice.randrange(-150, 150)) for _ in range(180))]
+    labels = components.component_labels(frame(spark, links, "a long, b long"))
+    assert_rows(labels, smallest_reachable({node for link in links for node in link}, links).items())

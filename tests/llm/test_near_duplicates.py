@@ -8,16 +8,8 @@ import pyarrow as pa
 import pytest
 
 from cartsift.llm import near_duplicates
-from cartsift.llm.near_duplicates import (
-    CHUNK_SYMBOLS,
-    CHUNKS,
-    MAX_DISTANCE,
-    Similarity,
-    buckets_of,
-    drop_near_duplicates,
-    near_duplicate_groups,
-    signatures_of,
-)
+from cartsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from cartsift.llm.signatures import CHUNK_SYMBOLS, CHUNKS, MAX_DISTANCE, Similarity, buckets_of, signatures_of
 from tests.llm.corpus import prose, smallest_reachable, table, words
 from tests.support import assert_rows, frame
 
