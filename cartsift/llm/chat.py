@@ -12,6 +12,7 @@ cannot mistake content for structure.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from itertools import permutations
 
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from cartsift.functions.expressions import bind, record
 from cartsift.functions.frames import with_computed
 
+TURNS_PER_PART = 1_000
+
+_LAST_PART = 2**63 - 1
 # What may stand between the first character of a control string and the rest of it, by level of escaping.
 _ESCAPED_FORMS = (None, "", r"\\*+")
 
@@ -77,58 +81,65 @@ class Template:
         return f"({'|'.join(starts)})"
 
 
-def format_conversations(turns: DataFrame, template: Template = Template(), learned_role: str = "assistant") -> DataFrame:
-    """One training text per ``conv_id``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+def format_conversations(
+    turns: DataFrame, template: Template = Template(), learned_role: str = "assistant"
+) -> DataFrame:
+    """Training text from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    A conversation is one row, unless its turn numbers run past :data:`TURNS_PER_PART`. It then comes in several
+    parts, made by different tasks, whose texts follow each other in the order of ``part``. Nothing is truncated.
 
-    Returns ``conv_id``, ``formatted``, ``loss_spans`` (where each text of ``learned_role`` lies, from 0, in code
-    points and in UTF-8 bytes), ``escaped_turns`` and ``round_trip``, which says that parsing the whole of
+    Returns ``conv_id``, ``part``, ``formatted``, ``loss_spans`` (where each text of ``learned_role`` lies, from 0,
+    in code points and in UTF-8 bytes), ``escaped_turns`` and ``round_trip``, which says that parsing the whole of
     ``formatted`` gave back exactly the source turns.
 
     Turns go by ``turn``, null last, and ties by role and text. Repeated rows are repeated turns. A null role or
     text is empty, and bytes that are not UTF-8 become U+FFFD. Rows without a ``conv_id`` form one conversation.
-    Nothing is truncated: a conversation becomes one value, so it has to fit in a task. Other columns are
-    ignored, and an empty table gives no rows.
+    Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    # The costly step works on single turns, before the shuffle, so a long conversation does not hold it up.
-    rendered = with_computed(turns.select("conv_id", "turn", role, text), rendered=_rendered(template))
-    rendered = rendered.select("conv_id", "turn", "role", _checksum(F.col("role"), F.col("text")).alias("checksum"), "rendered.*")
+    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(_LAST_PART)).alias("part")
+    rendered = with_computed(turns.select("conv_id", part, "turn", role, text), rendered=_rendered(template))
+    checksum = F.xxhash64("role", "text").alias("checksum")
+    rendered = rendered.select("conv_id", "part", "turn", "role", checksum, "rendered.*")
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "body")
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "body")
     whole_turn = F.concat("header", "body", F.lit(template.close_turn))
 
-    def start(measure) -> Column:
+    def start(measure: Callable[[Column | str], Column]) -> Column:
         earlier = F.sum(measure(whole_turn)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (F.coalesce(earlier, F.lit(0)) + measure("header")).cast("int")
 
-    span = record(start=start(F.length), length=F.length("body"), byte_start=start(F.octet_length), byte_length=F.octet_length("body"))
-    part = record(
+    in_bytes = {"byte_start": start(F.octet_length), "byte_length": F.octet_length("body")}
+    span = record(start=start(F.length), length=F.length("body"), **in_bytes)
+    placed = record(
         number=F.row_number().over(in_order),
         rendered=whole_turn,
         checksum=F.col("checksum"),
         loss_span=F.when(F.col("role") == learned_role, span),
     )
-    conversations = (
-        rendered.select("conv_id", "level", part.alias("part"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"), F.count_if(F.col("level") > 0).alias("escaped_turns"))
+    parts = (
+        rendered.select("conv_id", "part", (F.col("level") > 0).alias("is_escaped"), placed.alias("placed"))
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("placed")).alias("turns"), F.count_if("is_escaped").alias("escaped_turns"))
     )
-    conversations = with_computed(conversations, formatted=F.array_join("parts.rendered", ""))
-    recovered = F.transform(template.parse(F.col("formatted")), lambda turn: _checksum(turn["role"], turn["text"]))
-    return conversations.select(
+    recovered = F.transform(template.parse(F.col("formatted")), lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    return with_computed(parts, formatted=F.array_join("turns.rendered", "")).select(
         "conv_id",
+        "part",
         "formatted",
-        F.array_compact("parts.loss_span").alias("loss_spans"),
+        F.array_compact("turns.loss_span").alias("loss_spans"),
         "escaped_turns",
-        recovered.eqNullSafe(F.col("parts.checksum")).alias("round_trip"),
+        recovered.eqNullSafe(F.col("turns.checksum")).alias("round_trip"),
     )
 
 
-def audit_conversations(conversations: DataFrame, template: Template = Template()) -> DataFrame:
-    """Digests that are read back from ``formatted`` and ``loss_spans`` alone, to hold against the source.
+def audit_conversations(parts: DataFrame, template: Template = Template()) -> DataFrame:
+    """Per conversation, digests that are read back from ``formatted`` and ``loss_spans`` alone.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask.
+    ``loss_sha256`` cover the unescaped text under the loss mask. Parts are parsed separately, but SHA-256 cannot
+    be computed in pieces, so here one conversation's text has to fit in a task.
     """
 
     def masked(data: Column) -> Column:
@@ -137,18 +148,21 @@ def audit_conversations(conversations: DataFrame, template: Template = Template(
 
         return F.array_join(F.transform("loss_spans", text), "")
 
+    def digest(name: str) -> Column:
+        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], ""), 256)
+
     formatted = F.col("formatted")
-    read = with_computed(conversations, turns=template.parse(formatted), loss=bind(formatted.cast("binary"), masked))
+    read = with_computed(parts, turns=template.parse(formatted), loss=bind(formatted.cast("binary"), masked))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
-        "conv_id",
-        F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-        "escaped_turns",
-        "round_trip",
+    conversations = read.withColumn("lines", F.array_join(lines, "")).groupBy("conv_id")
+    return conversations.agg(
+        F.sum(F.array_size("turns")).alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum("escaped_turns").alias("escaped_turns"),
+        F.every("round_trip").alias("round_trip"),
     )
 
 
@@ -169,7 +183,3 @@ def _rendered(template: Template) -> Column:
         for level in range(len(_ESCAPED_FORMS))
     )
     return F.coalesce(*(bind(attempt, if_identical) for attempt in attempts))
-
-
-def _checksum(role: Column, text: Column) -> Column:
-    return F.xxhash64(role, text)

@@ -57,7 +57,9 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
     odd = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
     many = [(3, turn, "assistant", f"é{turn}") for turn in range(5_000)]
     rows = [*odd, (None, 0, "assistant", ""), (2, 0, "assistant", long_text), *many]
-    audit = audit_conversations(format_conversations(table(spark, rows, SCHEMA)))
+    formatted = format_conversations(table(spark, rows, SCHEMA))
+    assert formatted.where("conv_id = 3").count() == 5
+    audit = audit_conversations(formatted)
     expected = [
         digests(1, [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]),
         digests(None, [("assistant", "")]),
