@@ -48,7 +48,9 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return sieve(rows, lookup, key)[0].join(lookup, key)
 
 
-def with_total_before(df: DataFrame, name: str, amount: Column, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def with_total_before(
+    df: DataFrame, name: str, amount: Column, order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of the same ``by`` group, whose columns must not be null.
 
     A window would sort each group in one task. Here rows are range-partitioned, each range is summed by

@@ -205,7 +205,9 @@ def _leader(gradients: np.ndarray, squares: np.ndarray, training: Training) -> n
     return -shrunk / ((training.smoothing + np.sqrt(squares)) / training.learning_rate + training.l2)
 
 
-def _follow_the_leader(state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int, training: Training) -> None:
+def _follow_the_leader(
+    state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int, training: Training
+) -> None:
     gradients, squares = state[:, features]
     weights = _leader(gradients, squares, training)
     errors = _softmax(values @ weights)
@@ -232,7 +234,8 @@ def _fit_temperature(examples: DataFrame, model: LanguageModel) -> float:
             for text, language in zip(_decoded(batch["text"]), batch["lang"].to_pylist()):
                 logits = shared.value.logits(text) / _TEMPERATURES[:, None]
                 surprise = np.logaddexp.reduce(logits, axis=1, keepdims=True) - logits
-                losses += (1 - doubt) * surprise[:, shared.value.languages.index(language)] + doubt * surprise.mean(axis=1)
+                label = shared.value.languages.index(language)
+                losses += (1 - doubt) * surprise[:, label] + doubt * surprise.mean(axis=1)
         yield _sparse(losses)
 
     losses = _summed(examples.mapInArrow(measure, "cell long, value double"), _TEMPERATURES.shape)

@@ -43,7 +43,8 @@ def _gnu(name: str, short: str) -> str:
 def _creative_commons(*elements: str) -> str:
     spelled = {"nc": "nc|non ?commercial", "nd": "nd|no ?deriv(?:s|atives|ative works)", "sa": "sa|share ?alike"}
     name = " ".join(f"(?:{words})" for words in ("by|attribution", *map(spelled.get, elements)))
-    return rf"(?:cc|creative commons|creativecommons org licenses) {name}(?! (?:{'|'.join(spelled.values())})\b)(?: (\d\.\d))?"
+    nothing_further = rf"(?! (?:{'|'.join(spelled.values())})\b)"
+    return rf"(?:cc|creative commons|creativecommons org licenses) {name}{nothing_further}(?: (\d\.\d))?"
 
 
 # Identifier and pattern of each known sentence, as it reads after normalisation.
@@ -104,6 +105,8 @@ class Rule(NamedTuple):
     sentences: str
 
 
+_GNU_LICENCES = ("gpl", "lgpl", "agpl", "gfdl")
+
 # A rule uses up the sentences that it matches, so a licence stands before those that it extends.
 RULES = (
     Rule("JSON", "restricted", "mit_permission mit_notice json_good_not_evil"),
@@ -125,8 +128,8 @@ RULES = (
     Rule("MPL{}", "share_alike", "mozilla"),
     Rule("EPL{}", "share_alike", "eclipse"),
     Rule("ODbL{}", "share_alike", "open_database"),
-    *(Rule(f"{name.upper()}{{}}-or-later", "share_alike", f"{name} gnu_later") for name in ("gpl", "lgpl", "agpl", "gfdl")),
-    *(Rule(f"{name.upper()}{{}}", "share_alike", name) for name in ("gpl", "lgpl", "agpl", "gfdl")),
+    *(Rule(name.upper() + "{}-or-later", "share_alike", f"{name} gnu_later") for name in _GNU_LICENCES),
+    *(Rule(name.upper() + "{}", "share_alike", name) for name in _GNU_LICENCES),
     Rule("CC-BY{}", "permissive", "cc_by"),
     Rule("CC-BY-SA{}", "share_alike", "cc_by_sa"),
     Rule("CC-BY-ND{}", "restricted", "cc_by_nd"),

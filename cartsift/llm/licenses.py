@@ -112,7 +112,7 @@ def _apply_rules(sentences: Column, rules: Sequence[Rule]) -> Column:
         unused = F.regexp_replace(state["unused"], rule["pattern"], F.lit(" used"))
         return record(unused=unused, found=F.array_union(state["found"], matches))
 
-    table = constant([entry(rule) for rule in rules], "array<struct<pattern: string, license: string, strictness: int>>")
+    table = constant(list(map(entry, rules)), "array<struct<pattern: string, license: string, strictness: int>>")
     nothing = F.array().cast("array<struct<strictness: int, license: string>>")
     start = record(unused=F.concat(F.lit(" "), F.array_join(sentences, " "), F.lit(" ")), found=nothing)
     about_rights = F.size(F.array_remove(sentences, "prose")) > 0

@@ -54,10 +54,16 @@ class Mix:
     pieces: DataFrame
 
     def report(self) -> DataFrame:
-        """Every row's ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (repeats counted) and ``source``."""
+        """How much of every row is ``taken``, repeats counted, beside its size and its source's size and target."""
         taken = self.pieces.groupBy("row_id").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
         return self.sized.join(taken, "row_id", "left").select(
-            "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_slot"
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            F.coalesce("taken", F.lit(0)).alias("taken"),
+            "source",
+            "first_slot",
         )
 
     def documents(self) -> DataFrame:
@@ -65,8 +71,9 @@ class Mix:
 
         The one document at which a source reaches its target counts if at least half of it is taken.
         """
-        uses = self.pieces.groupBy("fingerprint").agg(F.round(F.sum("length") / F.max("size")).cast("long").alias("uses"))
-        rows = self.docs.select(_fingerprint().alias("fingerprint"), whole_row(self.docs)).dropDuplicates(["fingerprint"])
+        times_taken = F.round(F.sum("length") / F.max("size")).cast("long")
+        uses = self.pieces.groupBy("fingerprint").agg(times_taken.alias("uses"))
+        rows = self.docs.select(_fingerprint(), whole_row(self.docs)).dropDuplicates(["fingerprint"])
         used = rows.join(uses.where(F.col("uses") > 0), "fingerprint")
         return used.select("row", F.explode(F.sequence(F.lit(1), "uses"))).select("row.*")
 
@@ -98,7 +105,7 @@ def plan_mix(
         # Joins and ranges need a key that is never null.
         F.coalesce(F.concat(F.lit(":"), "source"), F.lit("")).alias("stream"),
         F.greatest(word_count(F.col("text")) if size is None else size.cast("long"), F.lit(0)).alias("size"),
-        _fingerprint().alias("fingerprint"),
+        _fingerprint(),
         F.monotonically_increasing_id().alias("row_id"),
     )
     measured = checkpoint(measured)
@@ -118,7 +125,7 @@ def van_der_corput(index: Column, bits: int) -> Column:
 
 
 def _fingerprint() -> Column:
-    return F.unhex(F.md5(F.to_json(F.struct("doc_id", "source", F.xxhash64("text")))))
+    return F.unhex(F.md5(F.to_json(F.struct("doc_id", "source", F.xxhash64("text"))))).alias("fingerprint")
 
 
 def _target(sources: DataFrame, volume: float, max_epochs: float) -> Column:
@@ -141,7 +148,8 @@ def _schedule(sources: DataFrame, source_count: int, block_size: int) -> DataFra
     The first ``2 ** bits`` points hit each of as many equal cells once. A source owns one cell per block, so it
     gets exactly that many slots. Points beyond the last cell are passed over.
     """
-    wanted = sources.where(F.col("quota") > 0).select("stream", _div(F.col("quota") + block_size - 1, block_size).alias("blocks"))
+    blocks = _div(F.col("quota") + block_size - 1, block_size)
+    wanted = sources.where(F.col("quota") > 0).select("stream", blocks.alias("blocks"))
     total = wanted.agg(F.sum("blocks")).first()[0] or 0
     bits = max(1, (total - 1).bit_length())
     shares = with_total_before(wanted, "first_cell", F.col("blocks"), ["stream"])
@@ -149,7 +157,7 @@ def _schedule(sources: DataFrame, source_count: int, block_size: int) -> DataFra
 
     # Bins turn the search for a point's share into an equi-join.
     shares = shares.withColumn("bin", F.explode(F.sequence(_div(first, _CELLS_PER_BIN), _div(last, _CELLS_PER_BIN))))
-    points = sources.sparkSession.range(1 << bits).select(F.col("id").alias("slot"), van_der_corput(F.col("id"), bits).alias("cell"))
+    points = sources.sparkSession.range(1 << bits).toDF("slot").withColumn("cell", van_der_corput(F.col("slot"), bits))
     points = points.withColumn("bin", _div(F.col("cell"), _CELLS_PER_BIN))
     slots = lookup_join(points, shares, ["bin"], source_count + total // _CELLS_PER_BIN, spread_by="slot")
     slots = slots.where(F.col("cell").between(first, last)).select("stream", "slot")
@@ -162,18 +170,18 @@ def _blocks(sized: DataFrame, block_size: int, seed: int) -> DataFrame:
     passes = sized.where((F.col("size") > 0) & (F.col("quota") > 0)).withColumn("epoch", F.explode(epochs))
     passes = passes.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "fingerprint"))
     passes = passes.drop("source_size", "weight", "target")
-    placed = with_total_before(passes, "position", F.col("size"), ["epoch", "draw", "fingerprint", "row_id"], by=["stream"])
+    shuffled = ["epoch", "draw", "fingerprint", "row_id"]
+    placed = with_total_before(passes, "position", F.col("size"), shuffled, by=["stream"])
 
     position, end = F.col("position"), F.least(F.col("position") + F.col("size"), "quota")
     blocks = F.sequence(_div(position, block_size), _div(end - 1, block_size))
     block_start = F.col("block") * block_size
     first = F.greatest(position, block_start)
+    length = F.least(end, block_start + block_size) - first
     return (
         placed.where(position < F.col("quota"))
         .withColumn("block", F.explode(blocks))
-        .withColumns(
-            {"offset": first - block_start, "start": first - position, "length": F.least(end, block_start + block_size) - first}
-        )
+        .withColumns({"offset": first - block_start, "start": first - position, "length": length})
         .drop("position", "draw", "quota")
     )
 

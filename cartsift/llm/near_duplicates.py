@@ -63,7 +63,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = equal.agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
     nodes = checkpoint(nodes.withColumn("id", F.monotonically_increasing_id()))
 
-    labelled = nodes.join(_connect(nodes, docs, similarity), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    labels = _connect(nodes, docs, similarity)
+    labelled = nodes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     labelled = checkpoint(labelled.select("digest", "doc_id", "label"))
     leaders = checkpoint(labelled.groupBy("label").agg(F.min("doc_id").alias("leader")))
     component_id = F.when(takes_part, F.col("leader")).otherwise(F.col("doc_id"))

@@ -33,7 +33,7 @@ _MATCHES = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The directory is fitted on at most ``directory_rows`` rows, and ``recall`` is tuned on at most ``probes`` queries."""
+    """The directory is fitted on at most ``directory_rows`` rows, and the search on at most ``probes`` queries."""
 
     trees: int = 24
     recall: float = 0.95
@@ -97,7 +97,7 @@ def _directory(rows: DataFrame, count: int, settings: ForestSettings) -> Directo
 def _calibrate(
     queries: DataFrame, rows: DataFrame, hasher: Hasher, directory: Directory, k: int, settings: ForestSettings
 ) -> tuple[int, float]:
-    """The candidates, in directory rows, with which the probes reach the recall by two standard errors; and their recall."""
+    """How many directory rows a query needs for the probes to reach the goal by two standard errors; their recall."""
     probes = queries.orderBy(F.xxhash64(F.lit("probe"), "id")).limit(settings.probes).toArrow().sort_by("id")
     ids, vectors = probes["id"].to_numpy(), as_matrix(probes["vector"], hasher.dimension)
 
@@ -105,7 +105,7 @@ def _calibrate(
         for batch in batches:
             yield from _best(ids, vectors, batch["id"].to_numpy(), as_matrix(batch["vector"], hasher.dimension), k)
 
-    exact = _ranked(rows.select("id", "vector").mapInArrow(scan, _MATCHES), k).select("query_id", F.col("vec_id").alias("id"))
+    exact = _ranked(rows.select("id", "vector").mapInArrow(scan, _MATCHES), k).withColumnRenamed("vec_id", "id")
     truth = rows.join(F.broadcast(exact), "id").select("query_id", "strings").toArrow()
     if not len(truth):
         return 1, 1.0
@@ -121,8 +121,10 @@ def _calibrate(
         candidates = math.ceil(1.1 * candidates)
 
 
-def _search(queries: DataFrame, rows: DataFrame, hasher: Hasher, directory: Directory, candidates: int, k: int) -> DataFrame:
-    """The best matches of each query in each segment that it visits. A segment's number tells its tree by the remainder."""
+def _search(
+    queries: DataFrame, rows: DataFrame, hasher: Hasher, directory: Directory, candidates: int, k: int
+) -> DataFrame:
+    """Each query's best matches in each segment that it visits. A segment's number tells its tree by the remainder."""
     shared, trees = rows.sparkSession.sparkContext.broadcast(directory), hasher.trees
 
     def file(strings: pa.Array) -> pa.Array:
@@ -154,7 +156,8 @@ def _visits(strings: np.ndarray, directory: Directory, candidates: int, k: int)
     counts[depths[:, 0] == 0, 1:] = 0
     nodes = np.repeat(np.arange(counts.size), counts.ravel())
     segments = ranges(first.ravel(), counts.ravel()) * trees + nodes % trees
-    return lists(structs(segment=segments, low=low.ravel()[nodes], high=high.ravel()[nodes]), bounds_of(counts.sum(axis=1)))
+    visits = structs(segment=segments, low=low.ravel()[nodes], high=high.ravel()[nodes])
+    return lists(visits, bounds_of(counts.sum(axis=1)))
 
 
 def _search_segment(visits: pa.Table, entries: pa.Table, dimension: int, k: int) -> pa.Table:
@@ -162,7 +165,8 @@ def _search_segment(visits: pa.Table, entries: pa.Table, dimension: int, k: int)
     if len(visits) and len(entries):
         visits, entries = visits.sort_by([("low", "ascending"), ("high", "ascending")]), entries.sort_by("string")
         query_ids, queries = visits["id"].to_numpy(), as_matrix(visits["vector"], dimension)
-        ids, vectors, strings = entries["id"].to_numpy(), as_matrix(entries["vector"], dimension), entries["string"].to_numpy()
+        ids, strings = entries["id"].to_numpy(), entries["string"].to_numpy()
+        vectors = as_matrix(entries["vector"], dimension)
         starts, ends = np.searchsorted(strings, visits["low"]), np.searchsorted(strings, visits["high"], side="right")
         # The queries that stopped at the same node are scored in one product.
         for asking in np.split(np.arange(len(visits)), np.flatnonzero(np.diff(starts) | np.diff(ends)) + 1):
@@ -171,7 +175,9 @@ def _search_segment(visits: pa.Table, entries: pa.Table, dimension: int, k: int)
     return pa.Table.from_batches(matches).combine_chunks()
 
 
-def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+def _best(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
     """The exact ``k`` best of some rows for some queries."""
     if not len(ids):
         return

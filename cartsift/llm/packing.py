@@ -136,7 +136,8 @@ def _pieces(placed: DataFrame, sequence_length: int) -> DataFrame:
         )
 
     sequence_ids = F.sequence(*(F.call_function("div", place, F.lit(sequence_length)) for place in (first, end - 1)))
-    return placed.select("doc_id", "doc_tokens", "curve_key", "doc_position", F.inline(F.transform(sequence_ids, piece)))
+    pieces = F.transform(sequence_ids, piece)
+    return placed.select("doc_id", "doc_tokens", "curve_key", "doc_position", F.inline(pieces))
 
 
 def _unpacked(sequences: pa.Array) -> pa.Array:

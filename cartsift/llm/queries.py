@@ -82,7 +82,8 @@ def standard_packing(docs: DataFrame) -> DataFrame:
     """The pieces of sequences of 2,048 word-level BPE tokens, in which the id 1 ends a document."""
     pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "doc_position", "ids")
+    placement = ("doc_tokens", "sequence_id", "offset", "doc_position")
+    return pieces.select("doc_id", "start", "length", checksum, *placement, "ids")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -78,7 +78,8 @@ def _with_spans(docs: DataFrame, min_words: int) -> DataFrame:
     suspects, others = sieve(rows, spans, "doc_id")
     cut = F.col("row").withField("text", vectorised(_without_spans, "string", "row.text", "removed"))
     joined = suspects.join(spans, TEXT_KEY, "left").withColumn("row", cut).unionByName(others, allowMissingColumns=True)
-    return joined.select("row", *(F.coalesce(name, F.array().cast(_SPANS)).alias(name) for name in ("repeated", "removed")))
+    no_spans = F.array().cast(_SPANS)
+    return joined.select("row", *(F.coalesce(name, no_spans).alias(name) for name in ("repeated", "removed")))
 
 
 def _marks(texts: DataFrame, min_words: int) -> DataFrame:
@@ -121,7 +122,7 @@ def _with_words(anchors: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the hashes of the ``words`` in each anchor's context. A text is fetched once for all its anchors."""
     wanted = F.collect_list(F.struct("gram", "rivals", "start", "length", "lead")).alias("wanted")
     fetched = with_texts(checkpoint(anchors.groupBy(*TEXT_KEY).agg(wanted)), texts)
-    read = fetched.select(*TEXT_KEY, "wanted", vectorised(_contexts, "array<array<long>>", "text", "wanted").alias("words"))
+    read = fetched.withColumn("words", vectorised(_contexts, "array<array<long>>", "text", "wanted")).drop("text")
     return read.select(*TEXT_KEY, F.inline(F.arrays_zip("wanted", "words"))).select(*TEXT_KEY, "wanted.*", "words")
 
 

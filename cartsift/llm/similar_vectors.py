@@ -46,7 +46,8 @@ def similar_vector_groups(embeddings: DataFrame, min_cosine: float = 0.95, seed:
     nodes = rows.where(takes_part).groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     shape = F.struct(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1)))
     nodes, (count, dimension) = checkpoint_measured(nodes.withColumn("id", F.monotonically_increasing_id()), shape)
-    found = checkpoint(_join(nodes, Subspaces.plan(_centre(nodes, dimension), min_cosine, count / CELL_ROWS, seed), min_cosine))
+    subspaces = Subspaces.plan(_centre(nodes, dimension), min_cosine, count / CELL_ROWS, seed)
+    found = checkpoint(_join(nodes, subspaces, min_cosine))
 
     components = component_labels(found.select("id", "root")).join(nodes.select("id", "first"), "id")
     leaders = checkpoint(components.groupBy("label").agg(F.min("first").alias("leader")))
@@ -69,7 +70,9 @@ def _join(nodes: DataFrame, subspaces: Subspaces, min_cosine: float) -> DataFram
     """Per tile and linked node: its ``links`` there, with copies counted, and the ``root`` that it is connected to."""
     shared = nodes.sparkSession.sparkContext.broadcast(subspaces)
     places = vectorised(
-        lambda vectors: _place(vectors, shared.value), "codes array<short>, homes array<long>, visits array<long>", "vector"
+        lambda vectors: _place(vectors, shared.value),
+        "codes array<short>, homes array<long>, visits array<long>",
+        "vector",
     )
     placed = checkpoint(nodes.select("id", "copies", "vector", places.alias("place")))
     residents, visitors = (

@@ -78,7 +78,7 @@ class Subspaces:
 
 
 def _intervals(axes: int, cells: float, most: int) -> list[int]:
-    """Cut the axes in turn. Intervals much narrower than the radius would only copy points, so ``most`` is the limit."""
+    """Cut the axes in turn, into ``most`` intervals at most: far below the radius, they would only copy points."""
     counts = [1] * axes
     while math.prod(counts) < cells and min(counts) < most:
         counts[counts.index(min(counts))] += 1

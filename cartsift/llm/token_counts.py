@@ -23,8 +23,11 @@ _COUNTS = ("char_start", "char_end", "n_tokens", "crossing_tokens", "doc_tokens"
 
 def lines_of(text: Column) -> Column:
     """A text as sections: a ``title`` line and ``paragraph`` lines, each with the white space that follows it."""
-    lines = F.regexp_extract_all(text, F.lit(r"\s*+[^\n]++\s*+|\s++"), 0)
-    return F.transform(lines, lambda line, place: record(name=F.when(place == 0, "title").otherwise("paragraph"), text=line))
+
+    def section(line: Column, place: Column) -> Column:
+        return record(name=F.when(place == 0, "title").otherwise("paragraph"), text=line)
+
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\s*+[^\n]++\s*+|\s++"), 0), section)
 
 
 def fields_of(*names: str, separator: str = "\n") -> Column:

@@ -39,7 +39,8 @@ def test_rounding_loses_no_pair_whose_distance_is_spread_evenly_over_the_blocks(
     apart = random.choice([-1, 1], (2_000, 64)) / 8 @ subspaces.rotation.T
     middle = random.normal(size=(2_000, 64))
     middle = vectors.unit_rows(middle - apart * (middle * apart).sum(axis=1, keepdims=True))
-    first, second = (subspaces.encode(0.975**0.5 * middle + side * 0.025**0.5 * apart).astype(float) for side in (1, -1))
+    ends = (0.975**0.5 * middle + side * 0.025**0.5 * apart for side in (1, -1))
+    first, second = (subspaces.encode(end).astype(float) for end in ends)
     assert all(block.is_near(first[:, block.axes], second[:, block.axes]).all() for block in subspaces.blocks)
 
 
@@ -47,7 +48,8 @@ def test_odd_vectors_and_ids_get_defined_groups(spark):
     usable = [(20, [1e200, 0.0]), (21, [1e-200]), (22, [3.0, 0.1]), (22, [3.0, 0.1]), (23, [-1.0, 0.0])]
     rows = [*enumerate(UNUSABLE * 2), *usable, (None, [1.0, 0.0])]
     alone = [(number, 0, number, True) for number in (*range(12), 23, None)]
-    assert_rows(similar_vector_groups(table(spark, rows, SCHEMA)), alone + [(n, 3, 20, n == 20) for n in (20, 21, 22, 22)])
+    together = [(number, 3, 20, number == 20) for number in (20, 21, 22, 22)]
+    assert_rows(similar_vector_groups(table(spark, rows, SCHEMA)), alone + together)
 
 
 def test_no_vectors_give_no_groups_and_no_neighbours(spark):
@@ -68,7 +70,8 @@ def test_recall_reaches_its_goal_and_scores_are_exact(spark, monkeypatch, shape)
     if shape == "uneven lengths":
         points *= random.lognormal(size=(4_000, 1))
     corpus = table(spark, enumerate(points.tolist()), SCHEMA)
-    search = nearest_neighbours(corpus.where("vec_id % 8 = 0"), corpus, 10, ForestSettings(directory_rows=1_000, probes=100))
+    settings = ForestSettings(directory_rows=1_000, probes=100)
+    search = nearest_neighbours(corpus.where("vec_id % 8 = 0"), corpus, 10, settings)
 
     found, hits = defaultdict(list), 0
     for row in search.neighbours.orderBy("rank").collect():

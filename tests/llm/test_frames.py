@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -21,7 +21,7 @@ from tests.support import assert_rows, frame
 @given(st.lists(st.none() | st.text("ab é \x1c\t\n\v\f\r", max_size=12), max_size=6))
 def test_words_are_split_at_ascii_white_space_only(texts):
     split = Words.of(pa.array(["skipped", *texts], pa.string())[1:])
-    found = [[word.decode() for word in split.vocabulary[split.codes[a:b]]] for a, b in zip(split.bounds, split.bounds[1:])]
+    found = [[word.decode() for word in split.vocabulary[split.codes[a:b]]] for a, b in pairwise(split.bounds)]
     assert found == [words(text) for text in texts]
 
 
@@ -32,7 +32,8 @@ def test_groups_are_never_divided_between_batches():
 
 def test_running_totals_continue_across_ranges(spark, either_scale):
     rows = [("hot" if number % 3 else f"g{number % 7}", number, number % 5) for number in range(300)]
-    totals = frames.with_total_before(frame(spark, rows, "g string, n long, v long"), "before", F.col("v"), ["n"], ["g"])
+    table = frame(spark, rows, "g string, n long, v long")
+    totals = frames.with_total_before(table, "before", F.col("v"), ["n"], ["g"])
     assert_rows(totals, [(g, n, v, sum(w for h, m, w in rows if h == g and m < n)) for g, n, v in rows])
 
 

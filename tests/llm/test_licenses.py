@@ -19,7 +19,7 @@ BSD = (
 )
 SOURCE = "1. Redistributions of source code must retain the above copyright notice.\n\n"
 BINARY = "2. Redistributions in binary form must reproduce the above copyright notice.\n\n"
-ENDORSE = "3. Neither the name of Example Inc. nor others may be used to endorse or promote products derived from this software."
+ENDORSE = "3. The name of Example Inc. may not be used to endorse or promote products derived from this software."
 GNU = (
     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
@@ -47,7 +47,7 @@ CASES = [
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
     ("Licensed under the Apache Licence, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("This Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "share_alike"),
-    ("menu | home\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted"),
+    ("home\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted"),
     ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0", ["CC-BY-NC-SA-3.0"], "restricted"),
     ("See creativecommons.org/licenses/by/4.0/ for details", ["CC-BY-4.0"], "permissive"),
     ("This photo is in the public domain.", ["Public-Domain"], "public_domain"),

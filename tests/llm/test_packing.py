@@ -89,6 +89,6 @@ def test_the_curve_visits_every_cell_once_in_steps_of_one(dimensions, bits):
 
 def test_documents_on_one_topic_become_neighbours():
     topics = np.arange(400) % 8
-    texts = [" ".join(f"{topic}{word}" for word in prose(seed, 300, vocabulary=30)) for seed, topic in enumerate(topics)]
+    texts = [" ".join(f"{topic}{word}" for word in prose(n, 300, vocabulary=30)) for n, topic in enumerate(topics)]
     along_curve = topics[curve_keys(Words.of(pa.array(texts))).argsort()]
     assert np.mean(along_curve[1:] == along_curve[:-1]) > 0.8

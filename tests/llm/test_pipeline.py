@@ -12,7 +12,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_the_decisions_of_every_stage_take_effect(spark):
     texts = {number: " ".join(prose(number, 200)) for number in range(30)}
     passage = " ".join(prose(0, 200)[50:120])
-    texts |= {30: None, 31: "", 32: "1 2 3", 33: texts[1], 34: texts[2] + " more", 35: f"own words {passage}", None: "w1"}
+    texts |= {30: None, 31: "", 32: "1 2 3", None: "w1"}
+    texts |= {33: texts[1], 34: texts[2] + " more", 35: f"own words {passage}"}
     rows = [(n, text, None if n == 3 else "en", None if n in (0, 1, 2) else "web", None) for n, text in texts.items()]
     docs, results = table(spark, [*rows, rows[4]], SCHEMA), {}
     columns = docs.dtypes

@@ -51,7 +51,8 @@ def test_tangled_repeats(spark, monkeypatch, min_words, vocabulary, crowded, eit
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED_GRAM", 20)
     choice, passage = random.Random(5), prose(-1, 80)
-    parts = ([*prose(n + 2, 30), *passage[choice.randrange(20) : choice.randrange(60, 81)], f"end{n}"] for n in range(200))
+    cuts = [slice(choice.randrange(20), choice.randrange(60, 81)) for _ in range(200)]
+    parts = ([*prose(number + 2, 30), *passage[cut], f"end{number}"] for number, cut in enumerate(cuts))
     texts = dict(enumerate(map(" ".join, parts)))
     assert_equals_brute_force(find_repeats(table(spark, texts.items())), texts, 50)
 

@@ -49,7 +49,8 @@ def test_tokens_that_cross_fields_follow_the_rule(spark, tokenizer, rule):
 
 def test_lines_of_odd_texts(spark, tokenizer):
     spaces = [(n, ["a" + " " * n + "b"]) for n in (1_000, 1_001, 1_002, 2_001, 1_100_000)]
-    lines = [(1, ["\nTitle\r\n\n ", "Body é\n", "end"]), (None, ["x"]), (2, ["twice"]), (2, ["twice"]), (3, [" \n"]), *spaces]
+    odd_ids = [(None, ["x"]), (2, ["twice"]), (2, ["twice"])]
+    lines = [(1, ["\nTitle\r\n\n ", "Body é\n", "end"]), (3, [" \n"]), *odd_ids, *spaces]
     docs = table(spark, [(4, None), (5, ""), *((number, "".join(parts)) for number, parts in lines)])
     expected = [
         (number, place, "paragraph" if place else "title", *counts)
