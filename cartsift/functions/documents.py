@@ -17,6 +17,7 @@ from cartsift.functions.frames import with_computed
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 # The key of that list and of its second element. No text can know it, so none can close the list and forge another.
 _SEAL = f"seal_{secrets.token_hex(8)}"
+_NUMBER_TYPE = "^(BIGINT|DECIMAL|DOUBLE)"
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
@@ -101,7 +102,8 @@ def _salvage_listing(text: Column, schema: StructType, entries: str) -> Column:
     """Parse a valid document entry by entry, so that a mistyped value costs no more than itself."""
 
     def parse_entry(entry: Column, value: Column) -> Column:
-        return F.when(entry.startswith("{") & ~_is_text(value), _flat_record(entry, schema[entries].dataType.elementType))
+        entry_type = schema[entries].dataType.elementType
+        return F.when(entry.startswith("{") & ~_is_text(value), _flat_record(entry, entry_type))
 
     def parse_entries(listing: Column) -> Column:
         as_text, as_variants = (parse_object(listing, f"list array<{kind}>")["list"] for kind in ("string", "variant"))
@@ -124,7 +126,7 @@ def _flat_record(text: Column, schema: StructType) -> Column:
         return F.from_json(text, schema, _STRICT_JSON)
 
     def well_typed(both: Column) -> Column:
-        is_number = {name: F.schema_of_variant(both["last"][name]).rlike("^(BIGINT|DECIMAL|DOUBLE)") for name in numbers}
+        is_number = {name: F.schema_of_variant(both["last"][name]).rlike(_NUMBER_TYPE) for name in numbers}
         return record(**{name: F.when(is_number.get(name, F.lit(True)), both["read"][name]) for name in schema.names})
 
     last = F.from_json(text, ", ".join(f"{name} variant" for name in numbers), _STRICT_JSON)

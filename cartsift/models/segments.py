@@ -40,7 +40,8 @@ def segment_accounts(users: DataFrame, segments: int = 5, starts: int = 3) -> Da
         mean, deviation, largest = (value or 0.0 for value in scales[name])
         return (F.least(name, F.lit(largest)) - mean) / (deviation or 1.0)
 
-    accounts, scales = checkpoint_measured(account_features(users), record(**{name: moments(name) for name in FEATURES}))
+    all_moments = record(**{name: moments(name) for name in FEATURES})
+    accounts, scales = checkpoint_measured(account_features(users), all_moments)
     position = F.array(*map(scaled, FEATURES))
     placed = accounts.withColumn("position", position)
 

@@ -83,7 +83,7 @@ def rejected_purchases(users: DataFrame) -> DataFrame:
 
 
 def explain_purchases(users: DataFrame, lookup: ProductLookup, keep: Sequence[str] = ()) -> DataFrame:
-    """:func:`match_purchases` with a ``skip_reason``: one of :data:`SKIP_REASONS`, or null if the row gives an order."""
+    """:func:`match_purchases` with a ``skip_reason`` from :data:`SKIP_REASONS`; null if the row gives an order."""
     no_order = F.when(F.size("item_ids") == 0, "empty").when(~gives_order(), "unmatched")
     matched = match_purchases(users, lookup, [*keep, REJECTION])
     return matched.withColumn("skip_reason", F.coalesce(REJECTION, no_order)).drop(REJECTION)

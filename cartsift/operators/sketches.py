@@ -30,7 +30,9 @@ def column_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
     values = {name: column(name) for name in df.columns}
     # Hashing first lets the sketch take any type, and empty text, which it would skip.
     hashes = df.select(*(F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in values.items()))
-    sketches = {name: {"n": F.count(value), "sketch": F.hll_sketch_agg(value, precision)} for name, value in values.items()}
+    sketches = {
+        name: {"n": F.count(value), "sketch": F.hll_sketch_agg(value, precision)} for name, value in values.items()
+    }
     parts = aggregate_each(_with_merge_group(hashes), "column_name", sketches, by=["_merge_group"])
 
     def merged(is_column: Column) -> dict[str, Column]:

@@ -72,7 +72,8 @@ class OrderArchive:
         """Add rows to the months that their ``purchase_month`` names. Other folders stay as they are."""
         written = OwnedFolder(self._spark, self._path, f"version-{self._log.version + 1}")
         rows.withColumn("month", F.col("purchase_month")).write.partitionBy("month").parquet(written.path)
-        added = [f"{written.name}/{name}" for name in list_names(self._spark, written.path) if name.startswith("month=")]
+        months = (name for name in list_names(self._spark, written.path) if name.startswith("month="))
+        added = [f"{written.name}/{month}" for month in months]
         kept = set(self._log.latest.get("folders", [])) - set(replacing)
         self._log.add({"folders": sorted([*kept, *added]), "shards": sorted([*self.shards, *shards])})
 

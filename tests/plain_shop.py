@@ -89,7 +89,8 @@ class Shop:
                     major = majors.get(typed(entry, "category", str), "其他")
                     self.catalog[entry["id"]] = self._item(entry | {"major_category": major})
 
-        self.users, self.delivery = ([self._user(row) for row in read(name)] for name in ("user_records", "user_delivery"))
+        self.users = [self._user(row) for row in read("user_records")]
+        self.delivery = [self._user(row) for row in read("user_delivery")]
         self.orders = [self._order(row, map(self._item, row["items"])) for row in read("stored_orders")]
         self.lines = [self._line(row) for row in read("order_jsonl")]
 

@@ -35,7 +35,8 @@ from tests.support import (
 def test_each_unreadable_purchase_gets_the_first_reason_that_applies(spark):
     not_json = ["", "{'items': []}", '{"items": [],}', '{"items": []}]']
     closed = '{"avg_price":5,"items":[{"id":1}]}'
-    not_json += [f'{closed}],"complete":true}} junk', f'{closed}],"x":[1', f'1],"documents":[{closed}', f"{closed},{{}}]}}"]
+    not_json += [closed + escape for escape in ('],"complete":true} junk', '],"x":[1', ",{}]}")]
+    not_json.append('1],"documents":[' + closed)
     reasons = {
         "null_document": [None],
         "not_an_object": ["null", "7", '"{}"', '[{"items": []}]', *not_json],
@@ -164,7 +165,7 @@ def test_validation_gives_each_faulty_line_its_first_reason(spark, tmp_path):
     def without_status(fields):
         return {name: value for name, value in fields.items() if name != "payment_status"}
 
-    sound = [order(item(), payment_status=None), order(item(), payment_status=5), without_status(order(purchase_date=""))]
+    sound = [*(order(item(), payment_status=status) for status in (None, 5)), without_status(order(purchase_date=""))]
     faulty = {
         "not_an_object": [],
         "no_items": {"items": "[]"},

@@ -135,7 +135,7 @@ def classify_catalog(shop):
 
 @expected
 def unknown_products(shop):
-    holders = ((product_id, user) for user in shop.users for product_id in set(user.ids) if product_id not in shop.catalog)
+    holders = ((wanted, user) for user in shop.users for wanted in set(user.ids) if wanted not in shop.catalog)
     for product_id, held in grouped(holders, lambda pair: pair[0]):
         if product_id is not None:
             items = sum(user.ids.count(product_id) for _, user in held)
@@ -147,7 +147,8 @@ def order_build_report(shop):
     names = ("rejected", "empty", "unmatched", "partial", "complete")
 
     def outcome(user):
-        return names[[bool(user.rejection), not user.ids, not user.items, len(user.items) < len(user.ids), True].index(True)]
+        applies = [bool(user.rejection), not user.ids, not user.items, len(user.items) < len(user.ids), True]
+        return names[applies.index(True)]
 
     for name in names:
         users = [user for user in shop.users if outcome(user) == name]
@@ -208,7 +209,8 @@ def order_items(shop):
 
 @expected
 def high_value_items(shop):
-    return [(o.number, place, i.id, i.price, i.label, o.payment) for o, place, i in sold(shop.orders) if is_high_value(i)]
+    costly = (row for row in sold(shop.orders) if is_high_value(row[2]))
+    return [(order.number, place, item.id, item.price, item.label, order.payment) for order, place, item in costly]
 
 
 @expected
@@ -219,7 +221,8 @@ def refunded_items(shop):
 @expected
 def basket_compositions(shop):
     for basket, orders in grouped(shop.orders, lambda order: order.basket):
-        yield ",".join(basket), len(basket), len(orders), len(orders) / len(shop.orders), len(sold(orders)) / len(orders)
+        share, mean_items = len(orders) / len(shop.orders), len(sold(orders)) / len(orders)
+        yield ",".join(basket), len(basket), len(orders), share, mean_items
 
 
 @expected
@@ -265,7 +268,7 @@ def buyer_summary(shop):
 @expected
 def itemset_rules(shop):
     named = (row for row in sold(shop.orders) if row[2].category is not None)
-    holders = {name: {order.number for order, _, _ in rows} for name, rows in grouped(named, lambda row: row[2].category)}
+    holders = {name: {row[0].number for row in rows} for name, rows in grouped(named, lambda row: row[2].category)}
     size, counts, unvisited = len(shop.orders), {}, [((name,), held) for name, held in holders.items()]
     for members, held in unvisited:
         if len(held) / size >= 0.02:
@@ -280,12 +283,12 @@ def itemset_rules(shop):
 
 @expected
 def refund_basket_rules(shop):
-    held, refunded = Counter(), Counter()
+    size, held, refunded = len(shop.orders), Counter(), Counter()
     for order in shop.orders:
-        subsets = [subset for size in range(len(order.basket)) for subset in combinations(order.basket, size + 1)]
+        subsets = [subset for more in range(len(order.basket)) for subset in combinations(order.basket, more + 1)]
         held.update(subsets)
         refunded.update(subsets if order.refund else [])
-    rows = [(",".join(subset), held[subset], n, n / len(shop.orders), n / held[subset]) for subset, n in refunded.items()]
+    rows = [(",".join(labels), held[labels], n, n / size, n / held[labels]) for labels, n in refunded.items()]
     return [row for row in rows if row[3] >= 0.005 and row[4] >= 0.4]
 
 
@@ -368,14 +371,15 @@ def profile_json_fields(shop):
 def association_significance(shop):
     size, sides, together = len(shop.orders), Counter(), Counter()
     for order in shop.orders:
-        traits = [*(("category", label) for label in order.basket), ("payment", order.payment), ("refund", order.refund)]
+        traits = [*product(["category"], order.basket), ("payment", order.payment), ("refund", order.refund)]
         sides.update(trait for trait in traits if trait[1])
         together.update(product(traits, order.basket))
     rows = []
     for (trait, a), (other, b) in product(sides.items(), repeat=2):
         if other[0] == "category" and trait != other:
             n, margins = together[trait, other[1]], a * b * (size - a) * (size - b)
-            rows.append((*trait, other[1], n, a * b / size, size * (n * size - a * b) ** 2 / margins if margins else None))
+            chi_square = size * (n * size - a * b) ** 2 / margins if margins else None
+            rows.append((*trait, other[1], n, a * b / size, chi_square))
     level = 0.05 / sum(row[5] is not None for row in rows)
     for *row, chi_square in rows:
         is_significant = math.erfc(math.sqrt((chi_square or 0) / 2)) < level

@@ -52,7 +52,7 @@ def test_shards_can_be_files_or_folders(spark, tmp_path):
     write_lines(tmp_path / "s7" / "s12" / "part-0", ["b"])
     write_lines(tmp_path / "s7" / "s1.bak", ["ignored"])
     assert_rows(read_order_lines(spark, f"{tmp_path}/s7/s{{}}", [3, 12]), [(3, "a"), (3, ""), (12, "b")])
-    refused = (("s{}", None, "No manifest"), ("t{}", [3], "Missing order shards"), ("s*", [3], "in place of the number"))
+    refused = (("s{}", None, "No manifest"), ("t{}", [3], "Missing order"), ("s*", [3], "in place of the number"))
     for pattern, shards, complaint in refused:
         with pytest.raises(InputError, match=complaint):
             read_order_lines(spark, f"{tmp_path}/s7/{pattern}", shards)
