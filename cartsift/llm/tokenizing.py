@@ -2,7 +2,9 @@
 
 import base64
 import os
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,9 @@ TOKEN_ID = np.dtype("<u4")
 # How GPT-2 and the rank files derived from it split a text before merging bytes.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 400_000
+_DIVIDER = b" \x00 "
+_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 40
 
 
@@ -41,7 +45,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._encode)
+        self._remembered: dict[bytes, bytes] = {}
+        divider = np.frombuffer(self._encode(_DIVIDER), TOKEN_ID)
+        self._divider_id = divider[0] if len(divider) == 1 else -1
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds between the texts. A null text is empty."""
@@ -49,13 +55,32 @@ class TextEncoder:
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The same, but several times faster, for a tokenizer that splits at white space and drops it."""
-        short = _LONGEST_REMEMBERED_WORD
-        ids, bounds = _joined([self._remembered(w) if len(w) <= short else self._encode(w) for w in words.vocabulary])
+        encoded = list(map(self._remembered.get, words.vocabulary))
+        for unknown in batched((code for code, known in enumerate(encoded) if known is None), _WORDS_PER_CALL):
+            spellings = words.vocabulary[list(unknown)]
+            for code, word, word_ids in zip(unknown, spellings, self._encode_each(spellings)):
+                encoded[code] = word_ids
+                if len(word) <= _LONGEST_REMEMBERED_WORD:
+                    self._remembered[word] = word_ids
+        if len(self._remembered) > _REMEMBERED_WORDS:
+            # Common words are met early, so the older half is the one to keep.
+            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS // 2))
+
+        ids, bounds = _joined(encoded)
         lengths = np.diff(bounds)[words.codes]
         return ids[ranges(bounds[words.codes], lengths)], bounds_of(lengths)[words.bounds]
 
+    def _encode_each(self, words: Sequence[bytes]) -> list[bytes]:
+        """A call costs more than a word does, so words are encoded as one text, with a divider after each."""
+        ids = self._encode(_DIVIDER.join([*words, b""]))
+        dividers = np.flatnonzero(np.frombuffer(ids, TOKEN_ID) == self._divider_id)
+        if len(dividers) != len(words):
+            return list(map(self._encode, words))
+        size = TOKEN_ID.itemsize
+        return [ids[start + size : end] for start, end in pairwise([-size, *(dividers * size).tolist()])]
+
     def _encode(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID).tobytes()
 
 

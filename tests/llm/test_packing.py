@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cartsift.llm import tokenizing
 from cartsift.llm.packing import assemble_sequences, curve_keys, hilbert_index, pack_documents
 from cartsift.llm.tokenizing import TOKEN_ID, TextEncoder, tokenizer_file
 from cartsift.llm.words import Words
@@ -69,7 +70,7 @@ def test_no_documents_give_no_pieces(spark):
     assert pack_documents(table(spark, []), WORD_BPE, 1).count() == 0
 
 
-FRAGMENTS = [*" \t\n\v\f\r\x1c\x85 ́Σaİ1'.", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"\x00 \t\n\v\f\r\x1c\x85 ́Σaİ1'.", "'s", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -79,6 +80,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(word_encoder, texts):
     assert all(map(np.array_equal, word_encoder.encode_words(Words.of(column)), word_encoder.encode_texts(column)))
 
 
+def test_forgetting_words_changes_no_id(word_encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
+    for seed in range(3):
+        column = pa.array([" ".join(prose(seed, 1_000, vocabulary=700))])
+        assert np.array_equal(word_encoder.encode_words(Words.of(column))[0], word_encoder.encode_texts(column)[0])
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3), (6, 2)])
 def test_the_curve_visits_every_cell_once_in_steps_of_one(dimensions, bits):
     cells = np.array(list(product(range(2**bits), repeat=dimensions)))
