@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.llm.frames import whole_row, with_total_before
-from cartsift.llm.words import word_count
 from cartsift.operators.joins import lookup_join
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
 
@@ -119,6 +118,11 @@ def plan_mix(
     return Mix(docs, sized, pieces.drop("stream"))
 
 
+def word_count(text: Column) -> Column:
+    """The number of runs of anything but ASCII white space; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 def van_der_corput(index: Column, bits: int) -> Column:
     """The ``index``-th point of the sequence 0, 1/2, 1/4, 3/4, ..., as a multiple of ``2 ** -bits``."""
     return F.conv(F.reverse(F.lpad(F.bin(index), bits, "0")), 2, 10).cast("long")

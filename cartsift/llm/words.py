@@ -5,22 +5,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cartsift.llm.tasks import bounds_of
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 _BASE = 0x9E3779B97F4A7C15
 
 
-def word_count(text: Column) -> Column:
-    """The number of words; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Text ``i`` consists of ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
