@@ -46,14 +46,13 @@ def frequent_sets(
     while True:
         tried = growing.withColumn("member", F.explode_outer("rest")).where(F.col("member").isNotNull())
         summed = tried.groupBy("members", "member").agg(*sums)
-        extent = F.struct(F.count("*"), total(F.octet_length(F.concat_ws(",", "members", "member"))))
-        level, (size, text_bytes) = checkpoint_measured(summed.where(support >= min_support), extent)
+        extent = F.struct(F.count("*"), _narrow_rows(F.concat_ws(",", "members", "member")))
+        level, (size, weight) = checkpoint_measured(summed.where(support >= min_support), extent)
         levels.append(level)
         if size < 2:
             break
         extensions = level.groupBy("members").agg(F.collect_list("member").alias("extensions"))
-        # Long names weigh as much in a broadcast as many narrow rows do.
-        grown = _grow(lookup_join(growing, extensions, ["members"], size + text_bytes // 16, spread_by="rest"))
+        grown = _grow(lookup_join(growing, extensions, ["members"], weight, spread_by="rest"))
         growing = checkpoint(grown.groupBy("members", "rest").agg(*sums))
 
     found = reduce(DataFrame.unionByName, levels)
@@ -73,18 +72,16 @@ def set_rules(orders: DataFrame, members: Column, threshold: Threshold = DEFAULT
         F.col("members")[0].alias("consequent"), F.col("support").alias("consequent_support")
     )
     confidence = F.col("n") / F.col("antecedent_n")
-    return (
-        candidates.join(antecedents, "antecedent")
-        .where(confidence >= threshold.confidence)
-        .join(consequents, "consequent")
-        .select(
-            F.array_join("antecedent", ",").alias("antecedent"),
-            "consequent",
-            "n",
-            "support",
-            confidence.alias("confidence"),
-            (confidence / F.col("consequent_support")).alias("lift"),
-        )
+    rules = candidates.join(antecedents, "antecedent").where(confidence >= threshold.confidence)
+    # One popular member can be the consequent of most rules.
+    consequents, size = checkpoint_measured(consequents, _narrow_rows(F.col("consequent")))
+    return lookup_join(rules, consequents, ["consequent"], size, spread_by="antecedent").select(
+        F.array_join("antecedent", ",").alias("antecedent"),
+        "consequent",
+        "n",
+        "support",
+        confidence.alias("confidence"),
+        (confidence / F.col("consequent_support")).alias("lift"),
     )
 
 
@@ -104,6 +101,11 @@ def refund_set_rules(orders: DataFrame, labels: Labels, threshold: Threshold = D
     )
 
 
+def _narrow_rows(text: Column) -> Column:
+    """Aggregate: how many narrow rows would weigh as much in a broadcast as the rows with these texts."""
+    return total(1 + F.floor(F.octet_length(text) / 16))
+
+
 def _grow(rows: DataFrame) -> DataFrame:
     """Extend each set by every frequent extension in its basket, keeping the later ones as ``rest``."""
     usable = rows.withColumn("rest", F.array_intersect("rest", "extensions")).drop("extensions")
