@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Cluster machines often have no UTF-8 locale, and results must not depend on one.
         "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+        # Thousands of tiny jobs spend more time compiling code than running it.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
