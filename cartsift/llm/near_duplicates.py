@@ -2,11 +2,12 @@
 
 Every pair of signatures within the distance threshold shares a bucket (see :mod:`cartsift.llm.signatures`),
 and links are confirmed on the full shingle sets. Only the groups are wanted, so documents that are connected
-already are never compared. Three passes connect as much as possible as early as possible:
+already are never compared. Three kinds of pass connect as much as possible as early as possible:
 
 1. Each document tries the one that most often comes first in its buckets. That settles a huge group of close
    copies with linear work.
-2. In the buckets that still hold several components, each document tries its nearest candidate.
+2. In the buckets that still hold several components, each document tries its nearest candidate. This is repeated
+   while it joins components and there are far more candidates than documents.
 3. Every candidate pair that is still apart is confirmed or refuted.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.functions.frames import fan_out
+from cartsift.functions.numbers import total
 from cartsift.llm.components import component_labels
 from cartsift.llm.frames import TEXT_KEY, grid_tiles, keyed_rows, sparse_join, with_texts
 from cartsift.llm.signatures import SKETCH, Similarity, Sketches, buckets_of, sketches_of
@@ -26,7 +28,10 @@ from cartsift.operators.joins import sieve
 from cartsift.sources.scratch import checkpoint, checkpoint_measured
 
 TILE_ROWS = 4_000
+# With at most so many candidates per document, confirming all is cheaper than another pass that tries the nearest.
+FEW_CANDIDATES = 8
 
+_COMPARED = ["bucket", "id", "other_id", "difference", "candidates"]
 _PAIRS_PER_STEP = 1 << 14
 
 
@@ -88,19 +93,26 @@ def _connect(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataF
     labels = component_labels(_confirmed(texts, texts, similarity))
 
     sketches = involved.select("id", "n_shingles", "signature", "parity")
-    for nearest_only in (True, False):
-        compared = _compare(_open_tiles(members, labels).join(sketches, "id"), similarity.percent, nearest_only)
-        members, size = checkpoint_measured(compared, F.count("*"))
-        if not size:
-            break
-        pairs = members.where(F.col("other_id") != F.col("id"))
-        if nearest_only:
-            pairs = pairs.groupBy("id").agg(F.min_by("other_id", "distance").alias("other_id"))
-        else:
-            pairs = pairs.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id"))
-        links = _confirmed(pairs.distinct().join(texts.select("id", "text"), "id"), texts, similarity)
-        labels = component_labels(links.union(labels))
-    return labels
+
+    def after_trying(pairs: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+        links = _confirmed(pairs.join(texts.select("id", "text"), "id"), texts, similarity)
+        links, count = checkpoint_measured(links, F.count("*"))
+        return component_labels(links.union(known)) if count else known, count
+
+    is_pair, goes_on = F.col("candidates") > 0, True
+    while goes_on:
+        members = checkpoint(_compare(_open_tiles(members, labels).join(sketches, "id"), similarity, nearest_only=True))
+        nearest = F.min_by("other_id", "difference").alias("other_id")
+        pairs = members.where(is_pair).groupBy("id").agg(nearest, F.sum("candidates").alias("candidates"))
+        pairs, (tried, candidates) = checkpoint_measured(pairs, F.struct(F.count("*"), total("candidates")))
+        labels, linked = after_trying(pairs, labels) if tried else (labels, 0)
+        if tried == candidates:
+            return labels
+        goes_on = linked > 0 and candidates > FEW_CANDIDATES * tried
+
+    pairs = _compare(_open_tiles(members, labels).join(sketches, "id"), similarity, nearest_only=False)
+    ends = F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id")
+    return after_trying(pairs.select(*ends).distinct(), labels)[0]
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,22 +145,23 @@ def _open_tiles(members: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _compare(tiles: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
-    """The candidate pairs of every tile, as ``(bucket, id, other_id, distance)``.
+def _compare(tiles: DataFrame, similarity: Similarity, nearest_only: bool) -> DataFrame:
+    """The candidate pairs of every tile, each with the number of ``candidates`` that it stands for.
 
-    With ``nearest_only``, a left row gives one pair at most, and a right row that is in any pair is paired with
-    itself. The result is then also the list of members that the next pass needs.
+    With ``nearest_only``, a left row gives one pair at most, and a right row that is in any pair is listed with
+    itself and no candidates. The result is then also the list of members that the next pass needs.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "bucket", "tile"):
-            found = _candidates(rows, percent)
-            for first, second, distances in _nearest(found, len(rows)) if nearest_only else found:
-                ids = {"id": rows["id"].take(first), "other_id": rows["id"].take(second)}
-                yield pa.record_batch({"bucket": rows["bucket"].take(first), **ids, "distance": distances})
+            steps = _candidates(rows, similarity.percent)
+            each = ((*found, np.ones_like(found[0])) for found in steps)
+            for first, second, *figures in _nearest(steps, len(rows)) if nearest_only else each:
+                pairs = rows["bucket"].take(first), rows["id"].take(first), rows["id"].take(second)
+                yield pa.record_batch([*pairs, *figures], _COMPARED)
 
     ordered = fan_out(tiles, "bucket", "tile").sortWithinPartitions("bucket", "tile")
-    return ordered.mapInArrow(compare, "bucket long, id long, other_id long, distance long")
+    return ordered.mapInArrow(compare, ", ".join(f"{name} long" for name in _COMPARED))
 
 
 def _candidates(rows: pa.RecordBatch, percent: int) -> Iterator[np.ndarray]:
@@ -169,6 +182,7 @@ def _nearest(steps: Iterator[np.ndarray], row_count: int) -> Iterator[np.ndarray
     for found in steps:
         is_partner[found[1]] = True
         found = found[:, np.lexsort((found[2], found[0]))]
-        yield found[:, np.diff(found[0], prepend=-1) > 0]
+        firsts = np.flatnonzero(np.diff(found[0], prepend=-1))
+        yield np.vstack([found[:, firsts], np.diff(firsts, append=found.shape[1])])
     partners = np.flatnonzero(is_partner)
-    yield np.stack([partners, partners, np.zeros_like(partners)])
+    yield np.vstack([partners, partners, np.zeros((2, len(partners)), np.int64)])

@@ -101,7 +101,7 @@ class Sketches:
         self._symbols = chunks.view(np.uint8).reshape(len(rows), CHUNKS, -1)[:, :, :CHUNK_SYMBOLS]
 
     def candidates(self, pairs: np.ndarray, percent: int) -> np.ndarray:
-        """Of two rows of row numbers, the pairs that may be linked, with their signature distance as a third row.
+        """Of two rows of row numbers, the pairs that may be linked. A third row says how much each pair differs.
 
         A pair counts only in the first bucket that it shares. The sizes and the parities each give a lower
         bound on the shingles that only one set has, which rules out most pairs that are merely close.
@@ -109,14 +109,15 @@ class Sketches:
         sizes = self._sizes[pairs]
         flipped = np.bitwise_count(self._parities[pairs[0]] ^ self._parities[pairs[1]]).sum(axis=1, dtype=np.int64)
         unshared = np.maximum(flipped, np.abs(sizes[0] - sizes[1]))
-        pairs = pairs[:, (100 + percent) * unshared <= (100 - percent) * sizes.sum(axis=0)]
+        is_close = (100 + percent) * unshared <= (100 - percent) * sizes.sum(axis=0)
+        pairs = np.vstack([pairs, 10_000 * unshared // sizes.sum(axis=0)])[:, is_close]
 
         errors = self._symbols[pairs[0]] != self._symbols[pairs[1]]
         per_chunk = errors.sum(axis=2, dtype=np.uint8, keepdims=True)
         first_shared = (per_chunk == errors).reshape(-1, CHUNKS * CHUNK_SYMBOLS).argmax(axis=1)
         distances = per_chunk.sum(axis=(1, 2), dtype=np.int64)
         is_new = (distances <= MAX_DISTANCE) & (first_shared == self._index_numbers[pairs[0]])
-        return np.vstack([pairs, distances])[:, is_new]
+        return pairs[:, is_new]
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
