@@ -83,10 +83,10 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _connect(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(id, label)`` for the nodes that have a link. Nodes are connected if they have the same label."""
-    filed = buckets_of(nodes)
+    filed = buckets_of(fan_out(nodes.select("id", "signature"), "id"))
     shared = filed.groupBy("bucket").agg(F.min("id").alias("other_id"), F.count("*").alias("members"))
     shared = checkpoint(shared.where(F.col("members") > 1).drop("members"))
-    members = checkpoint(sparse_join(filed, shared, "bucket"))
+    members = checkpoint(sparse_join(buckets_of(nodes), shared, "bucket"))
     leaders = members.groupBy("id").agg(F.mode(F.nullif("other_id", "id"), deterministic=True).alias("other_id"))
     involved = checkpoint(nodes.join(leaders, "id"))
     texts = checkpoint(with_texts(involved.select("id", "other_id", *TEXT_KEY), docs))

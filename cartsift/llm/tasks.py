@@ -24,7 +24,11 @@ def vectorised(function: Callable[..., pa.Array], returns: str, *arguments: Colu
 
     def by_slices(*columns: pa.Array) -> pa.Array:
         parts = slices(_row_bytes(columns[0]), SLICE_BYTES)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        # Workers are kept for later stages, and their allocators would hold on to the peak of this one.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return results
 
     # Catalyst copies a deterministic call into every filter on its result, which would run it again.
     return F.arrow_udf(by_slices, returns).asNondeterministic()(*arguments)

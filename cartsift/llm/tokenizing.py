@@ -4,16 +4,17 @@ import base64
 import os
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cartsift.llm.tasks import bounds_of, ranges
+from cartsift.llm.tasks import bounds_of, lists
 from cartsift.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
@@ -23,8 +24,7 @@ BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 _DIVIDER = b" \x00 "
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 40
+_REMEMBERED_BYTES = 24 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,7 +45,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
         divider = np.frombuffer(self._encode(_DIVIDER), TOKEN_ID)
         self._divider_id = divider[0] if len(divider) == 1 else -1
 
@@ -55,20 +55,15 @@ class TextEncoder:
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The same, but several times faster, for a tokenizer that splits at white space and drops it."""
-        encoded = list(map(self._remembered.get, words.vocabulary))
-        for unknown in batched((code for code, known in enumerate(encoded) if known is None), _WORDS_PER_CALL):
-            spellings = words.vocabulary[list(unknown)]
-            for code, word, word_ids in zip(unknown, spellings, self._encode_each(spellings)):
-                encoded[code] = word_ids
-                if len(word) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[word] = word_ids
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # Common words are met early, so the older half is the one to keep.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS // 2))
-
-        ids, bounds = _joined(encoded)
-        lengths = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+        spellings = pa.array(words.vocabulary, pa.large_binary())
+        rows = self._memory.find(spellings, words.vocabulary_hashes)
+        unknown = np.flatnonzero(rows < 0)
+        calls = batched(words.vocabulary[unknown], _WORDS_PER_CALL)
+        ids, bounds = _joined([word_ids for call in calls for word_ids in self._encode_each(call)])
+        rows[unknown] = self._memory.add(spellings.take(unknown), words.vocabulary_hashes[unknown], lists(ids, bounds))
+        encoded = self._memory.ids.take(rows).take(words.codes)
+        self._memory.trim()
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _encode_each(self, words: Sequence[bytes]) -> list[bytes]:
         """A call costs more than a word does, so words are encoded as one text, with a divider after each."""
@@ -84,6 +79,35 @@ class TextEncoder:
         return np.array(encoding.ids, TOKEN_ID).tobytes()
 
 
+class _WordMemory:
+    """The ``ids`` of words met before, in flat arrays. It outlives a task, and a dict would be four times as large."""
+
+    def __init__(self) -> None:
+        self.ids, self._words = pa.array([[]], pa.list_(pa.uint32())), pa.array([b""], pa.large_binary())
+        self._sorted_hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The row of each word, or -1."""
+        rows = self._rows[np.searchsorted(self._sorted_hashes[:-1], hashes)]
+        return np.where(pc.equal(self._words.take(rows), words), rows, -1)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> np.ndarray:
+        """Append words and return their rows."""
+        rows, order = len(self._words) + np.arange(len(words)), np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, rows[order])
+        self.ids, self._words = pa.concat_arrays([self.ids, ids]), pa.concat_arrays([self._words, words])
+        return rows
+
+    def trim(self) -> None:
+        """Forget the newest words if there are too many. Common words are met early, so they stay."""
+        while len(self._words) > 1 and self.ids.nbytes + self._words.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._words) * 3 // 4
+            self.ids, self._words = self.ids[:kept], self._words[:kept]
+            self._sorted_hashes, self._rows = self._sorted_hashes[self._rows < kept], self._rows[self._rows < kept]
+
+
 class SpanEncoder:
     """Finds where the tokens of a byte-level BPE, given as a ``tiktoken`` rank file, lie in a text."""
 

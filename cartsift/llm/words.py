@@ -1,6 +1,7 @@
 """The words of texts, and hashes of runs of words. A word is a run of anything but ASCII white space."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,14 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    @cached_property
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word."""
+        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, in order."""
-        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))[self.codes]
+        """The hash of every word, in order."""
+        return self.vocabulary_hashes[self.codes]
 
 
 class RunHasher:

@@ -81,7 +81,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(word_encoder, texts):
 
 
 def test_forgetting_words_changes_no_id(word_encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5_000)
     for seed in range(3):
         column = pa.array([" ".join(prose(seed, 1_000, vocabulary=700))])
         assert np.array_equal(word_encoder.encode_words(Words.of(column))[0], word_encoder.encode_texts(column)[0])
