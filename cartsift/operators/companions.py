@@ -117,15 +117,14 @@ def _wide_counts(wide: DataFrame, members: DataFrame, contenders: DataFrame, wid
 
 
 def _count_tile(baskets: pa.Table, contenders: pa.Table, top: int) -> pa.Table:
-    contents, copies = baskets["products"].to_numpy(), baskets["copies"].to_numpy()
+    contents = _BasketContents(baskets)
     wanted = contenders.group_by("product_id").aggregate([("companion_id", "list")])
     wanted = dict(zip(wanted["product_id"].to_pylist(), wanted["companion_id_list"].to_numpy()))
 
     counted = [np.zeros((3, 0), np.int64)]
     for kind in ("whole", "divided"):
         for rows, products in _by_same_baskets(baskets[kind].to_numpy()):
-            companions, codes = np.unique(np.concatenate(contents[rows]), return_inverse=True)
-            n = np.bincount(codes, np.repeat(copies[rows], list(map(len, contents[rows])))).astype(np.int64)
+            companions, n = contents.count(rows)
             # One more is kept because a product is not its own companion.
             leaders = np.argsort(-n, kind="stable")[: top + 1 if kind == "whole" else None]
             for product in products:
@@ -137,6 +136,26 @@ def _count_tile(baskets: pa.Table, contenders: pa.Table, top: int) -> pa.Table:
     return pa.table(list(np.hstack(counted)), [*_PAIR, "n"])
 
 
+class _BasketContents:
+    """The baskets of a tile, with their products numbered from 0 so that counting them needs no hash table."""
+
+    def __init__(self, baskets: pa.Table) -> None:
+        products = baskets["products"].combine_chunks()
+        self._sizes, self._copies = products.value_lengths().to_numpy(), baskets["copies"].to_numpy()
+        self._ids, numbers = np.unique(products.flatten().to_numpy(), return_inverse=True)
+        self._numbers = np.split(numbers.astype(np.int32), np.cumsum(self._sizes)[:-1])
+        self._counters = np.zeros(len(self._ids), np.int64)
+
+    def count(self, rows: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids in some baskets, ascending, and the number of orders that hold each."""
+        held = np.concatenate([self._numbers[row] for row in rows])
+        np.add.at(self._counters, held, np.repeat(self._copies[rows], self._sizes[rows]))
+        held.sort()
+        distinct = held[np.concatenate([[True], held[1:] != held[:-1]])]
+        counts, self._counters[distinct] = self._counters[distinct], 0
+        return self._ids[distinct], counts
+
+
 def _by_same_baskets(products_of_basket: np.ndarray) -> list[tuple[list[int], list[int]]]:
     """Sets of baskets, by row, with the products that lie in exactly those. Such products are counted together."""
     rows_of_product, products_of_rows = defaultdict(list), defaultdict(list)
