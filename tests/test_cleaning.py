@@ -98,6 +98,18 @@ def test_a_job_never_replaces_its_own_input(spark, export, tmp_path):
             jobs.deduplicate(spark, export, overlapping)
 
 
+def test_examples_are_distinct_show_a_null_and_do_not_depend_on_the_layout(spark):
+    rows = [*[user(age=-1)] * 50, *(user(age=age, gender="FM"[age % 2]) for age in range(40)), user(income=None)]
+    first, second = (
+        sorted(profiling.column_examples(table, ["age", "gender", "income"]).collect())
+        for table in (frame(spark, rows), frame(spark, rows[::-1]).repartition(3))
+    )
+    assert first == second and [row.position for row in first] == [1, 2, 3, 1, 2, 1, 2]
+    examples = [row.example for row in first]
+    assert len(set(map(int, examples[:3])) & set(range(-1, 40))) == 3
+    assert sorted(examples[3:5]) == ["F", "M"] and examples[5:] == ["NULL", "1000.0"]
+
+
 def test_a_glob_that_reaches_into_the_output_is_refused(spark, tmp_path):
     paths = [write_table(tmp_path / month / "users.parquet", [user()]) for month in ("jan", "feb")]
     for glob in ("*/*.parquet", "{jan,feb}", "fe?"):
