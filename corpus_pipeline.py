@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result is
 written to the shared folder as Parquet and read again, so losing an executor never repeats an earlier stage.
+
+All stages read whole texts, however long, and give no rows for an empty table. All but the last return the
+columns that they were given, further ones included, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,10 @@ from cartsift.llm.repeats import remove_repeats
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and letterless texts, and those in which no language is more likely than not."""
+    """Drop null and letterless texts, and those in which no language is more likely than not.
+
+    A row without a ``lang`` teaches nothing but is judged like any other, and repeated rows share their fate.
+    """
     docs = spread(docs)
     return keep_identified(docs, standard_language_model(docs))
 
