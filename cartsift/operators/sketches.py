@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsift.functions.dates import quarter_name
@@ -18,8 +18,8 @@ from cartsift.vocabulary import Labels
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
 # Sketches are merged in two levels, so that no task reads those of all the others.
 TASKS_PER_MERGE = 512
-# Spark offers no way to merge quantile summaries in levels, so a huge input is read by longer tasks instead.
-MAX_QUANTILE_TASKS = 8_192
+# A quantile summary cannot leave its aggregate, so it passes to the second level as this many evenly spaced values.
+QUANTILE_POINTS = 1_000
 
 
 def column_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
@@ -58,14 +58,32 @@ def duplicate_rate(df: DataFrame, precision: int = 18) -> DataFrame:
 def percentiles(
     df: DataFrame, measures: Sequence[str], levels: Sequence[int] = PERCENT_LEVELS, accuracy: int = 5_000
 ) -> DataFrame:
-    """Percentiles of each measure without null and NaN. Their rank is off by at most ``n / accuracy``."""
+    """Percentiles of each measure without null and NaN.
+
+    Each is one of the values, and its rank is off by at most ``n / accuracy + n / (2 * QUANTILE_POINTS)``.
+    """
     numbers = {name: nan_to_null(column(name).cast("double")) for name in measures}
-    shares = [level / 100 for level in levels]
+    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / QUANTILE_POINTS}D' for step in range(QUANTILE_POINTS))})")
     sketches = {
-        name: {"value_count": F.count(value), "estimates": F.percentile_approx(value, shares, accuracy)}
+        name: {"n": F.count(value), "points": F.percentile_approx(value, shares, accuracy)}
         for name, value in numbers.items()
     }
-    per_measure = aggregate_each(df.coalesce(MAX_QUANTILE_TASKS), "measure_name", sketches)
+    parts = aggregate_each(_with_merge_group(df), "measure_name", sketches, by=["_merge_group"])
+    # Every point weighs as much as its group has values.
+    measure = Window.partitionBy("measure_name")
+    points = parts.select("measure_name", "n", F.posexplode("points").alias("step", "value")).withColumns(
+        {"so_far": F.sum("n").over(measure.orderBy("value")), "in_all": F.sum("n").over(measure)}
+    )
+
+    def merged(is_measure: Column) -> dict[str, Column]:
+        reached = (is_measure & (100 * F.col("so_far") >= level * F.col("in_all")) for level in levels)
+        return {
+            "value_count": total(F.when(is_measure & (F.col("step") == 0), F.col("n"))),
+            "estimates": F.array(*(F.min(F.when(condition, F.col("value"))) for condition in reached)),
+        }
+
+    merges = {name: merged(F.col("measure_name") == name) for name in measures}
+    per_measure = aggregate_each(points, "measure_name", merges)
     return per_measure.select("*", F.posexplode(F.lit(list(levels))).alias("position", "percent_level")).select(
         "measure_name", "percent_level", "value_count", F.get("estimates", "position").alias("estimate")
     )

@@ -47,6 +47,18 @@ def test_quantiles(spark, folder):
         assert first - slack <= size * level / 100 <= last + slack
 
 
+def test_quantiles_hold_their_bound_when_unlike_groups_of_tasks_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
+    number = F.col("id")
+    # The groups hold different ranges and very different numbers of values, and the last ones hold none.
+    rank = F.when(number < 150_000, number).when((number < 300_000) & (number % 50 == 0), 147_000 + number / 50)
+    rows = spark.range(400_000, numPartitions=16).select(rank.alias("rank"), F.lit(None).cast("int").alias("absent"))
+    found = sketches.percentiles(rows, ["rank", "absent"]).collect()
+    assert len(found) == 14
+    for name, level, size, estimate in found:
+        assert (size, estimate) == ((153_000, pytest.approx(1_530 * level, abs=109)) if name == "rank" else (0, None))
+
+
 def assert_top_products(found, counts):
     size = sum(counts.values())
     reported = {row.product_id for row in found}
