@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from cartsift.functions.expressions import bind, record
 from cartsift.functions.frames import with_computed
+from cartsift.llm.frames import with_total_before
+from cartsift.operators.joins import lookup_join
+from cartsift.sources.scratch import checkpoint, checkpoint_measured
 
 TURNS_PER_PART = 1_000
 
-_LAST_PART = 2**63 - 1
 # What may stand between the first character of a control string and the rest of it, by level of escaping.
 _ESCAPED_FORMS = (None, "", r"\\*+")
 
@@ -86,7 +88,7 @@ def format_conversations(
 ) -> DataFrame:
     """Training text from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A conversation is one row, unless its turn numbers run past :data:`TURNS_PER_PART`. It then comes in several
+    A conversation is one row, unless it has more than :data:`TURNS_PER_PART` turns. It then comes in several
     parts, made by different tasks, whose texts follow each other in the order of ``part``. Nothing is truncated.
 
     Returns ``conv_id``, ``part``, ``formatted``, ``loss_spans`` (where each text of ``learned_role`` lies, from 0,
@@ -98,12 +100,11 @@ def format_conversations(
     Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(_LAST_PART)).alias("part")
-    rendered = with_computed(turns.select("conv_id", part, "turn", role, text), rendered=_rendered(template))
+    rendered = with_computed(_in_parts(turns.select("conv_id", "turn", role, text)), rendered=_rendered(template))
     checksum = F.xxhash64("role", "text").alias("checksum")
     rendered = rendered.select("conv_id", "part", "turn", "role", checksum, "rendered.*")
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "body")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "body")
     whole_turn = F.concat("header", "body", F.lit(template.close_turn))
 
     def start(measure: Callable[[Column | str], Column]) -> Column:
@@ -166,6 +167,29 @@ def audit_conversations(parts: DataFrame, template: Template = Template()) -> Da
     )
 
 
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``part``. It goes by position, since turn numbers can have gaps, tie or be null.
+
+    Only the turns of long conversations are ranked for that, and those range by range.
+    """
+    # Joins and ranges need a key that is never null.
+    key = F.struct("conv_id").alias("key")
+    lengths = turns.groupBy("conv_id").count().where(F.col("count") > TURNS_PER_PART)
+    lengths, size = checkpoint_measured(lengths.select(key, "count"), F.count("*"))
+    only_part = F.lit(0).cast("long").alias("part")
+    if not size:
+        return turns.select("*", only_part)
+
+    keyed = turns.select("*", key, F.xxhash64("turn", "text").alias("draw"))
+    measured = lookup_join(keyed, lengths, ["key"], size, spread_by="draw", how="left")
+    is_long = F.col("count").isNotNull()
+    ties = F.col("turn").isNull().alias("is_last"), F.monotonically_increasing_id().alias("row_id")
+    crowded = checkpoint(measured.where(is_long).select(*turns.columns, "key", *ties))
+    ranked = with_total_before(crowded, "place", F.lit(1), ["is_last", "turn", "role", "text", "row_id"], by=["key"])
+    divided = ranked.select(*turns.columns, F.floor(F.col("place") / TURNS_PER_PART))
+    return measured.where(~is_long).select(*turns.columns, only_part).union(divided)
+
+
 def _rendered(template: Template) -> Column:
     """A turn's ``header`` and ``body`` at the lowest ``level`` of escaping at which it parses to its source."""
     source = F.array(record(role=F.col("role"), text=F.col("text")))

@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from cartsift.llm import chat
 from cartsift.llm.chat import Template, audit_conversations, format_conversations
 from tests.llm.corpus import runs_python, table
 from tests.support import assert_rows, frame
@@ -69,6 +70,24 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
     assert_rows(audit.drop("formatted_chars", "escaped_turns"), expected)
 
 
+def test_a_short_conversation_is_one_text_whatever_its_turn_numbers(spark):
+    rows = [(1, turn, "user", text) for turn, text in zip([-1, 999, 1_000, 1_700_000_000, None], "abcde")]
+    [row] = format_conversations(table(spark, rows, SCHEMA)).collect()
+    assert row.formatted == "".join(f"[INST]user[/INST]{text}</s>" for text in "abcde")
+
+
+def test_parts_stay_small_when_turn_numbers_tie_or_are_missing(spark, either_scale, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_PART", 10)
+    copied = [(1, 0, "assistant", "again")] * 25
+    unnumbered = [(None, 7 if place < 3 else None, "assistant", f"{(place - 3) % 21:02}") for place in range(21)]
+    short = [(2, turn, "user", "hello") for turn in range(10)]
+    formatted = format_conversations(table(spark, [*copied, *unnumbered, *short], SCHEMA))
+    sizes = formatted.select("conv_id", "part", F.size(Template().parse(F.col("formatted"))))
+    assert_rows(sizes, [(1, 0, 10), (1, 1, 10), (1, 2, 5), (None, 0, 10), (None, 1, 10), (None, 2, 1), (2, 0, 10)])
+    expected = [digests(rows[0][0], [row[2:] for row in rows]) for rows in (copied, unnumbered, short)]
+    assert_rows(audit_conversations(formatted).drop("formatted_chars", "escaped_turns"), expected)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(format_conversations(table(spark, [], SCHEMA))).count() == 0
 
