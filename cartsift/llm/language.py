@@ -23,8 +23,9 @@ from cartsift.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
-FEATURE_BITS = 18
-FEATURES = 1 << FEATURE_BITS
+FEATURES = 1 << 18
+# The model is sent to every executor, so many languages get fewer features each: 64 MB of weights at most.
+MAX_WEIGHTS = 1 << 24
 
 _CHARACTERS_PER_STEP = 1 << 18
 _DRAWS = 1 << 52
@@ -49,7 +50,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per hashed n-gram and a column, of 1 MB, per language."""
+    """``weights`` has a row per hashed n-gram and a column per language, and :data:`MAX_WEIGHTS` cells at most."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
@@ -92,7 +93,8 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     languages = tuple(sorted(distinct_texts))
     if not languages:
         return LanguageModel((), np.zeros(FEATURES), np.zeros((FEATURES, 0)))
-    idf = _inverse_document_frequencies(usable, sum(rows for _, rows, _ in census))
+    width = min(FEATURES, max(2, MAX_WEIGHTS >> (len(languages) - 1).bit_length()))
+    idf = _inverse_document_frequencies(usable, sum(rows for _, rows, _ in census), width)
     examples = _examples(usable, distinct_texts, training.examples_per_language)
     examples, count = checkpoint_measured(examples, F.count("*"))
 
@@ -126,25 +128,28 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
 
 
-def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed character n-grams of a text, ignoring case and the kind of white space, and how often each occurs."""
+def gram_counts(text: str, width: int = FEATURES) -> tuple[np.ndarray, np.ndarray]:
+    """The character n-grams of a text, ignoring case and the kind of white space, and how often each occurs.
+
+    They are hashed to ``width`` features, a power of two.
+    """
     padded = f" {' '.join(text.lower().split())} "
     if len(padded) <= _CHARACTERS_PER_STEP:
-        return np.unique(_gram_hashes(padded), return_counts=True)
+        return np.unique(_gram_hashes(padded, width), return_counts=True)
     steps = range(0, len(padded), _CHARACTERS_PER_STEP)
     parts = (padded[start : start + _CHARACTERS_PER_STEP + LONGEST_GRAM - 1] for start in steps)
-    counts = sum(np.bincount(_gram_hashes(part), minlength=FEATURES) for part in parts)
+    counts = sum(np.bincount(_gram_hashes(part, width), minlength=width) for part in parts)
     return np.flatnonzero(counts), counts[counts > 0]
 
 
 def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A sparse vector of unit length, with logarithmic term frequencies."""
-    features, counts = gram_counts(text)
+    features, counts = gram_counts(text, len(idf))
     values = (1 + np.log(counts)) * idf[features]
     return features, values / np.linalg.norm(values)
 
 
-def _gram_hashes(part: str) -> np.ndarray:
+def _gram_hashes(part: str, width: int) -> np.ndarray:
     """The feature of every n-gram that starts within one step's characters."""
     characters = np.frombuffer(part.encode("utf-32-le"), "<u4")
     state, grams = np.zeros(len(characters) + 1, np.uint32), []
@@ -152,18 +157,18 @@ def _gram_hashes(part: str) -> np.ndarray:
         state = state[:-1]
         state = ((state ^ (state >> np.uint32(15))) + characters[place:]) * _MULTIPLIER
         grams.append(state[:_CHARACTERS_PER_STEP])
-    return np.concatenate(grams) >> np.uint32(32 - FEATURE_BITS)
+    return np.concatenate(grams) >> np.uint32(32 - (width - 1).bit_length())
 
 
-def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
+def _inverse_document_frequencies(docs: DataFrame, total: int, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = np.zeros(FEATURES, np.int64)
+        documents = np.zeros(width, np.int64)
         for batch in batches:
             for text in _decoded(batch["text"]):
-                documents[gram_counts(text)[0]] += 1
+                documents[gram_counts(text, width)[0]] += 1
         yield _sparse(documents)
 
-    documents = _summed(docs.select("text").mapInArrow(count, "cell long, value double"), (FEATURES,))
+    documents = _summed(docs.select("text").mapInArrow(count, "cell long, value double"), (width,))
     return np.log((1 + total) / (1 + documents)) + 1
 
 
@@ -181,7 +186,7 @@ def _fit_weights(
     lessons: DataFrame, shards: int, languages: tuple[str, ...], idf: np.ndarray, training: Training
 ) -> np.ndarray:
     """The state is FTRL's two sums per weight: of adjusted gradients and of squared gradients."""
-    state = np.zeros((2, FEATURES, len(languages)), np.float32)
+    state = np.zeros((2, len(idf), len(languages)), np.float32)
     for _ in range(training.epochs):
         shared = lessons.sparkSession.sparkContext.broadcast((state, idf))
 

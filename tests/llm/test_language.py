@@ -76,6 +76,15 @@ def test_document_frequencies_cover_all_rows_although_the_weights_see_a_sample(s
     assert model.classify("жж")[0] == "b"
 
 
+def test_the_model_keeps_to_its_size_however_many_languages_it_learns(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_WEIGHTS", 1 << 15)
+    texts = {letter: f"{letter * 3} {letter * 2}" for letter in "abcdefghijklmnopqrst"}
+    rows = [(number, text, name) for number, (name, text) in enumerate(texts.items())]
+    model = train_language_model(table(spark, rows, SCHEMA))
+    assert model.weights.shape == (1_024, 20)
+    assert [model.classify(text)[0] for text in texts.values()] == list(texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "unlabelled", None), (2, None, "en")]])
 def test_without_examples_nothing_is_identified(spark, rows):
     docs = table(spark, rows, SCHEMA)
