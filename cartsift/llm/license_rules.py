@@ -40,6 +40,11 @@ def _gnu(name: str, short: str) -> str:
     return _grant(rf"(?:gnu )?(?:{name}(?: {short})?|{short}(?: license)?){publisher}")
 
 
+def _title(name: str) -> str:
+    """The heading of a licence's own text. Unlike a mention, it has a date after the version, which is its group."""
+    return rf"{name} (\d(?:\.\d)?)(?: \d\d?)? (?:january|february|march|june|november) (?:19|20)\d\d"
+
+
 def _creative_commons(*elements: str) -> str:
     spelled = {"nc": "nc|non ?commercial", "nd": "nd|no ?deriv(?:s|atives|ative works)", "sa": "sa|share ?alike"}
     name = " ".join(f"(?:{words})" for words in ("by|attribution", *map(spelled.get, elements)))
@@ -63,6 +68,10 @@ SENTENCES = {
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": r"all advertising materials mentioning features or use of this software must display",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
+    "zlib_permission": r"permission is granted to anyone to use this software for any purpose including commercial",
+    "zlib_origin": r"the origin of this software must not be misrepresented",
+    "boost_permission": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": r"the copyright notices in the software and this entire statement",
     "as_is": r"software is provided (?:by .{0,100}? )?as is",
     "no_liability": r"in no event (?:shall|will) .{0,100}? be (?:held )?liable",
     "apache_copy": r"you may obtain a copy of the license at",
@@ -71,6 +80,11 @@ SENTENCES = {
     "gnu_later": r"or (?:at your option )?(?:any later version|later)",
     "gnu_no_warranty": r"distributed in the hope that it will be useful but without any warranty",
     "gnu_copy": r"you should have received a copy of the gnu",
+    "apache_title": _title("apache license"),
+    "gpl_title": _title("gnu general public license"),
+    "lgpl_title": _title("gnu (?:lesser|library) general public license"),
+    "agpl_title": _title("gnu affero general public license"),
+    "gfdl_title": _title("gnu free documentation license"),
     "mit": _grant(r"mit|expat license"),
     "isc": _grant(r"isc"),
     "zlib": _grant(r"zlib"),
@@ -123,13 +137,17 @@ RULES = (
     Rule("BSD-2-Clause", "permissive", "bsd_2"),
     Rule("BSD", "permissive", "bsd"),
     Rule("Apache{}", "permissive", "apache"),
+    Rule("Apache{}", "permissive", "apache_title"),
+    Rule("BSL-1.0", "permissive", "boost_permission boost_notice"),
     Rule("BSL{}", "permissive", "boost"),
+    Rule("Zlib", "permissive", "zlib_permission zlib_origin"),
     Rule("Zlib", "permissive", "zlib"),
     Rule("MPL{}", "share_alike", "mozilla"),
     Rule("EPL{}", "share_alike", "eclipse"),
     Rule("ODbL{}", "share_alike", "open_database"),
     *(Rule(name.upper() + "{}-or-later", "share_alike", f"{name} gnu_later") for name in _GNU_LICENCES),
     *(Rule(name.upper() + "{}", "share_alike", name) for name in _GNU_LICENCES),
+    *(Rule(name.upper() + "{}", "share_alike", f"{name}_title") for name in _GNU_LICENCES),
     Rule("CC-BY{}", "permissive", "cc_by"),
     Rule("CC-BY-SA{}", "share_alike", "cc_by_sa"),
     Rule("CC-BY-ND{}", "restricted", "cc_by_nd"),

@@ -25,6 +25,14 @@ GNU = (
     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
     "option) any later version."
 )
+ZLIB = (
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, subject "
+    "to the following restrictions:\n\n1. The origin of this software must not be misrepresented."
+)
+BOOST = (
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software to "
+    "use it:\n\nThe copyright notices in the Software and this entire statement must be included in all copies."
+)
 PROSE = "The weather stayed pleasant all week. "
 
 
@@ -42,6 +50,12 @@ CASES = [
     (BSD + BINARY + SOURCE, [], "unknown"),
     (BSD + SOURCE + PROSE + BINARY, [], "unknown"),
     (as_comment(GNU), ["LGPL-2.1-or-later"], "share_alike"),
+    (as_comment(HEADER + ZLIB), ["Zlib"], "permissive"),
+    (BOOST, ["BSL-1.0"], "permissive"),
+    ("      Apache License\n  Version 2.0, January 2004", ["Apache-2.0"], "permissive"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["LGPL-3.0"], "share_alike"),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", ["GPL-2.0"], "share_alike"),
+    ("The talk compares the Apache License 2.0 with the GNU General Public License version 3.", [], "none"),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "share_alike"),
     ("Distributed under GPLv2 or later", ["GPL-2.0-or-later"], "share_alike"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
