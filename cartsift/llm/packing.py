@@ -3,6 +3,9 @@
 A document's hashed word counts are projected to a few dimensions, and the point is numbered along a
 Hilbert curve. The documents are range-sorted by that number into one stream of tokens, which is cut
 into sequences. Only the last sequence can be short.
+
+A mix repeats documents, and a repeat has the same place on the curve as its original. Packed side by side, the
+two would teach a model to copy. The curve is therefore walked in laps, the ``n``-th of which takes the ``n``-th copies.
 """
 
 import zlib
@@ -35,15 +38,18 @@ def pack_documents(
     little-endian unsigned 32-bit numbers.
 
     A null or empty text is just ``end_id``, and a long one runs over many sequences. Every row is packed, also
-    one with a null or repeated ``doc_id``; ``doc_position`` tells repeats apart. Ties on the curve go by
-    ``doc_id``, so reruns agree. Other columns are ignored, and no documents give no pieces.
+    one with a null or repeated ``doc_id``. Rows equal in ``doc_id`` and text go into different laps, and
+    ``doc_position`` tells them apart. Ties on the curve go by ``doc_id``, so reruns agree. Other columns are
+    ignored, and no documents give no pieces.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token")
     encoded = stored(_encoded(docs, tokenizer_path, end_id, by_word), "tokens")
     # Only these narrow rows are sorted. The tokens are shuffled once, to meet their position.
-    order = ["curve_key", "doc_id", "checksum", "row_id"]
-    layout = with_total_before(encoded.select(*order, "doc_tokens"), "doc_position", F.col("doc_tokens"), order)
+    order = ["curve_key", "doc_id", "checksum"]
+    narrow = encoded.select(*order, "row_id", "doc_tokens", F.xxhash64(*order).alias("document"))
+    lapped = with_total_before(narrow, "lap", F.lit(1), ["row_id"], by=["document"]).drop("document")
+    layout = with_total_before(lapped, "doc_position", F.col("doc_tokens"), ["lap", *order])
     return _pieces(encoded.join(layout.select("row_id", "doc_position"), "row_id"), sequence_length)
 
 

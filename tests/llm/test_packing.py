@@ -49,7 +49,17 @@ def test_pieces_fill_sequences_without_gaps_and_give_back_every_document(spark,
     tokenizer = Tokenizer.from_file(path)
     expected = [(number, tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) for number, text in ROWS]
     assert_rows([(key[0], key[2], ids) for key, ids in documents.items()], [(n, len(ids), ids) for n, ids in expected])
-    assert [piece.curve_key for piece in pieces] == sorted(piece.curve_key for piece in pieces)
+    *first_lap, repeat = pieces
+    assert [piece.curve_key for piece in first_lap] == sorted(piece.curve_key for piece in first_lap)
+    assert repeat.doc_id == 33
+
+
+def test_each_repeat_of_a_document_waits_for_the_next_lap_of_the_curve(spark, either_scale):
+    rows = [(number, " ".join(prose(number, 5))) for number in range(30) for _ in range(1 + number % 3)]
+    pieces = pack_documents(table(spark, rows), WORD_BPE, 1, by_word=True).where("start = 0").collect()
+    along_curve = [number for _, number in sorted({(piece.curve_key, piece.doc_id) for piece in pieces})]
+    packed = [piece.doc_id for piece in sorted(pieces, key=lambda piece: piece.doc_position)]
+    assert packed == [number for lap in range(3) for number in along_curve if number % 3 >= lap]
 
 
 @pytest.mark.parametrize("either_scale", ["large"], indirect=True)
