@@ -38,7 +38,11 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder as Parquet. Unlike a checkpoint, the result is read column by column."""
-    path = scratch_folder(df.sparkSession, purpose)
+    return write_new(df, scratch_folder(df.sparkSession, purpose))
+
+
+def write_new(df: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet to a path that does not exist yet, and read them from there."""
     df.write.options(**_TABLE_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -5,17 +5,30 @@ written to the shared folder as Parquet and read again, so losing an executor ne
 
 All stages read whole texts, however long, and give no rows for an empty table. All but the last return the
 columns that they were given, further ones included, whatever their names.
+
+``spark-submit corpus_pipeline.py documents/ out/`` keeps the stages in ``out/`` and can be started again after a stop.
 """
 
+import argparse
+import json
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartsift.errors import InputError
 from cartsift.functions.frames import spread
-from cartsift.llm.frames import stored
+from cartsift.llm.frames import stored, write_new
 from cartsift.llm.language import keep_identified
 from cartsift.llm.near_duplicates import drop_near_duplicates
 from cartsift.llm.queries import read_table, standard_language_model, standard_mix, standard_packing
 from cartsift.llm.repeats import remove_repeats
+from cartsift.operators.profiling import require_columns
+from cartsift.plans.results import JobResult, finish
+from cartsift.session import build_session
+from cartsift.sources.files import CommitLog, OwnedFolder, require_separate
+from cartsift.sources.parquet import read_parquet
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +62,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all rows, repeats included, into the pieces of 2,048-token sequences. A null text is empty."""
+    """Cut all rows, repeats included, into the pieces of 2,048-token sequences. A null text is empty.
+
+    The repeats that mixing made follow after all first copies, not beside them.
+    """
     return standard_packing(spread(docs))
 
 
@@ -68,3 +84,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumable(spark: SparkSession, source: str, target: str) -> JobResult:
+    """Apply :data:`STAGES` to the Parquet table ``source``, carrying on where an earlier run into ``target`` stopped.
+
+    Each stage writes a new folder in ``target`` and counts as finished once it is committed, so a half-written
+    one is never read. Nothing is removed. The report has the folder and the rows of every stage. A ``target``
+    belongs to one ``source``, whose content must not change between runs.
+    """
+    require_separate(spark, source, target)
+    docs = require_columns(read_parquet(spark, source), ["doc_id", "text", "lang", "source"])
+    commits = CommitLog(spark, f"{target}/_commits")
+    if commits.latest.get("source", source) != source:
+        raise InputError(f"{target} holds a run over {commits.latest['source']}")
+    finished = commits.latest.get("stages", {})
+    skipped = list(finished)
+    for name, stage in STAGES:
+        if name not in finished:
+            folder = OwnedFolder(spark, target, name)
+            rows = write_new(stage(spark, docs, source), folder.path).count()
+            finished = finished | {name: {"folder": folder.name, "rows": rows}}
+            commits.add({"source": source, "stages": finished})
+        docs = read_parquet(spark, f"{target}/{finished[name]['folder']}")
+    return finish("corpus_pipeline", docs, stages=finished, skipped_stages=skipped)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Call :func:`run_resumable`, print its report, and return the exit status."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents for training.")
+    parser.add_argument("source", help="Parquet table with doc_id, text, lang and source")
+    parser.add_argument("target", help="folder for the results of the stages")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    options = parser.parse_args(argv)
+    try:
+        result = run_resumable(build_session(options.master), options.source, options.target)
+    except InputError as error:
+        print(f"corpus_pipeline: {error}", file=sys.stderr)
+        return 1
+    print(json.dumps(result.report, indent=2))
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

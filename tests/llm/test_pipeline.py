@@ -1,10 +1,14 @@
 """The whole pipeline on a made-up corpus in which every stage has something to do."""
 
+import json
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cartsift.llm.frames import stored
 from tests.llm.corpus import prose, table
+from tests.support import stop_here, stopped_before_commit
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,3 +38,24 @@ def test_the_decisions_of_every_stage_take_effect(spark):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    source, other, target = (str(tmp_path / name) for name in ("documents", "other", "out"))
+    for path in (source, other):
+        table(spark, [(number, "words", "en", "web", 5) for number in range(6)], SCHEMA).write.parquet(path)
+    halve = "halve", lambda spark, docs, sf_dir: docs.where("doc_id < 3")
+    repeat = "repeat", lambda spark, docs, sf_dir: docs.union(docs.where("doc_id = 0"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [halve, ("repeat", stop_here)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumable(spark, source, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("halve", stop_here), repeat])
+    with stopped_before_commit():
+        corpus_pipeline.run_resumable(spark, source, target)
+    docs, report = corpus_pipeline.run_resumable(spark, source, target)
+    assert sorted(row.doc_id for row in docs.collect()) == [0, 0, 1, 2] and report["skipped_stages"] == ["halve"]
+
+    assert corpus_pipeline.main([source, target]) == 0
+    assert [stage["rows"] for stage in json.loads(capsys.readouterr().out)["stages"].values()] == [3, 4]
+    assert corpus_pipeline.main([other, target]) == corpus_pipeline.main([source, f"{source}/out"]) == 1
