@@ -4,7 +4,8 @@ import base64
 import os
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched, pairwise, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ TOKEN_ID = np.dtype("<u4")
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DIVIDER = b" \x00 "
+_CLOSING_MARKS = ".,;:!?"
 _WORDS_PER_CALL = 256
 _REMEMBERED_BYTES = 24 << 20
 
@@ -48,6 +50,8 @@ class TextEncoder:
         self._memory = _WordMemory()
         divider = np.frombuffer(self._encode(_DIVIDER), TOKEN_ID)
         self._divider_id = divider[0] if len(divider) == 1 else -1
+        probes = pa.array([(3 * letter).title() + mark for letter, mark in product(ascii_lowercase, _CLOSING_MARKS)])
+        self._shares_forms = np.array_equal(self.encode_texts(probes)[0], self.encode_texts(_base_forms(probes))[0])
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds between the texts. A null text is empty."""
@@ -55,15 +59,20 @@ class TextEncoder:
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The same, but several times faster, for a tokenizer that splits at white space and drops it."""
+        spellings = pa.array(words.vocabulary, pa.large_binary()).view(pa.large_string())
+        forms = Words.of(_base_forms(spellings) if self._shares_forms else spellings)
+        return _in_order(lists(*_in_order(self._vocabulary_ids(forms), forms)), words)
+
+    def _vocabulary_ids(self, words: Words) -> pa.Array:
         spellings = pa.array(words.vocabulary, pa.large_binary())
         rows = self._memory.find(spellings, words.vocabulary_hashes)
         unknown = np.flatnonzero(rows < 0)
         calls = batched(words.vocabulary[unknown], _WORDS_PER_CALL)
         ids, bounds = _joined([word_ids for call in calls for word_ids in self._encode_each(call)])
         rows[unknown] = self._memory.add(spellings.take(unknown), words.vocabulary_hashes[unknown], lists(ids, bounds))
-        encoded = self._memory.ids.take(rows).take(words.codes)
+        encoded = self._memory.ids.take(rows)
         self._memory.trim()
-        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
+        return encoded
 
     def _encode_each(self, words: Sequence[bytes]) -> list[bytes]:
         """A call costs more than a word does, so words are encoded as one text, with a divider after each."""
@@ -141,6 +150,20 @@ def span_encoder(rank_file: bytes, pattern: str) -> SpanEncoder:
     return SpanEncoder(rank_file, pattern)
 
 
+def _base_forms(words: pa.Array) -> pa.Array:
+    """``Word,`` as ``word ,``. A tokenizer that lower-cases and splits off marks then meets far fewer distinct words.
+
+    Only ASCII next to ASCII is touched, where Unicode normalisation has nothing to compose.
+    """
+    lowered = pc.if_else(pc.match_substring_regex(words, "^[A-Z][a-z][^A-Z]*$"), pc.ascii_lower(words), words)
+    return pc.replace_substring_regex(lowered, f"([a-z])([{_CLOSING_MARKS}])$", r"\1 \2")
+
+
+def _in_order(vocabulary_ids: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    encoded = vocabulary_ids.take(words.codes)
+    return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
+
+
 def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     return np.frombuffer(b"".join(encoded), TOKEN_ID), bounds_of(sizes // TOKEN_ID.itemsize)

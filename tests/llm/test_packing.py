@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from cartsift.llm import tokenizing
 from cartsift.llm.packing import assemble_sequences, curve_keys, hilbert_index, pack_documents
@@ -90,6 +92,19 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(word_encoder, texts):
     assert all(map(np.array_equal, word_encoder.encode_words(Words.of(column)), word_encoder.encode_texts(column)))
 
 
+def test_capitals_and_closing_marks_change_no_id(word_encoder):
+    starts = ["Word", "word", "WORD", "J\u030c", "Ja\u030c", "It's", "Été", "Ab<|ENDOFTEXT|>", "Ab<|endoftext|>", "A1"]
+    column = pa.array(map("".join, product(starts, ["", ".", ",", "?!", ".\u0301", ".x", "'s;", "\u00a0:"])))
+    assert all(map(np.array_equal, word_encoder.encode_words(Words.of(column)), word_encoder.encode_texts(column)))
+
+
+def test_a_tokenizer_that_minds_case_and_marks_gets_the_words_as_they_are():
+    tokenizer = Tokenizer(WordLevel({"?": 0, "word": 1, "Word": 2, "word,": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    ids, _ = TextEncoder(tokenizer.to_str().encode()).encode_words(Words.of(pa.array(["Word word, word"])))
+    assert ids.tolist() == [2, 3, 1]
+
+
 def test_forgetting_words_changes_no_id(word_encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5_000)
     for seed in range(3):
